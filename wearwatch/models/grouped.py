@@ -1,0 +1,224 @@
+"""A separate model for each group of units, such as a fleet or a cross-validation fold.
+
+There may be millions of groups, so scalers and models stay in tables and are never broadcast. One
+group may also hold much of the data, so groups are cut into blocks, each with its own copy of the model.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wearwatch.functions.rules import is_healthy
+from wearwatch.functions.values import all_finite, listed
+from wearwatch.models.autoencoder import Autoencoder
+from wearwatch.models.forest import Forest
+from wearwatch.models.forest_growth import COUNT_CANDIDATES, draw, grow_forests, is_in_pool
+from wearwatch.models.training import TrainingState
+from wearwatch.models.training_set import RUN_SCHEMA, Shard, add_vectors, pack_runs, reduce_vectors, run_key
+from wearwatch.operators.blocks import Blocks, aggregate
+from wearwatch.operators.features import Scaler
+from wearwatch.parameters import AutoencoderParams, ForestParams
+from wearwatch.schema import READING, SENSORS, TENSOR_SCHEMA, UNIT, sensor_name
+from wearwatch.sources.storage import materialize
+from wearwatch.sources.tables import arrow_schema, columns_ddl
+
+# A group with no more training windows than this is trained from start to end within one task.
+GROUP_SHARD_WINDOWS = 8_192
+
+
+@dataclass(frozen=True)
+class GroupedReadings:
+    """Distinct readings, cut per group into blocks along ``(unit_id, cycles)``."""
+
+    rows: DataFrame
+    blocks: Blocks
+
+    @classmethod
+    def of(cls, readings: DataFrame, by: Sequence[str], window: int = 1) -> GroupedReadings:
+        rows = readings.selectExpr("*", f"struct({listed(READING)}) AS reading")
+        return cls(rows, Blocks.plan(rows, by, "reading", window - 1))
+
+    @property
+    def by(self) -> list[str]:
+        return list(self.blocks.keys)
+
+    def join(self, per_group: DataFrame) -> DataFrame:
+        return self.blocks.join(self.blocks.assign(self.rows), per_group)
+
+    def apply(self, models: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], ddl: str) -> DataFrame:
+        """Run ``compute(readings, model rows)`` on every block. Its readings are sorted and include its context."""
+        by, partition = self.by, self.blocks.partition
+        ddl = listed([ddl, *columns_ddl(self.rows, by), "block int"])
+        nothing = arrow_schema(ddl).empty_table()
+
+        def run(rows: pa.Table, model: pa.Table) -> pa.Table:
+            if not rows.num_rows:
+                return nothing
+            result = compute(rows.sort_by([(name, "ascending") for name in READING]), model)
+            for name in [*by, "block"]:
+                result = result.append_column(name, pa.repeat(rows[name][0], result.num_rows))
+            return result
+
+        placed = self.blocks.overlap(self.rows).drop("reading", "series_end").groupBy(*partition)
+        return placed.cogroup(self.blocks.spread(models).groupBy(*partition)).applyInArrow(run, ddl)
+
+
+def fit_group_forests(groups: GroupedReadings, scalers: DataFrame, params: ForestParams) -> DataFrame:
+    """The trees of each group that has a complete reading, exactly as if the group were fitted alone."""
+    inputs = f"transform(sensor_nos, number -> element_at(array({listed(SENSORS)}), number)) AS inputs"
+    vectors = groups.join(scalers).selectExpr(*scalers.columns, "block", f"{draw(UNIT, params.seed)} AS draw", inputs)
+    candidates = vectors.where(f"forall(inputs, value -> {all_finite(['value'])})")
+    counted = groups.blocks.join(candidates, aggregate(candidates, groups.by, n_candidates=COUNT_CANDIDATES))
+    return grow_forests(counted.where(is_in_pool("n_candidates", params)), groups.by, params)
+
+
+def score_group_forests(groups: GroupedReadings, scalers: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each reading's ``raw_score`` from its group's forest; null if the group has none."""
+
+    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
+        forest = Forest.from_arrow(model, model["sensor_nos"][0].as_py() if model.num_rows else ())
+        inputs = [rows[sensor_name(number)] for number in forest.sensors]
+        (paths,) = forest.mean_paths(inputs, rows.num_rows, [len(forest.trees)])
+        return rows.select(READING).append_column("raw_score", forest.raw_scores(paths))
+
+    models = trees.drop("node_id", "threshold").join(scalers.select(*groups.by, "sensor_nos"), groups.by)
+    return groups.apply(models, score, "unit_id bigint, cycles bigint, raw_score double").drop("block")
+
+
+def fit_group_autoencoders(groups: GroupedReadings, scalers: DataFrame, params: AutoencoderParams) -> DataFrame:
+    """One row per group that can be trained: its scaler, ``n_train_windows``, ``epochs_run`` and final ``state``.
+
+    The readings need the ``position`` and ``max_cycle`` of ``UnitSeries.with_remaining_life``.
+    """
+    by = groups.by
+
+    def pack(rows: pa.Table, scaler_rows: pa.Table) -> pa.Table:
+        scaler = Scaler.from_record(scaler_rows.to_pylist()[0]).repeatable()
+        wanted = ~rows["is_context"].to_numpy() & bool(scaler.sensors)
+        return pack_runs(rows, np.flatnonzero(wanted), scaler, params.window_size, np.float32)
+
+    healthy = groups.rows.where(is_healthy(params.healthy_fraction))
+    keyed = healthy.selectExpr("*", f"{run_key(UNIT, params.seed)} AS run_key")
+    runs = materialize(GroupedReadings(keyed, groups.blocks).apply(scalers, pack, RUN_SCHEMA))
+    sizes = aggregate(runs, by, n_train_windows="sum(n_windows)").join(scalers, by)
+    sizes = sizes.selectExpr(
+        "*", "size(sensor_nos) AS n_features", f"int(ceil(n_train_windows / {GROUP_SHARD_WINDOWS})) AS n_shards"
+    )
+    layout = sizes.select(*by, "n_features", "n_shards")
+    shards = groups.blocks.join(runs, layout).selectExpr("*", "int(pmod(run_key, n_shards)) AS shard")
+    finished = [
+        _train_within_tasks(shards.where("n_shards = 1"), by, params),
+        *_train_across_tasks(shards.where("n_shards > 1"), layout.where("n_shards > 1"), by, params),
+    ]
+    states = reduce(DataFrame.unionByName, (part.select(*by, "epochs_run", "state") for part in finished))
+    return materialize(sizes.drop("n_features", "n_shards").join(states, by))
+
+
+def score_group_autoencoders(groups: GroupedReadings, models: DataFrame, params: AutoencoderParams) -> DataFrame:
+    """Each window's ``rul`` and its ``reconstruction_error`` under its group's model; null if the group has none."""
+
+    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
+        ends = np.flatnonzero((rows["position"].to_numpy() >= params.window_size) & ~rows["is_context"].to_numpy())
+        errors = pa.nulls(len(ends), pa.float64())
+        if model.num_rows:
+            errors = _autoencoder(model.to_pylist()[0], params).errors(rows, ends)
+        return rows.select([*READING, "rul"]).take(ends).append_column("reconstruction_error", errors)
+
+    return groups.apply(models, score, "unit_id bigint, cycles bigint, rul bigint, reconstruction_error double")
+
+
+def group_tensors(models: DataFrame, by: Sequence[str], params: AutoencoderParams) -> DataFrame:
+    """The models of ``fit_group_autoencoders`` as one tensor table per group."""
+    ddl = listed([*columns_ddl(models, by), TENSOR_SCHEMA])
+    schema = arrow_schema(ddl)
+
+    def unpack(batches):
+        for record in (record for batch in batches for record in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist([record | row for row in _autoencoder(record, params).records()], schema)
+
+    return models.mapInArrow(unpack, ddl)
+
+
+def _autoencoder(record: dict, params: AutoencoderParams) -> Autoencoder:
+    weights = TrainingState.from_bytes(record["state"]).weights
+    return Autoencoder(Scaler.from_record(record).repeatable(), params.hidden_size, weights, params.window_size)
+
+
+def _state_ddl(rows: DataFrame, by: Sequence[str]) -> str:
+    return listed([*columns_ddl(rows, [*by, "n_features", "n_shards"]), "epochs_run int, is_finished boolean, state binary"])
+
+
+def _state_of(record: dict, params: AutoencoderParams) -> TrainingState:
+    saved = record.get("state")
+    return TrainingState.from_bytes(saved) if saved else TrainingState.initial(record["n_features"], params)
+
+
+def _state_row(record: dict, state: TrainingState, params: AutoencoderParams, schema: pa.Schema) -> pa.Table:
+    progress = {"epochs_run": len(state.losses), "is_finished": state.is_finished(params), "state": state.to_bytes()}
+    return pa.Table.from_pylist([record | progress], schema)
+
+
+def _train_within_tasks(shards: DataFrame, by: Sequence[str], params: AutoencoderParams) -> DataFrame:
+    """A group with a single shard has nothing to average, so all its epochs run in one go."""
+    ddl = _state_ddl(shards, by)
+    schema = arrow_schema(ddl)
+
+    def train(runs: pa.Table) -> pa.Table:
+        (record,) = runs.slice(0, 1).to_pylist()
+        state, shard = _state_of(record, params), Shard(runs, record["n_features"], params.window_size, np.float32)
+        while not state.is_finished(params):
+            state = state.advance(state.train_shard(0, shard, params))
+        return _state_row(record, state, params, schema)
+
+    return _for_heavy_work(shards, by).groupBy(*by).applyInArrow(train, ddl)
+
+
+def _train_across_tasks(
+    shards: DataFrame, layout: DataFrame, by: Sequence[str], params: AutoencoderParams
+) -> list[DataFrame]:
+    """Train all larger groups in step. Each epoch sends a group's state to its shards and averages what returns."""
+    (most_shards,) = layout.selectExpr("max(n_shards)").first()
+    if not most_shards:
+        return []
+    keys, ddl = [*by, "shard"], _state_ddl(layout, by)
+    schema, update_ddl = arrow_schema(ddl), listed([*columns_ddl(shards, keys), "vector binary"])
+    no_update = arrow_schema(update_ddl).empty_table()
+
+    def train(runs: pa.Table, states: pa.Table) -> pa.Table:
+        if not (runs.num_rows and states.num_rows):
+            return no_update
+        (record,) = states.to_pylist()
+        shard = Shard(runs, record["n_features"], params.window_size, np.float32)
+        update = _state_of(record, params).train_shard(record["shard"], shard, params)
+        return states.select(keys).append_column("vector", pa.array([update.tobytes()]))
+
+    def advance(updates: pa.Table, states: pa.Table) -> pa.Table:
+        (record,) = states.to_pylist()
+        return _state_row(record, _state_of(record, params).advance(add_vectors(updates)), params, schema)
+
+    cached = _for_heavy_work(shards, keys).persist()
+    active, finished = materialize(layout), []
+    try:
+        while not active.isEmpty():
+            copies = active.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+            updates = cached.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(train, update_ddl)
+            totals = reduce_vectors(updates, most_shards, by).groupBy(*by)
+            states = materialize(totals.cogroup(active.toDF(*active.columns).groupBy(*by)).applyInArrow(advance, ddl))
+            active = states.where("NOT is_finished")
+            finished.append(states.where("is_finished"))
+    finally:
+        cached.unpersist()
+    return finished
+
+
+def _for_heavy_work(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fix the number of tasks, which Spark would otherwise merge because their input is small."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, 4 * spark.sparkContext.defaultParallelism), *keys)
