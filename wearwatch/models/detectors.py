@@ -42,7 +42,7 @@ class ForestDetector:
     Attributes:
         trees: The table of grown trees, which ``forest`` holds in memory.
         offset: The raw score that becomes anomaly score 0; None if no training reading had a score.
-        baselines: One row per training unit. It grows with the fleet and stays a DataFrame.
+        baselines: One row per training unit, in raw scores. It grows with the fleet and stays a DataFrame.
     """
 
     params: ForestParams
@@ -73,9 +73,8 @@ class ForestDetector:
         forest = load_forest(trees, scaler)
         raw = series.with_rows(materialize(forest.score_series(series).readings()), has_copies=False)
         _, (offset,) = exact_quantiles(raw.rows, "raw_score", [params.contamination])
-        scores = _centred(raw, offset)
-        detector = cls(params, scaler, trees, forest, offset, alarms.unit_baselines(scores, "anomaly_score", params))
-        return detector, alarms.flag_against_own_start(scores, "anomaly_score", params)
+        detector = cls(params, scaler, trees, forest, offset, alarms.unit_baselines(raw, "raw_score", params))
+        return detector, alarms.flag_against_own_start(_centred(raw, offset), "anomaly_score", params)
 
     def score(self, series: UnitSeries) -> UnitSeries:
         """The series as ``anomaly_score``, which is negative for an outlier."""
@@ -85,10 +84,11 @@ class ForestDetector:
         """Flag new readings against ``baselines``; by default those of the training units with the same ids."""
         smoothed = alarms.smooth(self.score(series), "anomaly_score", self.params.window)
         baselines = self.baselines if baselines is None else baselines
-        return alarms.flag_against(smoothed, series.blocks, baselines, self.params.z_threshold)
+        centred = baselines.selectExpr(*series.keys, f"score_mean - {literal(self.offset)} AS score_mean", "score_std")
+        return alarms.flag_against(smoothed, series.blocks, centred, self.params.z_threshold)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """The ``trees`` table splits on raw sensor values, and can be supplied to the scoring jobs."""
+        """The tables ``trees`` and ``baselines`` can also be supplied to the scoring and streaming jobs."""
         scaler = small_table(spark, self.scaler.records(), Scaler.SCHEMA)
         write_tables(folder, trees=self.trees, scaler=scaler.coalesce(1), baselines=self.baselines)
         _save_settings(spark, folder, params=asdict(self.params), offset=self.offset)

@@ -77,7 +77,7 @@ def grow_forests(pools: DataFrame, by: Sequence[str], params: ForestParams) -> D
         nodes = _grow_tree(features, scaler, np.random.default_rng([params.seed, shared["tree_id"]]))
         return pa.Table.from_pylist([shared | {name: [node[name] for node in nodes] for name in nodes[0]}], schema)
 
-    return _deal_samples(pools, by, params).groupBy(*by, "tree_id").applyInArrow(grow, ddl)
+    return deal_samples(pools, by, params).groupBy(*by, "tree_id").applyInArrow(grow, ddl)
 
 
 def tree_nodes(trees: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def tree_nodes(trees: DataFrame) -> DataFrame:
     )
 
 
-def _deal_samples(pools: DataFrame, by: Sequence[str], params: ForestParams) -> DataFrame:
+def deal_samples(pools: DataFrame, by: Sequence[str], params: ForestParams) -> DataFrame:
     """Deal each pool to the trees like a deck of cards, shuffling it again whenever it runs out."""
     decks = pools.dropDuplicates([*by, "draw"]).selectExpr("*", f"count(*) OVER (PARTITION BY {listed(by)}) AS n_cards")
     sized = decks.selectExpr("*", f"least({params.max_samples}, n_cards) AS hand", "n_cards DIV hand AS n_hands")

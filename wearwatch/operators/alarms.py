@@ -15,7 +15,6 @@ from wearwatch.parameters import ForestParams
 from wearwatch.sources.storage import materialize
 
 ALARM_COLUMNS = ("score_rolling", "score_mean", "score_std", "score_normalized", "anomaly_flag")
-BASELINE_SCHEMA = "unit_id bigint, score_mean double, score_std double"
 
 
 def smooth(series: UnitSeries, score: str, window: int) -> DataFrame:

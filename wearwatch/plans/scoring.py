@@ -18,10 +18,10 @@ from wearwatch.operators.series import UnitSeries, last_readings
 from wearwatch.operators.windows import with_rolling_means
 from wearwatch.parameters import AutoencoderParams, ForestParams
 from wearwatch.plans.ingest import read_series
-from wearwatch.schema import sensor_name
+from wearwatch.schema import READING, sensor_name
 from wearwatch.session import run_together
 from wearwatch.sources.storage import materialize
-from wearwatch.sources.tables import read_feed, read_telemetry, write_table
+from wearwatch.sources.tables import read_baselines, read_feed, read_telemetry, write_table
 
 
 @dataclass(frozen=True)
@@ -117,6 +117,29 @@ def save_baselines(
     return write_table(forest_baselines(series, Forest.read(spark, forest), params), output, "baselines")
 
 
+def predict_with_forest(
+    spark: SparkSession,
+    telemetry: str,
+    forest: str,
+    output: str,
+    baselines: str | None = None,
+    params: ForestParams = ForestParams(),
+) -> DataFrame:
+    """Write the ``flags`` of a saved forest, against saved baselines or else against each unit's own start."""
+    (series,) = read_series(spark, telemetry, window=params.span)
+    flags = forest_flags(series, Forest.read(spark, forest), baselines and read_baselines(spark, baselines), params)
+    return write_table(flags.select(*READING, "raw_score", *alarms.ALARM_COLUMNS), output, "flags")
+
+
+def predict_with_autoencoder(
+    spark: SparkSession, telemetry: str, autoencoder: str, output: str, params: AutoencoderParams = AutoencoderParams()
+) -> DataFrame:
+    """Write the ``flags`` of a saved autoencoder for every window."""
+    (series,) = read_series(spark, telemetry, window=params.span)
+    flags = Autoencoder.read(spark, autoencoder, params.window_size).flag(series, params.threshold)
+    return write_table(flags.select(*READING, "reconstruction_error", "anomaly_flag"), output, "flags")
+
+
 def save_watchlist(
     spark: SparkSession,
     train: str,

@@ -25,6 +25,11 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.LABEL_SCHEMA).parquet(path)
 
 
+def read_baselines(spark: SparkSession, path: str) -> DataFrame:
+    """Each unit's healthy level and spread of smoothed raw forest scores."""
+    return spark.read.schema(schema.BASELINE_SCHEMA).parquet(path)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Archived messages from the units in service."""
     return spark.read.schema(schema.FEED_SCHEMA).parquet(path)

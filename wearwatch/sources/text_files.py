@@ -19,6 +19,7 @@ TELEMETRY_KINDS = "train|test"
 LABEL_KINDS = "rul"
 LINES_PER_SEGMENT = 1_000_000
 
+_MARK = literal("\ufeff")
 _NAME = r"(?i)[/=]({kinds})_[a-z]*(-?[0-9]+)\.txt(?:/segment=(-?[0-9]+)/[^/]+)?$"
 
 
@@ -60,10 +61,11 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     A table with ``is_test`` holds telemetry files and one without holds label files.
     """
     kind = "IF(is_test, 'test', 'train')" if "is_test" in archive.columns else "'RUL'"
-    placed = archive.selectExpr(
-        f"concat({kind}, '_', fleet_id, '.txt') AS file", f"line_no DIV {LINES_PER_SEGMENT} AS segment", "line_no", "line_text"
-    )
-    arranged = placed.repartition("file", "segment").sortWithinPartitions("file", "segment", "line_no")
-    arranged.drop("line_no").write.mode("append").partitionBy("file", "segment").option("maxRecordsPerFile", 0).text(
-        folder, lineSep="\n"
-    )
+    name = f"concat({kind}, '_', fleet_id, '.txt')"
+    placed = archive.selectExpr("*", f"{name} AS file", f"line_no DIV {LINES_PER_SEGMENT} AS segment")
+    # Spark drops a byte order mark at the start of a file, so one that is part of the archived text is doubled.
+    is_first = "row_number() OVER (PARTITION BY file, segment ORDER BY line_no) = 1"
+    text = f"IF({is_first} AND startswith(line_text, {_MARK}), concat({_MARK}, line_text), line_text)"
+    lines = placed.selectExpr("file", "segment", "line_no", f"{text} AS line_text")
+    writer = lines.sortWithinPartitions("file", "segment", "line_no").drop("line_no").write.mode("append")
+    writer.partitionBy("file", "segment").option("maxRecordsPerFile", 0).text(folder, lineSep="\n")

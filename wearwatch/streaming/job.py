@@ -25,16 +25,20 @@ class StreamJob:
         """Start from the checkpoint, with the arguments of ``DataStreamWriter.trigger``."""
         return [writer.trigger(**trigger).start() for writer in self.writers]
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        queries = self.start(availableNow=True)
+    def run(self, **trigger) -> None:
+        """Start and wait for the end. If one query fails, the others are stopped and its error is raised."""
+        queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(1) for query in queries]):
+                pass
         finally:
             for query in queries:
                 query.stop()
 
+    def catch_up(self) -> None:
+        """Process everything that has arrived, then stop."""
+        self.run(availableNow=True)
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes the oldest files first, and at most the configured number per batch."""
