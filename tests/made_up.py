@@ -175,6 +175,9 @@ def _telemetry_lines(machines):
             files[fleet, is_test] = [sound_line(row) + "\r" * is_test for rows in units for row in rows]
     files[1, False] += broken[:14] + [sound_line(machines.reading(2, 5))] * 2
     files[1, True] += broken
+    # Fleet 7 has no varying sensor, and fleet 8 has two but never both in one reading.
+    files[7, False] = [f"1 {cycle} 0 0 0 5" for cycle in range(1, 41)]
+    files[8, False] = [f"1 {cycle} 0 0 0 {' ' * (cycle % 2)}{cycle % 5}" for cycle in range(1, 41)]
     files[9, False] = ["\ufeff1 1 0.5", "only a header", ""]
     return [
         {"fleet_id": fleet, "is_test": is_test, "line_no": number, "line_text": line}

@@ -34,7 +34,8 @@ def several_shards(monkeypatch):
 
 
 def healthy_inputs(data, size):
-    last_rows, windows = windows_of(clean_readings(data.rows(data.train).toArrow()), read_tensors(data.autoencoder), size)
+    readings = clean_readings(data.rows(data.train).toArrow())
+    last_rows, windows = windows_of(readings, read_tensors(data.autoencoder), size)
     return windows[last_rows.eval("cycles <= 0.3 * end") & np.isfinite(windows).all(axis=(1, 2))]
 
 

@@ -46,6 +46,13 @@ def test_the_number_of_cuts_does_not_grow_with_the_data(session, monkeypatch):
     assert 2 * 5 <= sum(len(row.edges) for row in cuts) <= 2 * 8
 
 
+@pytest.mark.parametrize(("cycle", "is_heavy"), [("id - id % 50 DIV 49", False), ("IF(id % 3 = 0, 5, id)", True)])
+def test_copies_get_a_shuffle_of_their_own_only_when_they_would_swamp_a_block(session, cycle, is_heavy):
+    series = UnitSeries.of(session.range(30_000).selectExpr("id DIV 100000 AS unit_id", f"{cycle} AS cycles"))
+    assert series.blocks.has_heavy_copies == is_heavy
+    assert series.with_remaining_life().count() == series.rows.distinct().count()
+
+
 def test_short_series_are_not_cut(spark):
     assert Blocks.plan(spark.range(100).selectExpr("id % 2 AS unit_id", "id AS cycles"), ["unit_id"]).cuts is None
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.checks import run_sql
+from tests.checks import run_sql, tuples
 from wearwatch.queries import autoencoder, forest, forest_sql, sensors
 from wearwatch.queries import shared_sql as shared
 
@@ -24,7 +24,8 @@ def test_forest_offsets(spark, medium_data):
 
 def test_error_thresholds(spark, small_data):
     healthy = f"SELECT reconstruction_error FROM train_autoencoder WHERE {shared.HEALTHY}"
-    errors = run_sql(shared.statement(shared.TRAIN, shared.autoencoder_flags("train"), healthy), small_data)[0].drop_null()
+    sql = shared.statement(shared.TRAIN, shared.autoencoder_flags("train"), healthy)
+    errors = run_sql(sql, small_data)["reconstruction_error"].drop_null()
     rows = autoencoder.autoencoder_threshold_calibration(spark, small_data).collect()
     assert [row.n_windows for row in rows] == [len(errors)] * 3
     for row in rows:
@@ -33,7 +34,7 @@ def test_error_thresholds(spark, small_data):
 
 @pytest.mark.parametrize("query", [forest.forest_offsets_approx, autoencoder.autoencoder_threshold_calibration])
 def test_without_data_there_is_no_estimate(spark, empty_data, query):
-    assert [tuple(row) for row in query(spark, empty_data).collect()] == [(share, 0, None) for share in (0.03, 0.05, 0.08)]
+    assert tuples(query(spark, empty_data)) == [(share, 0, None) for share in (0.03, 0.05, 0.08)]
 
 
 def test_sensor_quartiles(spark, medium_data):

@@ -8,6 +8,7 @@ import pytest
 from pytest import approx
 
 from tests.checks import tuples
+from tests.made_up import table
 from wearwatch import cli
 from wearwatch.models import grouped, training_set
 from wearwatch.models.autoencoder import Autoencoder
@@ -54,7 +55,8 @@ def written(folder, name):
 
 
 def test_the_training_job_writes_its_reports(spark, data, tmp_path):
-    run_command(spark, f"forest-train --train {data.train} --output {tmp_path} --n-estimators 8 --window 4 --horizon 20")
+    options = "--n-estimators 8 --window 4 --horizon 20"
+    run_command(spark, f"forest-train --train {data.train} --output {tmp_path} {options}")
     flags = written(tmp_path, "flags")
     lead_times = flags.query("anomaly_flag").groupby("unit_id")["rul"].max()
     assert written(tmp_path, "metrics")["tp"].tolist() == [len(flags.query("anomaly_flag and rul <= 20"))]
@@ -91,7 +93,8 @@ def test_saved_models_can_be_supplied_to_the_scoring_jobs(spark, data, tmp_path)
 
 def test_a_forest_search_equals_one_fit_per_candidate(spark, cutting_spark, data, tmp_path):
     grid = {"n_estimators": [3, 8], "max_samples": [16, 32], "window": [3, 6], "z_threshold": [-1, -3]}
-    results = tuning.search_forests(cutting_spark, data.train, str(tmp_path), grid).where("grid_index % 5 = 0").collect()
+    ranked = tuning.search_forests(cutting_spark, data.train, str(tmp_path), grid)
+    results = ranked.where("grid_index % 5 = 0").collect()
     rows = data.rows(data.train)
     alone = [lambda r=r: forest_counts(rows, rows, ForestParams(**{name: r[name] for name in grid})) for r in results]
     assert [tuple(row[name] for name in COUNTS) for row in results] == run_together(spark, alone)
@@ -101,7 +104,7 @@ def test_a_forest_search_equals_one_fit_per_candidate(spark, cutting_spark, data
 
 def test_an_autoencoder_search_equals_one_training_per_candidate(spark, data, tmp_path):
     grid = {"window_size": [5, 8, 300], "hidden_size": [3, 4], "epochs": [1, 3]}
-    results = tuning.search_autoencoders(spark, data.train, str(tmp_path), grid, NETWORK).orderBy("grid_index").collect()
+    results = sorted(tuning.search_autoencoders(spark, data.train, str(tmp_path), grid, NETWORK).collect())
     assert [row.grid_index for row in results] == list(range(8))
     series = data.series(data.train)
 
@@ -118,24 +121,28 @@ def test_a_search_without_any_healthy_window_has_no_candidates(spark, data, tmp_
 
 
 def test_a_fold_is_judged_by_a_forest_that_never_saw_it(spark, cutting_spark, data, tmp_path):
-    folds, rows = tuning.cross_validate_forest(cutting_spark, data.train, str(tmp_path), 2, FOREST), data.rows(data.train)
+    folds = tuning.cross_validate_forest(cutting_spark, data.train, str(tmp_path), 2, FOREST)
+    rows = data.rows(data.train)
     even, odd = (rows.where(f"pmod(unit_id, 2) = {fold}") for fold in (0, 1))
     expected = [(0, *forest_counts(odd, even, FOREST)), (1, *forest_counts(even, odd, FOREST))]
     assert tuples(folds, "fold", *COUNTS) == expected
 
 
 def test_each_fleet_gets_the_forest_it_would_get_alone(spark, cutting_spark, fleets, tmp_path):
-    results = {row.fleet_id: row for row in fitting.fit_fleet_forests(cutting_spark, fleets, str(tmp_path), FOREST).collect()}
+    metrics = fitting.fit_fleet_forests(cutting_spark, fleets, str(tmp_path), FOREST)
+    results = {fleet: tuple(rest) for fleet, *rest in tuples(metrics, "fleet_id", "n_features", *COUNTS)}
     rows = spark.read.parquet(fleets).where("fleet_id = 1")
-    assert tuple(results[1][name] for name in COUNTS) == forest_counts(rows, rows, FOREST)
-    assert {path.name for path in (tmp_path / "trees").glob("fleet_id=*")} == {f"fleet_id={fleet}" for fleet in results}
+    assert results[1] == (15, *forest_counts(rows, rows, FOREST))
+    assert (results[7], results[8]) == ((0, 40, 0, 0, 31), (2, 40, 0, 0, 31))
+    saved = {path.name for path in (tmp_path / "trees").glob("fleet_id=*")}
+    assert saved == {f"fleet_id={fleet}" for fleet in results if fleet != 8}
 
 
 def test_each_fleet_gets_the_autoencoder_it_would_get_alone(spark, cutting_spark, fleets, tmp_path, monkeypatch):
     monkeypatch.setattr(grouped, "GROUP_SHARD_WINDOWS", 40)
     metrics = fitting.fit_fleet_autoencoders(cutting_spark, fleets, str(tmp_path), NETWORK)
-    untrainable, large, small = metrics.orderBy("fleet_id").collect()
-    assert (untrainable.n_train_windows, untrainable.epochs_run, untrainable.n_rows, untrainable.tp) == (0, 0, 3, 0)
+    short, large, flat, patchy, small = metrics.orderBy("fleet_id").collect()
+    assert [row[1:6] for row in (short, flat, patchy)] == [(0, 0, 3, 0, 0), (0, 0, 36, 0, 0), (0, 0, 36, 0, 0)]
     assert small.n_train_windows <= 40 < large.n_train_windows <= 80
 
     for result, n_shards in ((small, 1), (large, 2)):
@@ -147,6 +154,12 @@ def test_each_fleet_gets_the_autoencoder_it_would_get_alone(spark, cutting_spark
         assert (result.epochs_run, *(result[name] for name in COUNTS)) == (3, *counts_of(flags))
 
 
+def test_a_state_reaches_each_of_many_shards_once(spark):
+    states = table(spark, "g int, n_shards int", (1, 2), (2, 64), (3, 5000))
+    copies = grouped.copy_per_shard(states, ["g"], 5000)
+    assert tuples(copies, "g", "shard") == [(g, shard) for g, n_shards in tuples(states) for shard in range(n_shards)]
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_has_help(job, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -36,7 +36,8 @@ def test_alarms_are_strict_and_never_raised_by_a_missing_value(spark):
 
 
 def test_selection_goes_by_the_sample_deviation(spark):
-    rows = telemetry(spark, sensor_1=[5, 5], sensor_2=[0, 0.016], sensor_3=[0, 0.01], sensor_10=[0, 1], sensor_4=[1, None])
+    flat = {"sensor_1": [5, 5], "sensor_3": [0, 0.01], "sensor_4": [1, None]}
+    rows = telemetry(spark, sensor_2=[0, 0.016], sensor_10=[0, 1], **flat)
     assert Scaler.fit(rows).sensors == ("sensor_2", "sensor_10")
 
 
@@ -51,7 +52,8 @@ def test_merged_moments_equal_those_of_all_values_even_far_from_zero(spark):
     values = 1e9 + np.random.default_rng(0).normal(size=60)
     rows = telemetry(spark, sensor_1=values.tolist()).selectExpr("*", "cycles DIV 25 AS part")
     merged = features.merge_moments(features.sensor_moments(rows, ["part"])).where("sensor_no <= 2")
-    assert tuples(merged) == [(1, 60, approx(values.mean(), rel=1e-14), approx(values.var(), rel=1e-5)), (2, 0, None, None)]
+    mean, variance = approx(values.mean(), rel=1e-14), approx(values.var(), rel=1e-5)
+    assert tuples(merged) == [(1, 60, mean, variance), (2, 0, None, None)]
 
 
 def test_a_repeatable_scaler_ignores_noise_in_the_last_bits():
@@ -73,7 +75,8 @@ def test_life_is_measured_in_cycles_and_not_in_rows(spark):
 
 def test_a_rolling_mean_needs_a_complete_window(spark):
     smoothed = alarms.smooth(scores(spark, [1, 2, 3, None, 5, 6, 7, math.inf], window=3), "score", 3)
-    assert [mean for _, mean in tuples(smoothed, "cycles", "score_rolling")] == [None, None, 2, None, None, None, 6, None]
+    means = [mean for _, mean in tuples(smoothed, "cycles", "score_rolling")]
+    assert means == [None, None, 2, None, None, None, 6, None]
 
 
 def test_the_zscore_alarm(spark):
@@ -91,7 +94,8 @@ def test_windows_follow_cycle_order_and_stay_within_a_unit(spark):
     rows = [(1, 5, 5.0), (1, 1, 1.0), (1, 2, None), (1, 3, 3.0), (2, 1, 9.0), (2, 2, 9.0)]
     series = UnitSeries.of(table(spark, "unit_id bigint, cycles bigint, sensor_1 double", *rows), window=3)
     result = windows.sliding_windows(series.in_blocks(), series.blocks, Scaler(("sensor_1",), (0.0,), (1.0,)), 3)
-    assert tuples(result, "cycles", "first_cycle", "sequence") == [(3, 1, [[1], [None], [3]]), (5, 2, [[None], [3], [5]])]
+    expected = [(3, 1, [[1], [None], [3]]), (5, 2, [[None], [3], [5]])]
+    assert tuples(result, "cycles", "first_cycle", "sequence") == expected
 
 
 def test_quartiles_are_interpolated(spark):
@@ -103,12 +107,17 @@ def test_quartiles_are_interpolated(spark):
     ]
 
 
-@pytest.mark.parametrize("value", ["sin(id) * id", "double(id % 7)", "IF(id % 3 = 0, 0.5D, IF(id % 50 = 1, NULL, sin(id)))"])
-def test_exact_quantiles_of_many_values(cutting_spark, value):
+@pytest.mark.parametrize(
+    "value", ["sin(id) * id", "double(id % 7)", "IF(id % 3 = 0, 0.5D, IF(id % 50 = 1, NULL, sin(id)))"]
+)
+def test_exact_quantiles_of_many_values(cutting_spark, monkeypatch, value):
     rows = cutting_spark.range(40_001).selectExpr(f"{value} AS x")
-    shares = [0.5, 0.0, 0.03, 0.0301, 0.9999, 1.0]
+    shares = [0.5, 0.0, 0.03, 0.0301, 0.99987, 1.0]
     values = rows.toPandas()["x"].dropna()
-    assert distributions.exact_quantiles(rows, "x", shares) == (len(values), approx(np.quantile(values, shares), abs=1e-9))
+    expected = (len(values), approx(np.quantile(values, shares), abs=1e-9))
+    assert distributions.exact_quantiles(rows, "x", shares) == expected
+    monkeypatch.setattr(distributions, "MAX_LOCAL_VALUES", 1)
+    assert distributions.exact_quantiles(rows, "x", shares) == expected
 
 
 def test_histogram_bins_are_those_of_numpy(spark):

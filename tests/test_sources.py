@@ -10,6 +10,7 @@ from tests.made_up import table, telemetry
 from wearwatch.operators.parsing import parse_labels, parse_readings
 from wearwatch.plans import ingest
 from wearwatch.schema import SchemaError
+from wearwatch.session import run_together
 from wearwatch.sources import keyed_table, storage, text_files
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.tables import read_telemetry
@@ -21,9 +22,9 @@ def test_prepare_reads_plain_files_and_a_rerun_replaces_its_tables(spark, tmp_pa
     files, output = tmp_path / "files", str(tmp_path / "out")
     # These files are made up for the test, with a header and an unreadable label on purpose.
     contents = {
-        "train/train_FD001.txt": "unit cycle\n1 1 0 0 0 1  \n1 2 0 0 0 9  \r\n\n1 4 0 0 0 3  \n1 2 0 0 0 2",
-        "test/test_FD001.txt": "1 1 0 0 0 4  \n2 1 0 0 0 x  \n3 1 0 0 0 2  \n",
-        "RUL/RUL_FD001.txt": "12 \n\nsoon \n",
+        "a/train_north001.txt": "unit cycle\n1 1 0 0 0 1  \n1 2 0 0 0 9  \r\n\n1 4 0 0 0 3  \n1 2 0 0 0 2",
+        "b/test_north001.txt": "1 1 0 0 0 4  \n2 1 0 0 0 x  \n3 1 0 0 0 2  \n",
+        "RUL_north001.txt": "12 \n\nsoon \n",
         "readme.txt": "1 1 this is no telemetry\n",
     }
     for name, text in contents.items():
@@ -98,9 +99,14 @@ def test_a_failed_write_changes_nothing_and_a_repeated_one_counts_once(spark, tm
     assert tuples(log.read()) == [(1, "a"), (1, "b")]
 
 
-def test_scratch_tables_go_to_the_configured_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(path.startswith(shared) for path in storage.materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_go_to_the_configured_folder_and_end_with_their_scope(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = storage.materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with storage.scratch_scope():
+        run_together(spark, [lambda: storage.materialize(lasting)])
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before and lasting.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

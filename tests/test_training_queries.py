@@ -16,6 +16,8 @@ ON_SMALL_DATA = (
     "detector_training_report",
     "forest_train_job",
     "forest_grid_search",
+    "search_leaderboard",
+    "best_candidate",
     "forest_fit",
     "forest_unit_cross_validation",
 )
@@ -54,7 +56,8 @@ def pooled_f1(rows):
 
 @DETECTORS
 def test_a_detector_finds_the_last_cycles_and_the_report_says_so(result, detector):
-    flags, report = result(f"{detector}_train_job"), result("detector_training_report").set_index("detector").loc[detector]
+    flags = result(f"{detector}_train_job")
+    report = result("detector_training_report").set_index("detector").loc[detector]
     lead_times = flags.query("anomaly_flag").groupby("unit_id")["rul"].max()
     assert report["f1"] == approx(f1_of(flags)) and report["f1"] >= LEAST_F1[detector]
     assert report["n_rows":"fn"].tolist() == counts_of(flags)
@@ -99,8 +102,8 @@ def test_the_loss_history_ends_by_the_stopping_rule(result, small_data):
 @pytest.mark.parametrize(
     ("detector", "size", "defaults"),
     [
-        ("forest", 108, "n_estimators == 100 and max_samples == 128 and window == 10 and z_threshold == -2.5"),
-        ("autoencoder", 48, "window_size == 20 and hidden_size == 32 and lr == 0.001 and epochs == 50 and threshold == 0.3"),
+        ("forest", 108, "n_estimators == 100 & max_samples == 128 & window == 10 & z_threshold == -2.5"),
+        ("autoencoder", 48, "window_size == 20 & hidden_size == 32 & lr == 0.001 & epochs == 50 & threshold == 0.3"),
     ],
 )
 def test_a_search_ranks_all_candidates_and_holds_the_default_detector(result, detector, size, defaults):
@@ -112,6 +115,11 @@ def test_a_search_ranks_all_candidates_and_holds_the_default_detector(result, de
     assert counts.to_numpy().tolist() == [counts_of(result(f"{detector}_train_job"))]
 
 
+@pytest.mark.parametrize(("name", "size"), [("search_leaderboard", 10), ("best_candidate", 1)])
+def test_the_best_candidates_come_in_rank_order(result, name, size):
+    assert result(name).equals(result("forest_grid_search").sort_values("rank", ignore_index=True).head(size))
+
+
 @DETECTORS
 def test_held_out_units_that_alarm_have_less_life_left(result, medium_data, detector):
     labels = pq.read_table(f"{medium_data}/final_rul.parquet").to_pandas()

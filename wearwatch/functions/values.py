@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from wearwatch.schema import CHANNELS
+
 # A deviation below this is floating-point noise around a constant.
 NEGLIGIBLE_STD = 1e-9
 
@@ -56,3 +58,7 @@ def denoised(deviation: str) -> str:
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient, or 0 where it is undefined."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+
+
+# The select list of all channels, with null for every missing value.
+FINITE_CHANNELS = named({channel: finite(channel) for channel in CHANNELS})

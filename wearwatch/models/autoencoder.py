@@ -81,7 +81,9 @@ class Autoencoder:
     def sensors(self) -> tuple[str, ...]:
         return self.scaler.sensors
 
-    def flag(self, series: UnitSeries, threshold: float = AutoencoderParams.threshold, where: str = "true") -> DataFrame:
+    def flag(
+        self, series: UnitSeries, threshold: float = AutoencoderParams.threshold, where: str = "true"
+    ) -> DataFrame:
         """One row per window that satisfies ``where``, with ``reconstruction_error`` and ``anomaly_flag``."""
         carried = [*series.keys, "block", "cycles", "max_cycle", "rul"]
         ordered = series.select(*self.sensors).in_blocks()
@@ -95,7 +97,8 @@ class Autoencoder:
         def reconstructions(rows: pa.Table, ends: np.ndarray) -> pa.Array:
             complete, batches = self.run(rows, ends)
             cells = np.concatenate([[], *(output.transpose(2, 0, 1).ravel() for _, output in batches)])
-            readings = _equal_lists(pa.array(cells), np.ones(complete.sum() * self.window_size, bool), len(self.sensors))
+            all_present = np.ones(complete.sum() * self.window_size, bool)
+            readings = _equal_lists(pa.array(cells), all_present, len(self.sensors))
             return _equal_lists(readings, complete, self.window_size)
 
         return self._per_window(series, "reconstruction", "array<array<double>>", reconstructions)
@@ -145,7 +148,8 @@ class Autoencoder:
         complete, batches = self.run(rows, ends)
         errors = np.full((len(ends), len(self.sensors)), np.nan)
         if complete.any():
-            errors[complete] = np.concatenate([np.square(outputs - inputs).mean(axis=0).T for inputs, outputs in batches])
+            means = [np.square(outputs - inputs).mean(axis=0) for inputs, outputs in batches]
+            errors[complete] = np.concatenate(means, axis=1).T
         return errors
 
     def errors(self, rows: pa.Table, ends: np.ndarray) -> pa.Array:

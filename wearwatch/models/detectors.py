@@ -123,7 +123,10 @@ class AutoencoderDetector:
         scaler: Scaler | None = None,
         progress: str | None = None,
     ) -> AutoencoderDetector:
-        """Train on run-to-failure readings, resumably if ``progress`` names a folder. May raise ``NoTrainingWindows``."""
+        """Train on run-to-failure readings, resumably if ``progress`` names a folder.
+
+        Raises ``NoTrainingWindows`` if no unit has a complete healthy window.
+        """
         scaler = (scaler or Scaler.fit(series.readings(), params.min_std)).repeatable()
         with healthy_training_set(series, scaler, params) as windows:
             state = train(windows, params, progress=progress)

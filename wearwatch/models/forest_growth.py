@@ -18,11 +18,12 @@ from wearwatch.operators.features import Scaler
 from wearwatch.operators.series import UnitSeries
 from wearwatch.parameters import ForestParams
 from wearwatch.schema import TREE_SCHEMA, sensor_number
+from wearwatch.session import task_count
+from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import arrow_schema, columns_ddl
 
 # Besides the columns that score raw values, a grown tree has each node's heap number and standardised threshold.
 GROWN_TREE_SCHEMA = f"{TREE_SCHEMA}, node_id array<bigint>, threshold array<double>"
-COUNT_CANDIDATES = "approx_count_distinct(draw)"
 
 
 def draw(keys: Sequence[str], seed: int) -> str:
@@ -30,13 +31,17 @@ def draw(keys: Sequence[str], seed: int) -> str:
     return f"shiftrightunsigned(xxhash64({seed}L, {listed(keys)}, cycles), 1)"
 
 
+def pool_size(params: ForestParams) -> int:
+    """Enough rows to give every tree its own, with a wide margin for chance."""
+    return round(1.25 * params.n_estimators * params.max_samples) + 1000
+
+
 def is_in_pool(n_candidates: str, params: ForestParams) -> str:
-    """SQL that keeps the start of that order: ample for all trees, and no larger for more data.
+    """SQL that keeps about the first ``pool_size`` of ``n_candidates`` rows in that order.
 
-    ``n_candidates`` need only be a rough count, since the trees take the same first rows of any pool.
+    The count may be rough, since the trees take the same first rows of any pool that is large enough.
     """
-    pool_size = 1.5 * params.n_estimators * params.max_samples + 1000
-    return f"draw / {literal(2.0**63)} * {n_candidates} < {literal(pool_size)}"
+    return f"draw / {literal(2.0**63)} * {n_candidates} <= {pool_size(params)}"
 
 
 def pool_candidates(rows: DataFrame, keys: Sequence[str], scaler: Scaler, seed: int) -> DataFrame:
@@ -46,10 +51,18 @@ def pool_candidates(rows: DataFrame, keys: Sequence[str], scaler: Scaler, seed:
 
 
 def sample_pool(series: UnitSeries, scaler: Scaler, params: ForestParams) -> DataFrame:
-    """A uniform sample of the ``pool_candidates``, taken without a shuffle."""
+    """A uniform sample of the ``pool_candidates``, normally from one scan and without shuffling the readings.
+
+    If copies and incomplete readings leave the sample too small, it is drawn again at a higher rate.
+    """
     candidates = pool_candidates(series.rows, series.keys, scaler, params.seed)
-    (n_candidates,) = candidates.selectExpr(COUNT_CANDIDATES).first()
-    return candidates.where(is_in_pool(f"{n_candidates}L", params))
+    n_candidates = series.rows.count() if series.blocks.n_rows is None else series.blocks.n_rows
+    while n_candidates > pool_size(params):
+        pool = materialize(candidates.where(is_in_pool(f"{n_candidates}L", params)))
+        if pool.select("draw").distinct().count() >= params.n_estimators * params.max_samples:
+            return pool
+        n_candidates //= 4
+    return candidates
 
 
 def grow_forest(pool: DataFrame, scaler: Scaler, params: ForestParams) -> DataFrame:
@@ -61,11 +74,11 @@ def grow_forest(pool: DataFrame, scaler: Scaler, params: ForestParams) -> DataFr
         f"{double_array(map(literal, scaler.scales))} AS scales",
         "draw >= 0 AS everything",
     )
-    return grow_forests(described, ["everything"], params).drop("everything")
+    return grow_forests(described, ["everything"], params, pool_size(params)).drop("everything")
 
 
-def grow_forests(pools: DataFrame, by: Sequence[str], params: ForestParams) -> DataFrame:
-    """A forest for each group of ``pools``, whose rows carry their group's ``sensor_nos``, ``means`` and ``scales``."""
+def grow_forests(pools: DataFrame, by: Sequence[str], params: ForestParams, n_rows: int) -> DataFrame:
+    """A forest for each group of about ``n_rows`` rows that carry their ``sensor_nos``, ``means`` and ``scales``."""
     ddl = listed([*columns_ddl(pools, by), GROWN_TREE_SCHEMA])
     schema = arrow_schema(ddl)
 
@@ -77,7 +90,8 @@ def grow_forests(pools: DataFrame, by: Sequence[str], params: ForestParams) -> D
         nodes = _grow_tree(features, scaler, np.random.default_rng([params.seed, shared["tree_id"]]))
         return pa.Table.from_pylist([shared | {name: [node[name] for node in nodes] for name in nodes[0]}], schema)
 
-    return deal_samples(pools, by, params).groupBy(*by, "tree_id").applyInArrow(grow, ddl)
+    samples = deal_samples(pools, by, params).repartition(task_count(pools.sparkSession, n_rows, 1), *by, "tree_id")
+    return samples.groupBy(*by, "tree_id").applyInArrow(grow, ddl)
 
 
 def tree_nodes(trees: DataFrame) -> DataFrame:

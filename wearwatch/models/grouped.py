@@ -18,18 +18,29 @@ from wearwatch.functions.rules import is_healthy
 from wearwatch.functions.values import all_finite, listed
 from wearwatch.models.autoencoder import Autoencoder
 from wearwatch.models.forest import Forest
-from wearwatch.models.forest_growth import COUNT_CANDIDATES, draw, grow_forests, is_in_pool
+from wearwatch.models.forest_growth import draw, grow_forests, is_in_pool
 from wearwatch.models.training import TrainingState
-from wearwatch.models.training_set import RUN_SCHEMA, Shard, add_vectors, pack_runs, reduce_vectors, run_key
+from wearwatch.models.training_set import (
+    FAN_IN,
+    MAX_SHARD_WINDOWS,
+    RUN_SCHEMA,
+    Shard,
+    add_vectors,
+    pack_runs,
+    reduce_vectors,
+    run_key,
+)
 from wearwatch.operators.blocks import Blocks, aggregate
 from wearwatch.operators.features import Scaler
 from wearwatch.parameters import AutoencoderParams, ForestParams
-from wearwatch.schema import READING, SENSORS, TENSOR_SCHEMA, UNIT, sensor_name
+from wearwatch.schema import READING, SENSORS, TENSOR_SCHEMA, UNIT, sensor_name, sensor_number
+from wearwatch.session import task_count
 from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import arrow_schema, columns_ddl
 
 # A group with no more training windows than this is trained from start to end within one task.
 GROUP_SHARD_WINDOWS = 8_192
+STATE_SCHEMA = "n_features int, n_shards int, epochs_run int, is_finished boolean, state binary"
 
 
 @dataclass(frozen=True)
@@ -65,17 +76,23 @@ class GroupedReadings:
                 result = result.append_column(name, pa.repeat(rows[name][0], result.num_rows))
             return result
 
-        placed = self.blocks.overlap(self.rows).drop("reading", "series_end").groupBy(*partition)
-        return placed.cogroup(self.blocks.spread(models).groupBy(*partition)).applyInArrow(run, ddl)
+        sides = (self.blocks.overlap(self.rows).drop("reading", "series_end"), self.blocks.spread(models))
+        readings, copies = (self.blocks.distribute(side).groupBy(*partition) for side in sides)
+        return readings.cogroup(copies).applyInArrow(run, ddl)
 
 
 def fit_group_forests(groups: GroupedReadings, scalers: DataFrame, params: ForestParams) -> DataFrame:
     """The trees of each group that has a complete reading, exactly as if the group were fitted alone."""
-    inputs = f"transform(sensor_nos, number -> element_at(array({listed(SENSORS)}), number)) AS inputs"
-    vectors = groups.join(scalers).selectExpr(*scalers.columns, "block", f"{draw(UNIT, params.seed)} AS draw", inputs)
-    candidates = vectors.where(f"forall(inputs, value -> {all_finite(['value'])})")
-    counted = groups.blocks.join(candidates, aggregate(candidates, groups.by, n_candidates=COUNT_CANDIDATES))
-    return grow_forests(counted.where(is_in_pool("n_candidates", params)), groups.by, params)
+    present = (f"({all_finite([name])} OR NOT array_contains(sensor_nos, {sensor_number(name)}))" for name in SENSORS)
+    is_complete = " AND ".join(present)
+
+    def candidates(per_group: DataFrame) -> DataFrame:
+        return groups.join(per_group).where(is_complete).selectExpr("*", f"{draw(UNIT, params.seed)} AS draw")
+
+    counts = aggregate(candidates(scalers), groups.by, n_candidates="count(*)")
+    pools = candidates(materialize(scalers.join(counts, groups.by))).where(is_in_pool("n_candidates", params))
+    inputs = f"filter(array({listed(SENSORS)}), (value, place) -> array_contains(sensor_nos, place + 1)) AS inputs"
+    return grow_forests(pools.selectExpr(*scalers.columns, "draw", inputs), groups.by, params, groups.blocks.n_rows)
 
 
 def score_group_forests(groups: GroupedReadings, scalers: DataFrame, trees: DataFrame) -> DataFrame:
@@ -107,17 +124,19 @@ def fit_group_autoencoders(groups: GroupedReadings, scalers: DataFrame, params:
     keyed = healthy.selectExpr("*", f"{run_key(UNIT, params.seed)} AS run_key")
     runs = materialize(GroupedReadings(keyed, groups.blocks).apply(scalers, pack, RUN_SCHEMA))
     sizes = aggregate(runs, by, n_train_windows="sum(n_windows)").join(scalers, by)
-    sizes = sizes.selectExpr(
-        "*", "size(sensor_nos) AS n_features", f"int(ceil(n_train_windows / {GROUP_SHARD_WINDOWS})) AS n_shards"
-    )
-    layout = sizes.select(*by, "n_features", "n_shards")
+    most_shards = f"greatest({FAN_IN}, n_train_windows / {MAX_SHARD_WINDOWS})"
+    n_shards = f"int(ceil(least(n_train_windows / {GROUP_SHARD_WINDOWS}, {most_shards})))"
+    layout = sizes.selectExpr(*by, "size(sensor_nos) AS n_features", f"{n_shards} AS n_shards")
     shards = groups.blocks.join(runs, layout).selectExpr("*", "int(pmod(run_key, n_shards)) AS shard")
+    # Several tasks per core, so that two long trainings seldom share one.
+    n_tasks = 4 * task_count(runs.sparkSession, groups.blocks.n_rows)
+    small, large = shards.where("n_shards = 1"), shards.where("n_shards > 1")
     finished = [
-        _train_within_tasks(shards.where("n_shards = 1"), by, params),
-        *_train_across_tasks(shards.where("n_shards > 1"), layout.where("n_shards > 1"), by, params),
+        _train_within_tasks(small.repartition(n_tasks, *by), by, params),
+        *_train_across_tasks(large.repartition(n_tasks, *by, "shard"), layout.where("n_shards > 1"), by, params),
     ]
     states = reduce(DataFrame.unionByName, (part.select(*by, "epochs_run", "state") for part in finished))
-    return materialize(sizes.drop("n_features", "n_shards").join(states, by))
+    return materialize(sizes.join(states, by))
 
 
 def score_group_autoencoders(groups: GroupedReadings, models: DataFrame, params: AutoencoderParams) -> DataFrame:
@@ -151,7 +170,7 @@ def _autoencoder(record: dict, params: AutoencoderParams) -> Autoencoder:
 
 
 def _state_ddl(rows: DataFrame, by: Sequence[str]) -> str:
-    return listed([*columns_ddl(rows, [*by, "n_features", "n_shards"]), "epochs_run int, is_finished boolean, state binary"])
+    return listed([*columns_ddl(rows, by), STATE_SCHEMA])
 
 
 def _state_of(record: dict, params: AutoencoderParams) -> TrainingState:
@@ -176,7 +195,7 @@ def _train_within_tasks(shards: DataFrame, by: Sequence[str], params: Autoencode
             state = state.advance(state.train_shard(0, shard, params))
         return _state_row(record, state, params, schema)
 
-    return _for_heavy_work(shards, by).groupBy(*by).applyInArrow(train, ddl)
+    return shards.groupBy(*by).applyInArrow(train, ddl)
 
 
 def _train_across_tasks(
@@ -202,12 +221,12 @@ def _train_across_tasks(
         (record,) = states.to_pylist()
         return _state_row(record, _state_of(record, params).advance(add_vectors(updates)), params, schema)
 
-    cached = _for_heavy_work(shards, keys).persist()
+    cached = shards.persist()
     active, finished = materialize(layout), []
     try:
         while not active.isEmpty():
-            copies = active.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
-            updates = cached.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(train, update_ddl)
+            copies = copy_per_shard(active, by, most_shards).groupBy(*keys)
+            updates = cached.groupBy(*keys).cogroup(copies).applyInArrow(train, update_ddl)
             totals = reduce_vectors(updates, most_shards, by).groupBy(*by)
             states = materialize(totals.cogroup(active.toDF(*active.columns).groupBy(*by)).applyInArrow(advance, ddl))
             active = states.where("NOT is_finished")
@@ -217,8 +236,11 @@ def _train_across_tasks(
     return finished
 
 
-def _for_heavy_work(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fix the number of tasks, which Spark would otherwise merge because their input is small."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, 4 * spark.sparkContext.defaultParallelism), *keys)
+def copy_per_shard(states: DataFrame, by: Sequence[str], most_shards: int) -> DataFrame:
+    """Copy each state down a tree, so that no task makes all the copies for a very large group."""
+    copies, stride = states.selectExpr("*", "0 AS shard"), 1
+    while stride < most_shards:
+        spread = copies.repartition(*by, "shard") if stride > 1 else copies
+        numbers = f"sequence(shard, least(n_shards, {stride * FAN_IN}) - 1, {stride})"
+        copies, stride = spread.selectExpr(*states.columns, f"explode({numbers}) AS shard"), stride * FAN_IN
+    return copies

@@ -45,58 +45,81 @@ def initial_weights(n_features: int, hidden_size: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).uniform(-bound, bound, size).astype(np.float32)
 
 
+def _buffer(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """Zeros that start on a cache line, where vector instructions are fastest."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + 64, np.uint8)
+    start = -memory.ctypes.data % 64
+    return memory[start : start + size].view(dtype).reshape(shape)
+
+
+def _quarters(gates: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All gates, and then views of the input, forget, candidate and output gate."""
+    return gates, *gates.reshape(4, -1, gates.shape[1])
+
+
 class _Layer:
-    """Reusable buffers of one LSTM layer for one batch shape."""
-
-    def __init__(self, steps: int, size: int, batch: int, dtype: np.dtype):
-        self.gates = np.empty((steps, 4, size, batch), dtype)
-        self.slopes = np.empty_like(self.gates)
-        self.hidden = np.zeros((steps + 1, size, batch), dtype)
-        self.cell = np.zeros_like(self.hidden)
-        self.squashed = np.empty((steps, size, batch), dtype)
-        # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so a single tanh call serves all four gates.
-        self.scale = np.full((4, size, batch), 0.5, dtype)
-        self.scale[2] = 1
-        self.shift = 1 - self.scale
-        states = zip(self.gates, self.hidden, self.hidden[1:], self.cell, self.cell[1:], self.squashed)
-        self.steps = [(gates.reshape(-1, batch), gates, *gates, *rest) for gates, *rest in states]
-
-    def forward(self, w_hh: np.ndarray, drives) -> np.ndarray:
-        """Hidden states of all steps, given each step's input term with both biases added."""
+    """One LSTM layer, with buffers that are reused for batches of one shape.
+
+    ``sources[t]`` stacks the hidden state before step t on that step's own inputs, so that one matrix
+    product gives all four gates. Unless the layer is ``recording``, all steps share one set of gates.
+    """
+
+    def __init__(self, steps: int, size: int, n_inputs: int, batch: int, dtype: np.dtype, recording: bool):
+        kept = steps if recording else 1
+        self.sources = _buffer(dtype, steps + 1, size + n_inputs, batch)
+        self.hidden = self.sources[1:, :size]
+        self.scale, self.shift, self.peak, self.slope, self.scratch = _buffer(dtype, 5, 4 * size, batch)
+        # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh call serves all four gates, and each
+        # gate's derivative is scale ^ 2 - (gate - shift) ^ 2.
+        self.scale[:] = np.repeat([0.5, 0.5, 1, 0.5], size)[:, None]
+        self.shift[:], self.peak[:] = 1 - self.scale, self.scale**2
+        gates, self.d_gates = _buffer(dtype, 2, kept, 4 * size, batch)
+        cells, squashed = _buffer(dtype, 2, kept, size, batch)
+        before = [_buffer(dtype, size, batch), *(cells[t % kept] for t in range(steps))]
+        self.views = [
+            (self.sources[t], self.hidden[t], before[t], before[t + 1], squashed[t % kept], *_quarters(gates[t % kept]))
+            for t in range(steps)
+        ]
+        self.d_views = [_quarters(d_gates) for d_gates in self.d_gates]
+
+    def forward(self, weights: np.ndarray, constant: np.ndarray | None = None) -> np.ndarray:
+        """Hidden states of all steps, where a step's gates get ``weights @ sources[t] + constant``."""
         scale, shift = self.scale, self.shift
-        for drive, (flat, gates, i, f, g, o, h_before, h, c_before, c, squashed) in zip(drives, self.steps):
-            np.dot(w_hh, h_before, flat)
-            flat += drive
-            gates *= scale
+        weights, constant = weights * scale[:, :1], None if constant is None else constant * scale
+        for source, h, c_before, c, squashed, gates, i, f, g, o in self.views:
+            np.matmul(weights, source, gates)
+            if constant is not None:
+                gates += constant
             np.tanh(gates, gates)
             gates *= scale
             gates += shift
             np.multiply(f, c_before, c)
             c += np.multiply(i, g, squashed)
             np.multiply(o, np.tanh(c, squashed), h)
-        return self.hidden[1:]
-
-    def backward(self, w_hh: np.ndarray, d_hidden: np.ndarray) -> np.ndarray:
-        """Gradient at the gate inputs of all steps, given the gradient at their hidden states."""
-        steps, _, size, batch = self.gates.shape
-        i, f, g, o = self.gates.swapaxes(0, 1)
-        slopes = np.subtract(self.gates, self.shift, self.slopes)
-        np.subtract(self.scale**2, np.square(slopes, slopes), slopes)
-        for slope, partner in zip(slopes.swapaxes(0, 1), (g, self.cell[:-1], i, self.squashed)):
-            slope *= partner
-        into_cell = o * (1 - self.squashed**2)
-        flat = slopes.reshape(steps, -1, batch)
-        w_back = np.ascontiguousarray(w_hh.T)
-        dh, dc = np.zeros((2, size, batch), slopes.dtype)
-        for t in reversed(range(steps)):
-            dh += d_hidden[t]
-            dc += dh * into_cell[t]
-            cell_gates, output_gate = slopes[t, :3], slopes[t, 3]
-            cell_gates *= dc
-            output_gate *= dh
-            dc *= f[t]
-            np.dot(w_back, flat[t], dh)
-        return flat
+        return self.hidden
+
+    def backward(self, w_hh: np.ndarray, d_hidden: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients of the last ``forward``'s arguments, given the gradient at the hidden states of some steps."""
+        w_back, slope = np.ascontiguousarray(w_hh.T), self.slope
+        self.scratch[:] = 0
+        _, dh, dc, into_cell, _ = _quarters(self.scratch)
+        for t in reversed(range(len(self.views))):
+            _, h, c_before, _, squashed, gates, i, f, g, o = self.views[t]
+            d_gates, di, df, dg, do = self.d_views[t]
+            if t in d_hidden:
+                dh += d_hidden[t]
+            np.subtract(o, np.multiply(h, squashed, into_cell), into_cell)
+            dc += np.multiply(dh, into_cell, do)
+            np.multiply(dc, g, di)
+            np.multiply(dc, c_before, df)
+            np.multiply(dc, i, dg)
+            np.multiply(dh, squashed, do)
+            d_gates *= np.subtract(self.peak, np.square(np.subtract(gates, self.shift, slope), slope), slope)
+            dc *= f
+            np.matmul(w_back, d_gates, dh)
+        sources = np.ascontiguousarray(self.sources[:-1].swapaxes(1, 2))
+        return (self.d_gates @ sources).sum(0), self.d_gates.sum(0)
 
 
 class Network:
@@ -105,47 +128,38 @@ class Network:
     def __init__(self, weights: np.ndarray, n_features: int, hidden_size: int):
         self.hidden_size = hidden_size
         self.tensors = tensors_of(weights, n_features, hidden_size)
-        self._shape = None
-
-    def reconstruct(self, windows: np.ndarray) -> np.ndarray:
-        steps, _, batch = windows.shape
-        if self._shape != windows.shape:
-            self._shape = windows.shape
-            self._encoder = _Layer(steps, self.hidden_size, batch, windows.dtype)
-            self._decoder = _Layer(steps, self.hidden_size, batch, windows.dtype)
-        w = self.tensors
-        drives = w["enc_w_ih"] @ windows
-        drives += np.repeat(w["enc_b_ih"] + w["enc_b_hh"], batch).reshape(-1, batch)
-        code = self._encoder.forward(w["enc_w_hh"], drives)[-1]
-        drive = w["dec_w_ih"] @ code + (w["dec_b_ih"] + w["dec_b_hh"])[:, None]
-        return w["out_w"] @ self._decoder.forward(w["dec_w_hh"], [drive] * steps) + w["out_b"][:, None]
+        self._layout = None
+
+    def reconstruct(self, windows: np.ndarray, recording: bool = False) -> np.ndarray:
+        (steps, n_features, batch), size, w = windows.shape, self.hidden_size, self.tensors
+        if self._layout != (steps, batch, recording):
+            self._layout = (steps, batch, recording)
+            self._encoder = _Layer(steps, size, n_features + 1, batch, windows.dtype, recording)
+            self._decoder = _Layer(steps, size, 0, batch, windows.dtype, recording)
+            # The encoder's last input is always 1, and carries its biases.
+            self._encoder.sources[:, -1] = 1
+        self._encoder.sources[:-1, size:-1] = windows
+        stacked = np.column_stack([w["enc_w_hh"], w["enc_w_ih"], w["enc_b_ih"] + w["enc_b_hh"]])
+        code = self._encoder.forward(stacked)[-1]
+        constant = w["dec_w_ih"] @ code + (w["dec_b_ih"] + w["dec_b_hh"])[:, None]
+        return w["out_w"] @ self._decoder.forward(w["dec_w_hh"], constant) + w["out_b"][:, None]
 
     def loss_and_gradient(self, windows: np.ndarray) -> tuple[float, np.ndarray]:
         """Mean squared reconstruction error of the batch and its gradient as a flat vector."""
-        residual = self.reconstruct(windows) - windows
-        w, encoded, decoded = self.tensors, self._encoder.hidden, self._decoder.hidden
-        d_out = residual * (2 / residual.size)
-        d_decoder = self._decoder.backward(w["dec_w_hh"], w["out_w"].T @ d_out)
-        d_drive = d_decoder.sum(0)
-        d_encoded = np.zeros_like(encoded[1:])
-        d_encoded[-1] = w["dec_w_ih"].T @ d_drive
-        d_encoder = self._encoder.backward(w["enc_w_hh"], d_encoded)
-        encoder_bias, decoder_bias = d_encoder.sum(0).sum(1), d_drive.sum(1)
+        residual = self.reconstruct(windows, recording=True) - windows
+        size, w, d_out = self.hidden_size, self.tensors, residual * (2 / residual.size)
+        d_decoder, d_constant = self._decoder.backward(w["dec_w_hh"], dict(enumerate(w["out_w"].T @ d_out)))
+        d_encoder, _ = self._encoder.backward(w["enc_w_hh"], {len(windows) - 1: w["dec_w_ih"].T @ d_constant})
         gradient = {
-            "enc_w_ih": _outer_sum(d_encoder, windows),
-            "enc_w_hh": _outer_sum(d_encoder, encoded[:-1]),
-            "enc_b_ih": encoder_bias,
-            "enc_b_hh": encoder_bias,
-            "dec_w_ih": d_drive @ encoded[-1].T,
-            "dec_w_hh": _outer_sum(d_decoder, decoded[:-1]),
-            "dec_b_ih": decoder_bias,
-            "dec_b_hh": decoder_bias,
-            "out_w": _outer_sum(d_out, decoded[1:]),
+            "enc_w_ih": d_encoder[:, size:-1],
+            "enc_w_hh": d_encoder[:, :size],
+            "enc_b_ih": d_encoder[:, -1],
+            "enc_b_hh": d_encoder[:, -1],
+            "dec_w_ih": d_constant @ self._encoder.hidden[-1].T,
+            "dec_w_hh": d_decoder,
+            "dec_b_ih": d_constant.sum(1),
+            "dec_b_hh": d_constant.sum(1),
+            "out_w": (d_out @ self._decoder.hidden.swapaxes(1, 2)).sum(0),
             "out_b": d_out.sum(0).sum(1),
         }
         return float(np.mean(residual**2)), np.concatenate([gradient[name].ravel() for name in w])
-
-
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Sum of the outer products of matching columns, over all steps and windows."""
-    return (left @ np.ascontiguousarray(right.swapaxes(1, 2))).sum(0)

@@ -103,7 +103,8 @@ class TrainingState:
         """The state after an epoch, given the sum of the updates of all shards."""
         n_windows, weighted_steps, n_batches, loss_sum = updates[-4:].tolist()
         tensors = (updates[:-4] / n_windows).astype(self.tensors.dtype).reshape(self.tensors.shape)
-        return TrainingState(tensors, self.steps + round(weighted_steps / n_windows), (*self.losses, loss_sum / n_batches))
+        steps = self.steps + round(weighted_steps / n_windows)
+        return TrainingState(tensors, steps, (*self.losses, loss_sum / n_batches))
 
 
 def train_epochs(

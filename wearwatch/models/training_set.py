@@ -22,6 +22,7 @@ from wearwatch.operators.features import Scaler
 from wearwatch.operators.series import UnitSeries
 from wearwatch.operators.windows import complete_windows, map_windows, matrix
 from wearwatch.parameters import AutoencoderParams
+from wearwatch.session import task_count
 from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import columns_ddl
 
@@ -85,7 +86,7 @@ class Shard:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached runs, one partition per shard. ``fingerprint`` tells this set of windows from others."""
+    """Cached runs, with their shards dealt evenly to tasks. ``fingerprint`` tells this set of windows from others."""
 
     runs: DataFrame
     scaler: Scaler
@@ -139,8 +140,9 @@ def training_set(
     totals = runs.selectExpr("sum(n_windows)", "sum(n_windows * pmod(run_key, 1000003))").first()
     n_windows, fingerprint = (total or 0 for total in totals)
     n_shards = shard_count(n_windows)
-    sharded = runs.selectExpr("*", f"int(pmod(run_key, {n_shards})) AS shard").repartitionById(n_shards, "shard")
-    cached = sharded.persist()
+    n_tasks = min(n_shards, task_count(runs.sparkSession, n_windows, 1))
+    sharded = runs.selectExpr("*", f"int(pmod(run_key, {n_shards})) AS shard")
+    cached = sharded.repartitionById(n_tasks, "shard").persist()
     try:
         yield TrainingSet(cached, scaler, size, precision, n_windows, n_shards, fingerprint)
     finally:

@@ -24,9 +24,15 @@ def smooth(series: UnitSeries, score: str, window: int) -> DataFrame:
 
 def unit_baselines(series: UnitSeries, score: str, params: ForestParams = ForestParams()) -> DataFrame:
     """Mean and sample deviation of the smoothed score over each unit's healthy readings, if it has any."""
+    healthy = smooth(series, score, params.window).where(is_healthy(params.healthy_fraction))
+    return summarise_scores(healthy, series.keys)
+
+
+def summarise_scores(smoothed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The baseline that all of the given smoothed scores make for each unit."""
     return aggregate(
-        smooth(series, score, params.window).where(is_healthy(params.healthy_fraction)),
-        series.keys,
+        smoothed,
+        keys,
         n_scores="count(score_rolling)",
         score_mean="avg(score_rolling)",
         score_std=denoised("stddev_samp(score_rolling)"),

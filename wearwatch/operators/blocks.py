@@ -10,21 +10,24 @@ The cuts are values of the order column itself, so gaps and uneven spacing do no
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.values import listed, named
+from wearwatch.session import task_count
 
 BLOCK_ROWS_SETTING = "spark.wearwatch.blockRows"
 DEFAULT_BLOCK_ROWS = 16_384
-# Blocks grow rather than multiply beyond this number, which bounds the broadcast list of cuts at about 20 MB.
+# Blocks grow rather than multiply beyond this number, which keeps the broadcast list of cuts at a few megabytes.
 MAX_BLOCKS = 100_000
-# Cuts are chosen among "marks": rows picked by hash, this many to a block.
-MARKS_PER_BLOCK = 256
+# Cuts are chosen from a sample that has about this many rows of each block.
+SAMPLES_PER_BLOCK = 256
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
@@ -40,43 +43,65 @@ class Blocks:
         keys: The columns that name a series.
         order: The column that orders it.
         context: How many rows before its own a block is sure to get from ``overlap``.
-        cuts: One row per cut series: its last order value, and ascending ``edges`` that hold, for
-            each block after the first, the start of its context and then its own start.
+        n_rows: The size of the table, if it has been measured.
+        cuts: One row per cut series. Its ascending ``edges`` hold, for each block after the first,
+            the start of its context and then its own start. ``series_end`` is its largest cycle.
         max_edges: The length of the longest ``edges``.
+        has_heavy_copies: Some block is swollen by rows with equal order values, which no cut can part.
     """
 
     keys: tuple[str, ...]
     order: str = "cycles"
     context: int = 0
+    n_rows: int | None = None
     cuts: DataFrame | None = None
     max_edges: int = 0
+    has_heavy_copies: bool = False
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: str = "cycles", context: int = 0) -> Blocks:
         """Measure the series of ``rows`` and cut the long ones. Reads only the key and order columns."""
-        spark, keys = rows.sparkSession, tuple(keys)
+        spark = rows.sparkSession
         block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        sizes = aggregate(rows, keys, n_rows="count(*)", series_end=f"max({order})")
+        end = "max(cycles)" if order == "cycles" else "bigint(NULL)"
+        measures = named({"series_end": end, "n_rows": "count(*)", "is_total": "grouping_id() > 0"})
+        sizes = rows.groupingSets([keys, []], *keys).agg(*map(F.expr, measures))
         # A series outside the longest MAX_BLOCKS is no longer than their mean, and so than one block.
-        longest = sizes.where(f"n_rows > {2 * block_rows}").orderBy(F.desc("n_rows"), *keys).limit(MAX_BLOCKS).toArrow()
+        largest_first = sizes.where(f"is_total OR n_rows > {2 * block_rows}").orderBy(F.desc("n_rows"), *keys)
+        found = largest_first.limit(MAX_BLOCKS + 1).toArrow()
+        uncut = cls(tuple(keys), order, context, pc.max(found["n_rows"]).as_py() or 0)
+        longest = found.filter(~pc.field("is_total"))
         if not longest.num_rows:
-            return cls(keys, order, context)
-
+            return uncut
         block_rows = max(block_rows, pc.sum(longest["n_rows"]).as_py() // MAX_BLOCKS)
-        per_block = max(min(MARKS_PER_BLOCK, block_rows), 2 * context)
-        stride = -(-block_rows // per_block)
-        marks = (
-            rows.select(*keys, order)
-            .join(F.broadcast(spark.createDataFrame(longest.drop_columns("n_rows"))), list(keys))
-            .where(f"{order} = series_end OR ({order} IS NOT NULL AND pmod(xxhash64({order}), {stride}) = 0)")
-            .distinct()
+        return uncut._cut(rows, longest.select([*keys, "series_end"]), block_rows)
+
+    def _cut(self, rows: DataFrame, long_series: pa.Table, block_rows: int) -> Blocks:
+        """Start a block at every n-th distinct value of a sample.
+
+        Sampled values are real rows, so going back ``context`` of them goes back at least that many rows.
+        """
+        spark, order = rows.sparkSession, self.order
+        per_block = max(min(SAMPLES_PER_BLOCK, block_rows), 2 * self.context)
+        series = [*self.keys, "series_end"]
+        values = rows.select(*self.keys, order).where(f"{order} IS NOT NULL")
+        sample = values.sample(1 / math.ceil(block_rows / per_block), seed=0)
+        long_only = sample.join(F.broadcast(spark.createDataFrame(long_series)), list(self.keys))
+        over = f"OVER (PARTITION BY {listed(self.keys)} ORDER BY {order})"
+        numbered = aggregate(long_only, [*series, order], n="count(*)").selectExpr(
+            "*",
+            f"lag({order}, {self.context}) {over} AS lead_in",
+            f"(row_number() {over} - 1) DIV {per_block} AS block",
+        )
+        starts = aggregate(numbered, [*series, "block"], pair=f"array(min(lead_in), min({order}))", n="sum(n)")
+        edges = "flatten(sort_array(collect_list(pair) FILTER (WHERE block > 0)))"
+        cuts = aggregate(starts, series, edges=edges, is_swollen=f"max(n) > {4 * per_block}").toArrow()
+        return replace(
+            self,
+            cuts=spark.createDataFrame(cuts.drop_columns("is_swollen")),
+            max_edges=pc.max(pc.list_value_length(cuts["edges"])).as_py() or 0,
+            has_heavy_copies=bool(pc.any(cuts["is_swollen"]).as_py()),
         )
-        over = f"OVER (PARTITION BY {listed(keys)} ORDER BY {order})"
-        numbered = marks.selectExpr("*", f"lag({order}, {context}) {over} AS lead_in", f"row_number() {over} AS n")
-        edges = f"flatten(sort_array(collect_list(array(lead_in, {order})) FILTER (WHERE n % {per_block} = 0)))"
-        cuts = aggregate(numbered, [*keys, "series_end"], edges=edges).toArrow()
-        max_edges = pc.max(pc.list_value_length(cuts["edges"])).as_py() or 0
-        return cls(keys, order, context, spark.createDataFrame(cuts), max_edges)
 
     @property
     def partition(self) -> list[str]:
@@ -100,6 +125,12 @@ class Blocks:
         if window - 1 > self.context:
             raise ValueError(f"The series were planned for windows of up to {self.context + 1} rows, not {window}.")
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their blocks. Spark skips the shuffle if they are there already."""
+        if self.n_rows is None:
+            return rows.repartition(*self.partition)
+        return rows.repartition(task_count(rows.sparkSession, self.n_rows), *self.partition)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``block``."""
         return self._search(rows).withColumn("block", F.expr("edges_passed >> 1")).drop("edges_passed", "series_end")
@@ -107,7 +138,7 @@ class Blocks:
     def overlap(self, rows: DataFrame) -> DataFrame:
         """Add ``block``, and copy the rows that lead up to a block into it with ``is_context`` set.
 
-        Also adds ``series_end``, the last order value of a cut series, which is null for the others.
+        Also adds ``series_end``, which is null for a series that is not cut.
         """
         searched = self._search(rows)
         if self.cuts is None or not self.context:
@@ -145,14 +176,14 @@ class Blocks:
         so_far = self.over("ROWS UNBOUNDED PRECEDING")
         within = {name: f"{function}({term}) {so_far}" for name, term in terms.items()}
         if self.cuts is None:
-            return rows.selectExpr("*", *named(within))
+            return self.distribute(rows).selectExpr("*", *named(within))
         per_block = aggregate(rows, self.partition, **{name: f"{function}({term})" for name, term in terms.items()})
         earlier = (
             f"OVER (PARTITION BY {listed(self.keys)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         )
         before = named({f"before_{name}": f"{function}({name}) {earlier}" for name in terms})
         totals = {name: combine.format(here=sql, before=f"before_{name}") for name, sql in within.items()}
-        joined = rows.join(per_block.selectExpr(*self.partition, *before), self.partition)
+        joined = self.distribute(rows).join(per_block.selectExpr(*self.partition, *before), self.partition)
         return joined.selectExpr(*rows.columns, *named(totals))
 
     def _search(self, rows: DataFrame) -> DataFrame:

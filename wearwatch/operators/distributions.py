@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.values import denoised, literal
@@ -17,6 +18,8 @@ from wearwatch.sources.storage import materialize
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # An estimated quantile is off by at most one part in this many of the ranks.
 SKETCH_ACCURACY = 5_000
+# Up to this many distinct values are fetched and ranked locally; more are ranked by Spark.
+MAX_LOCAL_VALUES = 100_000
 
 
 def describe(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -49,7 +52,8 @@ def summary_columns(prefix: str) -> list[str]:
 def estimate_quantiles(rows: DataFrame, value: str, shares: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """One pass with a mergeable sketch: exact ``n_values``, ``min_value`` and ``max_value``, and ``estimates``."""
     return aggregate(
-        rows,
+        # One task merges a group's sketches, so their number is tied to the cluster and not to the data.
+        rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism),
         by,
         n_values=f"count({value})",
         min_value=f"min({value})",
@@ -64,7 +68,7 @@ def group_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapp
 
 
 def exact_quantiles(rows: DataFrame, value: str, shares: Sequence[float]) -> tuple[int, list[float | None]]:
-    """The number of non-null values and their exact, linearly interpolated quantiles. Reads ``rows`` twice.
+    """The number of non-null values and their exact, linearly interpolated quantiles. Scans ``rows`` repeatedly.
 
     A sketch brackets each wanted rank. Values outside the brackets matter only by their number, so
     they are moved to a bracket's edge, where they merge into one row before anything is shuffled.
@@ -79,9 +83,16 @@ def exact_quantiles(rows: DataFrame, value: str, shares: Sequence[float]) -> tup
         brackets = zip(sketch.estimates[::2], sketch.estimates[1::2])
         cases = " ".join(f"WHEN {value} <= {literal(hi)} THEN greatest({value}, {literal(lo)})" for lo, hi in brackets)
         value = f"CASE {cases} WHEN {value} IS NOT NULL THEN {literal(sketch.estimates[-1])} END"
-    wanted = {f"quantile_{index}": share for index, share in enumerate(shares)}
-    (found,) = group_quantiles(rows.selectExpr("*", "0 AS everything"), value, ["everything"], wanted).collect()
-    return sketch.n_values, [found[name] for name in wanted]
+    counts = aggregate(rows.selectExpr(f"{value} AS value").dropna(), ["value"], n_rows="count(*)")
+    few = counts.orderBy("value").limit(MAX_LOCAL_VALUES + 1).toArrow()
+    if few.num_rows > MAX_LOCAL_VALUES:
+        wanted = {f"quantile_{index}": share for index, share in enumerate(shares)}
+        (found,) = group_quantiles(rows.selectExpr("*", "0 AS everything"), value, ["everything"], wanted).collect()
+        return sketch.n_values, [found[name] for name in wanted]
+    places = np.array(shares) * (sketch.n_values - 1)
+    around = np.searchsorted(np.cumsum(few["n_rows"]), [np.floor(places), np.ceil(places)], side="right")
+    below, above = few["value"].to_numpy()[around]
+    return sketch.n_values, (below + (above - below) * (places % 1)).tolist()
 
 
 def histogram(rows: DataFrame, value: str, by: Sequence[str], bins: int = 20) -> DataFrame:

@@ -32,6 +32,16 @@ def by_detector(**tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def alarm_rows(flags: DataFrame) -> DataFrame:
+    """The flagged rows. Alarms do not latch, so each row stands for itself."""
+    return flags.where("anomaly_flag")
+
+
+def alarmed_units(flags: DataFrame, keys: Sequence[str] = UNIT) -> DataFrame:
+    """Per detector, the units with at least one alarm."""
+    return alarm_rows(flags).select(*DETECTOR, *keys).distinct()
+
+
 def unit_outcomes(flags: DataFrame, keys: Sequence[str] = UNIT, horizon: int = StudyParams.horizon) -> DataFrame:
     """One row per detector and unit. ``lead_time`` is the life left at its first alarm, null without one."""
     positive = is_near_failure(horizon)

@@ -27,6 +27,11 @@ def label_readings(series: UnitSeries, params: StudyParams = StudyParams()) -> D
     )
 
 
+def healthy_readings(series: UnitSeries, params: StudyParams = StudyParams()) -> DataFrame:
+    """The distinct readings from the healthy start of each life."""
+    return series.with_remaining_life().where(is_healthy(params.healthy_fraction)).select(*series.rows.columns)
+
+
 def lifetimes(series: UnitSeries, params: StudyParams = StudyParams()) -> DataFrame:
     """Each unit's last cycle and its numbers of readings: all, healthy and near failure."""
     return aggregate(

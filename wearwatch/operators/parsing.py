@@ -18,7 +18,7 @@ N_FIELDS = len(READING) + len(CHANNELS)
 # The line formats. Fields are separated by single spaces, and ids have at most 18 digits so that they fit 64 bits.
 _BLANK_LINE = literal(r"\A[ \t]*\z")
 _KEYED_LINE = literal(r"\A[0-9]{1,18} [0-9]{1,18}(?: |\z)")
-_FOREIGN_CHARACTER = literal(r"[^0-9eE+. -]")
+_FOREIGN_CHARACTER = literal(r"[^0123456789eE+. -]")
 _LABEL = literal(r"\A[0-9]{1,18}\z")
 _LABEL_PADDING = literal(" \t\r")
 
@@ -50,10 +50,10 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     keys = [*FILE, *READING]
     latest = aggregate(accepted, keys, line="max(struct(line_no, line_text))").select(*keys, "line.*")
     # Spark's cast also takes padding, type suffixes, hexadecimal and words; this leaves it only decimal notation.
-    fields = f"split(regexp_replace(line_text, {_FOREIGN_CHARACTER}, '?'), ' ', {N_FIELDS + 1}) AS fields"
-    numbers = {name: f"try_cast(get(fields, {index}) AS double)" for index, name in enumerate(CHANNELS, len(READING))}
-    typed = latest.selectExpr("*", fields).selectExpr(*keys, *named(numbers), "line_no")
-    return typed.selectExpr(*keys, *named({name: finite(name) for name in CHANNELS}), "line_no")
+    fields = f"split(regexp_replace(line_text, {_FOREIGN_CHARACTER}, '?'), ' ', {N_FIELDS + 1})"
+    numbers = f"try_cast(slice({fields}, {len(READING) + 1}, {len(CHANNELS)}) AS array<double>) AS numbers"
+    channels = {name: finite(f"get(numbers, {index})") for index, name in enumerate(CHANNELS)}
+    return latest.selectExpr("*", numbers).selectExpr(*keys, *named(channels), "line_no")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

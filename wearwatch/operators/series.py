@@ -6,11 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wearwatch.functions.rules import is_healthy
 from wearwatch.functions.values import listed
 from wearwatch.operators.blocks import Blocks, aggregate
 from wearwatch.schema import READING, UNIT
 
+MAX_BROADCAST_UNITS = 500_000
+
 
 def drop_copies(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame:
     """One row per key, where rows with equal keys are copies. Copies are merged before the shuffle."""
@@ -19,17 +23,18 @@ def drop_copies(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame:
 
 
 def with_life(placed: DataFrame, blocks: Blocks) -> DataFrame:
-    """Add ``position``, ``max_cycle`` and ``rul`` to the distinct readings of ``Blocks.overlap``.
+    """Keep one copy of each reading of ``Blocks.overlap``, and add ``position``, ``max_cycle`` and ``rul``.
 
     ``position`` counts from 1 within the block, context included, so ``position >= n`` says that a
     window of ``n`` readings ends here. A unit's largest cycle is taken to be the end of its life.
     """
-    measured = placed.selectExpr(
+    measured = blocks.distribute(placed).selectExpr(
         "*",
-        f"row_number() {blocks.over()} AS position",
+        f"cycles <=> lag(cycles) {blocks.over()} AS is_copy",
+        f"dense_rank() {blocks.over()} AS position",
         f"coalesce(series_end, max(cycles) {blocks.over_all()}) AS max_cycle",
     )
-    return measured.selectExpr("* EXCEPT (series_end)", "max_cycle - cycles AS rul")
+    return measured.where("NOT is_copy").selectExpr("* EXCEPT (series_end, is_copy)", "max_cycle - cycles AS rul")
 
 
 @dataclass(frozen=True)
@@ -59,15 +64,27 @@ class UnitSeries:
 
     def readings(self) -> DataFrame:
         """One row per reading."""
-        return drop_copies(self.rows, [*self.keys, "cycles"]) if self.has_copies else self.rows
+        if not self.has_copies:
+            return self.rows
+        keys = [*self.keys, "cycles"]
+        return drop_copies(self.rows if self.blocks.has_heavy_copies else self.rows.repartition(*keys), keys)
+
+    def healthy_start(self, fraction: float) -> UnitSeries | None:
+        """Only the healthy readings, picked without a shuffle; None if there are too many units for that."""
+        lifetimes = aggregate(self.rows, self.keys, max_cycle="max(cycles)").limit(MAX_BROADCAST_UNITS + 1).toArrow()
+        if lifetimes.num_rows > MAX_BROADCAST_UNITS:
+            return None
+        rows = self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(lifetimes)), list(self.keys))
+        return self.with_rows(rows.where(is_healthy(fraction)).drop("max_cycle"))
 
     def in_blocks(self) -> DataFrame:
-        """The readings ready for trailing windows: with context rows and the columns of ``with_life``."""
-        series = self
-        if self.blocks.cuts is None:
-            # Every unit is short, copies included, so one shuffle can serve both the merge and the windows.
-            series = self.with_rows(self.rows.repartition(*self.keys))
-        return with_life(self.blocks.overlap(series.readings()), self.blocks)
+        """The readings ready for trailing windows: with context rows and the columns of ``with_life``.
+
+        One shuffle and sort both removes copies and orders the windows. Only copies so numerous that
+        they would swamp a block are merged by a shuffle of their own.
+        """
+        rows = self.readings() if self.blocks.has_heavy_copies else self.rows
+        return with_life(self.blocks.overlap(rows), self.blocks)
 
     def with_remaining_life(self) -> DataFrame:
         """One row per reading, with its ``block`` and the columns of ``with_life``."""

@@ -99,6 +99,6 @@ def map_windows(
                 yield from compute(rows, wanted + rows.num_rows - batch.num_rows).to_batches()
             behind = rows.slice(max(0, rows.num_rows - size + 1)).to_batches()
 
-    arranged = ordered.repartition(*blocks.partition).sortWithinPartitions(*blocks.partition, blocks.order)
+    arranged = blocks.distribute(ordered).sortWithinPartitions(*blocks.partition, blocks.order)
     source = arranged.selectExpr("position", f"({where}) AND NOT is_context AS is_wanted", *columns)
     return source.mapInArrow(scan, schema)

@@ -94,7 +94,14 @@ def score_offsets(
 
 
 def forest_baselines(train: UnitSeries, forest: Forest, params: ForestParams = ForestParams()) -> DataFrame:
-    """Each training unit's normal level and spread of smoothed raw scores."""
+    """Each training unit's normal level and spread of smoothed raw scores.
+
+    Where the healthy readings can be picked out at the scan, only they are scored. In a larger fleet
+    it is cheaper to score everything than to shuffle all sensors just to learn the lifetimes.
+    """
+    if healthy := train.healthy_start(params.healthy_fraction):
+        smoothed = alarms.smooth(forest.score_series(healthy), "raw_score", params.window)
+        return alarms.summarise_scores(smoothed, train.keys)
     return alarms.unit_baselines(forest.score_series(train), "raw_score", params)
 
 

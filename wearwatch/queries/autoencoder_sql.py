@@ -25,7 +25,8 @@ AUTOENCODER_PREDICT = statement(
 
 AUTOENCODER_ALARM_SENSORS = statement(
     _TEST,
-    "firsts AS (SELECT unit_id, min(cycles) AS cycles, min(id) AS id FROM test_autoencoder WHERE anomaly_flag GROUP BY 1)",
+    """firsts AS (
+        SELECT unit_id, min(cycles) AS cycles, min(id) AS id FROM test_autoencoder WHERE anomaly_flag GROUP BY 1)""",
     """shares AS (
         SELECT unit_id, cycles, k, list_avg(list(square ORDER BY t)) AS sensor_error
         FROM (SELECT *, unnest(input_sensor)::INT AS k, unnest(squares) AS square

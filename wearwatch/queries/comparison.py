@@ -21,6 +21,12 @@ def detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.detection_quality(_training_outcomes(Dataset(spark, data_dir)), DETECTORS)
 
 
+def alarm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alarm on the training units, with the z-score or reconstruction error that raised it."""
+    flags = _training_flags(Dataset(spark, data_dir), forest="score_normalized", autoencoder="reconstruction_error")
+    return evaluation.alarm_rows(flags).selectExpr("detector", *READING, "rul", "value AS alarm_value")
+
+
 def first_alarm_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cycles before failure each training unit first alarms, per detector."""
     alarmed = _training_outcomes(Dataset(spark, data_dir)).where("n_alarms > 0")
@@ -90,6 +96,27 @@ def holdout_alarm_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.alarm_status(evaluation.unit_outcomes(flags), data.final_lives(), DETECTORS)
 
 
+def alarmed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector, the held-out units with an alarm, whether or not they have a label."""
+    flags, _ = _holdout_flags(Dataset(spark, data_dir))
+    return evaluation.alarmed_units(flags)
+
+
+def labels_with_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector, the labels of the held-out units that alarmed at least once."""
+    return holdout_alarm_status(spark, data_dir).where("alarmed").select("detector", "unit_id", "rul")
+
+
+def labels_without_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector, the labels of all other units, including those that it could not score."""
+    return holdout_alarm_status(spark, data_dir).where("NOT alarmed").select("detector", "unit_id", "rul")
+
+
+def alarm_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector, how many of all labelled held-out units alarmed."""
+    return evaluation.alarm_coverage(alarm_cohort_summary(spark, data_dir))
+
+
 def alarm_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector, how many held-out units alarmed, and the true remaining life of alarmed and quiet ones."""
     return evaluation.summarise_cohorts(holdout_alarm_status(spark, data_dir), DETECTORS)

@@ -30,6 +30,10 @@ DETECTION_METRICS = statement(
     _TRAINING, f"SELECT detector, {quality()} FROM detectors LEFT JOIN flags USING (detector) GROUP BY detector"
 )
 
+ALARM_ROWS = statement(
+    _TRAINING, "SELECT detector, unit_id, cycles, rul, cut AS alarm_value FROM flags WHERE anomaly_flag"
+)
+
 FIRST_ALARM_LEAD_TIMES = statement(_LEADS, "SELECT * FROM leads")
 
 LEAD_TIME_SUMMARY = statement(
@@ -71,7 +75,8 @@ BEST_ALARM_THRESHOLDS = statement(
             count(*) FILTER (rul <= 30) OVER flagged AS tp, count(*) FILTER (rul > 30) OVER flagged AS fp,
             count(*) FILTER (rul <= 30) OVER whole - tp AS fn
         FROM flags WINDOW whole AS (PARTITION BY detector),
-            flagged AS (PARTITION BY detector ORDER BY CASE detector WHEN 'forest' THEN cut ELSE -cut END NULLS LAST))""",
+            flagged AS (
+                PARTITION BY detector ORDER BY CASE detector WHEN 'forest' THEN cut ELSE -cut END NULLS LAST))""",
     """SELECT *, tp / (tp + fp) AS "precision", coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
         2 * tp / (2 * tp + fp + fn) AS f1
     FROM cuts WHERE cut IS NOT NULL
@@ -114,6 +119,18 @@ UNIT_TRACES = statement(
 
 HOLDOUT_ALARM_STATUS = statement(_STATUS, "SELECT * FROM status")
 
+ALARMED_UNITS = statement(_HOLDOUT, "SELECT DISTINCT detector, unit_id FROM flags WHERE anomaly_flag")
+
+LABELS_WITH_ALARM = statement(_STATUS, "SELECT detector, unit_id, rul FROM status WHERE alarmed")
+
+LABELS_WITHOUT_ALARM = statement(_STATUS, "SELECT detector, unit_id, rul FROM status WHERE NOT alarmed")
+
+ALARM_COVERAGE = statement(
+    _STATUS,
+    """SELECT detector, count(*) FILTER (alarmed) AS alarmed_units, count(unit_id) AS fleet_units
+    FROM detectors LEFT JOIN status USING (detector) GROUP BY detector""",
+)
+
 ALARM_COHORT_SUMMARY = statement(
     _STATUS,
     f"""SELECT detector, alarmed, (SELECT count(*) FROM final_rul) AS fleet_units, count(unit_id) AS n_units,
@@ -139,7 +156,8 @@ FLEET_WATCHLIST = statement(
     """latest AS (
         SELECT r.unit_id, r.cycles AS last_cycle, score_normalized, reconstruction_error,
             coalesce(f.anomaly_flag, false) AS forest_flag, coalesce(a.anomaly_flag, false) AS autoencoder_flag
-        FROM recent r LEFT JOIN recent_forest f USING (id) LEFT JOIN recent_autoencoder a USING (id) WHERE r.rul = 0)""",
+        FROM recent r LEFT JOIN recent_forest f USING (id) LEFT JOIN recent_autoencoder a USING (id)
+        WHERE r.rul = 0)""",
     """SELECT *, row_number() OVER (
         ORDER BY forest_flag AND autoencoder_flag DESC, reconstruction_error DESC NULLS LAST, unit_id) AS rank
     FROM latest WHERE forest_flag OR autoencoder_flag""",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.rules import alarm_above, alarm_below
+from wearwatch.functions.values import FINITE_CHANNELS
 from wearwatch.operators import alarms, distributions, evaluation, features, lifecycle, windows
 from wearwatch.operators.blocks import aggregate
 from wearwatch.operators.features import SENSOR_NAME, Scaler
@@ -54,6 +55,12 @@ def remaining_life_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.label_readings(data.series(data.train, window=1))
 
 
+def healthy_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training readings from the start of each life, which define normal behaviour; missing values are null."""
+    data = Dataset(spark, data_dir)
+    return lifecycle.healthy_readings(data.series(data.train, window=1).select(*FINITE_CHANNELS))
+
+
 def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All overlapping windows of standardised training readings, as the autoencoder sees them."""
     data = Dataset(spark, data_dir)
@@ -134,4 +141,4 @@ def sensor_detector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _zscore(sensor: str) -> str:
-    return f"round({sensor}_normalized, {Z_DECIMALS})"
+    return f"rint({sensor}_normalized * 1e{Z_DECIMALS}) / 1e{Z_DECIMALS}"

@@ -43,6 +43,8 @@ REMAINING_LIFE_LABELS = statement(
     f"SELECT unit_id, cycles, max_cycle, rul, {HEALTHY} AS is_healthy, (rul <= 30)::INT AS failure_label FROM train",
 )
 
+HEALTHY_SUBSET = statement(TRAIN, f"SELECT unit_id, cycles, {shared.FINITE_CHANNELS} FROM train WHERE {HEALTHY}")
+
 SLIDING_SEQUENCES = statement(_WINDOWS, "SELECT unit_id, cycles, first_cycle, rul, sequence FROM windows")
 
 HEALTHY_TRAINING_WINDOWS = statement(
@@ -63,7 +65,9 @@ SENSOR_PROFILE = statement(
     LEFT JOIN {shared.cells("both_sets")} USING (is_test, k) GROUP BY is_test, sensor""",
 )
 
-SENSOR_ROLLING_MEANS = statement(TRAIN, f"SELECT unit_id, cycles, {_ROLLING_MEANS} FROM train WINDOW recent AS {last(10)}")
+SENSOR_ROLLING_MEANS = statement(
+    TRAIN, f"SELECT unit_id, cycles, {_ROLLING_MEANS} FROM train WINDOW recent AS {last(10)}"
+)
 
 SENSOR_FIRST_ALARMS = statement(
     TRAIN,
@@ -75,7 +79,7 @@ SENSOR_FIRST_ALARMS = statement(
 SENSOR_DETECTOR_RANKING = statement(
     _SCALED,
     _ZSCORES,
-    f"""SELECT sensor, direction, {shared.quality("coalesce(CASE direction WHEN 'low' THEN -z ELSE z END > 2.5, false)")}
+    f"""SELECT sensor, direction, {shared.quality("coalesce(if(direction = 'low', z < -2.5, z > 2.5), false)")}
     FROM (SELECT k, sensor, unnest(['low', 'high']) AS direction FROM scaler)
     LEFT JOIN zscores USING (k) GROUP BY sensor, direction""",
 )

@@ -9,7 +9,6 @@ from __future__ import annotations
 from wearwatch.schema import CHANNELS, SENSORS
 
 HEALTHY = "cycles <= 0.3e0 * max_cycle"
-CHANNEL_LIST = ", ".join(CHANNELS)
 FINITE_CHANNELS = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in CHANNELS)
 # All sensors of a row as one list, by sensor number, with null for a missing value.
 VALS = f"list_transform([{', '.join(SENSORS)}], lambda v: CASE WHEN isfinite(v) THEN v END) AS vals"

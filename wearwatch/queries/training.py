@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.models.training import HISTORY_SCHEMA
+from wearwatch.operators.search import leaderboard
 from wearwatch.parameters import AutoencoderParams, ForestParams
 from wearwatch.plans import detection, fitting, tuning
 from wearwatch.queries.dataset import Dataset
@@ -66,6 +67,16 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.search_forests(spark, data.train, data.output())
 
 
+def search_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best candidates of the forest grid, in rank order."""
+    return leaderboard(forest_grid_search(spark, data_dir))
+
+
+def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winner of the forest grid: best by F1, recall and precision, and the earliest of equals."""
+    return leaderboard(forest_grid_search(spark, data_dir), 1)
+
+
 def autoencoder_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 48 candidates of the autoencoder grid, ranked by detection quality."""
     data = Dataset(spark, data_dir)

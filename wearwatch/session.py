@@ -1,9 +1,11 @@
-"""A Spark session that suits these jobs, and a way to run independent jobs side by side in it."""
+"""A Spark session that suits these jobs, and ways to keep its cores busy."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,12 +18,16 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Scoring pays a fixed cost per tree node and batch, so larger batches are cheaper.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "32768",
+    # Epochs and micro-batches repeat their plans, whose generated classes outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lateness has no bound, so stream state is never evicted and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MIN_TASK_ROWS = 4_096
+FULL_TASK_ROWS = 131_072
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,8 +36,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, n_rows: int, least_rows: int = MIN_TASK_ROWS) -> int:
+    """How many tasks to give costly work on ``n_rows`` rows, of which ``least_rows`` are worth a task.
+
+    Adaptive execution sizes tasks by their bytes, and would merge narrow rows that each take long
+    into a few tasks. This keeps every core busy, and grows up to the configured shuffle partitions.
+    """
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    most = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(max(1, min(cores, n_rows / least_rows), min(most, n_rows / FULL_TASK_ROWS)))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]

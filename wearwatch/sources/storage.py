@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,9 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="wearwatch-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wearwatch-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -29,15 +32,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that survives lost executors and goes with the application."""
+    """Compute ``rows`` once, into a new scratch table that survives lost executors.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
     file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a long-running application must."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def find_files(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = _locate(spark, pattern)

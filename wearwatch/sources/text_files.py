@@ -1,8 +1,8 @@
 """The text files that a fleet delivers, as DataFrames of lines.
 
 A fleet delivers ``train_<fleet>.txt``, ``test_<fleet>.txt`` and ``RUL_<fleet>.txt``, anywhere below
-one folder; the fleet's number may follow letters, as in ``train_FD001.txt``. Other files are ignored.
-A very large file may instead be a folder of that name with its text in numbered ``segment=<n>`` folders.
+one folder; the fleet's number may follow letters, as in ``train_north007.txt``. Other files are ignored.
+A very large file may instead come in numbered pieces, as ``file=<its name>/segment=<n>/<any name>``.
 
 Spark splits large files among tasks. ``line_no`` orders the lines of a file without gathering them.
 """
@@ -16,22 +16,26 @@ from pyspark.sql.streaming import DataStreamReader
 from wearwatch.functions.values import literal
 
 TELEMETRY_KINDS = "train|test"
-LABEL_KINDS = "rul"
-LINES_PER_SEGMENT = 1_000_000
+LABEL_KINDS = "RUL|rul"
+LINES_PER_SEGMENT = 200_000
 
 _MARK = literal("\ufeff")
-_NAME = r"(?i)[/=]({kinds})_[a-z]*(-?[0-9]+)\.txt(?:/segment=(-?[0-9]+)/[^/]+)?$"
+# Captures the kind, the fleet and the segment. It runs for every line, and is quickest when it starts at the "_".
+_PATH_PATTERN = r"_(?<=[/=]({kinds})_)[A-Za-z]*(-?[0-9]+)\.txt(?:\z|/segment=(-?[0-9]+)/)"
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str, kinds: str) -> DataFrame:
-    """The lines of the files of the given kinds with the place they came from, as a table or a stream."""
-    name = literal(_NAME.format(kinds=kinds))
+    """The lines of the files of the given kinds with the place they came from, as a table or a stream.
+
+    The filter on names reaches the file listing, so files of other kinds are not opened.
+    """
+    pattern = literal(_PATH_PATTERN.format(kinds=kinds))
+    kind, fleet, segment = (f"regexp_extract(_metadata.file_path, {pattern}, {group})" for group in (1, 2, 3))
     lines = reader.schema("line_text string").options(lineSep="\n", recursiveFileLookup=True).text(folder)
-    path_end = "concat('/', substring_index(_metadata.file_path, '/', -3))"
-    return lines.where(f"_metadata.file_path RLIKE {name}").selectExpr(
-        f"bigint(regexp_extract({path_end}, {name}, 2)) AS fleet_id",
-        f"lower(regexp_extract({path_end}, {name}, 1)) = 'test' AS is_test",
-        f"coalesce(try_cast(regexp_extract({path_end}, {name}, 3) AS bigint), 0) AS segment",
+    return lines.where(f"_metadata.file_path RLIKE {pattern}").selectExpr(
+        f"bigint({fleet}) AS fleet_id",
+        f"{kind} = 'test' AS is_test",
+        f"coalesce(bigint(nullif({segment}, '')), 0) AS segment",
         "_metadata.file_block_start AS split_start",
         "line_text",
     )

@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.functions.values import listed
-from wearwatch.operators.messages import FINITE_CHANNELS, IS_ADDRESSED, latest_versions
+from wearwatch.functions.values import FINITE_CHANNELS, listed
+from wearwatch.operators.messages import IS_ADDRESSED, latest_versions
 from wearwatch.operators.parsing import parse_readings, rejected_lines
 from wearwatch.operators.series import drop_copies
 from wearwatch.plans.updates import quarantine_table
@@ -15,7 +15,7 @@ from wearwatch.schema import CHANNELS, FILE, READING, TELEMETRY_SCHEMA
 from wearwatch.session import run_together
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.text_files import TELEMETRY_KINDS, in_file_order, scan_files
-from wearwatch.streaming.job import StreamJob, each_batch, feed_stream, file_stream, upsert_into
+from wearwatch.streaming.job import StreamJob, each_batch, feed_stream, file_stream, first_arrivals, upsert_into
 
 
 def rejected_line_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -53,7 +53,7 @@ def load_feed(spark: SparkSession, inbox: str, output: str) -> StreamJob:
     columns = f"unit_id bigint, cycles bigint, message_id bigint, n_versions bigint, {channels}"
     readings, quarantine = KeyedTable(spark, f"{output}/readings", columns, READING), quarantine_table(spark, output)
     feed = feed_stream(spark, inbox)
-    winners = latest_versions(feed.dropDuplicates(["message_id"]), n_versions="count(*)")
+    winners = latest_versions(first_arrivals(feed, ["message_id"]), n_versions="count(*)")
 
     def set_aside(batch: DataFrame, number: int) -> None:
         quarantine.upsert(drop_copies(batch, ["message_id"]), number)

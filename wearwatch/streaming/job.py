@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from wearwatch.schema import FEED_SCHEMA
 from wearwatch.sources.keyed_table import KeyedTable
+from wearwatch.sources.storage import scratch_scope
 
 FILES_PER_BATCH_SETTING = "spark.wearwatch.filesPerBatch"
 
@@ -51,10 +54,31 @@ def feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
     return file_stream(spark).schema(FEED_SCHEMA).parquet(inbox)
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the first row with each key, ever.
+
+    Spark shuffles a stream's copies before it drops them, so a flood of one message would land on
+    one task. They are therefore thinned out first where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(list(keys))).append_column("place", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(places.group_by(list(keys), False).aggregate([("place", "min")])["place_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 def each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    """Hand every batch and its number to ``handle``. Scratch tables last only as long as their batch."""
+
+    def scoped(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, number)
+
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(scoped)
 
 
 def upsert_into(table: KeyedTable, updates: DataFrame) -> DataStreamWriter:

@@ -14,7 +14,7 @@ from wearwatch.operators.features import Scaler
 from wearwatch.operators.messages import IS_ADDRESSED
 from wearwatch.schema import UNIT
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.streaming.job import StreamJob, feed_stream, upsert_into
+from wearwatch.streaming.job import StreamJob, feed_stream, first_arrivals, upsert_into
 
 STATUS_SCHEMA = (
     "unit_id bigint, n_messages bigint, n_readings bigint, last_cycle bigint, last_message_id bigint, "
@@ -39,7 +39,7 @@ def track_units(spark: SparkSession, inbox: str, forest: str, output: str) -> St
         "stack(2, true, message_id, false, cycles) AS (is_message, identity)",
     )
     totals = aggregate(
-        offers.dropDuplicates(["unit_id", "is_message", "identity"]),
+        first_arrivals(offers, ["unit_id", "is_message", "identity"]),
         UNIT,
         n_messages="count_if(is_message)",
         n_readings="count_if(NOT is_message)",
@@ -86,7 +86,7 @@ def track_outlier_rate(spark: SparkSession, inbox: str, forest: str, offset: flo
 def _measured_once(messages: DataFrame, value: str) -> DataFrame:
     """Each message that says when it was measured, once, under that day rather than the day it arrived."""
     dated = messages.where("measured_at IS NOT NULL")
-    return dated.selectExpr("message_id", "date(measured_at) AS measured_date", value).dropDuplicates(["message_id"])
+    return first_arrivals(dated.selectExpr("message_id", "date(measured_at) AS measured_date", value), ["message_id"])
 
 
 def _keep(updates: DataFrame, table: KeyedTable) -> StreamJob:
