@@ -53,6 +53,15 @@ def test_copies_get_a_shuffle_of_their_own_only_when_they_would_swamp_a_block(se
     assert series.with_remaining_life().count() == series.rows.distinct().count()
 
 
+def test_a_series_with_the_most_blocks_can_still_be_planned_and_joined(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, "1")
+    rows = session.range(2 * blocks_module.MAX_BLOCKS).selectExpr("id DIV 1000000 AS unit_id", "id AS cycles")
+    blocks = Blocks.plan(rows, ["unit_id"])
+    assert blocks.max_edges == 2 * (blocks_module.MAX_BLOCKS - 1)
+    assert blocks.with_running_sums(blocks.assign(rows), n="1").where("n = cycles + 1").count() == blocks.n_rows
+
+
 def test_short_series_are_not_cut(spark):
     assert Blocks.plan(spark.range(100).selectExpr("id % 2 AS unit_id", "id AS cycles"), ["unit_id"]).cuts is None
 

@@ -10,7 +10,7 @@ from pytest import approx
 from tests.checks import tuples
 from tests.made_up import table
 from wearwatch import cli
-from wearwatch.models import grouped, training_set
+from wearwatch.models import group_autoencoders, training_set
 from wearwatch.models.autoencoder import Autoencoder
 from wearwatch.models.detectors import AutoencoderDetector, fit_trees
 from wearwatch.operators.features import Scaler
@@ -20,6 +20,7 @@ from wearwatch.plans import fitting, tuning
 from wearwatch.plans.scoring import forest_flags
 from wearwatch.queries.dataset import Dataset
 from wearwatch.session import run_together
+from wearwatch.sources.tables import read_table
 
 FOREST = ForestParams(n_estimators=8, max_samples=32, window=4)
 NETWORK = AutoencoderParams(window_size=5, hidden_size=4, epochs=3, lr=0.02, threshold=0.8)
@@ -51,7 +52,7 @@ def run_command(spark, line):
 
 
 def written(folder, name):
-    return pq.read_table(folder / name).to_pandas()
+    return pq.read_table(max((folder / name).glob("run-*"))).to_pandas()
 
 
 def test_the_training_job_writes_its_reports(spark, data, tmp_path):
@@ -131,15 +132,15 @@ def test_a_fold_is_judged_by_a_forest_that_never_saw_it(spark, cutting_spark, da
 def test_each_fleet_gets_the_forest_it_would_get_alone(spark, cutting_spark, fleets, tmp_path):
     metrics = fitting.fit_fleet_forests(cutting_spark, fleets, str(tmp_path), FOREST)
     results = {fleet: tuple(rest) for fleet, *rest in tuples(metrics, "fleet_id", "n_features", *COUNTS)}
-    rows = spark.read.parquet(fleets).where("fleet_id = 1")
+    rows = read_table(spark, fleets).where("fleet_id = 1")
     assert results[1] == (15, *forest_counts(rows, rows, FOREST))
     assert (results[7], results[8]) == ((0, 40, 0, 0, 31), (2, 40, 0, 0, 31))
-    saved = {path.name for path in (tmp_path / "trees").glob("fleet_id=*")}
+    saved = {path.name for path in (tmp_path / "trees").glob("*/fleet_id=*")}
     assert saved == {f"fleet_id={fleet}" for fleet in results if fleet != 8}
 
 
 def test_each_fleet_gets_the_autoencoder_it_would_get_alone(spark, cutting_spark, fleets, tmp_path, monkeypatch):
-    monkeypatch.setattr(grouped, "GROUP_SHARD_WINDOWS", 40)
+    monkeypatch.setattr(group_autoencoders, "GROUP_SHARD_WINDOWS", 40)
     metrics = fitting.fit_fleet_autoencoders(cutting_spark, fleets, str(tmp_path), NETWORK)
     short, large, flat, patchy, small = metrics.orderBy("fleet_id").collect()
     assert [row[1:6] for row in (short, flat, patchy)] == [(0, 0, 3, 0, 0), (0, 0, 36, 0, 0), (0, 0, 36, 0, 0)]
@@ -147,16 +148,16 @@ def test_each_fleet_gets_the_autoencoder_it_would_get_alone(spark, cutting_spark
 
     for result, n_shards in ((small, 1), (large, 2)):
         monkeypatch.setattr(training_set, "shard_count", lambda _, n_shards=n_shards: n_shards)
-        series = UnitSeries.of(spark.read.parquet(fleets).where(f"fleet_id = {result.fleet_id}"), window=5)
+        series = UnitSeries.of(read_table(spark, fleets).where(f"fleet_id = {result.fleet_id}"), window=5)
         alone, flags = AutoencoderDetector.fit_and_flag(series, NETWORK)
-        saved = Autoencoder.read(spark, f"{tmp_path}/tensors/fleet_id={result.fleet_id}")
+        saved = Autoencoder.from_table(read_table(spark, f"{tmp_path}/tensors").where(f"fleet_id = {result.fleet_id}"))
         np.testing.assert_array_equal(saved.weights, alone.model.weights)
         assert (result.epochs_run, *(result[name] for name in COUNTS)) == (3, *counts_of(flags))
 
 
 def test_a_state_reaches_each_of_many_shards_once(spark):
     states = table(spark, "g int, n_shards int", (1, 2), (2, 64), (3, 5000))
-    copies = grouped.copy_per_shard(states, ["g"], 5000)
+    copies = group_autoencoders.copy_per_shard(states, ["g"], 5000)
     assert tuples(copies, "g", "shard") == [(g, shard) for g, n_shards in tuples(states) for shard in range(n_shards)]
 
 

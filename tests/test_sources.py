@@ -13,11 +13,15 @@ from wearwatch.schema import SchemaError
 from wearwatch.session import run_together
 from wearwatch.sources import keyed_table, storage, text_files
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.tables import read_telemetry
+from wearwatch.sources.tables import read_table, read_telemetry, write_table
 
 PAIRS = "k bigint, v string"
 
 
+def failing_rows(spark):
+    return spark.range(0, 4, 1, 2).selectExpr("id AS k", "IF(id = 3, raise_error('lost'), 'x') AS v")
+
+
 def test_prepare_reads_plain_files_and_a_rerun_replaces_its_tables(spark, tmp_path):
     files, output = tmp_path / "files", str(tmp_path / "out")
     # These files are made up for the test, with a header and an unreadable label on purpose.
@@ -42,9 +46,9 @@ def test_prepare_reads_plain_files_and_a_rerun_replaces_its_tables(spark, tmp_pa
         (1, True, 2, 1, None, [None]),
         (1, True, 3, 1, None, [0]),
     ]
-    assert tuples(spark.read.parquet(f"{output}/quarantine")) == [(1, False, "unit cycle")]
-    assert tuples(spark.read.parquet(f"{output}/unreadable_labels")) == [(1, 2, "soon")]
-    assert tuples(spark.read.parquet(f"{output}/scaler"), "sensor", "mean") == [("sensor_1", 2)]
+    assert tuples(read_table(spark, f"{output}/quarantine")) == [(1, False, "unit cycle")]
+    assert tuples(read_table(spark, f"{output}/unreadable_labels")) == [(1, 2, "soon")]
+    assert tuples(read_table(spark, f"{output}/scaler"), "sensor", "mean") == [("sensor_1", 2)]
 
 
 def test_line_order_holds_when_a_file_is_split_among_tasks(spark, tmp_path):
@@ -75,6 +79,21 @@ def test_a_wrong_schema_is_named_precisely(spark, tmp_path):
         read_telemetry(spark, str(tmp_path / "t"))
 
 
+def test_a_table_is_its_newest_finished_run_and_no_run_removes_anything(spark, tmp_path):
+    output, path = str(tmp_path), str(tmp_path / "t")
+    with pytest.raises(Exception, match="lost"):
+        write_table(failing_rows(spark), output, "t")
+    (tmp_path / "t/run-000001").mkdir(parents=True, exist_ok=True)
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, path)
+    first = write_table(table(spark, PAIRS, (1, "a")), output, "t")
+    with pytest.raises(Exception, match="lost"):
+        write_table(failing_rows(spark), output, "t")
+    assert tuples(read_table(spark, path)) == [(1, "a")]
+    write_table(table(spark, PAIRS, (2, "b")), output, "t")
+    assert (tuples(read_table(spark, path)), tuples(first)) == ([(2, "b")], [(1, "a")])
+
+
 def test_upserts_are_merged_as_they_pile_up_and_old_versions_stay_readable(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 3)
     keyed, states = KeyedTable(spark, str(tmp_path), PAIRS, ["k"]), [{}]
@@ -85,14 +104,14 @@ def test_upserts_are_merged_as_they_pile_up_and_old_versions_stay_readable(spark
     for version in (0, 2, 3, 8, 11, 12):
         assert tuples(keyed.read(before=version)) == sorted(states[version].items())
     assert len(keyed.obsolete_folders()) == 10
+    assert KeyedTable.open(spark, str(tmp_path)) == keyed
 
 
 def test_a_failed_write_changes_nothing_and_a_repeated_one_counts_once(spark, tmp_path):
     log = KeyedTable(spark, str(tmp_path), PAIRS)
     log.upsert(table(spark, PAIRS, (1, "a")), 0)
-    failing = spark.range(0, 4, 1, 2).selectExpr("id AS k", "IF(id = 3, raise_error('lost'), 'x') AS v")
     with pytest.raises(Exception, match="lost"):
-        log.upsert(failing, 1)
+        log.upsert(failing_rows(spark), 1)
     assert tuples(log.read()) == [(1, "a")]
     for _ in range(2):
         log.upsert(table(spark, PAIRS, (1, "b")), 1)

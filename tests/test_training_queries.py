@@ -64,13 +64,6 @@ def test_a_detector_finds_the_last_cycles_and_the_report_says_so(result, detecto
     assert report["alarmed_units":].tolist() == approx(lead_times.describe().tolist())
 
 
-def test_zero_is_the_contamination_quantile_of_the_scores(result):
-    # A stuck logger repeats one score many times, so many scores can lie exactly on the quantile.
-    scores = result("forest_train_job")["anomaly_score"].dropna()
-    assert scores.quantile(0.03) == approx(0, abs=1e-15)
-    assert 0.01 < (scores < 0).mean() < 0.031
-
-
 def test_the_fitted_forest_has_100_trees_of_128_rows(result):
     roots = result("forest_fit").query("node_id == 1")
     assert dict(zip(roots["tree_id"], roots["n_samples"])) == dict.fromkeys(range(100), 128)

@@ -1,4 +1,4 @@
-"""Scalar expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``.
+"""Expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``.
 
 Text crosses into the JVM in one call however large it is, which keeps plans over 21 sensors quick to build.
 """

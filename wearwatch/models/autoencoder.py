@@ -13,16 +13,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import alarm_above
 from wearwatch.functions.values import listed
 from wearwatch.models.lstm import Network, tensor_shapes, tensors_of
-from wearwatch.operators.blocks import Blocks, aggregate
+from wearwatch.operators.blocks import Blocks
 from wearwatch.operators.features import Scaler
 from wearwatch.operators.series import UnitSeries
 from wearwatch.operators.windows import complete_windows, map_windows, matrix
 from wearwatch.parameters import AutoencoderParams
 from wearwatch.schema import TENSOR_SCHEMA, sensor_name, sensor_number
-from wearwatch.sources.tables import columns_ddl
+from wearwatch.sources.tables import columns_ddl, read_table
 
 INPUT_TENSORS = ("input_sensor", "input_shift", "input_scale")
 N_TENSORS = 13
@@ -45,7 +46,7 @@ class Autoencoder:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, window_size: int = AutoencoderParams.window_size) -> Autoencoder:
-        return cls.from_table(spark.read.schema(TENSOR_SCHEMA).parquet(path), window_size)
+        return cls.from_table(read_table(spark, path, TENSOR_SCHEMA), window_size)
 
     @classmethod
     def from_table(

@@ -22,7 +22,7 @@ from wearwatch.operators.series import UnitSeries
 from wearwatch.parameters import AutoencoderParams, DetectorParams, ForestParams
 from wearwatch.schema import TENSOR_SCHEMA, sensor_number
 from wearwatch.sources.storage import materialize
-from wearwatch.sources.tables import small_table, write_table, write_tables
+from wearwatch.sources.tables import read_table, small_table, write_table, write_tables
 
 
 def fit_trees(series: UnitSeries, scaler: Scaler, params: ForestParams) -> Forest:
@@ -96,8 +96,8 @@ class ForestDetector:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ForestDetector:
         settings = _load_settings(spark, folder)
-        trees, baselines = spark.read.parquet(f"{folder}/trees"), spark.read.parquet(f"{folder}/baselines")
-        scaler = Scaler.from_table(spark.read.parquet(f"{folder}/scaler"))
+        trees, baselines = read_table(spark, f"{folder}/trees"), read_table(spark, f"{folder}/baselines")
+        scaler = Scaler.from_table(read_table(spark, f"{folder}/scaler"))
         params = ForestParams(**settings["params"])
         return cls(params, scaler, trees, load_forest(trees, scaler), settings["offset"], baselines)
 
@@ -159,7 +159,7 @@ class AutoencoderDetector:
     def load(cls, spark: SparkSession, folder: str) -> AutoencoderDetector:
         settings = _load_settings(spark, folder)
         params = AutoencoderParams(**settings["params"])
-        model = Autoencoder.from_table(spark.read.parquet(f"{folder}/tensors"), params.window_size, np.float32)
+        model = Autoencoder.from_table(read_table(spark, f"{folder}/tensors"), params.window_size, np.float32)
         return cls(params, model, settings["n_windows"], tuple(settings["losses"]))
 
 
@@ -176,4 +176,4 @@ def _save_settings(spark: SparkSession, folder: str, **settings) -> None:
 
 
 def _load_settings(spark: SparkSession, folder: str) -> dict:
-    return json.loads(spark.read.schema("json string").parquet(f"{folder}/settings").first().json)
+    return json.loads(read_table(spark, f"{folder}/settings", "json string").first().json)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.operators.series import UnitSeries, drop_copies
 from wearwatch.schema import READING, TREE_SCHEMA, sensor_name
-from wearwatch.sources.tables import fan_out
+from wearwatch.sources.tables import fan_out, read_table
 
 EULER_GAMMA = 0.5772156649015329
 # A forest travels with every scoring task, so its size is limited; the default one has under 26,000 nodes.
@@ -76,7 +76,7 @@ class Forest:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Forest:
-        return cls.from_table(spark.read.schema(TREE_SCHEMA).parquet(path))
+        return cls.from_table(read_table(spark, path, TREE_SCHEMA))
 
     @classmethod
     def from_table(cls, table: DataFrame, sensors: Sequence[int] | None = None) -> Forest:

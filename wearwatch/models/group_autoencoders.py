@@ -1,24 +1,21 @@
-"""A separate model for each group of units, such as a fleet or a cross-validation fold.
+"""A separate autoencoder for each group of ``GroupedReadings``.
 
-There may be millions of groups, so scalers and models stay in tables and are never broadcast. One
-group may also hold much of the data, so groups are cut into blocks, each with its own copy of the model.
+The training is that of ``training``, but its state is a table with one row per group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import is_healthy
-from wearwatch.functions.values import all_finite, listed
+from wearwatch.functions.values import listed
 from wearwatch.models.autoencoder import Autoencoder
-from wearwatch.models.forest import Forest
-from wearwatch.models.forest_growth import draw, grow_forests, is_in_pool
 from wearwatch.models.training import TrainingState
 from wearwatch.models.training_set import (
     FAN_IN,
@@ -30,10 +27,10 @@ from wearwatch.models.training_set import (
     reduce_vectors,
     run_key,
 )
-from wearwatch.operators.blocks import Blocks, aggregate
 from wearwatch.operators.features import Scaler
-from wearwatch.parameters import AutoencoderParams, ForestParams
-from wearwatch.schema import READING, SENSORS, TENSOR_SCHEMA, UNIT, sensor_name, sensor_number
+from wearwatch.operators.groups import GroupedReadings
+from wearwatch.parameters import AutoencoderParams
+from wearwatch.schema import READING, TENSOR_SCHEMA, UNIT
 from wearwatch.session import task_count
 from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import arrow_schema, columns_ddl
@@ -43,71 +40,6 @@ GROUP_SHARD_WINDOWS = 8_192
 STATE_SCHEMA = "n_features int, n_shards int, epochs_run int, is_finished boolean, state binary"
 
 
-@dataclass(frozen=True)
-class GroupedReadings:
-    """Distinct readings, cut per group into blocks along ``(unit_id, cycles)``."""
-
-    rows: DataFrame
-    blocks: Blocks
-
-    @classmethod
-    def of(cls, readings: DataFrame, by: Sequence[str], window: int = 1) -> GroupedReadings:
-        rows = readings.selectExpr("*", f"struct({listed(READING)}) AS reading")
-        return cls(rows, Blocks.plan(rows, by, "reading", window - 1))
-
-    @property
-    def by(self) -> list[str]:
-        return list(self.blocks.keys)
-
-    def join(self, per_group: DataFrame) -> DataFrame:
-        return self.blocks.join(self.blocks.assign(self.rows), per_group)
-
-    def apply(self, models: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], ddl: str) -> DataFrame:
-        """Run ``compute(readings, model rows)`` on every block. Its readings are sorted and include its context."""
-        by, partition = self.by, self.blocks.partition
-        ddl = listed([ddl, *columns_ddl(self.rows, by), "block int"])
-        nothing = arrow_schema(ddl).empty_table()
-
-        def run(rows: pa.Table, model: pa.Table) -> pa.Table:
-            if not rows.num_rows:
-                return nothing
-            result = compute(rows.sort_by([(name, "ascending") for name in READING]), model)
-            for name in [*by, "block"]:
-                result = result.append_column(name, pa.repeat(rows[name][0], result.num_rows))
-            return result
-
-        sides = (self.blocks.overlap(self.rows).drop("reading", "series_end"), self.blocks.spread(models))
-        readings, copies = (self.blocks.distribute(side).groupBy(*partition) for side in sides)
-        return readings.cogroup(copies).applyInArrow(run, ddl)
-
-
-def fit_group_forests(groups: GroupedReadings, scalers: DataFrame, params: ForestParams) -> DataFrame:
-    """The trees of each group that has a complete reading, exactly as if the group were fitted alone."""
-    present = (f"({all_finite([name])} OR NOT array_contains(sensor_nos, {sensor_number(name)}))" for name in SENSORS)
-    is_complete = " AND ".join(present)
-
-    def candidates(per_group: DataFrame) -> DataFrame:
-        return groups.join(per_group).where(is_complete).selectExpr("*", f"{draw(UNIT, params.seed)} AS draw")
-
-    counts = aggregate(candidates(scalers), groups.by, n_candidates="count(*)")
-    pools = candidates(materialize(scalers.join(counts, groups.by))).where(is_in_pool("n_candidates", params))
-    inputs = f"filter(array({listed(SENSORS)}), (value, place) -> array_contains(sensor_nos, place + 1)) AS inputs"
-    return grow_forests(pools.selectExpr(*scalers.columns, "draw", inputs), groups.by, params, groups.blocks.n_rows)
-
-
-def score_group_forests(groups: GroupedReadings, scalers: DataFrame, trees: DataFrame) -> DataFrame:
-    """Each reading's ``raw_score`` from its group's forest; null if the group has none."""
-
-    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
-        forest = Forest.from_arrow(model, model["sensor_nos"][0].as_py() if model.num_rows else ())
-        inputs = [rows[sensor_name(number)] for number in forest.sensors]
-        (paths,) = forest.mean_paths(inputs, rows.num_rows, [len(forest.trees)])
-        return rows.select(READING).append_column("raw_score", forest.raw_scores(paths))
-
-    models = trees.drop("node_id", "threshold").join(scalers.select(*groups.by, "sensor_nos"), groups.by)
-    return groups.apply(models, score, "unit_id bigint, cycles bigint, raw_score double").drop("block")
-
-
 def fit_group_autoencoders(groups: GroupedReadings, scalers: DataFrame, params: AutoencoderParams) -> DataFrame:
     """One row per group that can be trained: its scaler, ``n_train_windows``, ``epochs_run`` and final ``state``.
 
@@ -130,10 +62,9 @@ def fit_group_autoencoders(groups: GroupedReadings, scalers: DataFrame, params:
     shards = groups.blocks.join(runs, layout).selectExpr("*", "int(pmod(run_key, n_shards)) AS shard")
     # Several tasks per core, so that two long trainings seldom share one.
     n_tasks = 4 * task_count(runs.sparkSession, groups.blocks.n_rows)
-    small, large = shards.where("n_shards = 1"), shards.where("n_shards > 1")
     finished = [
-        _train_within_tasks(small.repartition(n_tasks, *by), by, params),
-        *_train_across_tasks(large.repartition(n_tasks, *by, "shard"), layout.where("n_shards > 1"), by, params),
+        _train_within_tasks(shards.where("n_shards = 1"), by, n_tasks, params),
+        *_train_across_tasks(shards.where("n_shards > 1"), layout.where("n_shards > 1"), by, n_tasks, params),
     ]
     states = reduce(DataFrame.unionByName, (part.select(*by, "epochs_run", "state") for part in finished))
     return materialize(sizes.join(states, by))
@@ -183,7 +114,13 @@ def _state_row(record: dict, state: TrainingState, params: AutoencoderParams, sc
     return pa.Table.from_pylist([record | progress], schema)
 
 
-def _train_within_tasks(shards: DataFrame, by: Sequence[str], params: AutoencoderParams) -> DataFrame:
+def _dealt(rows: DataFrame, by: Sequence[str], n_tasks: int) -> DataFrame:
+    """Send a group's shards to successive tasks; hashing would put some of them in the same one."""
+    task = f"int(pmod(pmod(hash({listed(by)}), {n_tasks}) + shard, {n_tasks})) AS task"
+    return rows.selectExpr("*", task).repartitionById(n_tasks, "task")
+
+
+def _train_within_tasks(shards: DataFrame, by: Sequence[str], n_tasks: int, params: AutoencoderParams) -> DataFrame:
     """A group with a single shard has nothing to average, so all its epochs run in one go."""
     ddl = _state_ddl(shards, by)
     schema = arrow_schema(ddl)
@@ -195,11 +132,11 @@ def _train_within_tasks(shards: DataFrame, by: Sequence[str], params: Autoencode
             state = state.advance(state.train_shard(0, shard, params))
         return _state_row(record, state, params, schema)
 
-    return shards.groupBy(*by).applyInArrow(train, ddl)
+    return _dealt(shards, by, n_tasks).groupBy("task", *by).applyInArrow(train, ddl)
 
 
 def _train_across_tasks(
-    shards: DataFrame, layout: DataFrame, by: Sequence[str], params: AutoencoderParams
+    shards: DataFrame, layout: DataFrame, by: Sequence[str], n_tasks: int, params: AutoencoderParams
 ) -> list[DataFrame]:
     """Train all larger groups in step. Each epoch sends a group's state to its shards and averages what returns."""
     (most_shards,) = layout.selectExpr("max(n_shards)").first()
@@ -221,12 +158,12 @@ def _train_across_tasks(
         (record,) = states.to_pylist()
         return _state_row(record, _state_of(record, params).advance(add_vectors(updates)), params, schema)
 
-    cached = shards.persist()
+    cached = _dealt(shards, by, n_tasks).persist()
     active, finished = materialize(layout), []
     try:
         while not active.isEmpty():
-            copies = copy_per_shard(active, by, most_shards).groupBy(*keys)
-            updates = cached.groupBy(*keys).cogroup(copies).applyInArrow(train, update_ddl)
+            copies = _dealt(copy_per_shard(active, by, most_shards), by, n_tasks).groupBy("task", *keys)
+            updates = cached.groupBy("task", *keys).cogroup(copies).applyInArrow(train, update_ddl)
             totals = reduce_vectors(updates, most_shards, by).groupBy(*by)
             states = materialize(totals.cogroup(active.toDF(*active.columns).groupBy(*by)).applyInArrow(advance, ddl))
             active = states.where("NOT is_finished")

@@ -6,9 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import alarm_below, is_healthy, zscore
 from wearwatch.functions.values import denoised, named
-from wearwatch.operators.blocks import Blocks, aggregate
+from wearwatch.operators.blocks import Blocks
 from wearwatch.operators.series import UnitSeries
 from wearwatch.operators.windows import rolling_means
 from wearwatch.parameters import ForestParams

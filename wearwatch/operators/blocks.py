@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import listed, named
 from wearwatch.session import task_count
 
@@ -26,13 +27,10 @@ BLOCK_ROWS_SETTING = "spark.wearwatch.blockRows"
 DEFAULT_BLOCK_ROWS = 16_384
 # Blocks grow rather than multiply beyond this number, which keeps the broadcast list of cuts at a few megabytes.
 MAX_BLOCKS = 100_000
-# Cuts are chosen from a sample that has about this many rows of each block.
+# Cuts are chosen from a sample that has about this many rows of each block, and so is bounded as well.
 SAMPLES_PER_BLOCK = 256
 
-
-def aggregate(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
-    """``GROUP BY`` with named SQL aggregates."""
-    return rows.groupBy(*by).agg(*map(F.expr, named(aggregates)))
+_OWN_BLOCK = "shiftright(edges_passed, 1)"
 
 
 @dataclass(frozen=True)
@@ -133,24 +131,25 @@ class Blocks:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``block``."""
-        return self._search(rows).withColumn("block", F.expr("edges_passed >> 1")).drop("edges_passed", "series_end")
+        return self._place(rows, f"array({_OWN_BLOCK})").drop("is_context", "series_end")
 
     def overlap(self, rows: DataFrame) -> DataFrame:
         """Add ``block``, and copy the rows that lead up to a block into it with ``is_context`` set.
 
         Also adds ``series_end``, which is null for a series that is not cut.
         """
-        searched = self._search(rows)
-        if self.cuts is None or not self.context:
-            return searched.selectExpr("*", "edges_passed >> 1 AS block", "false AS is_context").drop("edges_passed")
-        placed = searched.selectExpr("*", "explode(sequence(edges_passed >> 1, (edges_passed + 1) >> 1)) AS block")
-        return placed.selectExpr("*", "block > (edges_passed >> 1) AS is_context").drop("edges_passed")
+        return self._place(rows, f"sequence({_OWN_BLOCK}, shiftright(edges_passed + 1, 1))")
+
+    def near(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """``overlap`` and ``distribute``, but only for the blocks that a row of ``changes`` is in or leads up to."""
+        touched = self.overlap(changes.select(*self.keys, self.order)).select(*self.partition).distinct()
+        return self.distribute(self.overlap(rows).join(touched, self.partition, "left_semi"))
 
     def spread(self, per_series: DataFrame) -> DataFrame:
         """Repeat each row of a per-series table for every block of its series."""
         if self.cuts is None:
             return per_series
-        counts = self.cuts.selectExpr(*self.keys, "size(edges) >> 1 AS last_block")
+        counts = self.cuts.selectExpr(*self.keys, "shiftright(size(edges), 1) AS last_block")
         known = per_series.join(F.broadcast(counts), list(self.keys), "left")
         return known.selectExpr("*", "explode(sequence(0, coalesce(last_block, 0))) AS block").drop("last_block")
 
@@ -186,13 +185,16 @@ class Blocks:
         joined = self.distribute(rows).join(per_block.selectExpr(*self.partition, *before), self.partition)
         return joined.selectExpr(*rows.columns, *named(totals))
 
-    def _search(self, rows: DataFrame) -> DataFrame:
-        """Count the edges at or before each row, by a binary search that stays inside generated code."""
+    def _place(self, rows: DataFrame, targets: str) -> DataFrame:
+        """Count the edges at or before each row by binary search, and emit the row for each of its ``targets``."""
         if self.cuts is None:
-            return rows.selectExpr("*", f"IF(false, {self.order}, NULL) AS series_end", "0 AS edges_passed")
+            return rows.selectExpr("*", "bigint(NULL) AS series_end", "0 AS block", "false AS is_context")
         rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left").selectExpr("*", "0 AS edges_passed")
         for bit in reversed(range(self.max_edges.bit_length())):
             further = f"edges_passed + {1 << bit}"
             step = f"IF(try_element_at(edges, {further}) <= {self.order}, {further}, edges_passed)"
             rows = rows.withColumn("edges_passed", F.expr(step))
-        return rows.drop("edges")
+        # Even a single target is exploded. Otherwise the optimizer traces a join on the block back
+        # through all steps of the search, and the expression that it builds triples with each of them.
+        placed = rows.selectExpr("* EXCEPT (edges)", f"explode({targets}) AS block")
+        return placed.selectExpr("* EXCEPT (edges_passed)", f"block > {_OWN_BLOCK} AS is_context")

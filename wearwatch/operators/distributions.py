@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import denoised, literal
-from wearwatch.operators.blocks import Blocks, aggregate
+from wearwatch.operators.blocks import Blocks
 from wearwatch.sources.storage import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -11,9 +11,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import QUALITY, is_near_failure
 from wearwatch.functions.values import listed, literal
-from wearwatch.operators.blocks import Blocks, aggregate
+from wearwatch.operators.blocks import Blocks
 from wearwatch.operators.distributions import describe, histogram, summary_columns
 from wearwatch.parameters import StudyParams
 from wearwatch.schema import UNIT

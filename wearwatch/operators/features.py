@@ -9,8 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import NEGLIGIBLE_STD, denoised, double_array, finite, listed, literal
-from wearwatch.operators.blocks import aggregate
 from wearwatch.parameters import StudyParams
 from wearwatch.schema import SENSORS, sensor_name
 

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import is_healthy, is_near_failure
 from wearwatch.functions.values import all_finite
-from wearwatch.operators.blocks import aggregate
 from wearwatch.operators.series import UnitSeries
 from wearwatch.parameters import StudyParams
 from wearwatch.schema import SENSORS, UNIT

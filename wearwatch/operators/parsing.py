@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import finite, literal, named
-from wearwatch.operators.blocks import Blocks, aggregate
+from wearwatch.operators.blocks import Blocks
 from wearwatch.schema import CHANNELS, FILE, FLEET, READING
 from wearwatch.sources.storage import materialize
 

@@ -8,9 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import is_healthy
 from wearwatch.functions.values import listed
-from wearwatch.operators.blocks import Blocks, aggregate
+from wearwatch.operators.blocks import Blocks
 from wearwatch.schema import READING, UNIT
 
 MAX_BROADCAST_UNITS = 500_000

@@ -1,4 +1,4 @@
 """Batch jobs. Each takes input locations, an output folder and parameters, and returns its main table.
 
-A job writes its tables to named folders inside the output folder, and a rerun replaces those tables.
+A job writes named tables inside the output folder, and a rerun replaces them; see ``sources.tables``.
 """

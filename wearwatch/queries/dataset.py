@@ -79,10 +79,10 @@ class Dataset:
         return self._beside(partial(SuppliedDetectors.read, self.spark, self.forest, self.autoencoder), paths)
 
     def archived_telemetry(self) -> DataFrame:
-        return self.spark.read.schema(schema.TELEMETRY_LINE_SCHEMA).parquet(self.telemetry_lines)
+        return tables.read_table(self.spark, self.telemetry_lines, schema.TELEMETRY_LINE_SCHEMA)
 
     def archived_labels(self) -> DataFrame:
-        return self.spark.read.schema(schema.LABEL_LINE_SCHEMA).parquet(self.label_lines)
+        return tables.read_table(self.spark, self.label_lines, schema.LABEL_LINE_SCHEMA)
 
     def restored_files(self, *archives: DataFrame) -> str:
         """A new folder that holds the archived lines as text files again."""

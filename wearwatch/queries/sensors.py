@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import alarm_above, alarm_below
 from wearwatch.functions.values import FINITE_CHANNELS
 from wearwatch.operators import alarms, distributions, evaluation, features, lifecycle, windows
-from wearwatch.operators.blocks import aggregate
 from wearwatch.operators.features import SENSOR_NAME, Scaler
 from wearwatch.operators.series import drop_copies
 from wearwatch.parameters import AutoencoderParams, ForestParams

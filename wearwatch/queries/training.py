@@ -9,6 +9,7 @@ from wearwatch.operators.search import leaderboard
 from wearwatch.parameters import AutoencoderParams, ForestParams
 from wearwatch.plans import detection, fitting, tuning
 from wearwatch.queries.dataset import Dataset
+from wearwatch.sources.tables import read_table
 
 
 def forest_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def autoencoder_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     output = data.output()
     fitting.fit_autoencoder(spark, data.train, output)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{output}/history")
+    return read_table(spark, f"{output}/history", HISTORY_SCHEMA)
 
 
 def forest_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:

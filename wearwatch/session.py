@@ -31,7 +31,7 @@ FULL_TASK_ROWS = 131_072
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without ``master`` it runs wherever ``spark-submit`` points."""
+    """Get or create a session; ``settings`` override ``SETTINGS``. The default master is that of ``spark-submit``."""
     builder = SparkSession.builder.appName("wearwatch").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

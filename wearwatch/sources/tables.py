@@ -1,4 +1,9 @@
-"""Parquet inputs and outputs of the jobs."""
+"""Parquet inputs and outputs of the jobs.
+
+Each time a job writes a table, the rows go to a new folder ``<table>/run-<n>``, and the newest finished
+folder is the table. A rerun thus replaces it in one step, a failed one leaves it as it was, and
+nothing that was in the output folder is ever removed.
+"""
 
 from __future__ import annotations
 
@@ -12,27 +17,44 @@ from pyspark.sql.types import StructType
 
 from wearwatch import schema
 from wearwatch.session import run_together
+from wearwatch.sources.storage import find_files
+
+_RUN = "run-"
+
+
+def table_location(spark: SparkSession, path: str) -> str:
+    """The newest finished run of a table that a job wrote. Any other path stands for itself."""
+    if finished := find_files(spark, f"{path}/{_RUN}[0-9]*/_SUCCESS"):
+        return finished[-1].removesuffix("/_SUCCESS")
+    if find_files(spark, f"{path}/{_RUN}[0-9]*"):
+        raise FileNotFoundError(f"No run of {path} has finished.")
+    return path
+
+
+def read_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
+    """Plain Parquet, or the current rows of a table that a job wrote."""
+    return (spark.read.schema(ddl) if ddl else spark.read).parquet(table_location(spark, path))
 
 
 def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
     """A telemetry table, which may hold copies of a reading. Fails if its columns are not the expected 26."""
-    table = schema.require_telemetry_schema(spark.read.parquet(path), path)
+    table = schema.require_telemetry_schema(read_table(spark, path), path)
     return table.where("unit_id IS NOT NULL AND cycles IS NOT NULL")
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """The remaining life of each held-out unit after its last reading."""
-    return spark.read.schema(schema.LABEL_SCHEMA).parquet(path)
+    return read_table(spark, path, schema.LABEL_SCHEMA)
 
 
 def read_baselines(spark: SparkSession, path: str) -> DataFrame:
     """Each unit's healthy level and spread of smoothed raw forest scores."""
-    return spark.read.schema(schema.BASELINE_SCHEMA).parquet(path)
+    return read_table(spark, path, schema.BASELINE_SCHEMA)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Archived messages from the units in service."""
-    return spark.read.schema(schema.FEED_SCHEMA).parquet(path)
+    return read_table(spark, path, schema.FEED_SCHEMA)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -50,12 +72,19 @@ def small_table(spark: SparkSession, records: Sequence[Mapping], ddl: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema(ddl)))
 
 
+def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder, which gets a file ``_SUCCESS`` once it is complete."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partition_by).parquet(folder, mode="errorifexists")
+
+
 def write_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the table ``name`` in the folder ``output``, in place of an earlier one, and read it back."""
-    path = f"{output}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, prefix = rows.sparkSession, f"{output}/{name}/{_RUN}"
+    last_run = max((int(folder.rpartition(_RUN)[2]) for folder in find_files(spark, f"{prefix}[0-9]*")), default=0)
+    folder = f"{prefix}{last_run + 1:06d}"
+    write_folder(rows, folder, partition_by)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import denoised, literal
 from wearwatch.models.forest import Forest
-from wearwatch.operators.blocks import aggregate
 from wearwatch.operators.features import Scaler
 from wearwatch.operators.messages import IS_ADDRESSED
 from wearwatch.schema import UNIT
 from wearwatch.sources.keyed_table import KeyedTable
+from wearwatch.sources.tables import read_table
 from wearwatch.streaming.job import StreamJob, feed_stream, first_arrivals, upsert_into
 
 STATUS_SCHEMA = (
@@ -54,7 +55,7 @@ def track_units(spark: SparkSession, inbox: str, forest: str, output: str) -> St
 
 def track_drift(spark: SparkSession, inbox: str, scaler: str, output: str) -> StreamJob:
     """Keep in ``drift`` each day's mean and deviation of every standardised sensor; training had 0 and 1."""
-    fitted = Scaler.from_table(spark.read.schema(Scaler.SCHEMA).parquet(scaler))
+    fitted = Scaler.from_table(read_table(spark, scaler, Scaler.SCHEMA))
     messages = _measured_once(feed_stream(spark, inbox), f"{fitted.features()} AS features")
     days = aggregate(
         messages.selectExpr("measured_date", "posexplode(features) AS (position, value)"),
