@@ -10,6 +10,7 @@ from wearwatch.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
@@ -20,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 
@@ -56,6 +57,6 @@ def empty_data(tmp_path_factory, small_data):
 @pytest.fixture(scope="module")
 def ahead():
     """A pool that runs a module's slow Spark jobs side by side, since small jobs mostly wait."""
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield pool
     pool.shutdown(cancel_futures=True)

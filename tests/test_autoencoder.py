@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pytest import approx
 
 from tests.checks import clean_readings, reconstruction_errors, tuples, windows_of
@@ -13,7 +14,7 @@ from wearwatch.models.autoencoder import Autoencoder
 from wearwatch.models.detectors import AutoencoderDetector
 from wearwatch.models.lstm import Network, initial_weights, tensors_of
 from wearwatch.models.training import NoTrainingWindows, loss_history
-from wearwatch.models.training_set import Shard, healthy_training_set, shard_count
+from wearwatch.models.training_set import Shard, TrainingSet, healthy_training_set, shard_count
 from wearwatch.operators.features import Scaler
 from wearwatch.operators.series import UnitSeries
 from wearwatch.parameters import AutoencoderParams
@@ -130,6 +131,26 @@ def test_training_does_not_depend_on_blocks_or_partitions_and_survives_a_stop(
     assert len(saved) == 8 and other.losses != whole.losses
 
 
+def test_failed_tasks_and_a_lost_cache_change_no_weight(data, several_shards, monkeypatch):
+    series = data.series(data.train)
+    undisturbed = AutoencoderDetector.fit(series, PARAMS)
+    sum_over_shards = TrainingSet.sum_over_shards
+
+    def disturbed(windows, contribution):
+        def fail_first_attempt(number, shard):
+            vector = contribution(number, shard)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("this task is lost")
+            return vector
+
+        total = sum_over_shards(windows, fail_first_attempt)
+        windows.runs.unpersist(blocking=True)
+        return total
+
+    monkeypatch.setattr(TrainingSet, "sum_over_shards", disturbed)
+    np.testing.assert_array_equal(AutoencoderDetector.fit(series, PARAMS).model.weights, undisturbed.model.weights)
+
+
 def test_a_reloaded_detector_gives_the_same_errors(spark, data, tmp_path):
     detector = AutoencoderDetector.fit(data.series(data.train), replace(PARAMS, min_delta=10.0, patience=2))
     assert tuples(detector.history(spark), "epoch", "is_last") == [(1, False), (2, False), (3, True)]

@@ -88,6 +88,9 @@ def test_saved_models_can_be_supplied_to_the_scoring_jobs(spark, data, tmp_path)
         both = direct.merge(written(folder, "flags"), on=["unit_id", "cycles"])
         assert len(both) == len(direct) > 0
         np.testing.assert_allclose(both[f"{value}_x"], both[f"{value}_y"], rtol=1e-5)
+        run_command(spark, f"predict --telemetry {data.test} --model {folder}/model --output {folder}/reloaded")
+        reloaded = direct.merge(written(folder, "reloaded/flags"), on=["unit_id", "cycles"])
+        np.testing.assert_allclose(reloaded[f"{value}_y"], direct[value], rtol=1e-12)
         alarmed = direct.query("anomaly_flag")["unit_id"].nunique()
         assert written(folder, "direct/coverage").iloc[0, 1:].tolist() == [alarmed, 8]
 

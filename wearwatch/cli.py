@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wearwatch.parameters import AutoencoderParams, ForestParams
@@ -43,6 +44,7 @@ JOBS: dict[str, Callable] = {
     "autoencoder-fine-tune": fitting.fine_tune_autoencoder,
     "autoencoder-per-fleet": fitting.fit_fleet_autoencoders,
     "autoencoder-predict": scoring.predict_with_autoencoder,
+    "predict": detection.predict,
     "compare-training": detection.compare_on_training,
     "compare-holdout": detection.compare_on_holdout,
     "watchlist": scoring.save_watchlist,
@@ -69,6 +71,7 @@ HELP = {
     "readings": "the readings table that ingest-telemetry writes",
     "feed": "Parquet table of messages",
     "inbox": "folder in which new files land",
+    "model": "the model folder that forest-fit or autoencoder-fit writes",
     "forest": "tree table, such as model/trees of forest-fit",
     "baselines": "baseline table, such as model/baselines of forest-fit",
     "autoencoder": "tensor table, such as model/tensors of autoencoder-fit",
@@ -122,7 +125,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     try:
         run(build_session(options.master, dict(setting.split("=", 1) for setting in options.conf)), options)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"wearwatch {options.job}: {error}\n")
 
 

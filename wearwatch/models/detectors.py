@@ -91,7 +91,7 @@ class ForestDetector:
         """The tables ``trees`` and ``baselines`` can also be supplied to the scoring and streaming jobs."""
         scaler = small_table(spark, self.scaler.records(), Scaler.SCHEMA)
         write_tables(folder, trees=self.trees, scaler=scaler.coalesce(1), baselines=self.baselines)
-        _save_settings(spark, folder, params=asdict(self.params), offset=self.offset)
+        _save_settings(spark, folder, self, offset=self.offset)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ForestDetector:
@@ -153,7 +153,7 @@ class AutoencoderDetector:
     def save(self, spark: SparkSession, folder: str) -> None:
         """The ``tensors`` table holds the weights and the scaler, and can be supplied to the scoring jobs."""
         write_table(small_table(spark, self.model.records(), TENSOR_SCHEMA).coalesce(1), folder, "tensors")
-        _save_settings(spark, folder, params=asdict(self.params), n_windows=self.n_windows, losses=self.losses)
+        _save_settings(spark, folder, self, n_windows=self.n_windows, losses=self.losses)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> AutoencoderDetector:
@@ -163,15 +163,25 @@ class AutoencoderDetector:
         return cls(params, model, settings["n_windows"], tuple(settings["losses"]))
 
 
-def detector_for(params: DetectorParams) -> type[ForestDetector] | type[AutoencoderDetector]:
+Detector = ForestDetector | AutoencoderDetector
+
+
+def detector_for(params: DetectorParams) -> type[Detector]:
     return ForestDetector if isinstance(params, ForestParams) else AutoencoderDetector
 
 
+def load_detector(spark: SparkSession, folder: str) -> Detector:
+    """Whichever detector was saved in ``folder``."""
+    is_forest = _load_settings(spark, folder)["detector"] == ForestDetector.NAME
+    return (ForestDetector if is_forest else AutoencoderDetector).load(spark, folder)
+
+
 def _centred(raw: UnitSeries, offset: float | None) -> UnitSeries:
     return raw.select(f"raw_score - {literal(offset)} AS anomaly_score")
 
 
-def _save_settings(spark: SparkSession, folder: str, **settings) -> None:
+def _save_settings(spark: SparkSession, folder: str, detector: Detector, **facts) -> None:
+    settings = {"detector": detector.NAME, "params": asdict(detector.params), **facts}
     write_table(small_table(spark, [{"json": json.dumps(settings)}], "json string"), folder, "settings")
 
 

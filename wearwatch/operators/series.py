@@ -72,10 +72,11 @@ class UnitSeries:
 
     def healthy_start(self, fraction: float) -> UnitSeries | None:
         """Only the healthy readings, picked without a shuffle; None if there are too many units for that."""
-        lifetimes = aggregate(self.rows, self.keys, max_cycle="max(cycles)").limit(MAX_BROADCAST_UNITS + 1).toArrow()
-        if lifetimes.num_rows > MAX_BROADCAST_UNITS:
+        lifetimes, n_rows = aggregate(self.rows, self.keys, max_cycle="max(cycles)"), self.blocks.n_rows
+        has_few_rows = n_rows is not None and n_rows <= MAX_BROADCAST_UNITS
+        if not has_few_rows and lifetimes.count() > MAX_BROADCAST_UNITS:
             return None
-        rows = self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(lifetimes)), list(self.keys))
+        rows = self.rows.join(F.broadcast(lifetimes), list(self.keys))
         return self.with_rows(rows.where(is_healthy(fraction)).drop("max_cycle"))
 
     def in_blocks(self) -> DataFrame:

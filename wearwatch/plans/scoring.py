@@ -132,7 +132,7 @@ def predict_with_forest(
     baselines: str | None = None,
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
-    """Write the ``flags`` of a saved forest, against saved baselines or else against each unit's own start."""
+    """Write the ``flags`` of a supplied forest, against saved baselines or else against each unit's own start."""
     (series,) = read_series(spark, telemetry, window=params.span)
     flags = forest_flags(series, Forest.read(spark, forest), baselines and read_baselines(spark, baselines), params)
     return write_table(flags.select(*READING, "raw_score", *alarms.ALARM_COLUMNS), output, "flags")
@@ -141,7 +141,7 @@ def predict_with_forest(
 def predict_with_autoencoder(
     spark: SparkSession, telemetry: str, autoencoder: str, output: str, params: AutoencoderParams = AutoencoderParams()
 ) -> DataFrame:
-    """Write the ``flags`` of a saved autoencoder for every window."""
+    """Write the ``flags`` of a supplied autoencoder for every window."""
     (series,) = read_series(spark, telemetry, window=params.span)
     flags = Autoencoder.read(spark, autoencoder, params.window_size).flag(series, params.threshold)
     return write_table(flags.select(*READING, "reconstruction_error", "anomaly_flag"), output, "flags")
