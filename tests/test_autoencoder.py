@@ -59,14 +59,18 @@ def test_a_network_of_zeros_reconstructs_zeros(spark):
     assert errors == [(2, 7.5, True), (3, approx(2.5e119), True), (4, None, False)]
 
 
-def test_windows_reach_across_arrow_batches(spark, data):
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    series = UnitSeries.of(session.read.parquet(data.test), window=20)
-    errors = Autoencoder.read(session, data.autoencoder).flag(series).toPandas().sort_values(["unit_id", "cycles"])
-    tensors = read_tensors(data.autoencoder)
-    _, windows = windows_of(clean_readings(series.rows.toArrow()), tensors, 20)
-    np.testing.assert_allclose(errors["reconstruction_error"], reconstruction_errors(tensors, windows), rtol=1e-11)
+def test_windows_reach_across_arrow_batches_and_no_error_depends_on_its_batch(spark, data):
+    def errors_with(batch_rows):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        series = UnitSeries.of(session.read.parquet(data.test), window=20)
+        flags = Autoencoder.read(session, data.autoencoder).flag(series).toPandas()
+        return flags.sort_values(["unit_id", "cycles"])["reconstruction_error"]
+
+    tensors, errors = read_tensors(data.autoencoder), errors_with(7)
+    _, windows = windows_of(clean_readings(data.rows(data.test).toArrow()), tensors, 20)
+    np.testing.assert_allclose(errors, reconstruction_errors(tensors, windows), rtol=1e-11)
+    np.testing.assert_array_equal(errors, errors_with(10_000))
 
 
 def test_an_incomplete_tensor_table_is_refused(spark, data):

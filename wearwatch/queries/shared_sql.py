@@ -6,6 +6,8 @@ hold the Spark queries to it. It expects each table of the data folder as a view
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from wearwatch.schema import CHANNELS, SENSORS
 
 HEALTHY = "cycles <= 0.3e0 * max_cycle"
@@ -135,53 +137,63 @@ TRAIN_FOREST = f"{TRAIN}, {forest_flags('train')}"
 TRAIN_OFFSET = "(SELECT quantile_cont(raw_score, 0.03) FROM train_scores)"
 
 
-def autoencoder_flags(source: str, n_features: int = 15, hidden: int = 12, size: int = 20) -> str:
-    """``<source>_autoencoder``: the stored network run over every window, one step per recursion."""
+# The shape of the stored autoencoder, and the length of its windows.
+_FEATURES, _HIDDEN, _STEPS = 15, 12, 20
+
+
+def _each(count: int, term: Callable[[int], str]) -> str:
+    return ", ".join(term(index) for index in range(count))
+
+
+def _row(tensor: str, row: int, width: int) -> str:
+    return f"{tensor}[{row * width + 1}:{(row + 1) * width}]"
+
 
-    def tensor(name: str) -> str:
-        return f"any_value(weights) FILTER (tensor_name = '{name}') AS {name}"
-
-    def layer(name: str, width: int, start: str, inputs: str) -> str:
-        rows = ", ".join(
-            f"""{name}_w_ih[{r * width + 1}:{(r + 1) * width}] || {name}_w_hh[{r * hidden + 1}:{(r + 1) * hidden}]
-            || [{name}_b_ih[{r + 1}] + {name}_b_hh[{r + 1}]] AS w{r}"""
-            for r in range(4 * hidden)
-        )
-        gates = ", ".join(f"list_dot_product(w{r}, joined)" for r in range(4 * hidden))
-        zeros = f"list_transform(range({hidden}), lambda j: 0e0)"
-        return f"""{source}_{name} AS (
-            SELECT id, 0 AS t, {zeros} AS h, {zeros} AS c FROM {start}
-            UNION ALL
-            SELECT id, t + 1, list_transform(cell, lambda v, j: tanh(v) / (1 + exp(-z[{3 * hidden} + j]))), cell FROM (
-                SELECT id, t, z, list_transform(c, lambda v, j:
-                    v / (1 + exp(-z[{hidden} + j])) + tanh(z[{2 * hidden} + j]) / (1 + exp(-z[j]))) AS cell
-                FROM (SELECT id, t, c, [{gates}] AS z
-                    FROM (SELECT s.id, t, c, x || h || [1e0] AS joined FROM {source}_{name} s JOIN {inputs}
-                        WHERE t < {size}), (SELECT {rows} FROM {source}_net))))"""
+def _lstm_layer(source: str, name: str, width: int, inputs: str) -> str:
+    """``<source>_<name>``: each window's states ``h<j>`` and ``c<j>`` after ``t`` steps on the joined inputs ``x``."""
 
+    def weights(r: int) -> str:
+        bias = f"{name}_b_ih[{r + 1}] + {name}_b_hh[{r + 1}]"
+        return f"{_row(f'{name}_w_ih', r, width)} || {_row(f'{name}_w_hh', r, _HIDDEN)} || [{bias}] AS w{r}"
+
+    def step(j: int) -> str:
+        i, f, g, o = (f"list_dot_product(w{gate * _HIDDEN + j}, joined)" for gate in range(4))
+        cell = f"c{j} / (1 + exp(-{f})) + tanh({g}) / (1 + exp(-{i}))"
+        return f"{cell} AS cell{j}, 1 / (1 + exp(-{o})) AS out{j}"
+
+    return f"""{source}_{name}_weights AS MATERIALIZED (SELECT {_each(4 * _HIDDEN, weights)} FROM {source}_net),
+    {source}_{name} AS (
+        SELECT id, 0 AS t, {_each(_HIDDEN, lambda j: f"0e0 AS c{j}, 0e0 AS h{j}")} FROM {source}_whole
+        UNION ALL
+        SELECT id, t + 1, {_each(_HIDDEN, lambda j: f"cell{j}, out{j} * tanh(cell{j})")} FROM (
+            SELECT id, t, {_each(_HIDDEN, step)} FROM (
+                SELECT s.*, x || [{_each(_HIDDEN, "h{}".format)}, 1e0] AS joined
+                FROM {source}_{name} s JOIN {inputs} WHERE t < {_STEPS}), {source}_{name}_weights))"""
+
+
+def autoencoder_flags(source: str) -> str:
+    """``<source>_autoencoder``: the stored network run over every window, one step per recursion."""
     layers = [f"{name}_{part}" for name in ("enc", "dec") for part in ("w_ih", "w_hh", "b_ih", "b_hh")]
     names = ["input_sensor", "input_shift", "input_scale", *layers, "out_w", "out_b"]
-    encoder_inputs = f"{source}_inputs i ON i.id = s.id - {size - 1} + t"
-    decoder_inputs = f"(SELECT id, h AS x FROM {source}_enc WHERE t = {size}) i USING (id)"
-    outputs = ", ".join(
-        f"list_dot_product(out_w[{row * hidden + 1}:{(row + 1) * hidden}], h) + out_b[{row + 1}]"
-        for row in range(n_features)
-    )
-    return f"""{source}_net AS (SELECT {", ".join(map(tensor, names))} FROM stored_autoencoder),
+    tensors = ", ".join(f"any_value(weights) FILTER (tensor_name = '{name}') AS {name}" for name in names)
+    hidden = f"[{_each(_HIDDEN, 'h{}'.format)}]"
+    outputs = _each(_FEATURES, lambda r: f"list_dot_product({_row('out_w', r, _HIDDEN)}, h) + out_b[{r + 1}]")
+    return f"""{source}_net AS (SELECT {tensors} FROM stored_autoencoder),
     {source}_inputs AS (
         SELECT id, unit_id, cycles,
             list_transform(input_sensor, lambda k, j: (vals[k::INT] - input_shift[j]) / input_scale[j]) AS x
         FROM {source}, {source}_net),
     {source}_whole AS (
-        SELECT id FROM {source}_inputs QUALIFY sum(list_count(x)) OVER {last(size)} = {size * n_features}),
-    {layer("enc", n_features, f"{source}_whole", encoder_inputs)},
-    {layer("dec", hidden, f"{source}_whole", decoder_inputs)},
+        SELECT id FROM {source}_inputs QUALIFY sum(list_count(x)) OVER {last(_STEPS)} = {_STEPS * _FEATURES}),
+    {_lstm_layer(source, "enc", _FEATURES, f"{source}_inputs i ON i.id = s.id - {_STEPS - 1} + t")},
+    {source}_codes AS MATERIALIZED (SELECT id, {hidden} AS x FROM {source}_enc WHERE t = {_STEPS}),
+    {_lstm_layer(source, "dec", _HIDDEN, f"{source}_codes i USING (id)")},
     {source}_outputs AS (
-        SELECT d.id, t, y, list_transform(y, lambda v, j: pow(v - x[j], 2)) AS squares
-        FROM (SELECT id, t, [{outputs}] AS y FROM {source}_dec, {source}_net WHERE t > 0) d
-        JOIN {source}_inputs i ON i.id = d.id - {size} + t),
+        SELECT d.id, t, y, [{_each(_FEATURES, lambda j: f"pow(y[{j + 1}] - x[{j + 1}], 2)")}] AS squares
+        FROM (SELECT id, t, [{outputs}] AS y FROM (SELECT id, t, {hidden} AS h FROM {source}_dec), {source}_net) d
+        JOIN {source}_inputs i ON i.id = d.id - {_STEPS} + t WHERE t > 0),
     {source}_autoencoder AS (
         SELECT *, coalesce(reconstruction_error > 0.3, false) AS anomaly_flag FROM {source} LEFT JOIN (
             SELECT id, list_avg(list(list_avg(squares) ORDER BY t)) AS reconstruction_error
             FROM {source}_outputs GROUP BY id) USING (id)
-        WHERE place >= {size})"""
+        WHERE place >= {_STEPS})"""

@@ -41,7 +41,7 @@ def load_files(spark: SparkSession, inbox: str, output: str) -> StreamJob:
         return rows.select(*FILE, *READING, *CHANNELS)
 
     stream = scan_files(file_stream(spark), inbox, TELEMETRY_KINDS)
-    return StreamJob([each_batch(stream, f"{output}/checkpoint", load)], loaded)
+    return StreamJob(spark, [each_batch(stream, f"{output}/checkpoint", load)], loaded)
 
 
 def load_feed(spark: SparkSession, inbox: str, output: str) -> StreamJob:
@@ -62,4 +62,4 @@ def load_feed(spark: SparkSession, inbox: str, output: str) -> StreamJob:
         upsert_into(readings, winners.selectExpr(*READING, "message_id", "n_versions", *FINITE_CHANNELS)),
         each_batch(feed.where(f"NOT {IS_ADDRESSED}"), f"{quarantine.path}_checkpoint", set_aside),
     ]
-    return StreamJob(writers, readings.read)
+    return StreamJob(spark, writers, readings.read)

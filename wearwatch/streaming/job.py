@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,22 +16,36 @@ from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.storage import scratch_scope
 
 FILES_PER_BATCH_SETTING = "spark.wearwatch.filesPerBatch"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and a way to read what they have produced so far."""
 
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start from the checkpoint, with the arguments of ``DataStreamWriter.trigger``."""
-        return [writer.trigger(**trigger).start() for writer in self.writers]
-
-    def run(self, **trigger) -> None:
+    def start(self, max_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start from the checkpoint, with the arguments of ``DataStreamWriter.trigger``.
+
+        Every batch commits one state store per shuffle partition, however little it holds, and their
+        number is fixed by the first start. ``max_partitions`` lowers it for a stream that is known to be small.
+        """
+        with _STARTING:
+            configured = self.spark.conf.get(PARTITIONS_SETTING)
+            self.spark.conf.set(PARTITIONS_SETTING, min(int(configured), max_partitions or int(configured)))
+            try:
+                # A query takes a copy of the settings as it starts.
+                return [writer.trigger(**trigger).start() for writer in self.writers]
+            finally:
+                self.spark.conf.set(PARTITIONS_SETTING, configured)
+
+    def run(self, max_partitions: int | None = None, **trigger) -> None:
         """Start and wait for the end. If one query fails, the others are stopped and its error is raised."""
-        queries = self.start(**trigger)
+        queries = self.start(max_partitions, **trigger)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
@@ -38,9 +53,9 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
-    def catch_up(self) -> None:
+    def catch_up(self, max_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.run(availableNow=True)
+        self.run(max_partitions, availableNow=True)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -91,4 +91,4 @@ def _measured_once(messages: DataFrame, value: str) -> DataFrame:
 
 
 def _keep(updates: DataFrame, table: KeyedTable) -> StreamJob:
-    return StreamJob([upsert_into(table, updates)], table.read)
+    return StreamJob(table.spark, [upsert_into(table, updates)], table.read)
