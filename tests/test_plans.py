@@ -47,8 +47,9 @@ def test_copies_lifetimes_and_windows_share_one_shuffle(plan_of, query):
     assert plan.count(" Sort [") == 1
 
 
-def test_the_forest_scores_each_reading_once_and_shuffles_only_scores(plan_of):
-    plan = plan_of(forest.forest_alarms)
+@pytest.mark.parametrize("query", [forest.forest_alarms, forest.forest_predict_own_baseline])
+def test_the_forest_scores_each_reading_once_and_shuffles_only_scores(plan_of, query):
+    plan = plan_of(query)
     above_scoring, _ = plan.split("ArrowEvalPython")
     assert "sensor_" not in above_scoring and "ReusedExchange" in plan
     assert all("block#" in spec for spec in re.findall(r"windowspecdefinition\((.*?) ASC", plan))

@@ -56,14 +56,15 @@ def own_zscores(series: UnitSeries, scores: Mapping[str, tuple[str, int]], healt
     healthy = is_healthy(healthy_fraction)
     means = {f"{name}_rolling": source for name, source in scores.items()}
     smoothed = rolling_means(series.in_blocks(), series.blocks, means)
-    totals, derived = {"has_baseline": f"max({healthy})"}, {}
+    totals, derived = {"first_cycle": "min(cycles)"}, {}
     for name in scores:
         totals[f"{name}_mean"] = f"avg(IF({healthy}, {name}_rolling, NULL))"
         totals[f"{name}_spread"] = f"stddev_samp(IF({healthy}, {name}_rolling, NULL))"
         derived[f"{name}_mean"] = f"{name}_mean"
         derived[f"{name}_std"] = denoised(f"{name}_spread")
         derived[f"{name}_normalized"] = zscore(f"{name}_rolling", f"{name}_mean", derived[f"{name}_std"])
-    compared = series.blocks.with_totals(smoothed, **totals).where("has_baseline")
+    # With this filter the rows need the same columns as their totals, so Spark computes the scores once for both.
+    compared = series.blocks.with_totals(smoothed, **totals).where(is_healthy(healthy_fraction, "first_cycle"))
     return compared.selectExpr(*smoothed.columns, *named(derived))
 
 

@@ -1,4 +1,4 @@
-"""Readings in groups that each have a model of their own, such as fleets or cross-validation folds.
+"""Readings in groups that each have a model of their own, such as fleets.
 
 There may be millions of groups, so scalers and models stay in tables and are never collected. One
 group may also hold much of the data, so groups are cut into blocks, each with its own copy of the model.
