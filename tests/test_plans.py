@@ -12,9 +12,9 @@ from wearwatch.queries import autoencoder, comparison, forest, forest_sql, senso
 
 @pytest.fixture(scope="module")
 def session(spark):
-    """Cuts the longest series, treats one file as a full scan, and broadcasts nothing of its own accord."""
+    """Cuts the longest series of both telemetry tables, and broadcasts nothing of its own accord."""
     session = spark.newSession()
-    session.conf.set(BLOCK_ROWS_SETTING, "512")
+    session.conf.set(BLOCK_ROWS_SETTING, "200")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     return session
@@ -22,6 +22,7 @@ def session(spark):
 
 @pytest.fixture
 def plan_of(session, medium_data, capsys, monkeypatch):
+    """The plan that a query ends up with when its input is treated like a table of many files."""
     monkeypatch.setattr("wearwatch.models.forest.fan_out", lambda rows: rows)
 
     def executed_plan(query):

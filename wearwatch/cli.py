@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from functools import partial
@@ -123,6 +124,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wearwatch").setLevel(logging.INFO)
     try:
         run(build_session(options.master, dict(setting.split("=", 1) for setting in options.conf)), options)
     except (ValueError, FileNotFoundError, AnalysisException) as error:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from wearwatch.models.training_set import Shard, TrainingSet
 from wearwatch.parameters import AutoencoderParams
 from wearwatch.sources.storage import find_files, read_bytes, write_bytes
 
+log = logging.getLogger(__name__)
+
 # Adam's decay rates and the term that keeps its divisor positive.
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 HISTORY_SCHEMA = "epoch int, n_windows bigint, loss double, best_loss double, stale_epochs int, is_last boolean"
@@ -122,6 +125,8 @@ def train_epochs(
 
         updates = np.split(windows.sum_over_shards(epoch), np.cumsum([state.update_size for state in active.values()]))
         trainings = {params: active[params].advance(update) for params, update in zip(active, updates)}
+        for state in trainings.values():
+            log.info("Epoch %d on %d windows: loss %.5f", len(state.losses), windows.n_windows, state.losses[-1])
         yield trainings
 
 
@@ -140,6 +145,7 @@ def train(
         progress = f"{progress}/{hashlib.sha256(identity + state.tensors.tobytes()).hexdigest()[:16]}"
         if saved := find_files(spark, f"{progress}/epoch-*.npz"):
             state = TrainingState.from_bytes(read_bytes(spark, saved[-1]))
+            log.info("Resuming after epoch %d", len(state.losses))
     for states in train_epochs(windows, {params: state}):
         state = states[params]
         if progress:

@@ -42,7 +42,7 @@ def summarise_scores(smoothed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def flag_against(smoothed: DataFrame, blocks: Blocks, baselines: DataFrame, z_threshold: float) -> DataFrame:
     """Flag smoothed scores against given baselines. Units without a baseline row are dropped."""
-    rows = blocks.join(smoothed, baselines.select(*blocks.keys, "score_mean", "score_std"))
+    rows = blocks.merge(smoothed, baselines.select(*blocks.keys, "score_mean", "score_std"))
     normalized = rows.selectExpr("*", f"{zscore('score_rolling', 'score_mean', 'score_std')} AS score_normalized")
     return _with_flag(normalized, z_threshold)
 

@@ -10,6 +10,7 @@ The cuts are values of the order column itself, so gaps and uneven spacing do no
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -23,6 +24,8 @@ from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import listed, named
 from wearwatch.session import task_count
 
+log = logging.getLogger(__name__)
+
 BLOCK_ROWS_SETTING = "spark.wearwatch.blockRows"
 DEFAULT_BLOCK_ROWS = 16_384
 # Blocks grow rather than multiply beyond this number, which keeps the broadcast list of cuts at a few megabytes.
@@ -72,6 +75,7 @@ class Blocks:
         if not longest.num_rows:
             return uncut
         block_rows = max(block_rows, pc.sum(longest["n_rows"]).as_py() // MAX_BLOCKS)
+        log.info("Cutting %d long series into blocks of about %d rows", longest.num_rows, block_rows)
         return uncut._cut(rows, longest.select([*keys, "series_end"]), block_rows)
 
     def _cut(self, rows: DataFrame, long_series: pa.Table, block_rows: int) -> Blocks:
@@ -157,33 +161,44 @@ class Blocks:
         """Join a per-series table to rows that have a ``block``, which salts the key of a long series."""
         return rows.join(self.spread(per_series), self.partition, how)
 
+    def merge(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
+        """``join`` for rows that are already in their blocks, where a merge join leaves them in place.
+
+        Left to itself, Spark overestimates a computed per-series table and may broadcast the rows instead.
+        """
+        return rows.join(self.spread(per_series).hint("merge"), self.partition, how)
+
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Put aggregates of the whole series on each of its rows. ``rows`` must hold no context rows."""
         if self.cuts is None:
             return rows.selectExpr("*", *named({name: f"{sql} {self.over_all()}" for name, sql in aggregates.items()}))
-        return self.join(rows, aggregate(rows, self.keys, **aggregates))
+        return self.merge(rows, aggregate(rows, self.keys, **aggregates))
 
-    def with_running_sums(self, rows: DataFrame, **terms: str) -> DataFrame:
-        """Sums from the start of the series up to and including each row of ``assign``."""
-        return self._running(rows, terms, "sum", "{here} + coalesce({before}, 0)")
+    def with_running_sums(self, rows: DataFrame, totals: Mapping[str, str] | None = None, **terms: str) -> DataFrame:
+        """Sum ``terms`` from the start of the series through each row of ``assign``, and ``totals`` over all of it."""
+        return self._running(rows, terms, totals or {}, "sum", "{here} + coalesce({before}, 0)")
 
     def with_running_maxima(self, rows: DataFrame, **terms: str) -> DataFrame:
-        """Maxima from the start of the series up to and including each row of ``assign``."""
-        return self._running(rows, terms, "max", "greatest({here}, {before})")
-
-    def _running(self, rows: DataFrame, terms: Mapping[str, str], function: str, combine: str) -> DataFrame:
-        so_far = self.over("ROWS UNBOUNDED PRECEDING")
-        within = {name: f"{function}({term}) {so_far}" for name, term in terms.items()}
+        """Maxima from the start of the series through each row of ``assign``."""
+        return self._running(rows, terms, {}, "max", "greatest({here}, {before})")
+
+    def _running(
+        self, rows: DataFrame, terms: Mapping[str, str], totals: Mapping[str, str], function: str, combine: str
+    ) -> DataFrame:
+        """Run ``function`` within each block, and ``combine`` that with its result over the earlier blocks."""
+        folded = {name: f"{function}({term})" for name, term in {**terms, **totals}.items()}
+        here = {name: f"{folded[name]} {self.over('ROWS UNBOUNDED PRECEDING')}" for name in terms}
         if self.cuts is None:
-            return self.distribute(rows).selectExpr("*", *named(within))
-        per_block = aggregate(rows, self.partition, **{name: f"{function}({term})" for name, term in terms.items()})
-        earlier = (
-            f"OVER (PARTITION BY {listed(self.keys)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
-        before = named({f"before_{name}": f"{function}({name}) {earlier}" for name in terms})
-        totals = {name: combine.format(here=sql, before=f"before_{name}") for name, sql in within.items()}
-        joined = self.distribute(rows).join(per_block.selectExpr(*self.partition, *before), self.partition)
-        return joined.selectExpr(*rows.columns, *named(totals))
+            whole = {name: f"{folded[name]} {self.over_all()}" for name in totals}
+            return self.distribute(rows).selectExpr("*", *named(here | whole))
+        series = f"PARTITION BY {listed(self.keys)}"
+        earlier = f"{series} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        before = {f"before_{name}": f"{function}({name}) OVER ({earlier})" for name in terms}
+        whole = {name: f"{function}({name}) OVER ({series})" for name in totals}
+        per_block = aggregate(rows, self.partition, **folded).selectExpr(*self.partition, *named(before | whole))
+        combined = {name: combine.format(here=sql, before=f"before_{name}") for name, sql in here.items()}
+        joined = self.distribute(rows).join(per_block.hint("shuffle_hash"), self.partition)
+        return joined.selectExpr(*rows.columns, *named(combined), *totals)
 
     def _place(self, rows: DataFrame, targets: str) -> DataFrame:
         """Count the edges at or before each row by binary search, and emit the row for each of its ``targets``."""

@@ -125,8 +125,8 @@ def _rank_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Distinct values with how many values are at or below them, and the group's count and sum."""
     counts = _value_counts(rows, value, by).selectExpr("*", "IF(value IS NULL, 0, n_rows) AS weight")
     blocks = Blocks.plan(counts, by, "value")
-    ranked = blocks.with_running_sums(blocks.assign(counts), n_through="weight")
-    return blocks.with_totals(ranked, n_values="sum(weight)", total="sum(weight * double(value))")
+    totals = {"n_values": "weight", "total": "weight * double(value)"}
+    return blocks.with_running_sums(blocks.assign(counts), totals, n_through="weight")
 
 
 def _interpolated(shares: Mapping[str, float]) -> dict[str, str]:

@@ -108,11 +108,11 @@ def best_cuts(rows: DataFrame, value: str, horizon: int = StudyParams.horizon) -
         aggregate(candidates, [*DETECTOR, "cut"], n="count(*)", n_near=f"count_if({is_near_failure(horizon)})")
     )
     blocks = Blocks.plan(counts, DETECTOR, "cut")
+    totals = {"n_rows": "n", "n_positive": "n_near"}
     swept = blocks.with_running_sums(
-        blocks.assign(counts), tp="IF(cut IS NULL, 0, n_near)", fp="IF(cut IS NULL, 0, n - n_near)"
+        blocks.assign(counts), totals, tp="IF(cut IS NULL, 0, n_near)", fp="IF(cut IS NULL, 0, n - n_near)"
     )
-    whole = blocks.with_totals(swept, n_rows="sum(n)", n_positive="sum(n_near)").where("cut IS NOT NULL")
-    measured = whole.selectExpr("*", "n_positive - tp AS fn").selectExpr("*", *QUALITY)
+    measured = swept.where("cut IS NOT NULL").selectExpr("*", "n_positive - tp AS fn").selectExpr("*", *QUALITY)
     best = "max_by(struct(cut, n_rows, tp, fp, fn, precision, recall, f1), struct(f1, recall, precision, -(tp + fp)))"
     return aggregate(measured, DETECTOR, best=best).select(*DETECTOR, "best.*")
 

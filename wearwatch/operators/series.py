@@ -14,6 +14,7 @@ from wearwatch.functions.values import listed
 from wearwatch.operators.blocks import Blocks
 from wearwatch.schema import READING, UNIT
 
+# The most lifetimes, of two numbers each, that are sent to every executor.
 MAX_BROADCAST_UNITS = 500_000
 
 
@@ -40,7 +41,11 @@ def with_life(placed: DataFrame, blocks: Blocks) -> DataFrame:
 
 @dataclass(frozen=True)
 class UnitSeries:
-    """Telemetry rows together with the blocks that their units are cut into."""
+    """Telemetry rows together with the blocks that their units are cut into.
+
+    Attributes:
+        has_copies: A reading may have several equal rows. Saying that it cannot saves ``readings`` a shuffle.
+    """
 
     rows: DataFrame
     blocks: Blocks

@@ -74,7 +74,7 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     forest, autoencoder = (flags[name].selectExpr(*READING, "rul", f"anomaly_flag AS {name}") for name in DETECTORS)
     rules = {"forest": "forest", "autoencoder": "autoencoder"}
     rules |= {"both": "forest AND autoencoder", "either": "forest OR autoencoder"}
-    common = forest.join(autoencoder.drop("rul"), list(READING))
+    common = forest.join(autoencoder.drop("rul").hint("merge"), list(READING))
     return evaluation.compare_rules(common, [({"alarm_rule": name}, flag) for name, flag in rules.items()])
 
 

@@ -26,6 +26,7 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The rows that are worth a task while cores are idle, and once all of them are busy.
 MIN_TASK_ROWS = 4_096
 FULL_TASK_ROWS = 131_072
 

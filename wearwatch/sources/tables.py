@@ -7,6 +7,7 @@ nothing that was in the output folder is ever removed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from wearwatch import schema
 from wearwatch.session import run_together
 from wearwatch.sources.storage import find_files
 
+log = logging.getLogger(__name__)
+
 _RUN = "run-"
 
 
@@ -76,6 +79,7 @@ def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     """Write a new Parquet folder, which gets a file ``_SUCCESS`` once it is complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(folder, mode="errorifexists")
+    log.info("Wrote %s", folder)
 
 
 def write_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
