@@ -16,7 +16,7 @@ def tuples(frame, *columns):
     return sorted(map(tuple, rows), key=_order)
 
 
-def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
+def run_sql(sql: str, data_dir: str, **tables) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder, and any given ones, as views."""
     with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from tests.checks import tuples
+from tests.checks import assert_same_rows, run_sql, tuples
 from tests.made_up import table
 from wearwatch import cli
 from wearwatch.models import group_autoencoders, training_set
@@ -16,8 +16,9 @@ from wearwatch.models.detectors import AutoencoderDetector, fit_trees
 from wearwatch.operators.features import Scaler
 from wearwatch.operators.series import UnitSeries
 from wearwatch.parameters import AutoencoderParams, ForestParams
-from wearwatch.plans import fitting, tuning
+from wearwatch.plans import detection, fitting, tuning
 from wearwatch.plans.scoring import forest_flags
+from wearwatch.queries import ingestion_sql
 from wearwatch.queries.dataset import Dataset
 from wearwatch.session import run_together
 from wearwatch.sources.tables import read_table
@@ -95,6 +96,38 @@ def test_saved_models_can_be_supplied_to_the_scoring_jobs(spark, data, tmp_path)
         assert written(folder, "direct/coverage").iloc[0, 1:].tolist() == [alarmed, 8]
 
 
+@pytest.mark.parametrize("params", [FOREST, NETWORK], ids=["forest", "autoencoder"])
+def test_a_study_of_awkward_files_counts_each_unit_s_flags(cutting_spark, data, odd_data, tmp_path, params):
+    files = data.restored_files(data.archived_telemetry(), data.archived_labels())
+    units = detection.study_files(cutting_spark, files, str(tmp_path), params)
+    sql = f"""WITH flags AS (SELECT false AS is_test, * FROM train_flags UNION ALL SELECT true, * FROM test_flags),
+        ends AS (SELECT fleet_id, is_test, unit_id, max(cycles) AS last_cycle
+            FROM ({ingestion_sql.INGEST_TELEMETRY_FILES}) GROUP BY ALL)
+        SELECT fleet_id, is_test, unit_id, last_cycle, if(is_test, l.rul, 0) AS final_rul, count(cycles) AS n_rows,
+            if(is_test, NULL, count(*) FILTER (last_cycle - cycles <= 30)) AS n_positive,
+            count(*) FILTER (anomaly_flag) AS n_alarms,
+            if(is_test, NULL, count(*) FILTER (anomaly_flag AND last_cycle - cycles <= 30)) AS n_true_alarms,
+            min(cycles) FILTER (anomaly_flag) AS first_alarm_cycle
+        FROM ends LEFT JOIN flags USING (fleet_id, is_test, unit_id)
+        LEFT JOIN ({ingestion_sql.INGEST_RUL_FILES}) l USING (fleet_id, unit_id)
+        GROUP BY fleet_id, is_test, unit_id, last_cycle, l.rul"""
+    flags = {name: written(tmp_path, name) for name in ("train_flags", "test_flags")}
+    assert_same_rows(units.toArrow(), run_sql(sql, odd_data, **flags))
+    audit = run_sql(ingestion_sql.TELEMETRY_FILE_AUDIT, odd_data).to_pandas()
+    assert len(written(tmp_path, "quarantine")) == audit["n_rejected"].sum()
+    assert written(tmp_path, "cohorts")["n_units"].sum() == len(written(tmp_path, "labels"))
+
+
+def test_a_comparison_shows_each_detector_as_it_is_alone(cutting_spark, data, tmp_path):
+    compared = detection.compare_on_training(cutting_spark, data.train, str(tmp_path), FOREST, NETWORK)
+    rows = data.rows(data.train)
+    _, flags = AutoencoderDetector.fit_and_flag(data.series(data.train), NETWORK)
+    expected = [("autoencoder", *counts_of(flags)), ("forest", *forest_counts(rows, rows, FOREST))]
+    assert tuples(compared, "detector", *COUNTS) == expected
+    with pytest.raises(ValueError, match="same horizon"):
+        detection.compare_on_training(cutting_spark, data.train, str(tmp_path), replace(FOREST, horizon=5), NETWORK)
+
+
 def test_a_forest_search_equals_one_fit_per_candidate(spark, cutting_spark, data, tmp_path):
     grid = {"n_estimators": [3, 8], "max_samples": [16, 32], "window": [3, 6], "z_threshold": [-1, -3]}
     ranked = tuning.search_forests(cutting_spark, data.train, str(tmp_path), grid)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,10 @@ def is_in_pool(n_candidates: str, params: ForestParams) -> str:
     return f"draw / {literal(2.0**63)} * {n_candidates} <= {pool_size(params)}"
 
 
-def pool_candidates(rows: DataFrame, keys: Sequence[str], scaler: Scaler, seed: int) -> DataFrame:
-    """The rows that have every feature, as their ``draw`` and raw ``inputs``."""
-    complete = rows.where(all_finite(scaler.sensors))
-    return complete.selectExpr(f"{draw(keys, seed)} AS draw", f"{double_array(scaler.sensors)} AS inputs")
+def pool_candidates(rows: DataFrame, keys: Sequence[str], scaler: Scaler, seed: int, where: str = "true") -> DataFrame:
+    """The rows that have every feature and whose ``draw`` satisfies ``where``, as that and their raw ``inputs``."""
+    drawn = rows.selectExpr("*", f"{draw(keys, seed)} AS draw").where(f"{where} AND {all_finite(scaler.sensors)}")
+    return drawn.selectExpr("draw", f"{double_array(scaler.sensors)} AS inputs")
 
 
 def sample_pool(series: UnitSeries, scaler: Scaler, params: ForestParams) -> DataFrame:
@@ -55,14 +56,14 @@ def sample_pool(series: UnitSeries, scaler: Scaler, params: ForestParams) -> Dat
 
     If copies and incomplete readings leave the sample too small, it is drawn again at a higher rate.
     """
-    candidates = pool_candidates(series.rows, series.keys, scaler, params.seed)
+    candidates = partial(pool_candidates, series.rows, series.keys, scaler, params.seed)
     n_candidates = series.rows.count() if series.blocks.n_rows is None else series.blocks.n_rows
     while n_candidates > pool_size(params):
-        pool = materialize(candidates.where(is_in_pool(f"{n_candidates}L", params)))
+        pool = materialize(candidates(is_in_pool(f"{n_candidates}L", params)))
         if pool.select("draw").distinct().count() >= params.n_estimators * params.max_samples:
             return pool
         n_candidates //= 4
-    return candidates
+    return candidates()
 
 
 def grow_forest(pool: DataFrame, scaler: Scaler, params: ForestParams) -> DataFrame:
