@@ -2,7 +2,8 @@
 
 The encoder LSTM reads a window, the decoder LSTM gets the encoder's last hidden state at every
 step, and a linear layer maps each decoder step back to the features. Batches are laid out as
-``[step, feature, window]``, which keeps each gate contiguous in memory.
+``[step, feature, window]``, which keeps each gate contiguous in memory. The step loops allocate
+nothing: the last argument of a numpy call there is the buffer that receives its result.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ class _Layer:
         scale, shift = self.scale, self.shift
         weights, constant = weights * scale[:, :1], None if constant is None else constant * scale
         for source, h, c_before, c, squashed, gates, i, f, g, o in self.views:
-            np.matmul(weights, source, gates)
+            weights.dot(source, gates)
             if constant is not None:
                 gates += constant
             np.tanh(gates, gates)
@@ -117,7 +118,7 @@ class _Layer:
             np.multiply(dh, squashed, do)
             d_gates *= np.subtract(self.peak, np.square(np.subtract(gates, self.shift, slope), slope), slope)
             dc *= f
-            np.matmul(w_back, d_gates, dh)
+            w_back.dot(d_gates, dh)
         sources = np.ascontiguousarray(self.sources[:-1].swapaxes(1, 2))
         return (self.d_gates @ sources).sum(0), self.d_gates.sum(0)
 

@@ -1,6 +1,6 @@
 """Common table expressions for the ``*_sql`` modules, which state the queries' results in DuckDB SQL.
 
-That SQL is the plainest possible definition of each result, with no thought for scale. The tests
+That SQL is a direct definition of each result, with no thought for scale. The tests
 hold the Spark queries to it. It expects each table of the data folder as a view of the same name.
 """
 
