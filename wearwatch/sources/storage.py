@@ -31,19 +31,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a new scratch table that survives lost executors.
-
-    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` ends, or else until the application does."""
     folder = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(folder)
     file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
     if scope := _SCRATCH_SCOPE.get():
         scope.callback(file_system.delete, path, True)
     else:
         file_system.deleteOnExit(path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table in a ``scratch_folder``, where it survives lost executors."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
