@@ -9,13 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.llm import licenses, packing, simhash, substrings, token_files
+from wearwatch.llm import decontamination, licenses, packing, quality_rules, simhash, substrings, token_files
+from wearwatch.llm.language import UNDETERMINED, LanguageIdentifier
 from wearwatch.llm.license_templates import BASE_PHRASES, TEMPLATES
+from wearwatch.llm.quality_classifier import RuleEnsemble
 from wearwatch.llm.tokenizing import tokenizer_file
+from wearwatch.llm.toxicity import ToxicityModel
 from wearwatch.sources.storage import scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_FILE_TOKENIZER = "byte_bpe_50k.json"
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,11 +32,23 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
 
 
+def ids_checksum() -> Column:
+    return F.crc32("token_ids").alias("ids_crc32")
+
+
+def _classify(spark: SparkSession, data_dir: str, model: type, label: str, held_out: Column, cut: float) -> DataFrame:
+    """Fit ``model`` to the labels outside the held-out fold, and score every document."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+    scored = model.fit(docs, labels).score(docs)
+    predicted = (F.col("score") >= cut).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted, *scored.drop("doc_id", "score").columns)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the 2,048-token training sequences, with a checksum of its ids."""
     packed = packing.pack(table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", ids_checksum(), "sequence_id", "offset")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +79,40 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its toxic passages. A third of the ids is held out."""
+    return _classify(spark, data_dir, ToxicityModel, "toxic", in_fold(1, 3), TOXIC_FROM)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, edited or not, and where."""
+    return decontamination.flag_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language and whether its margin is too narrow. A quarter of the ids is held out."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs).select("*", held_out)
+    return identified.selectExpr(
+        "doc_id", "held_out", "nearest AS lang_pred", "margin AS score", f"lang = '{UNDETERMINED}' AS rejected"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main counts, and whether the base rules and its distance from its peers let it stay."""
+    judged = quality_rules.judge_quality(table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. A fifth of the ids is held out."""
+    return _classify(spark, data_dir, RuleEnsemble, "quality", in_fold(0, 5), GOOD_FROM)
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's position, size and checksum."""
     folder = scratch_folder(spark)
     token_files.write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_file(TOKEN_FILE_TOKENIZER))
     stored = token_files.read_token_files(spark, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", "n_tokens", ids_checksum())
