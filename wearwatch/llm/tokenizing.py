@@ -83,6 +83,7 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         breaks = np.zeros(len(data) + 1, bool)
         breaks[:-2] = _BLANK[data[:-1]] & _NEVER_BLANK[data[1:]]
+        breaks[bounds - 1] = False
         breaks[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
         breaks[bounds] = True
         edges = np.flatnonzero(breaks)
