@@ -159,15 +159,15 @@ def repeated_spans(data: bytes, ends: list[dict], min_words: int) -> list[tuple[
         before, after = (side["context"].translate(_SAME_BLANKS) for side in (opening, closing))
         start -= len(commonprefix([plain[max(0, start - len(before)) : start][::-1], before[::-1]]))
         end += len(commonprefix([plain[end : end + len(after)], after]))
-        grown.append((start, end))
+        if len(plain[start:end].split()) >= min_words:
+            grown.append((start, end))
     merged = []
     for start, end in sorted(grown):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
-    spans = (_whole_words(plain, start, end) for start, end in merged if len(plain[start:end].split()) >= min_words)
-    return [(start, end) for start, end in spans if start < end]
+    return [(start, end) for start, end in (_whole_words(plain, *span) for span in merged) if start < end]
 
 
 def _whole_words(plain: bytes, start: int, end: int) -> tuple[int, int]:
@@ -224,7 +224,8 @@ def deduplicate_passages(docs: DataFrame, params: ChunkingParams = ChunkingParam
     """Per document: ``doc_id``, its ``text`` without repeated passages, their ``removed_spans`` and ``removed_chars``.
 
     A passage stays where it comes first, by id and then by position, and goes everywhere else, also later in the
-    same text. Spans count characters of the old text. Words are split at ASCII white space.
+    same text. Spans count characters of the old text. Words are split at ASCII white space. A single word said
+    over and over may have no cut of its own, and then goes only once its ``max_bytes`` chunks begin to repeat.
 
     Null and empty texts stay as they are. Null ids come before all others, and texts that share an id are ordered
     by a hash. Repeated rows are one document and get equal results. Other columns are ignored, and an
