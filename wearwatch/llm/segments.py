@@ -56,10 +56,15 @@ class ExtremeValueLaw:
     scale: float
 
     @classmethod
-    def fit(cls, n_words: int, n_segments: int, mean: float, variance: float) -> ExtremeValueLaw:
-        """Match the moments of the segments seen in ordinary text, and of one more with the theoretical scale of 1."""
+    def fit(cls, n_words: int, n_segments: int, mean: float, variance: float, lone_score: float) -> ExtremeValueLaw:
+        """Match the moments of the segments seen in ordinary text.
+
+        There may be few or none, so one more is assumed, with the ``lone_score`` of a single typical
+        word and the scale of 1 that theory gives for log-odds.
+        """
         scale = math.sqrt((n_segments * variance + 1) / (n_segments + 1))
-        return cls((n_segments + 1) / (n_words + 1), max(0.0, mean - scale), scale)
+        location = (n_segments * mean + lone_score) / (n_segments + 1) - scale
+        return cls((n_segments + 1) / (n_words + 1), max(0.0, location), scale)
 
     def log_expected(self, score: Column, n_words: Column) -> Column:
         """The logarithm of the number of segments this good that chance would put into a text of this length."""

@@ -171,9 +171,10 @@ class ToxicityModel:
             clean = scanned.where("label = 0")
             moments = clean.selectExpr("explode(segments.log_odds) AS s").selectExpr("count(s)", "avg(s)", "var_pop(s)")
             totals = (*clean.agg(F.sum("n_words")).first(), *moments.first())
-            law = ExtremeValueLaw.fit(*(round(total or 0, 9) for total in totals))
-            calibration = _calibrate(_weigh(scanned, law, params.significance))
-            return cls(_lexicon(counts, folds, params), law, calibration, params)
+            lexicon = _lexicon(counts, folds, params)
+            lone_score = float(np.median(lexicon.log_odds)) if len(lexicon.words) else 0.0
+            law = ExtremeValueLaw.fit(*(round(total or 0, 9) for total in totals), lone_score)
+            return cls(lexicon, law, _calibrate(_weigh(scanned, law, params.significance)), params)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, as ``score`` the probability that it is toxic, and its significant ``passages``.
