@@ -116,7 +116,3 @@ class Words:
 
     def per_text(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets, self.values)
-
-    def owners(self) -> np.ndarray:
-        """The number of each word's text."""
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))

@@ -38,7 +38,7 @@ class QualityParams:
 
     The estimates rest on the share ``support`` of a group, so up to the rest may be junk. The cut-off is the distance
     that the share ``false_rejections`` of normal data would exceed. A language and source with fewer than
-    ``min_group`` distinct documents is judged with its whole language, and a language that small with the corpus.
+    ``min_group`` distinct vectors of statistics is judged with its language, and a language that small with the corpus.
     """
 
     min_words: int = 20
