@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 import string
-from itertools import chain
+from array import array
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -23,18 +24,17 @@ from wearwatch.llm.batches import cut_bytes, flat_bytes, offsets_of
 SLICE_BYTES = 4 << 20
 REMEMBERED_WORDS = 1_500_000
 REMEMBERED_BYTES = 64 << 20
-_CALL_SIZE = 2_048
-
-
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_BLANK = _byte_set(b" \n")
-# No white-space character starts with any other byte than these.
-_NEVER_BLANK = ~_byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-_LETTER = _byte_set(string.ascii_letters.encode())
-_STOP = _byte_set(b".,;:!?")
+_WORDS_PER_CALL = 64
+
+# Flags of a byte; shifted by 2, the last two pair up with the first two. No white space starts with a solid byte.
+_BLANK, _LETTER, _SOLID, _STOP = 1, 2, 4, 8
+_BYTE_FLAGS = bytes(
+    _BLANK * (byte in b" \n")
+    | _LETTER * (byte in string.ascii_letters.encode())
+    | _SOLID * (byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3")
+    | _STOP * (byte in b".,;:!?")
+    for byte in range(256)
+)
 _PROBE = "It's 12 o'clock,  isn't it?\n\nYes: naïve  café. A.B. of the \n (x);\tdone!\nOK.\n"
 
 
@@ -48,6 +48,17 @@ def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return cut_bytes(np.ascontiguousarray(ids, "<u4"), 4 * offsets, pa.binary())
 
 
+def _safe_breaks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each offset, whether it is before the blank that leads a word, or between a letter and a stop."""
+    flags = np.frombuffer(data.tobytes().translate(_BYTE_FLAGS), np.uint8)
+    around = np.zeros(len(data) + 1, np.uint8)
+    around[1:-1] = flags[:-1] & (flags[1:] >> 2)
+    around[bounds] = 0
+    breaks = around == _LETTER
+    breaks[:-1] |= around[1:] == _BLANK
+    return breaks
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it only once for each word.
 
@@ -59,9 +70,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        probe = pa.array([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, " ".join(reversed(_PROBE.split(" "))), *_PROBE.split(), *added])
         self.by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,26 +84,32 @@ class Encoder:
         return np.insert(encoded.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        lengths, parts = [], [np.empty(0, np.uint32)]
-        for first in range(0, len(texts), _CALL_SIZE):
-            some = texts.slice(first, _CALL_SIZE).to_pylist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            lengths.extend(map(len, ids))
-            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(parts))
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], self._ids.type)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = flat_bytes(texts)
-        breaks = np.zeros(len(data) + 1, bool)
-        breaks[:-2] = _BLANK[data[:-1]] & _NEVER_BLANK[data[1:]]
-        breaks[bounds - 1] = False
-        breaks[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
+        breaks = _safe_breaks(data, bounds)
         breaks[bounds] = True
         edges = np.flatnonzero(breaks)
         words = cut_bytes(data, edges).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, bounds)), ids.values)
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """A call costs as much as a word, so words are strung together where that is safe, and told apart by offset."""
+        data, bounds = flat_bytes(words)
+        firsts = np.flatnonzero(~_safe_breaks(data, bounds)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0))
+        characters = offsets_of(pc.utf8_length(words).to_numpy())
+        ids, starts, counts = array("I"), array("I"), []
+        for strung in cut_bytes(data, bounds[firsts]).to_pylist():
+            encoding = self._tokenizer.encode(strung, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            starts.fromlist(list(map(itemgetter(0), encoding.offsets)))
+            counts.append(len(encoding))
+        places = np.asarray(starts) + np.repeat(characters[firsts[:-1]], counts)
+        return pa.ListArray.from_arrays(np.searchsorted(places, characters), np.asarray(ids))
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full memory forgets its newer half, since common words arrive first."""
         while len(self._words) > REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
@@ -104,7 +123,7 @@ class Encoder:
         slots[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode_whole(new_words)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new_words)])
         return self._ids.take(slots)
 
 
@@ -120,7 +139,5 @@ class SharedTokenizer:
         """This worker's encoder. It is kept in the broadcast value, and so remembers words from task to task."""
         local = self._shared.value
         if "encoder" not in local:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             local["encoder"] = Encoder(local["definition"])
         return local["encoder"]
