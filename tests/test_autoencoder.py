@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pytest import approx
 
-from tests.checks import clean_readings, reconstruction_errors, tuples, windows_of
+from tests.checks import clean_readings, f1_of, reconstruction_errors, tuples, windows_of
 from tests.made_up import read_tensors, telemetry
 from wearwatch.models import training, training_set
 from wearwatch.models.autoencoder import Autoencoder
@@ -21,7 +21,7 @@ from wearwatch.parameters import AutoencoderParams
 from wearwatch.plans.fitting import fine_tune_autoencoder
 from wearwatch.queries.dataset import Dataset
 
-PARAMS = AutoencoderParams(window_size=6, hidden_size=5, epochs=4, lr=0.01)
+PARAMS = AutoencoderParams(window_size=6, hidden_size=5, epochs=4, lr=0.01, shard_windows=30)
 
 
 @pytest.fixture(scope="module")
@@ -29,11 +29,6 @@ def data(spark, odd_data):
     return Dataset(spark, odd_data)
 
 
-@pytest.fixture
-def several_shards(monkeypatch):
-    monkeypatch.setattr(training_set, "MIN_SHARD_WINDOWS", 8)
-
-
 def healthy_inputs(data, size):
     readings = clean_readings(data.rows(data.train).toArrow())
     last_rows, windows = windows_of(readings, read_tensors(data.autoencoder), size)
@@ -78,7 +73,7 @@ def test_an_incomplete_tensor_table_is_refused(spark, data):
         Autoencoder.from_table(spark.read.parquet(data.autoencoder).where("tensor_name != 'out_b'"))
 
 
-def test_the_shards_hold_every_healthy_window_exactly_once(cutting_spark, data, several_shards):
+def test_the_shards_hold_every_healthy_window_exactly_once(cutting_spark, data):
     series = UnitSeries.of(cutting_spark.read.parquet(data.train), window=6)
     scaler = Autoencoder.read(cutting_spark, data.autoencoder).scaler
     with healthy_training_set(series, scaler, PARAMS, np.float64) as windows:
@@ -88,9 +83,17 @@ def test_the_shards_hold_every_healthy_window_exactly_once(cutting_spark, data,
     assert sorted(found.transpose(2, 0, 1).tolist()) == sorted(expected.tolist())
 
 
-def test_shards_stay_bounded_as_the_data_grows():
-    assert shard_count(0) == shard_count(500) == 1
-    assert all(n / shard_count(n) <= training_set.MAX_SHARD_WINDOWS for n in (10**4, 10**7, 10**11))
+def test_one_rule_gives_the_number_of_shards_at_every_size(spark):
+    sizes = [0, 1, 30, 31, 3_000, 3 * 10**10]
+    counts = spark.range(1).selectExpr(*(shard_count(str(size), PARAMS) for size in sizes)).first()
+    assert list(counts) == [1, 1, 1, 2, 100, 10**9]
+
+
+def test_many_shards_still_learn_to_detect_wear(spark, medium_data):
+    data = Dataset(spark, medium_data)
+    detector, flags = AutoencoderDetector.fit_and_flag(data.series(data.train), AutoencoderParams(shard_windows=512))
+    assert detector.n_windows > 7 * 512 and f1_of(flags.toPandas()) >= 0.5
+    assert flags.where("cycles <= 0.3 * max_cycle").selectExpr("avg(reconstruction_error)").first()[0] < 0.3
 
 
 def test_many_vectors_are_added_as_a_tree(spark):
@@ -109,7 +112,7 @@ def test_early_stopping_counts_epochs_without_enough_progress():
 
 
 def test_training_does_not_depend_on_blocks_or_partitions_and_survives_a_stop(
-    cutting_spark, data, several_shards, tmp_path, monkeypatch
+    cutting_spark, data, tmp_path, monkeypatch
 ):
     whole = AutoencoderDetector.fit(data.series(data.train), PARAMS)
     assert whole.losses[-1] < whole.losses[0]
@@ -135,7 +138,7 @@ def test_training_does_not_depend_on_blocks_or_partitions_and_survives_a_stop(
     assert len(saved) == 8 and other.losses != whole.losses
 
 
-def test_failed_tasks_and_a_lost_cache_change_no_weight(data, several_shards, monkeypatch):
+def test_failed_tasks_and_a_lost_cache_change_no_weight(data, monkeypatch):
     series = data.series(data.train)
     undisturbed = AutoencoderDetector.fit(series, PARAMS)
     sum_over_shards = TrainingSet.sum_over_shards
@@ -169,8 +172,9 @@ def test_training_without_a_healthy_window_fails_clearly(spark, values):
         AutoencoderDetector.fit(UnitSeries.of(telemetry(spark, sensor_1=values), window=20))
 
 
-def test_fine_tuning_over_shards_is_adam_on_the_whole_loss(spark, data, several_shards, tmp_path):
-    losses = fine_tune_autoencoder(spark, data.train, data.autoencoder, str(tmp_path), steps=3)
+def test_fine_tuning_over_shards_is_adam_on_the_whole_loss(spark, data, tmp_path):
+    several_shards = AutoencoderParams(shard_windows=30)
+    losses = fine_tune_autoencoder(spark, data.train, data.autoencoder, str(tmp_path), 3, several_shards)
 
     windows, weights = healthy_inputs(data, 20), Autoencoder.read(spark, data.autoencoder).weights
     expected, m, v = [weights], 0, 0

@@ -19,13 +19,13 @@ from wearwatch.models.autoencoder import Autoencoder
 from wearwatch.models.training import TrainingState
 from wearwatch.models.training_set import (
     FAN_IN,
-    MAX_SHARD_WINDOWS,
     RUN_SCHEMA,
     Shard,
     add_vectors,
     pack_runs,
     reduce_vectors,
     run_key,
+    shard_count,
 )
 from wearwatch.operators.features import Scaler
 from wearwatch.operators.groups import GroupedReadings
@@ -35,8 +35,6 @@ from wearwatch.session import task_count
 from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import arrow_schema, columns_ddl
 
-# A group with no more training windows than this is trained from start to end within one task.
-GROUP_SHARD_WINDOWS = 8_192
 STATE_SCHEMA = "n_features int, n_shards int, epochs_run int, is_finished boolean, state binary"
 
 
@@ -56,8 +54,7 @@ def fit_group_autoencoders(groups: GroupedReadings, scalers: DataFrame, params:
     keyed = healthy.selectExpr("*", f"{run_key(UNIT, params.seed)} AS run_key")
     runs = materialize(GroupedReadings(keyed, groups.blocks).apply(scalers, pack, RUN_SCHEMA))
     sizes = aggregate(runs, by, n_train_windows="sum(n_windows)").join(scalers, by)
-    most_shards = f"greatest({FAN_IN}, n_train_windows / {MAX_SHARD_WINDOWS})"
-    n_shards = f"int(ceil(least(n_train_windows / {GROUP_SHARD_WINDOWS}, {most_shards})))"
+    n_shards = shard_count("n_train_windows", params)
     layout = sizes.selectExpr(*by, "size(sensor_nos) AS n_features", f"{n_shards} AS n_shards")
     shards = groups.blocks.join(runs, layout).selectExpr("*", "int(pmod(run_key, n_shards)) AS shard")
     # Several tasks per core, so that two long trainings seldom share one.
@@ -121,7 +118,7 @@ def _dealt(rows: DataFrame, by: Sequence[str], n_tasks: int) -> DataFrame:
 
 
 def _train_within_tasks(shards: DataFrame, by: Sequence[str], n_tasks: int, params: AutoencoderParams) -> DataFrame:
-    """A group with a single shard has nothing to average, so all its epochs run in one go."""
+    """A group with a single shard has nothing to average, so all its epochs run in one go, to the same result."""
     ddl = _state_ddl(shards, by)
     schema = arrow_schema(ddl)
 

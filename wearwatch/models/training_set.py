@@ -29,8 +29,6 @@ from wearwatch.sources.tables import columns_ddl
 RUN_SCHEMA = "run_key bigint, first_end bigint, n_windows bigint, cells binary"
 # A run holds the windows of one unit that end within one such stretch of cycles.
 RUN_CYCLES = 32
-MIN_SHARD_WINDOWS = 512
-MAX_SHARD_WINDOWS = 65_536
 # The most vectors that are added up in one place.
 FAN_IN = 64
 
@@ -40,14 +38,9 @@ def run_key(keys: Sequence[str], seed: int) -> str:
     return f"xxhash64({seed}L, {listed(keys)}, cycles DIV {RUN_CYCLES})"
 
 
-def shard_count(n_windows: int) -> int:
-    """How many shards to train on. It follows from the data alone, so results do not depend on the cluster.
-
-    More shards make an epoch quicker but give it fewer successive steps. Both grow as the square
-    root of the data until shards reach their largest size.
-    """
-    balanced = 2 ** round(math.log2(max(n_windows / MIN_SHARD_WINDOWS, 1)) / 2)
-    return max(balanced, math.ceil(n_windows / MAX_SHARD_WINDOWS))
+def shard_count(n_windows: str, params: AutoencoderParams) -> str:
+    """SQL for the number of shards. It follows from the data alone, so results do not depend on the cluster."""
+    return f"int(greatest(1, ceil({n_windows} / {params.shard_windows})))"
 
 
 def pack_runs(rows: pa.Table, ends: np.ndarray, scaler: Scaler, size: int, precision: type) -> pa.Table:
@@ -111,8 +104,13 @@ class TrainingSet:
 def healthy_training_set(
     series: UnitSeries, scaler: Scaler, params: AutoencoderParams, precision: type = np.float32
 ) -> AbstractContextManager[TrainingSet]:
-    """The ``training_set`` of every complete window in the healthy part of a life."""
-    ordered = series.select(*scaler.sensors).in_blocks().where(is_healthy(params.healthy_fraction))
+    """The ``training_set`` of every complete window in the healthy part of a life.
+
+    Where the healthy readings can be picked out at the scan, only they are shuffled.
+    """
+    inputs = series.select(*scaler.sensors)
+    healthy = inputs.healthy_start(params.healthy_fraction)
+    ordered = healthy.in_blocks() if healthy else inputs.in_blocks().where(is_healthy(params.healthy_fraction))
     return training_set(ordered, series.blocks, scaler, params, precision)
 
 
@@ -137,9 +135,8 @@ def training_set(
 
     wanted = where if scaler.sensors else "false"
     runs = materialize(map_windows(ordered, blocks, size, columns, pack, RUN_SCHEMA, wanted))
-    totals = runs.selectExpr("sum(n_windows)", "sum(n_windows * pmod(run_key, 1000003))").first()
-    n_windows, fingerprint = (total or 0 for total in totals)
-    n_shards = shard_count(n_windows)
+    totals = ["sum(n_windows)", "sum(n_windows * pmod(run_key, 1000003))", shard_count("sum(n_windows)", params)]
+    n_windows, fingerprint, n_shards = (total or 0 for total in runs.selectExpr(*totals).first())
     n_tasks = min(n_shards, task_count(runs.sparkSession, n_windows, 1))
     sharded = runs.selectExpr("*", f"int(pmod(run_key, {n_shards})) AS shard")
     cached = sharded.repartitionById(n_tasks, "shard").persist()

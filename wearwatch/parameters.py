@@ -75,6 +75,8 @@ class AutoencoderParams(StudyParams):
         batch_size: Windows per Adam step.
         patience: Training stops after this many epochs in a row without progress; None runs all epochs.
         min_delta: An epoch makes progress if it beats the best loss by more than this.
+        shard_windows: Windows per shard. Each epoch runs Adam on every shard and averages the results, so an
+            epoch takes about this many windows' time on data of any size. Up to this many train sequentially.
     """
 
     window_size: int = 20
@@ -85,11 +87,12 @@ class AutoencoderParams(StudyParams):
     batch_size: int = 32
     patience: int | None = 5
     min_delta: float = 0.0001
+    shard_windows: int = 5_120
 
     def __post_init__(self):
         super().__post_init__()
         _require(self.patience is None or self.patience > 0, "patience must be positive or None")
-        for name in ("window_size", "hidden_size", "lr", "epochs", "batch_size"):
+        for name in ("window_size", "hidden_size", "lr", "epochs", "batch_size", "shard_windows"):
             _require(getattr(self, name) > 0, f"{name} must be positive")
 
     @property
