@@ -19,6 +19,8 @@ from wearwatch.sources.storage import materialize
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # An estimated quantile is off by at most one part in this many of the ranks.
 SKETCH_ACCURACY = 5_000
+# The sketches of this many successive tasks go to one lot, and there are at most that many lots.
+LOT_TASKS, MAX_LOTS = 64, 256
 # Up to this many distinct values are fetched and ranked locally; more are ranked by Spark.
 MAX_LOCAL_VALUES = 100_000
 
@@ -51,15 +53,27 @@ def summary_columns(prefix: str) -> list[str]:
 
 
 def estimate_quantiles(rows: DataFrame, value: str, shares: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
-    """One pass with a mergeable sketch: exact ``n_values``, ``min_value`` and ``max_value``, and ``estimates``."""
+    """One pass with mergeable sketches: exact ``n_values``, ``min_value`` and ``max_value``, and ``estimates``.
+
+    Every task sketches its own rows. So that no task has to merge them all, the sketches are merged in a fixed
+    number of lots, and each lot is summed up by evenly spaced quantiles. Either step takes half of the allowed error.
+    """
+    spaced = ",".join(str((point + 0.5) / SKETCH_ACCURACY) for point in range(SKETCH_ACCURACY))
+    lots = aggregate(
+        rows.selectExpr(*by, f"{value} AS value", f"spark_partition_id() DIV {LOT_TASKS} % {MAX_LOTS} AS lot"),
+        [*by, "lot"],
+        n="count(value)",
+        low="min(value)",
+        high="max(value)",
+        points=f"percentile_approx(value, CAST(split('{spaced}', ',') AS array<double>), {2 * SKETCH_ACCURACY})",
+    )
     return aggregate(
-        # One task merges a group's sketches, so their number is tied to the cluster and not to the data.
-        rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism),
+        lots.selectExpr(*by, "n", "low", "high", "explode(points) AS point"),
         by,
-        n_values=f"count({value})",
-        min_value=f"min({value})",
-        max_value=f"max({value})",
-        estimates=f"percentile_approx({value}, {literal([float(share) for share in shares])}, {SKETCH_ACCURACY})",
+        n_values=f"coalesce(sum(n), 0) DIV {SKETCH_ACCURACY}",
+        min_value="min(low)",
+        max_value="max(high)",
+        estimates=f"percentile(point, {literal([float(share) for share in shares])}, n)",
     )
 
 
