@@ -6,7 +6,9 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
+from wearwatch import cli
 from wearwatch.schema import SENSORS
 
 
@@ -16,6 +18,15 @@ def tuples(frame, *columns):
     return sorted(map(tuple, rows), key=_order)
 
 
+def run_command(spark, line):
+    cli.run(spark, cli.build_parser().parse_args(line.split()))
+
+
+def written(folder, name):
+    """The newest run of a job's table, as a pandas frame."""
+    return pq.read_table(max((folder / name).glob("run-*"))).to_pandas()
+
+
 def run_sql(sql: str, data_dir: str, **tables) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder, and any given ones, as views."""
     with duckdb.connect(config={"threads": 2}) as connection:

@@ -1,6 +1,7 @@
 """Invented input for the tests: small tables, and a data folder that is full of awkward rows."""
 
 import datetime
+import gzip
 import itertools
 import math
 import shutil
@@ -30,6 +31,14 @@ def telemetry(spark, **sensors):
     return small_table(spark, [{"unit_id": 1, "cycles": n, **row} for n, row in enumerate(rows, 1)], TELEMETRY_SCHEMA)
 
 
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    """Text files by their paths in the folder, compressed where the name says so."""
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return str(folder)
+
+
 def read_tensors(path):
     return {row["tensor_name"]: np.reshape(row["weights"], row["shape"]) for row in pq.read_table(path).to_pylist()}
 

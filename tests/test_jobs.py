@@ -3,14 +3,13 @@
 from dataclasses import replace
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from tests.checks import assert_same_rows, run_sql, tuples
+from tests.checks import assert_same_rows, run_command, run_sql, tuples, written
 from tests.made_up import table
 from wearwatch import cli
-from wearwatch.models import group_autoencoders, training_set
+from wearwatch.models import group_autoencoders
 from wearwatch.models.autoencoder import Autoencoder
 from wearwatch.models.detectors import AutoencoderDetector, fit_trees
 from wearwatch.operators.features import Scaler
@@ -48,14 +47,6 @@ def forest_counts(fit_on, judge_on, params):
     return counts_of(forest_flags(judged, fit_trees(training, Scaler.fit(training.readings()), params), params=params))
 
 
-def run_command(spark, line):
-    cli.run(spark, cli.build_parser().parse_args(line.split()))
-
-
-def written(folder, name):
-    return pq.read_table(max((folder / name).glob("run-*"))).to_pandas()
-
-
 def test_the_training_job_writes_its_reports(spark, data, tmp_path):
     options = "--n-estimators 8 --window 4 --horizon 20"
     run_command(spark, f"forest-train --train {data.train} --output {tmp_path} {options}")
@@ -98,8 +89,7 @@ def test_saved_models_can_be_supplied_to_the_scoring_jobs(spark, data, tmp_path)
 
 @pytest.mark.parametrize("params", [FOREST, NETWORK], ids=["forest", "autoencoder"])
 def test_a_study_of_awkward_files_counts_each_unit_s_flags(cutting_spark, data, odd_data, tmp_path, params):
-    files = data.restored_files(data.archived_telemetry(), data.archived_labels())
-    units = detection.study_files(cutting_spark, files, str(tmp_path), params)
+    units = detection.study_files(cutting_spark, data.delivered_files(), str(tmp_path), params)
     sql = f"""WITH flags AS (SELECT false AS is_test, * FROM train_flags UNION ALL SELECT true, * FROM test_flags),
         ends AS (SELECT fleet_id, is_test, unit_id, max(cycles) AS last_cycle
             FROM ({ingestion_sql.INGEST_TELEMETRY_FILES}) GROUP BY ALL)
@@ -175,17 +165,16 @@ def test_each_fleet_gets_the_forest_it_would_get_alone(spark, cutting_spark, fle
     assert saved == {f"fleet_id={fleet}" for fleet in results if fleet != 8}
 
 
-def test_each_fleet_gets_the_autoencoder_it_would_get_alone(spark, cutting_spark, fleets, tmp_path, monkeypatch):
-    monkeypatch.setattr(group_autoencoders, "GROUP_SHARD_WINDOWS", 40)
-    metrics = fitting.fit_fleet_autoencoders(cutting_spark, fleets, str(tmp_path), NETWORK)
+def test_each_fleet_gets_the_autoencoder_it_would_get_alone(spark, cutting_spark, fleets, tmp_path):
+    params = replace(NETWORK, shard_windows=40)
+    metrics = fitting.fit_fleet_autoencoders(cutting_spark, fleets, str(tmp_path), params)
     short, large, flat, patchy, small = metrics.orderBy("fleet_id").collect()
     assert [row[1:6] for row in (short, flat, patchy)] == [(0, 0, 3, 0, 0), (0, 0, 36, 0, 0), (0, 0, 36, 0, 0)]
     assert small.n_train_windows <= 40 < large.n_train_windows <= 80
 
-    for result, n_shards in ((small, 1), (large, 2)):
-        monkeypatch.setattr(training_set, "shard_count", lambda _, n_shards=n_shards: n_shards)
+    for result in (small, large):
         series = UnitSeries.of(read_table(spark, fleets).where(f"fleet_id = {result.fleet_id}"), window=5)
-        alone, flags = AutoencoderDetector.fit_and_flag(series, NETWORK)
+        alone, flags = AutoencoderDetector.fit_and_flag(series, params)
         saved = Autoencoder.from_table(read_table(spark, f"{tmp_path}/tensors").where(f"fleet_id = {result.fleet_id}"))
         np.testing.assert_array_equal(saved.weights, alone.model.weights)
         assert (result.epochs_run, *(result[name] for name in COUNTS)) == (3, *counts_of(flags))

@@ -151,7 +151,7 @@ def test_a_labelled_unit_that_was_never_scored_is_quiet(spark):
         ("b", False, 3, 2, 45),
         ("b", True, 0, 0, None),
     ]
-    assert tuples(evaluation.alarm_coverage(cohorts)) == [("a", 1, 3), ("b", 0, 3)]
+    assert tuples(evaluation.alarm_coverage(status, ["a", "b"])) == [("a", 1, 3), ("b", 0, 3)]
 
 
 def test_grids_vary_their_last_parameter_fastest():

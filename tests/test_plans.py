@@ -72,6 +72,20 @@ def test_reports_use_only_equality_joins(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(query))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [forest.forest_offsets_approx, sensors.sensor_quartiles_approx, autoencoder.autoencoder_threshold_calibration],
+)
+def test_sketches_are_made_at_full_parallelism_and_merged_in_lots(plan_of, query):
+    plan = plan_of(query)
+    assert "Coalesce " not in plan and any("lot" in keys for keys in shuffles(plan))
+
+
+def test_both_verdicts_come_from_one_sorted_pass(plan_of):
+    by_reading = [keys for keys in shuffles(plan_of(comparison.detector_agreement)) if "cycles" in keys]
+    assert by_reading == []
+
+
 def test_baselines_are_the_same_when_lifetimes_are_too_many_to_broadcast(session, medium_data, monkeypatch):
     monkeypatch.setattr(series, "MAX_BROADCAST_UNITS", 10)
     baselines = forest.forest_unit_baselines(session, medium_data)

@@ -1,19 +1,22 @@
 """Text files, keyed tables and scratch space."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.checks import tuples
-from tests.made_up import table, telemetry
+from tests.made_up import table, telemetry, write_files
 from wearwatch.operators.parsing import parse_labels, parse_readings
 from wearwatch.plans import ingest
 from wearwatch.schema import SchemaError
 from wearwatch.session import run_together
 from wearwatch.sources import keyed_table, storage, text_files
 from wearwatch.sources.keyed_table import KeyedTable
+from wearwatch.sources.series_table import SeriesTable
 from wearwatch.sources.tables import read_table, read_telemetry, write_table
+from wearwatch.sources.text_files import Delivery, DeliveryError
 
 PAIRS = "k bigint, v string"
 
@@ -31,9 +34,7 @@ def test_prepare_reads_plain_files_and_a_rerun_replaces_its_tables(spark, tmp_pa
         "RUL_north001.txt": "12 \n\nsoon \n",
         "readme.txt": "1 1 this is no telemetry\n",
     }
-    for name, text in contents.items():
-        (files / name).parent.mkdir(parents=True, exist_ok=True)
-        (files / name).write_bytes(text.encode())
+    write_files(files, contents)
 
     ingest.prepare(spark, str(files), output)
     prepared = ingest.prepare(spark, str(files), output)
@@ -46,20 +47,66 @@ def test_prepare_reads_plain_files_and_a_rerun_replaces_its_tables(spark, tmp_pa
         (1, True, 2, 1, None, [None]),
         (1, True, 3, 1, None, [0]),
     ]
-    assert tuples(read_table(spark, f"{output}/quarantine")) == [(1, False, "unit cycle")]
+    assert tuples(read_table(spark, f"{output}/quarantine")) == [("a/train_north001.txt", 1, False, "unit cycle")]
+    assert tuples(read_table(spark, f"{output}/unlisted_files")) == [("readme.txt",)]
     assert tuples(read_table(spark, f"{output}/unreadable_labels")) == [(1, 2, "soon")]
     assert tuples(read_table(spark, f"{output}/scaler"), "sensor", "mean") == [("sensor_1", 2)]
 
 
+def test_only_the_list_decides_what_a_file_is(spark, tmp_path):
+    # These files are made up for the test, with misleading names on purpose.
+    contents = {
+        "site [a]/100% + é{x}.log.gz": "1 1 5\n1 2 5\n2 1\nheader\n",
+        "train_9.txt": "7\nsoon\n",
+        "empty": "",
+        "test_9.txt": "1 1 5\n",
+    }
+    claims = zip(contents, (3, 3, 4), ("train", "labels", "test"))
+    listing = [{"path": path, "fleet_id": fleet, "kind": kind} for path, fleet, kind in claims]
+    files, output = write_files(tmp_path / "in box", contents), str(tmp_path / "out")
+    assert tuples(ingest.ingest_files(spark, files, output, listing)) == [
+        ("empty", "loaded", 4, "test", 0, 0, 0),
+        (listing[0]["path"], "loaded", 3, "train", 3, 2, 70),
+        ("test_9.txt", "unlisted", None, None, None, None, None),
+        ("train_9.txt", "loaded", 3, "labels", 2, 2, 1),
+    ]
+    assert tuples(read_table(spark, f"{output}/quarantine")) == [(listing[0]["path"], 3, False, "header")]
+
+
+def test_by_name_compressed_files_load_and_strange_ones_are_reported(spark, tmp_path):
+    files = write_files(tmp_path / "files", {"train_FD003.txt.gz": "1 1 5\n", "train_FD002_a.txt": "1 1 6\n"})
+    assert tuples(ingest.ingest_telemetry(spark, files, str(tmp_path)), "fleet_id", "op_setting_1") == [(3, 5)]
+    assert tuples(read_table(spark, f"{tmp_path}/unlisted_files")) == [("train_FD002_a.txt",)]
+
+
+@pytest.mark.parametrize(
+    ("claims", "message"),
+    [
+        (None, "Both train_north007.txt and train_south007.txt claim to be the train file of fleet 7"),
+        ([("train_north007.txt", "test"), ("train_south007.txt", "test")], "the test file of fleet 1"),
+        ([("train_north007.txt", "test"), ("train_north007.txt", "train")], "listed twice"),
+        ([("train_east007.txt", "train")], "train_east007.txt is absent"),
+        ([("train_north007.txt", "RUL")], "one of the kinds"),
+    ],
+)
+def test_a_delivery_that_would_lose_data_is_refused_before_anything_is_written(spark, tmp_path, claims, message):
+    files = write_files(tmp_path / "files", {"train_north007.txt": "1 1 5\n", "train_south007.txt": "1 1 6\n"})
+    listing = claims and [{"path": path, "fleet_id": 1, "kind": kind} for path, kind in claims]
+    with pytest.raises(DeliveryError, match=message):
+        ingest.ingest_files(spark, files, str(tmp_path / "out"), listing)
+    assert not (tmp_path / "out").exists()
+
+
 def test_line_order_holds_when_a_file_is_split_among_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     (tmp_path / "RUL_1.txt").write_text("".join(f"{n} \n" for n in range(1, 1001)))
     (tmp_path / "train_1.txt").write_text("".join(f"1 {n % 3} {n}\n" for n in range(600)))
-    lines = text_files.read_label_lines(session, str(tmp_path))
+    delivery = Delivery.survey(session, str(tmp_path))
+    lines = delivery.lines(["labels"])
     assert lines.rdd.getNumPartitions() > 5
     assert tuples(parse_labels(lines), "unit_id", "rul") == [(n, n) for n in range(1, 1001)]
-    readings = parse_readings(text_files.read_telemetry_lines(session, str(tmp_path)))
+    readings = parse_readings(delivery.lines(["train"]))
     assert tuples(readings, "cycles", "op_setting_1") == [(0, 597), (1, 598), (2, 599)]
 
 
@@ -68,7 +115,7 @@ def test_a_large_archived_file_is_restored_in_segments(spark, tmp_path, monkeypa
     archive = spark.range(1, 121).selectExpr("-4L AS fleet_id", "id AS line_no", "string(id) AS line_text")
     text_files.restore_files(archive.orderBy("line_text"), str(tmp_path))
     assert len(list(tmp_path.glob("*/segment=*/*.txt"))) == 13
-    labels = parse_labels(text_files.read_label_lines(spark, str(tmp_path)))
+    labels = parse_labels(Delivery.survey(spark, str(tmp_path)).lines(["labels"]))
     assert tuples(labels, "fleet_id", "unit_id", "rul") == [(-4, n, n) for n in range(1, 121)]
 
 
@@ -118,6 +165,30 @@ def test_a_failed_write_changes_nothing_and_a_repeated_one_counts_once(spark, tm
     assert tuples(log.read()) == [(1, "a"), (1, "b")]
 
 
+def test_a_series_table_finds_the_neighbours_of_a_change_across_any_gap(spark, tmp_path):
+    ddl, generator = "unit_id bigint, cycles bigint, v int", random.Random(3)
+    places = [0]
+    for step in generator.choices([1, 1, 1, 1, 1, 2, 20, 3_000, 10**9], k=400):
+        places.append(places[-1] + step)
+    places = [cycle - places[100] for cycle in places]
+    stored, states = SeriesTable(spark, str(tmp_path), ddl), [{}]
+    for version in range(3):
+        changes = {(unit, cycle): version for unit in (1, 2) for cycle in generator.sample(places, 150)}
+        stored.upsert(table(spark, ddl, *((*key, v) for key, v in changes.items())), version)
+        states.append(states[-1] | changes)
+    stored.upsert(table(spark, ddl, (1, 1, 99)), 2)
+    expected = [sorted((*key, v) for key, v in state.items()) for state in states]
+    assert [tuples(SeriesTable.open(spark, str(tmp_path)).read(before)) for before in range(4)] == expected
+
+    changed = [places[0] - 10**12, *generator.sample(places, 6), places[200] + 1]
+    near = set(tuples(stored.read_near(table(spark, ddl, *((1, cycle, 0) for cycle in changed)), reach=5)))
+    rows = [row for row in expected[-1] if row[0] == 1]
+    for cycle in changed:
+        before, same = sum(row[1] < cycle for row in rows), sum(row[1] == cycle for row in rows)
+        assert set(rows[max(0, before - 5) : before + same + 5]) <= near
+    assert near <= set(rows) and len(near) < len(rows) / 2
+
+
 def test_scratch_tables_go_to_the_configured_folder_and_end_with_their_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = storage.materialize(spark.range(3))

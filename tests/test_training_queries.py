@@ -157,4 +157,5 @@ def test_a_study_of_files_accounts_for_every_unit(result, medium_data, detector)
 
     fleets = result(f"{detector}_per_fleet").set_index("fleet_id")
     assert fleets["n_rows"].to_dict() == trained.groupby("fleet_id")["n_rows"].sum().to_dict()
-    assert pooled_f1(fleets) >= LEAST_F1[detector]
+    sizeable = fleets[trained.groupby("fleet_id").size() >= 10]
+    assert len(sizeable) and sizeable["f1"].min() >= LEAST_F1[detector] and pooled_f1(fleets) >= LEAST_F1[detector]

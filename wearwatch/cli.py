@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wearwatch.parameters import AutoencoderParams, ForestParams
-from wearwatch.plans import detection, fitting, ingest, scoring, tuning, updates
+from wearwatch.plans import deployment, detection, fitting, ingest, scoring, tuning, updates
 from wearwatch.session import build_session
 from wearwatch.streaming import alarms, monitoring, refresh
 from wearwatch.streaming import ingest as stream_ingest
@@ -23,6 +23,7 @@ from wearwatch.streaming.job import StreamJob
 JOBS: dict[str, Callable] = {
     "ingest-telemetry": ingest.ingest_telemetry,
     "ingest-labels": ingest.ingest_labels,
+    "ingest": ingest.ingest_files,
     "prepare": ingest.prepare,
     "fit-scaler": ingest.save_scaler,
     "training-windows": ingest.save_training_windows,
@@ -33,6 +34,7 @@ JOBS: dict[str, Callable] = {
     "forest-tuned-holdout": tuning.tune_forest_and_evaluate,
     "forest-cross-validate": tuning.cross_validate_forest,
     "forest-fit": fitting.fit_forest,
+    "forest-deploy": deployment.deploy_forest,
     "forest-per-fleet": fitting.fit_fleet_forests,
     "forest-baselines": scoring.save_baselines,
     "forest-predict": scoring.predict_with_forest,
@@ -42,10 +44,12 @@ JOBS: dict[str, Callable] = {
     "autoencoder-study": partial(detection.study_files, params=AutoencoderParams(patience=None)),
     "autoencoder-search": tuning.search_autoencoders,
     "autoencoder-fit": fitting.fit_autoencoder,
+    "autoencoder-deploy": deployment.deploy_autoencoder,
     "autoencoder-fine-tune": fitting.fine_tune_autoencoder,
     "autoencoder-per-fleet": fitting.fit_fleet_autoencoders,
     "autoencoder-predict": scoring.predict_with_autoencoder,
     "predict": detection.predict,
+    "predict-per-fleet": deployment.predict_per_fleet,
     "compare-training": detection.compare_on_training,
     "compare-holdout": detection.compare_on_holdout,
     "watchlist": scoring.save_watchlist,
@@ -64,9 +68,12 @@ JOBS: dict[str, Callable] = {
 
 HELP = {
     "files": "folder of train_<fleet>.txt, test_<fleet>.txt and RUL_<fleet>.txt",
-    "train": "Parquet telemetry of units that ran to failure",
-    "test": "Parquet telemetry of held-out units",
-    "telemetry": "Parquet telemetry to score",
+    "listing": 'JSON list of {"path": ..., "fleet_id": ..., "kind": "train", "test" or "labels"}',
+    "train": "Parquet telemetry of units that ran to failure, or ingested readings",
+    "test": "Parquet telemetry of held-out units, or ingested readings",
+    "telemetry": "Parquet telemetry to score, or ingested readings, whose test files are scored",
+    "forests": "the output folder of forest-per-fleet",
+    "autoencoders": "the output folder of autoencoder-per-fleet",
     "stored": "Parquet telemetry that the table starts from",
     "labels": "Parquet table of unit_id and rul",
     "readings": "the readings table that ingest-telemetry writes",
@@ -149,5 +156,5 @@ def _options(job: Callable) -> dict[str, tuple[str, object]]:
 
 def _converter(annotation: str) -> Callable[[str], object]:
     kind, _, optional = annotation.partition(" | ")
-    convert = {"str": str, "int": int, "float": float, "Grid": json.loads}[kind]
+    convert = {"str": str, "int": int, "float": float, "Grid": json.loads, "Listing": json.loads}[kind]
     return (lambda text: None if text.lower() == "none" else convert(text)) if optional else convert

@@ -31,8 +31,8 @@ N_TENSORS = 13
 MAX_TENSOR_SIZE = 1 << 20
 # Windows per forward pass. Every pass has this shape, so a window's error does not depend on its neighbours.
 SCORING_BATCH = 128
-# Far beyond the point where every gate saturates, and well inside the range of single precision.
-INPUT_LIMIT = 1e30
+# Keeps inputs inside the range of single precision. Every gate saturates long before.
+SINGLE_PRECISION_LIMIT = 1e30
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,7 +54,11 @@ class Autoencoder:
     ) -> Autoencoder:
         """Load a tensor table, unless it is incomplete or too large to send to every task."""
         rows = table.where(f"size(weights) <= {MAX_TENSOR_SIZE}").limit(N_TENSORS + 1).collect()
-        found = {row.tensor_name: row.weights for row in rows}
+        return cls.from_records(rows, window_size, precision)
+
+    @classmethod
+    def from_records(cls, rows: Sequence[Mapping], window_size: int, precision: type) -> Autoencoder:
+        found = {row["tensor_name"]: row["weights"] for row in rows}
         n_features = len(found.get("input_sensor", ()))
         hidden_size = len(found.get("enc_b_ih", ())) // 4
         shapes = tensor_shapes(n_features, hidden_size)
@@ -83,12 +87,19 @@ class Autoencoder:
         return self.scaler.sensors
 
     def flag(
-        self, series: UnitSeries, threshold: float = AutoencoderParams.threshold, where: str = "true"
+        self,
+        series: UnitSeries,
+        threshold: float = AutoencoderParams.threshold,
+        where: str = "true",
+        every_reading: bool = False,
     ) -> DataFrame:
-        """One row per window that satisfies ``where``, with ``reconstruction_error`` and ``anomaly_flag``."""
+        """One row per window that satisfies ``where``, with ``reconstruction_error`` and ``anomaly_flag``.
+
+        With ``every_reading``, those too early to end a window get a row as well, with a null error.
+        """
         carried = [*series.keys, "block", "cycles", "max_cycle", "rul"]
         ordered = series.select(*self.sensors).in_blocks()
-        wanted = f"position >= {self.window_size} AND ({where})"
+        wanted = where if every_reading else f"position >= {self.window_size} AND ({where})"
         errors = window_errors(ordered, series.blocks, {"reconstruction_error": self}, carried, wanted)
         return errors.selectExpr("*", f"{alarm_above('reconstruction_error', threshold)} AS anomaly_flag")
 
@@ -134,12 +145,13 @@ class Autoencoder:
         complete = complete_windows(values, rows, ends, self.window_size)
         network = Network(self.weights, len(self.sensors), self.hidden_size)
         offsets = np.arange(1 - self.window_size, 1)[:, None]
+        limit = SINGLE_PRECISION_LIMIT if self.weights.dtype == np.float32 else np.inf
 
         def batches(last_rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for start in range(0, len(last_rows), SCORING_BATCH):
                 chosen = last_rows[start : start + SCORING_BATCH]
                 inputs = values.T.take(np.resize(chosen, SCORING_BATCH) + offsets, axis=1, mode="clip").swapaxes(0, 1)
-                outputs = network.reconstruct(inputs.clip(-INPUT_LIMIT, INPUT_LIMIT).astype(self.weights.dtype, "C"))
+                outputs = network.reconstruct(inputs.clip(-limit, limit).astype(self.weights.dtype, "C"))
                 yield inputs[..., : len(chosen)], outputs[..., : len(chosen)]
 
         return complete, batches(ends[complete])

@@ -20,7 +20,7 @@ from wearwatch.operators.distributions import exact_quantiles
 from wearwatch.operators.features import Scaler
 from wearwatch.operators.series import UnitSeries
 from wearwatch.parameters import AutoencoderParams, DetectorParams, ForestParams
-from wearwatch.schema import TENSOR_SCHEMA, sensor_number
+from wearwatch.schema import TENSOR_SCHEMA, require_unit_keys, sensor_number
 from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import read_table, small_table, write_table, write_tables
 
@@ -80,22 +80,23 @@ class ForestDetector:
         """The series as ``anomaly_score``, which is negative for an outlier."""
         return _centred(self.forest.score_series(series), self.offset)
 
-    def flag(self, series: UnitSeries, baselines: DataFrame | None = None) -> DataFrame:
-        """Flag new readings against ``baselines``; by default those of the training units with the same ids."""
+    def flag(self, series: UnitSeries, every_reading: bool = False) -> DataFrame:
+        """Flag the readings of units that share their key with a training unit, or else ``every_reading``."""
         smoothed = alarms.smooth(self.score(series), "anomaly_score", self.params.window)
-        baselines = self.baselines if baselines is None else baselines
+        baselines = require_unit_keys(self.baselines, series.keys, "The forest's baselines")
         centred = baselines.selectExpr(*series.keys, f"score_mean - {literal(self.offset)} AS score_mean", "score_std")
-        return alarms.flag_against(smoothed, series.blocks, centred, self.params.z_threshold)
+        how = "left" if every_reading else "inner"
+        return alarms.flag_against(smoothed, series.blocks, centred, self.params.z_threshold, how)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """The tables ``trees`` and ``baselines`` can also be supplied to the scoring and streaming jobs."""
         scaler = small_table(spark, self.scaler.records(), Scaler.SCHEMA)
         write_tables(folder, trees=self.trees, scaler=scaler.coalesce(1), baselines=self.baselines)
-        _save_settings(spark, folder, self, offset=self.offset)
+        save_settings(spark, folder, self.params, offset=self.offset)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ForestDetector:
-        settings = _load_settings(spark, folder)
+        settings = load_settings(spark, folder)
         trees, baselines = read_table(spark, f"{folder}/trees"), read_table(spark, f"{folder}/baselines")
         scaler = Scaler.from_table(read_table(spark, f"{folder}/scaler"))
         params = ForestParams(**settings["params"])
@@ -141,9 +142,9 @@ class AutoencoderDetector:
         detector = cls.fit(series, params, scaler)
         return detector, detector.flag(series)
 
-    def flag(self, series: UnitSeries) -> DataFrame:
-        """Score and flag every window. Needs neither labels nor baselines."""
-        return self.model.flag(series, self.params.threshold)
+    def flag(self, series: UnitSeries, every_reading: bool = False) -> DataFrame:
+        """Flag the readings that end a window, or else ``every_reading``. Needs neither labels nor baselines."""
+        return self.model.flag(series, self.params.threshold, every_reading=every_reading)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per epoch run, with the bookkeeping of early stopping."""
@@ -153,11 +154,11 @@ class AutoencoderDetector:
     def save(self, spark: SparkSession, folder: str) -> None:
         """The ``tensors`` table holds the weights and the scaler, and can be supplied to the scoring jobs."""
         write_table(small_table(spark, self.model.records(), TENSOR_SCHEMA).coalesce(1), folder, "tensors")
-        _save_settings(spark, folder, self, n_windows=self.n_windows, losses=self.losses)
+        save_settings(spark, folder, self.params, n_windows=self.n_windows, losses=self.losses)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> AutoencoderDetector:
-        settings = _load_settings(spark, folder)
+        settings = load_settings(spark, folder)
         params = AutoencoderParams(**settings["params"])
         model = Autoencoder.from_table(read_table(spark, f"{folder}/tensors"), params.window_size, np.float32)
         return cls(params, model, settings["n_windows"], tuple(settings["losses"]))
@@ -172,7 +173,7 @@ def detector_for(params: DetectorParams) -> type[Detector]:
 
 def load_detector(spark: SparkSession, folder: str) -> Detector:
     """Whichever detector was saved in ``folder``."""
-    is_forest = _load_settings(spark, folder)["detector"] == ForestDetector.NAME
+    is_forest = load_settings(spark, folder)["detector"] == ForestDetector.NAME
     return (ForestDetector if is_forest else AutoencoderDetector).load(spark, folder)
 
 
@@ -180,10 +181,10 @@ def _centred(raw: UnitSeries, offset: float | None) -> UnitSeries:
     return raw.select(f"raw_score - {literal(offset)} AS anomaly_score")
 
 
-def _save_settings(spark: SparkSession, folder: str, detector: Detector, **facts) -> None:
-    settings = {"detector": detector.NAME, "params": asdict(detector.params), **facts}
+def save_settings(spark: SparkSession, folder: str, params: DetectorParams, **facts) -> None:
+    settings = {"detector": detector_for(params).NAME, "params": asdict(params), **facts}
     write_table(small_table(spark, [{"json": json.dumps(settings)}], "json string"), folder, "settings")
 
 
-def _load_settings(spark: SparkSession, folder: str) -> dict:
+def load_settings(spark: SparkSession, folder: str) -> dict:
     return json.loads(read_table(spark, f"{folder}/settings", "json string").first().json)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import all_finite, listed
-from wearwatch.models.forest import Forest
+from wearwatch.models.forest import Forest, Tree
 from wearwatch.models.forest_growth import draw, grow_forests, is_in_pool
 from wearwatch.operators.groups import GroupedReadings
 from wearwatch.parameters import ForestParams
@@ -31,12 +33,18 @@ def fit_group_forests(groups: GroupedReadings, scalers: DataFrame, params: Fores
 
 def score_group_forests(groups: GroupedReadings, scalers: DataFrame, trees: DataFrame) -> DataFrame:
     """Each reading's ``raw_score`` from its group's forest; null if the group has none."""
+    models = forest_rows(trees, scalers, groups.by)
+    return groups.apply(models, score_block, "unit_id bigint, cycles bigint, raw_score double").drop("block")
+
+
+def forest_rows(trees: DataFrame, scalers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What scoring needs of each group's model: its trees, and the sensors that a reading must have."""
+    return trees.select(*by, *Tree._fields).join(scalers.select(*by, "sensor_nos"), list(by))
 
-    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
-        forest = Forest.from_arrow(model, model["sensor_nos"][0].as_py() if model.num_rows else ())
-        inputs = [rows[sensor_name(number)] for number in forest.sensors]
-        (paths,) = forest.mean_paths(inputs, rows.num_rows, [len(forest.trees)])
-        return rows.select(READING).append_column("raw_score", forest.raw_scores(paths))
 
-    models = trees.drop("node_id", "threshold").join(scalers.select(*groups.by, "sensor_nos"), groups.by)
-    return groups.apply(models, score, "unit_id bigint, cycles bigint, raw_score double").drop("block")
+def score_block(rows: pa.Table, model: pa.Table) -> pa.Table:
+    """Inside a task: the keys and raw scores of readings, given their group's ``forest_rows``."""
+    forest = Forest.from_arrow(model, model["sensor_nos"][0].as_py() if model.num_rows else ())
+    inputs = [rows[sensor_name(number)] for number in forest.sensors]
+    (paths,) = forest.mean_paths(inputs, rows.num_rows, [len(forest.trees)])
+    return rows.select(READING).append_column("raw_score", forest.raw_scores(paths))

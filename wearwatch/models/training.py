@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
@@ -110,24 +111,16 @@ class TrainingState:
         return TrainingState(tensors, steps, (*self.losses, loss_sum / n_batches))
 
 
-def train_epochs(
-    windows: TrainingSet, trainings: dict[AutoencoderParams, TrainingState]
-) -> Iterator[dict[AutoencoderParams, TrainingState]]:
-    """Continue several trainings on the same windows until all are finished; each epoch yields those it advanced."""
+def train_epochs(windows: TrainingSet, params: AutoencoderParams, state: TrainingState) -> Iterator[TrainingState]:
+    """Continue a training until it is finished, and yield its state after each epoch."""
     if not windows.n_windows:
         raise NoTrainingWindows(
             f"There is no healthy window of {windows.window_size} complete readings with a varying sensor to train on."
         )
-    while active := {params: state for params, state in trainings.items() if not state.is_finished(params)}:
-
-        def epoch(number: int, shard: Shard) -> np.ndarray:
-            return np.concatenate([state.train_shard(number, shard, params) for params, state in active.items()])
-
-        updates = np.split(windows.sum_over_shards(epoch), np.cumsum([state.update_size for state in active.values()]))
-        trainings = {params: active[params].advance(update) for params, update in zip(active, updates)}
-        for state in trainings.values():
-            log.info("Epoch %d on %d windows: loss %.5f", len(state.losses), windows.n_windows, state.losses[-1])
-        yield trainings
+    while not state.is_finished(params):
+        state = state.advance(windows.sum_over_shards(partial(state.train_shard, params=params)))
+        log.info("Epoch %d on %d windows: loss %.5f", len(state.losses), windows.n_windows, state.losses[-1])
+        yield state
 
 
 def train(
@@ -146,8 +139,7 @@ def train(
         if saved := find_files(spark, f"{progress}/epoch-*.npz"):
             state = TrainingState.from_bytes(read_bytes(spark, saved[-1]))
             log.info("Resuming after epoch %d", len(state.losses))
-    for states in train_epochs(windows, {params: state}):
-        state = states[params]
+    for state in train_epochs(windows, params, state):
         if progress:
             write_bytes(spark, f"{progress}/epoch-{len(state.losses):06d}.npz", state.to_bytes())
     return state

@@ -40,9 +40,11 @@ def summarise_scores(smoothed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def flag_against(smoothed: DataFrame, blocks: Blocks, baselines: DataFrame, z_threshold: float) -> DataFrame:
-    """Flag smoothed scores against given baselines. Units without a baseline row are dropped."""
-    rows = blocks.merge(smoothed, baselines.select(*blocks.keys, "score_mean", "score_std"))
+def flag_against(
+    smoothed: DataFrame, blocks: Blocks, baselines: DataFrame, z_threshold: float, how: str = "inner"
+) -> DataFrame:
+    """Flag smoothed scores against given baselines. A left join keeps the units that have no baseline row."""
+    rows = blocks.merge(smoothed, baselines.select(*blocks.keys, "score_mean", "score_std"), how)
     normalized = rows.selectExpr("*", f"{zscore('score_rolling', 'score_mean', 'score_std')} AS score_normalized")
     return _with_flag(normalized, z_threshold)
 

@@ -144,11 +144,6 @@ class Blocks:
         """
         return self._place(rows, f"sequence({_OWN_BLOCK}, shiftright(edges_passed + 1, 1))")
 
-    def near(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """``overlap`` and ``distribute``, but only for the blocks that a row of ``changes`` is in or leads up to."""
-        touched = self.overlap(changes.select(*self.keys, self.order)).select(*self.partition).distinct()
-        return self.distribute(self.overlap(rows).join(touched, self.partition, "left_semi"))
-
     def spread(self, per_series: DataFrame) -> DataFrame:
         """Repeat each row of a per-series table for every block of its series."""
         if self.cuts is None:

@@ -173,23 +173,25 @@ def alarm_status(
     )
 
 
-def summarise_cohorts(status: DataFrame, detectors: Sequence[str]) -> DataFrame:
-    """The true remaining life of each detector's alarmed and quiet units. An empty cohort keeps its row."""
-    cohorts = _names(status, detectors).selectExpr("detector", "explode(array(true, false)) AS alarmed")
+def summarise_cohorts(status: DataFrame, detectors: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The true remaining life of each detector's alarmed and quiet units, per group. An empty cohort keeps its row."""
+    groups = status.select(*by, *DETECTOR).distinct() if by else _names(status, detectors)
+    cohorts = groups.selectExpr("*", "explode(array(true, false)) AS alarmed")
     summary = cohorts.join(describe(status, "rul", cohorts.columns), cohorts.columns, "left")
     n_units = "coalesce(n_values + n_missing, 0)"
     return summary.selectExpr(
         *cohorts.columns,
-        f"sum({n_units}) OVER (PARTITION BY detector) AS fleet_units",
+        f"sum({n_units}) OVER (PARTITION BY {listed(groups.columns)}) AS fleet_units",
         f"{n_units} AS n_units",
         "coalesce(n_values, 0) AS n_rul",
         *summary_columns("rul"),
     )
 
 
-def alarm_coverage(cohorts: DataFrame) -> DataFrame:
-    """From ``summarise_cohorts``: how many units alarmed, out of all labelled units."""
-    return cohorts.where("alarmed").selectExpr("detector", "n_units AS alarmed_units", "fleet_units")
+def alarm_coverage(status: DataFrame, detectors: Sequence[str]) -> DataFrame:
+    """From ``alarm_status``: how many units alarmed, out of all labelled units."""
+    counts = aggregate(status, DETECTOR, alarmed_units="count_if(alarmed)", fleet_units="count(*)")
+    return _names(status, detectors).join(counts, "detector", "left").fillna(0)
 
 
 def _with_quality(groups: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:

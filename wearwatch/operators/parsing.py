@@ -27,7 +27,7 @@ _LABEL_PADDING = literal(" \t\r")
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Drop a final carriage return and add ``is_blank`` and the reading's key, which is null unless it is sound."""
     text = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    trimmed = lines.selectExpr(*FILE, "line_no", f"{text} AS line_text")
+    trimmed = lines.selectExpr("* EXCEPT (line_text)", f"{text} AS line_text")
     head = f"IF(line_text RLIKE {_KEYED_LINE}, substring_index(line_text, ' ', 2), NULL)"
     return trimmed.selectExpr("*", f"{head} AS head").selectExpr(
         *trimmed.columns,
@@ -38,8 +38,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank but do not start with a unit and a cycle."""
-    return classify_lines(lines).where("unit_id IS NULL AND NOT is_blank").select(*FILE, "line_text")
+    """The lines that are not blank but do not start with a unit and a cycle, with the ``path`` of their file."""
+    return classify_lines(lines).where("unit_id IS NULL AND NOT is_blank").select("path", *FILE, "line_text")
 
 
 def parse_readings(lines: DataFrame) -> DataFrame:

@@ -2,51 +2,94 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.operators.features import Scaler, scaler_table
 from wearwatch.operators.parsing import parse_labels, parse_readings, rejected_lines
 from wearwatch.operators.series import UnitSeries, drop_copies
 from wearwatch.operators.windows import healthy_windows
 from wearwatch.parameters import AutoencoderParams, StudyParams
-from wearwatch.schema import FLEET_UNIT
+from wearwatch.schema import CHANNELS, FLEET_UNIT, UNIT
 from wearwatch.session import run_together
-from wearwatch.sources.tables import read_telemetry, write_table, write_tables
-from wearwatch.sources.text_files import read_label_lines, read_telemetry_lines
+from wearwatch.sources.tables import read_telemetry, read_units, write_table, write_tables
+from wearwatch.sources.text_files import LABEL_KINDS, TELEMETRY_KINDS, Delivery, Listing
 
 
-def read_series(spark: SparkSession, *paths: str, window: int = 1) -> list[UnitSeries]:
-    """Check the schemas of telemetry tables and plan their series, all at the same time."""
-    actions = [lambda path=path: UnitSeries.of(read_telemetry(spark, path), window=window) for path in paths]
-    return run_together(spark, actions)
+def read_series(
+    spark: SparkSession, train: str | None = None, test: str | None = None, window: int = 1, one_fleet: bool = False
+) -> list[UnitSeries]:
+    """Check the schemas of the given telemetry tables and plan their series, both at the same time.
+
+    The ``readings`` of an ingestion may stand for either table, unless the job is for ``one_fleet`` only.
+    """
+
+    def plan(path: str, is_test: bool) -> UnitSeries:
+        rows, keys = (read_telemetry(spark, path), UNIT) if one_fleet else read_units(spark, path, is_test)
+        return UnitSeries.of(rows, keys, window, has_copies=keys == UNIT)
+
+    given = [(path, is_test) for path, is_test in ((train, False), (test, True)) if path]
+    return run_together(spark, [partial(plan, *table) for table in given])
 
 
 def ingest_telemetry(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Load telemetry files into ``readings``, and keep lines without a sound key in ``quarantine``."""
-    lines = read_telemetry_lines(spark, files)
-    tables = write_tables(output, readings=parse_readings(lines).drop("line_no"), quarantine=rejected_lines(lines))
-    return tables["readings"]
+    """Load telemetry files into ``readings``, and keep lines without a sound key in ``quarantine``.
+
+    Files whose names tell no fleet and kind are listed in ``unlisted_files``.
+    """
+    return _load(Delivery.survey(spark, files), output, _load_readings)[0]
 
 
 def ingest_labels(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load label files into ``labels``, and report the lines that hold no number in ``unreadable_labels``."""
-    labels = parse_labels(read_label_lines(spark, files))
-    unreadable = labels.where("rul IS NULL").drop("rul")
-    return write_tables(output, labels=labels.drop("line_text"), unreadable_labels=unreadable)["labels"]
+    return _load(Delivery.survey(spark, files), output, _load_labels)[0]
+
+
+def ingest_files(spark: SparkSession, files: str, output: str, listing: Listing | None = None) -> DataFrame:
+    """Load the listed telemetry and label files, whatever their names, and account for every file in ``files``.
+
+    Each loaded file gets the number of its rows, units and missing values. Without a list, the names decide.
+    Nothing is written if a listed file is absent or two files claim one fleet and kind.
+    """
+    delivery = Delivery.survey(spark, files, listing)
+    readings, labels = _load(delivery, output, _load_readings, _load_labels)
+    n_missing = " + ".join(f"int({channel} IS NULL)" for channel in CHANNELS)
+    rows = readings.selectExpr(*FLEET_UNIT, "IF(is_test, 'test', 'train') AS kind", f"{n_missing} AS n_missing").union(
+        labels.selectExpr(*FLEET_UNIT, "'labels'", "int(rul IS NULL)")
+    )
+    counts = {"n_rows": "count(*)", "n_units": "count(DISTINCT unit_id)", "n_missing": "sum(n_missing)"}
+    counted = delivery.files().join(aggregate(rows, ["fleet_id", "kind"], **counts), ["fleet_id", "kind"], "left")
+    filled = (f"IF(status = 'loaded', coalesce({name}, 0), NULL) AS {name}" for name in counts)
+    return write_table(counted.selectExpr("path", "status", "fleet_id", "kind", *filled), output, "files")
 
 
 def ingest_delivery(
     spark: SparkSession, files: str, output: str, window: int = 1
 ) -> tuple[UnitSeries, UnitSeries, DataFrame]:
     """Load all files of all fleets, and give the training units, the held-out units and the labels."""
-    loads = [partial(load, spark, files, output) for load in (ingest_telemetry, ingest_labels)]
-    readings, labels = run_together(spark, loads)
-    plan = partial(UnitSeries.of, keys=FLEET_UNIT, window=window, has_copies=False)
-    parts = [readings.where(kind).drop("is_test") for kind in ("NOT is_test", "is_test")]
-    train, test = run_together(spark, [partial(plan, rows) for rows in parts])
-    return train, test, labels
+    _, labels = _load(Delivery.survey(spark, files), output, _load_readings, _load_labels)
+    return *read_series(spark, f"{output}/readings", f"{output}/readings", window), labels
+
+
+def _load(delivery: Delivery, output: str, *loaders: Callable[[Delivery, str], DataFrame]) -> list[DataFrame]:
+    unlisted = delivery.files().where("status = 'unlisted'").select("path")
+    loads = [partial(load, delivery, output) for load in loaders]
+    return run_together(delivery.spark, [*loads, partial(write_table, unlisted, output, "unlisted_files")])[:-1]
+
+
+def _load_readings(delivery: Delivery, output: str) -> DataFrame:
+    lines = delivery.lines(TELEMETRY_KINDS)
+    tables = write_tables(output, readings=parse_readings(lines).drop("line_no"), quarantine=rejected_lines(lines))
+    return tables["readings"]
+
+
+def _load_labels(delivery: Delivery, output: str) -> DataFrame:
+    labels = parse_labels(delivery.lines(LABEL_KINDS))
+    unreadable = labels.where("rul IS NULL").drop("rul")
+    return write_tables(output, labels=labels.drop("line_text"), unreadable_labels=unreadable)["labels"]
 
 
 def prepare(spark: SparkSession, files: str, output: str, params: StudyParams = StudyParams()) -> DataFrame:
@@ -72,7 +115,8 @@ def prepare(spark: SparkSession, files: str, output: str, params: StudyParams =
 
 def save_scaler(spark: SparkSession, train: str, output: str, params: StudyParams = StudyParams()) -> DataFrame:
     """Learn the kept sensors' means and scales, and save them in ``scaler`` for later runs to apply."""
-    return write_table(scaler_table(drop_copies(read_telemetry(spark, train)), params.min_std), output, "scaler")
+    rows, keys = read_units(spark, train, is_test=False)
+    return write_table(scaler_table(drop_copies(rows, [*keys, "cycles"]), params.min_std), output, "scaler")
 
 
 def save_training_windows(

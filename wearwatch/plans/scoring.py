@@ -18,7 +18,7 @@ from wearwatch.operators.series import UnitSeries, last_readings
 from wearwatch.operators.windows import with_rolling_means
 from wearwatch.parameters import AutoencoderParams, ForestParams
 from wearwatch.plans.ingest import read_series
-from wearwatch.schema import READING, sensor_name
+from wearwatch.schema import sensor_name
 from wearwatch.session import run_together
 from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import read_baselines, read_feed, read_telemetry, write_table
@@ -66,19 +66,22 @@ class SuppliedDetectors:
             "autoencoder": self.autoencoder.flag(series, self.autoencoder_rule.threshold),
         }
 
-    def flag_side_by_side(self, series: UnitSeries, baselines: DataFrame, where: str = "true") -> DataFrame:
-        """The readings that satisfy ``where``, each with both verdicts. A unit without a baseline is kept.
+    def flag_side_by_side(
+        self, series: UnitSeries, baselines: DataFrame, where: str = "true", how: str = "left"
+    ) -> DataFrame:
+        """The readings that satisfy ``where``, with both verdicts. An inner join drops units without a baseline.
 
-        Adds ``score_normalized``, ``reconstruction_error``, ``forest_flag`` and ``autoencoder_flag``.
+        Adds ``rul``, ``score_normalized``, ``reconstruction_error``, ``forest_flag`` and ``autoencoder_flag``.
         """
         kept = [name for name in series.rows.columns if name not in self.sensors]
         ordered = series.with_rows(self.forest.score(series.rows)).in_blocks()
         smoothed = with_rolling_means(ordered, series.blocks, {"score_rolling": ("raw_score", self.forest_rule.window)})
         models = {"reconstruction_error": self.autoencoder}
-        scored = window_errors(smoothed, series.blocks, models, [*kept, "block", "score_rolling"], where)
+        scored = window_errors(smoothed, series.blocks, models, [*kept, "block", "rul", "score_rolling"], where)
         normalized = zscore("score_rolling", "score_mean", "score_std")
-        return series.blocks.join(scored, baselines, "left").selectExpr(
+        return series.blocks.join(scored, baselines, how).selectExpr(
             *kept,
+            "rul",
             f"{normalized} AS score_normalized",
             "reconstruction_error",
             f"{alarm_below(normalized, self.forest_rule.z_threshold)} AS forest_flag",
@@ -133,18 +136,19 @@ def predict_with_forest(
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Write the ``flags`` of a supplied forest, against saved baselines or else against each unit's own start."""
-    (series,) = read_series(spark, telemetry, window=params.span)
-    flags = forest_flags(series, Forest.read(spark, forest), baselines and read_baselines(spark, baselines), params)
-    return write_table(flags.select(*READING, "raw_score", *alarms.ALARM_COLUMNS), output, "flags")
+    (series,) = read_series(spark, test=telemetry, window=params.span)
+    known = baselines and read_baselines(spark, baselines, series.keys)
+    flags = forest_flags(series, Forest.read(spark, forest), known, params)
+    return write_table(flags.select(*series.keys, "cycles", "raw_score", *alarms.ALARM_COLUMNS), output, "flags")
 
 
 def predict_with_autoencoder(
     spark: SparkSession, telemetry: str, autoencoder: str, output: str, params: AutoencoderParams = AutoencoderParams()
 ) -> DataFrame:
     """Write the ``flags`` of a supplied autoencoder for every window."""
-    (series,) = read_series(spark, telemetry, window=params.span)
+    (series,) = read_series(spark, test=telemetry, window=params.span)
     flags = Autoencoder.read(spark, autoencoder, params.window_size).flag(series, params.threshold)
-    return write_table(flags.select(*READING, "reconstruction_error", "anomaly_flag"), output, "flags")
+    return write_table(flags.select(*series.keys, "cycles", "reconstruction_error", "anomaly_flag"), output, "flags")
 
 
 def save_watchlist(
@@ -163,7 +167,7 @@ def save_watchlist(
     Units that both detectors flag come first, and within each group those with the higher reconstruction error.
     """
     detectors = SuppliedDetectors.read(spark, forest, autoencoder, forest_rule, autoencoder_rule)
-    baselines = detectors.baselines(*read_series(spark, train, window=detectors.span))
+    baselines = detectors.baselines(*read_series(spark, train, window=detectors.span, one_fleet=True))
     readings = current_readings(read_telemetry(spark, test), read_feed(spark, feed), detectors.sensors)
     latest = detectors.flag_side_by_side(last_readings(readings, detectors.span), baselines, "rul = 0")
     # Errors are never negative, so 1 puts a unit without one behind all negated errors.

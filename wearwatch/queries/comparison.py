@@ -70,11 +70,10 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """On the rows that both detectors judge: the quality of each, of requiring both, and of accepting either."""
     data = Dataset(spark, data_dir)
     detectors, train = data.with_detectors(data.train)
-    flags = detectors.flag(train)
-    forest, autoencoder = (flags[name].selectExpr(*READING, "rul", f"anomaly_flag AS {name}") for name in DETECTORS)
-    rules = {"forest": "forest", "autoencoder": "autoencoder"}
-    rules |= {"both": "forest AND autoencoder", "either": "forest OR autoencoder"}
-    common = forest.join(autoencoder.drop("rul").hint("merge"), list(READING))
+    inputs, ends_window = train.select(*detectors.sensors), f"position >= {detectors.autoencoder.window_size}"
+    common = detectors.flag_side_by_side(inputs, detectors.baselines(train), ends_window, "inner")
+    rules = {name: f"{name}_flag" for name in DETECTORS}
+    rules |= {"both": "forest_flag AND autoencoder_flag", "either": "forest_flag OR autoencoder_flag"}
     return evaluation.compare_rules(common, [({"alarm_rule": name}, flag) for name, flag in rules.items()])
 
 
@@ -114,7 +113,7 @@ def labels_without_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector, how many of all labelled held-out units alarmed."""
-    return evaluation.alarm_coverage(alarm_cohort_summary(spark, data_dir))
+    return evaluation.alarm_coverage(holdout_alarm_status(spark, data_dir), DETECTORS)
 
 
 def alarm_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:

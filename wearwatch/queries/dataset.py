@@ -90,6 +90,10 @@ class Dataset:
         run_together(self.spark, [partial(restore_files, lines, f"{folder}/{n}") for n, lines in enumerate(archives)])
         return folder
 
+    def delivered_files(self) -> str:
+        """``restored_files`` of all telemetry and labels."""
+        return self.restored_files(self.archived_telemetry(), self.archived_labels())
+
     def ingested_training_fleets(self) -> str:
         """A new table of the readings in the archived training files."""
         output = self.output()

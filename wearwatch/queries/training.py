@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.models.training import HISTORY_SCHEMA
 from wearwatch.operators.search import leaderboard
 from wearwatch.parameters import AutoencoderParams, ForestParams
-from wearwatch.plans import detection, fitting, tuning
+from wearwatch.plans import deployment, detection, fitting, ingest, tuning
 from wearwatch.queries.dataset import Dataset
+from wearwatch.session import run_together
 from wearwatch.sources.tables import read_table
 
 
@@ -39,15 +42,13 @@ def autoencoder_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole isolation forest study, from the fleets' text files to one row of findings per unit."""
     data = Dataset(spark, data_dir)
-    files = data.restored_files(data.archived_telemetry(), data.archived_labels())
-    return detection.study_files(spark, files, data.output(), ForestParams())
+    return detection.study_files(spark, data.delivered_files(), data.output(), ForestParams())
 
 
 def autoencoder_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole autoencoder study, without early stopping, from text files to one row of findings per unit."""
     data = Dataset(spark, data_dir)
-    files = data.restored_files(data.archived_telemetry(), data.archived_labels())
-    return detection.study_files(spark, files, data.output(), AutoencoderParams(patience=None))
+    return detection.study_files(spark, data.delivered_files(), data.output(), AutoencoderParams(patience=None))
 
 
 def detector_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +127,26 @@ def autoencoder_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of a separate autoencoder for each fleet's training file."""
     data = Dataset(spark, data_dir)
     return fitting.fit_fleet_autoencoders(spark, data.ingested_training_fleets(), data.output())
+
+
+def per_fleet_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of each fleet's test file, judged by that fleet's own saved forest and autoencoder."""
+    data = Dataset(spark, data_dir)
+    ingested, forests, autoencoders = data.output(), data.output(), data.output()
+    ingest.ingest_files(spark, data.delivered_files(), ingested)
+    readings = f"{ingested}/readings"
+    fits = ((fitting.fit_fleet_forests, forests), (fitting.fit_fleet_autoencoders, autoencoders))
+    run_together(spark, [partial(fit, spark, readings, output) for fit, output in fits])
+    return deployment.predict_per_fleet(spark, readings, f"{ingested}/labels", forests, autoencoders, data.output())
+
+
+def forest_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of the fleets' test files, judged by the saved winner of a forest search on the training files."""
+    data = Dataset(spark, data_dir)
+    return deployment.deploy_forest(spark, data.delivered_files(), data.output())
+
+
+def autoencoder_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the winner of an autoencoder search."""
+    data = Dataset(spark, data_dir)
+    return deployment.deploy_autoencoder(spark, data.delivered_files(), data.output())

@@ -6,6 +6,8 @@ null, NaN or infinite.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # The fields of a telemetry record after its unit and cycle, in file order.
@@ -58,3 +60,10 @@ def require_telemetry_schema(table: DataFrame, source: str = "the table") -> Dat
     if problems:
         raise SchemaError(f"{source} does not have the 26 telemetry columns: {'; '.join(problems)}")
     return table
+
+
+def require_unit_keys(table: DataFrame, keys: Sequence[str], source: str) -> DataFrame:
+    """Return a per-unit table if it tells fleets apart just when the readings with these ``keys`` do."""
+    if ("fleet_id" in table.columns) != ("fleet_id" in keys):
+        raise SchemaError(f"{source} and the readings must both have a fleet_id, or neither; units would be mixed up")
+    return table

@@ -65,6 +65,12 @@ def find_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The full path of a location, without scheme or host."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().getPath().rstrip("/")
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a new small file, which appears under its name only once it is whole."""
     file_system, path = _locate(spark, location)

@@ -41,18 +41,38 @@ def read_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFr
 
 def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
     """A telemetry table, which may hold copies of a reading. Fails if its columns are not the expected 26."""
-    table = schema.require_telemetry_schema(read_table(spark, path), path)
-    return table.where("unit_id IS NOT NULL AND cycles IS NOT NULL")
+    return _keyed_telemetry(read_table(spark, path), path)
 
 
-def read_labels(spark: SparkSession, path: str) -> DataFrame:
+def read_units(spark: SparkSession, path: str, is_test: bool) -> tuple[DataFrame, tuple[str, ...]]:
+    """Telemetry, and the columns that name a unit in it.
+
+    Of the readings that ingestion writes, these are the training or the held-out ones, with units told apart by fleet.
+    """
+    table = read_table(spark, path)
+    if not set(schema.FILE) <= set(table.columns):
+        return _keyed_telemetry(table, path), schema.UNIT
+    schema.require_telemetry_schema(table.drop(*schema.FILE), path)
+    return table.where(f"is_test = {is_test}").drop("is_test"), schema.FLEET_UNIT
+
+
+def read_labels(spark: SparkSession, path: str, keys: Sequence[str] = schema.UNIT) -> DataFrame:
     """The remaining life of each held-out unit after its last reading."""
-    return read_table(spark, path, schema.LABEL_SCHEMA)
+    return _per_unit(spark, path, schema.LABEL_SCHEMA, keys)
 
 
-def read_baselines(spark: SparkSession, path: str) -> DataFrame:
+def read_baselines(spark: SparkSession, path: str, keys: Sequence[str] = schema.UNIT) -> DataFrame:
     """Each unit's healthy level and spread of smoothed raw forest scores."""
-    return read_table(spark, path, schema.BASELINE_SCHEMA)
+    return _per_unit(spark, path, schema.BASELINE_SCHEMA, keys)
+
+
+def _keyed_telemetry(table: DataFrame, path: str) -> DataFrame:
+    return schema.require_telemetry_schema(table, path).where("unit_id IS NOT NULL AND cycles IS NOT NULL")
+
+
+def _per_unit(spark: SparkSession, path: str, ddl: str, keys: Sequence[str]) -> DataFrame:
+    table = schema.require_unit_keys(read_table(spark, path), keys, path)
+    return conformed(table, f"fleet_id bigint, {ddl}" if "fleet_id" in keys else ddl)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +90,12 @@ def columns_ddl(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [f"{name} {types[name]}" for name in names]
 
 
+def conformed(rows: DataFrame, ddl: str) -> DataFrame:
+    """Just the columns of ``ddl``, with its types."""
+    fields = StructType.fromDDL(ddl)
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in fields))
+
+
 def small_table(spark: SparkSession, records: Sequence[Mapping], ddl: str) -> DataFrame:
     """A DataFrame of a few local records, such as parameters or weights."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema(ddl)))

@@ -1,62 +1,151 @@
-"""The text files that a fleet delivers, as DataFrames of lines.
+"""The text files that fleets deliver, as DataFrames of lines.
 
-A fleet delivers ``train_<fleet>.txt``, ``test_<fleet>.txt`` and ``RUL_<fleet>.txt``, anywhere below
-one folder; the fleet's number may follow letters, as in ``train_north007.txt``. Other files are ignored.
-A very large file may instead come in numbered pieces, as ``file=<its name>/segment=<n>/<any name>``.
+A caller may list the files of a folder, each with its fleet and kind. Without a list their names tell:
+``train_<fleet>.txt``, ``test_<fleet>.txt`` and ``RUL_<fleet>.txt``, at any depth and perhaps compressed; the
+fleet's number may follow letters, as in ``train_north007.txt.gz``. A very large file may instead come in numbered
+pieces, as ``file=<its name>/segment=<n>/<any name>``.
 
 Spark splits large files among tasks. ``line_no`` orders the lines of a file without gathering them.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from wearwatch.functions.values import literal
+from wearwatch.functions.values import listed, literal
+from wearwatch.sources.storage import absolute_path
+from wearwatch.sources.tables import small_table
 
-TELEMETRY_KINDS = "train|test"
-LABEL_KINDS = "RUL|rul"
+TELEMETRY_KINDS = ("train", "test")
+LABEL_KINDS = ("labels",)
 LINES_PER_SEGMENT = 200_000
+FILE_SCHEMA = "path string, fleet_id bigint, kind string"
+# Records of a ``path`` within the folder, a ``fleet_id`` and a ``kind``.
+Listing = Sequence[Mapping]
 
+_PIECE_SCHEMA = f"{FILE_SCHEMA}, uri string, segment bigint"
 _MARK = literal("\ufeff")
-# Captures the kind, the fleet and the segment. It runs for every line, and is quickest when it starts at the "_".
-_PATH_PATTERN = r"_(?<=[/=]({kinds})_)[A-Za-z]*(-?[0-9]+)\.txt(?:\z|/segment=(-?[0-9]+)/)"
+# The first pattern captures a name's kind and fleet, the second the number of a piece.
+_NAME = r"(?:^|[/=])(train|test|RUL|rul)_[A-Za-z]*(-?[0-9]+)\.txt(?:\.gz|\.bz2)?$"
+_PIECE = r"/segment=(-?[0-9]+)/[^/]+$"
+
+
+class DeliveryError(ValueError):
+    """The files cannot be loaded without losing or mixing up data."""
 
+    @classmethod
+    def clash(cls, path: str, other: str, fleet_id: int, kind: str) -> DeliveryError:
+        return cls(f"Both {path} and {other} claim to be the {kind} file of fleet {fleet_id}.")
 
-def scan_files(reader: DataFrameReader | DataStreamReader, folder: str, kinds: str) -> DataFrame:
-    """The lines of the files of the given kinds with the place they came from, as a table or a stream.
 
-    The filter on names reaches the file listing, so files of other kinds are not opened.
+@dataclass(frozen=True)
+class Delivery:
+    """A folder's files: the ``pieces`` to load, and the paths of the ``unlisted`` others.
+
+    Like any list of input files in Spark, it is kept where the job is submitted.
     """
-    pattern = literal(_PATH_PATTERN.format(kinds=kinds))
-    kind, fleet, segment = (f"regexp_extract(_metadata.file_path, {pattern}, {group})" for group in (1, 2, 3))
-    lines = reader.schema("line_text string").options(lineSep="\n", recursiveFileLookup=True).text(folder)
-    return lines.where(f"_metadata.file_path RLIKE {pattern}").selectExpr(
-        f"bigint({fleet}) AS fleet_id",
-        f"{kind} = 'test' AS is_test",
-        f"coalesce(bigint(nullif({segment}, '')), 0) AS segment",
-        "_metadata.file_block_start AS split_start",
-        "line_text",
-    )
 
+    spark: SparkSession
+    pieces: list[dict]
+    unlisted: list[str]
+
+    @classmethod
+    def survey(cls, spark: SparkSession, folder: str, listing: Listing | None = None) -> Delivery:
+        """Fails if a listed file is absent, or if two files claim one fleet and kind."""
+        root = absolute_path(spark, folder) + "/"
+        found = spark.read.text(_without_wildcards(folder), recursiveFileLookup=True).inputFiles()
+        pieces = [_piece(uri, root) for uri in sorted(found)]
+        paths = {piece["path"] for piece in pieces}
+        claims = _checked(list(filter(None, map(_claim_by_name, sorted(paths)))) if listing is None else listing, paths)
+        loaded = [piece | claims[piece["path"]] for piece in pieces if piece["path"] in claims]
+        return cls(spark, loaded, sorted(paths - claims.keys()))
+
+    def files(self) -> DataFrame:
+        """Every file's ``path`` and ``status``, and the fleet and kind of those that are loaded."""
+        loaded = {piece["path"]: piece | {"status": "loaded"} for piece in self.pieces}
+        unlisted = [{"path": path, "status": "unlisted"} for path in self.unlisted]
+        return small_table(self.spark, [*loaded.values(), *unlisted], f"{FILE_SCHEMA}, status string")
+
+    def lines(self, kinds: Sequence[str]) -> DataFrame:
+        """The lines of the files of the given kinds. No other file is opened."""
+        pieces = [piece for piece in self.pieces if piece["kind"] in kinds]
+        scanned = scan_lines(self.spark.read, [_without_wildcards(unquote(piece["uri"])) for piece in pieces])
+        known = small_table(self.spark, pieces, _PIECE_SCHEMA)
+        return in_file_order(scanned, known)
+
+
+def _piece(uri: str, root: str) -> dict:
+    """A file on disk, as the ``path`` of the file that it is or belongs to, and its ``segment`` of that."""
+    path, *numbered = re.split(_PIECE, unquote(urlsplit(uri).path).removeprefix(root))
+    return {"uri": re.sub("^([^/]+:)///", r"\1/", uri), "path": path, "segment": int(numbered[0]) if numbered else 0}
+
+
+def _claim_by_name(path: str) -> dict | None:
+    if name := re.search(_NAME, path):
+        return {"path": path, "fleet_id": int(name[2]), "kind": name[1] if name[1] in TELEMETRY_KINDS else "labels"}
+    return None
 
-def in_file_order(scanned: DataFrame) -> DataFrame:
-    """Give the lines of ``scan_files`` their ``line_no``. Must directly follow the scan.
+
+def _checked(listing: Listing, present: set[str]) -> dict[str, dict]:
+    claims, owners = {}, {}
+    for entry in listing:
+        path, fleet_id, kind = entry["path"], entry["fleet_id"], entry["kind"]
+        if fleet_id is None or kind not in TELEMETRY_KINDS + LABEL_KINDS:
+            raise DeliveryError(f"{path} needs a fleet_id and one of the kinds {TELEMETRY_KINDS + LABEL_KINDS}.")
+        if path not in present:
+            raise DeliveryError(f"The listed file {path} is absent, or hidden by a leading dot or underscore.")
+        if path in claims:
+            raise DeliveryError(f"{path} is listed twice.")
+        if (other := owners.setdefault((fleet_id, kind), path)) != path:
+            raise DeliveryError.clash(other, path, fleet_id, kind)
+        claims[path] = {"fleet_id": fleet_id, "kind": kind}
+    return claims
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, location: str | list[str]) -> DataFrame:
+    """The lines of text files with the place they came from, as a table or a stream."""
+    lines = reader.schema("line_text string").options(lineSep="\n", recursiveFileLookup=True).text(location)
+    return lines.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "line_text")
+
+
+def in_file_order(scanned: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Give lines that come straight from a scan the file that ``pieces`` names for their ``uri``, and a ``line_no``.
 
     A task reads its split of a file from front to back, also when it is retried, so an increasing id
     orders the lines within the split, and the split's offset orders the splits.
     """
-    numbered = scanned.selectExpr("*", "monotonically_increasing_id() AS in_split")
-    return numbered.selectExpr("fleet_id", "is_test", "struct(segment, split_start, in_split) AS line_no", "line_text")
+    numbered = scanned.selectExpr("*", "monotonically_increasing_id() AS in_split").join(pieces, "uri")
+    line_no = "struct(segment, split_start, in_split) AS line_no"
+    return numbered.selectExpr("path", "fleet_id", "kind = 'test' AS is_test", line_no, "line_text")
 
 
-def read_telemetry_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return in_file_order(scan_files(spark.read, folder, TELEMETRY_KINDS))
+def pieces_by_name(scanned: DataFrame, folder: str) -> DataFrame:
+    """The files of a batch of ``scan_lines``, with a null fleet and kind where the name tells neither."""
+    root = absolute_path(scanned.sparkSession, folder) + "/"
+    pieces = [_piece(row.uri, root) for row in scanned.select("uri").distinct().collect()]
+    described = [piece | (_claim_by_name(piece["path"]) or {}) for piece in pieces]
+    return small_table(scanned.sparkSession, described, _PIECE_SCHEMA)
 
 
-def read_label_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return in_file_order(scan_files(spark.read, folder, LABEL_KINDS)).drop("is_test")
+def write_lines(archive: DataFrame, folder: str, file: Sequence[str], **options: str) -> None:
+    """Add to ``folder`` a text file for each value of the columns ``file``, in a subfolder named after them."""
+    # Spark drops a byte order mark at the start of a file, so one that is part of the archived text is doubled.
+    is_first = f"row_number() OVER (PARTITION BY {listed(file)} ORDER BY line_no) = 1"
+    text = f"IF({is_first} AND startswith(line_text, {_MARK}), concat({_MARK}, line_text), line_text)"
+    lines = archive.selectExpr(*file, "line_no", f"{text} AS line_text")
+    writer = lines.sortWithinPartitions(*file, "line_no").drop("line_no").write.mode("append")
+    writer.partitionBy(*file).options(maxRecordsPerFile=0, **options).text(folder, lineSep="\n")
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -67,9 +156,4 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     kind = "IF(is_test, 'test', 'train')" if "is_test" in archive.columns else "'RUL'"
     name = f"concat({kind}, '_', fleet_id, '.txt')"
     placed = archive.selectExpr("*", f"{name} AS file", f"line_no DIV {LINES_PER_SEGMENT} AS segment")
-    # Spark drops a byte order mark at the start of a file, so one that is part of the archived text is doubled.
-    is_first = "row_number() OVER (PARTITION BY file, segment ORDER BY line_no) = 1"
-    text = f"IF({is_first} AND startswith(line_text, {_MARK}), concat({_MARK}, line_text), line_text)"
-    lines = placed.selectExpr("file", "segment", "line_no", f"{text} AS line_text")
-    writer = lines.sortWithinPartitions("file", "segment", "line_no").drop("line_no").write.mode("append")
-    writer.partitionBy("file", "segment").option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+    write_lines(placed, folder, ["file", "segment"])

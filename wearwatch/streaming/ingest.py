@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import FINITE_CHANNELS, listed
 from wearwatch.operators.messages import IS_ADDRESSED, latest_versions
 from wearwatch.operators.parsing import parse_readings, rejected_lines
@@ -14,23 +15,39 @@ from wearwatch.plans.updates import quarantine_table
 from wearwatch.schema import CHANNELS, FILE, READING, TELEMETRY_SCHEMA
 from wearwatch.session import run_together
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.text_files import TELEMETRY_KINDS, in_file_order, scan_files
+from wearwatch.sources.text_files import (
+    FILE_SCHEMA,
+    TELEMETRY_KINDS,
+    DeliveryError,
+    in_file_order,
+    pieces_by_name,
+    scan_lines,
+)
 from wearwatch.streaming.job import StreamJob, each_batch, feed_stream, file_stream, first_arrivals, upsert_into
 
 
 def rejected_line_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/quarantine", "fleet_id bigint, is_test boolean, line_text string")
+    return KeyedTable(spark, f"{output}/quarantine", "path string, fleet_id bigint, is_test boolean, line_text string")
 
 
 def load_files(spark: SparkSession, inbox: str, output: str) -> StreamJob:
-    """Append the readings of each telemetry file that lands to ``readings``, and its bad lines to ``quarantine``."""
+    """Append the readings of each telemetry file that lands to ``readings``, and its bad lines to ``quarantine``.
+
+    ``files`` lists every file with a line, and has a null fleet and kind for those that are skipped for their names.
+    A second file for one fleet and kind stops the stream before anything of its batch is stored.
+    """
     columns = f"fleet_id bigint, is_test boolean, {TELEMETRY_SCHEMA}, segment bigint"
     readings, quarantine = KeyedTable(spark, f"{output}/readings", columns), rejected_line_table(spark, output)
+    files = KeyedTable(spark, f"{output}/files", FILE_SCHEMA, ["path"])
 
     def load(batch: DataFrame, number: int) -> None:
-        lines = in_file_order(batch)
+        pieces = pieces_by_name(batch, inbox)
+        arrived = pieces.select("path", "fleet_id", "kind").distinct()
+        _require_one_file_each(files.read(number).union(arrived))
+        lines = in_file_order(batch, pieces.where(pieces.kind.isin(*TELEMETRY_KINDS)))
         parsed, rejected = parse_readings(lines).selectExpr("*", "line_no.segment"), rejected_lines(lines)
-        run_together(spark, [partial(readings.upsert, parsed, number), partial(quarantine.upsert, rejected, number)])
+        writes = zip((readings, quarantine, files), (parsed, rejected, arrived))
+        run_together(spark, [partial(table.upsert, rows, number) for table, rows in writes])
 
     def loaded() -> DataFrame:
         rows = readings.read()
@@ -40,10 +57,16 @@ def load_files(spark: SparkSession, inbox: str, output: str) -> StreamJob:
             rows = rows.selectExpr("*", age).where("age = 1")
         return rows.select(*FILE, *READING, *CHANNELS)
 
-    stream = scan_files(file_stream(spark), inbox, TELEMETRY_KINDS)
+    stream = scan_lines(file_stream(spark), inbox)
     return StreamJob(spark, [each_batch(stream, f"{output}/checkpoint", load)], loaded)
 
 
+def _require_one_file_each(files: DataFrame) -> None:
+    claims = aggregate(files.where("kind IS NOT NULL"), ["fleet_id", "kind"], one="min(path)", other="max(path)")
+    if clash := claims.where("one != other").first():
+        raise DeliveryError.clash(clash.one, clash.other, clash.fleet_id, clash.kind)
+
+
 def load_feed(spark: SparkSession, inbox: str, output: str) -> StreamJob:
     """Keep the winning message of each reading in ``readings``, with how many different messages it has had.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from wearwatch.schema import FEED_SCHEMA
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.storage import scratch_scope
+from wearwatch.sources.storage import scratch_scope, write_bytes
+from wearwatch.sources.tables import write_folder
 
 FILES_PER_BATCH_SETTING = "spark.wearwatch.filesPerBatch"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -65,8 +67,30 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The messages of the Parquet files that land in ``inbox``."""
-    return file_stream(spark).schema(FEED_SCHEMA).parquet(inbox)
+    """The messages of the ``.parquet`` files that land anywhere in ``inbox``, for jobs that need no order."""
+    reader = file_stream(spark).schema(FEED_SCHEMA)
+    return reader.parquet(inbox, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+
+def deliver(messages: DataFrame, inbox: str) -> None:
+    """Land messages as one *delivery*: a folder of Parquet files, and then a file ``.ready`` that holds its name."""
+    name = f"delivery-{uuid.uuid4().hex}"
+    write_folder(messages, f"{inbox}/{name}")
+    write_bytes(messages.sparkSession, f"{inbox}/{name}.ready", name.encode())
+
+
+def each_delivery_batch(
+    spark: SparkSession, inbox: str, checkpoint: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """``each_batch`` over the messages of whole, finished deliveries, oldest first, for jobs that depend on order.
+
+    The files of a delivery overlap in time, so none may be split. The limit on files per batch counts deliveries.
+    """
+
+    def open_deliveries(names: DataFrame, number: int) -> None:
+        handle(spark.read.schema(FEED_SCHEMA).parquet(*(f"{inbox}/{row.value}" for row in names.collect())), number)
+
+    return each_batch(file_stream(spark).text(f"{inbox}/*.ready"), checkpoint, open_deliveries)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
