@@ -190,34 +190,36 @@ def _edit(data: bytes, ends: list[dict], min_words: int) -> dict | None:
     return {"text": "".join(kept) + data[done:].decode(), "spans": spans} if spans else None
 
 
-def _edited_texts(docs: DataFrame, params: ChunkingParams) -> DataFrame:
-    """For each ``key``, the text that is ``left`` and the ``spans`` that went.
+def _texts_with_runs(docs: DataFrame, params: ChunkingParams) -> DataFrame:
+    """For each ``key``, the ``text`` and the ``ends`` of its runs of repeats, in order and with their contexts.
 
     Both joins with the texts are in one plan, so they read the same shuffle.
     """
-    edited_type = to_arrow_type(DataType.fromDDL(_EDITED))
-
-    @F.arrow_udf(_EDITED)
-    def edit(texts: pa.Array, all_ends: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.large_binary()), all_ends)
-        edits = [_edit(text.as_py(), ends.as_py(), params.min_words) if ends.is_valid else None for text, ends in rows]
-        return pa.array(edits, edited_type)
-
     shared = materialize(shared_chunks(chunks(docs, params)))
     ends = materialize(_run_ends(shared))
     texts = docs.select(documents.key(), documents.text()).dropDuplicates(["key"])
     compared = ends.join(_contexts(texts, shared, ends, params.reach_bytes), ["digest", "opens"])
     runs = compared.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("at", "context"))).alias("ends"))
-    edited = texts.join(runs, "key", "left").withColumn("edited", edit(F.expr("if(ends IS NULL, '', text)"), "ends"))
-    return edited.selectExpr("key", "coalesce(edited.text, text) AS left", "coalesce(edited.spans, array()) AS spans")
+    return texts.join(runs, "key", "left")
 
 
 def _edited_rows(docs: DataFrame, params: ChunkingParams) -> DataFrame:
     """Each document's ``row`` with its new text, and the ``spans`` that went."""
-    # Only whether the old text was null needs to cross the network again.
+    edited_type = to_arrow_type(DataType.fromDDL(_EDITED))
+
+    @F.arrow_udf(_EDITED)
+    def edit(texts: pa.Array, all_ends: pa.Array) -> pa.Array:
+        rows = zip(texts.cast(pa.large_binary()), all_ends)
+        edits = [_edit(text.as_py(), ends.as_py(), params.min_words) if ends.is_valid else None for text, ends in rows]
+        return pa.array(edits, edited_type)
+
+    # Of a row's text, only whether it is null needs to cross the network again.
     emptied = F.col("row").withField("text", F.when(F.isnotnull("row.text"), ""))
-    joined = documents.keyed_rows(docs).withColumn("row", emptied).join(_edited_texts(docs, params), "key")
-    return joined.select(F.col("row").withField("text", F.concat("row.text", "left")).alias("row"), "spans")
+    joined = documents.keyed_rows(docs).withColumn("row", emptied).join(_texts_with_runs(docs, params), "key")
+    # Spark would otherwise run the function a second time for a filter on its result.
+    edited = joined.withColumn("edited", edit.asNondeterministic()(F.expr("if(ends IS NULL, '', text)"), "ends"))
+    row = F.col("row").withField("text", F.expr("concat(row.text, coalesce(edited.text, text))"))
+    return edited.select(row.alias("row"), F.expr("coalesce(edited.spans, array())").alias("spans"))
 
 
 def deduplicate_passages(docs: DataFrame, params: ChunkingParams = ChunkingParams()) -> DataFrame:
