@@ -55,19 +55,20 @@ def test_planted_passages_go_whole_and_shorter_ones_stay(spark):
 
 def test_the_corpus_loses_what_a_search_of_all_windows_finds(spark, medium_data, corpus):
     removed = {row.doc_id: row.removed_spans for row in queries.deduplicated_texts(spark, medium_data).collect()}
-    first_holder, n_copied, n_missed, n_wrong = {}, 0, 0, 0
+    first_holder, n_copied, n_missed = {}, 0, 0
     for doc_id, text in corpus["text"].items():
         words, starts = text.split(), [word.start() for word in re.finditer(r"\S+", text)]
-        repeated, copied = np.zeros((2, len(words)), bool)
-        for at in range(len(words) - 49):
-            window = hash(tuple(words[at : at + 50]))
-            repeated[at : at + 50] |= window in first_holder
-            copied[at : at + 50] |= first_holder.setdefault(window, doc_id) != doc_id
+        said_before, copied = np.zeros((2, len(words)), bool)
+        for at in range(len(words) - 4):
+            short, long = (hash(tuple(words[at : at + size])) for size in (5, 50))
+            said_before[at : at + 5] |= short in first_holder
+            copied[at : at + 50] |= at + 50 <= len(words) and first_holder.setdefault(long, doc_id) != doc_id
+            first_holder.setdefault(short, doc_id)
         gone = np.array([any(a <= start < b for a, b in removed[doc_id]) for start in starts], bool)
+        assert said_before[gone].all() and all(len(text[a:b].split()) >= 48 for a, b in removed[doc_id])
         n_copied += copied.sum()
         n_missed += (copied & ~gone).sum()
-        n_wrong += (gone & ~repeated).sum()
-    assert n_missed < 0.005 * n_copied and n_wrong < 0.005 * n_copied
+    assert n_missed < 0.005 * n_copied
 
 
 def test_a_text_that_repeats_itself_keeps_the_first_time(spark):

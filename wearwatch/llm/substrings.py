@@ -226,8 +226,9 @@ def deduplicate_passages(docs: DataFrame, params: ChunkingParams = ChunkingParam
     """Per document: ``doc_id``, its ``text`` without repeated passages, their ``removed_spans`` and ``removed_chars``.
 
     A passage stays where it comes first, by id and then by position, and goes everywhere else, also later in the
-    same text. Spans count characters of the old text. Words are split at ASCII white space. A single word said
-    over and over may have no cut of its own, and then goes only once its ``max_bytes`` chunks begin to repeat.
+    same text. It may be pieced together from several earlier ones. Spans count characters of the old text.
+    Words are split at ASCII white space, and one that is only partly in a passage counts but stays. A single word
+    said over and over may have no cut of its own, and then goes only once its ``max_bytes`` chunks begin to repeat.
 
     Null and empty texts stay as they are. Null ids come before all others, and texts that share an id are ordered
     by a hash. Repeated rows are one document and get equal results. Other columns are ignored, and an
