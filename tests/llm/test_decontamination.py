@@ -44,7 +44,7 @@ def test_the_alignment_equals_that_of_the_full_matrix(query, target):
 @given(st.lists(st.text("aB1 İé,\n—漢😀"), min_size=1))
 def test_words_know_their_places_in_the_original_texts(texts):
     words = Words.of(pa.array(["sliced away", *texts])[1:])
-    expected = [(number, *word.span()) for number, text in enumerate(texts) for word in re.finditer("漢|[aB1İé]+", text)]
+    expected = [(n, *word.span()) for n, text in enumerate(texts) for word in re.finditer("漢|[aB1İé]+", text)]
     owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
     assert list(zip(owners, words.starts, words.ends)) == expected
     assert words.values.to_pylist() == [texts[n][start:end].replace("İ", "i").lower() for n, start, end in expected]

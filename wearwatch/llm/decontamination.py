@@ -28,6 +28,8 @@ from wearwatch.sources.tables import arrow_schema
 # The two broadcasts have these fixed sizes, whatever the size of the benchmark.
 WORD_BUCKETS = 1 << 21
 FILTER_BITS = 1 << 26
+# A document may quote a whole benchmark, so its candidates are listed this many to a row.
+_ITEMS_PER_ROW = 256
 _FILTER_SHIFTS = (0, 19, 38)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = "array<struct<seed: bigint, position: int>>"
@@ -192,8 +194,9 @@ def find_leaks(
     pairs = seeded.groupBy("key", "item").agg(F.expr("collect_set(position - item_position)").alias("diagonals"))
     worded = pairs.join(items.selectExpr("key AS item", "words"), "item")
     item = F.struct(F.col("item.doc_id").alias("item_id"), "words", "diagonals")
-    items_by_document = worded.groupBy("key").agg(F.collect_list(item).alias("items"))
-    candidates = suspects.select("key", "text").join(items_by_document, "key")
+    lots = worded.withColumn("lot", F.expr(f"row_number() OVER (PARTITION BY key ORDER BY item) DIV {_ITEMS_PER_ROW}"))
+    listed = lots.groupBy("key", "lot").agg(F.collect_list(item).alias("items"))
+    candidates = suspects.select("key", "text").join(listed, "key")
 
     scored = _align(candidates).withColumn("similarity", F.col("score") / (MATCH * F.col("item_words")))
     convincing = (F.col("similarity") >= params.min_similarity) | (F.col("score") >= params.enough_score)
