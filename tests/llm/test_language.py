@@ -38,7 +38,8 @@ def test_dictionaries_are_bounded_and_ignore_ids_order_and_copies(spark):
 
 def test_odd_rows_and_too_few_languages(identifier, odd_docs, no_docs):
     expected = Counter((row[0], "xa" if (row[1] or "").strip() else "und") for row in ODD_ROWS)
-    assert Counter(LanguageIdentifier.fit(odd_docs).identify(odd_docs).select("doc_id", "nearest").collect()) == expected
+    with_one_language = LanguageIdentifier.fit(odd_docs).identify(odd_docs)
+    assert Counter(with_one_language.select("doc_id", "nearest").collect()) == expected
     assert {row[1:] for row in LanguageIdentifier.fit(no_docs).identify(odd_docs).collect()} == {("und", 0.0, "und")}
     assert all(0 <= row.margin < 1 for row in identifier.identify(odd_docs).collect())
     assert identifier.identify(no_docs).collect() == []

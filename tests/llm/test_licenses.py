@@ -16,13 +16,14 @@ NOTICE = prose("notice", 30).split()
 def base_findings(text):
     words = re.findall(licenses.WORD, (text or "").encode().lower().decode())
     phrases = [(phrase.text.split(), phrase.label) for phrase in BASE_PHRASES]
-    found = [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    found = [(at, label) for at in range(len(words)) for run, label in phrases if words[at : at + len(run)] == run]
     places, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return len(words), len(found), min(places, default=None), max(places, default=None), labels
 
 
 def test_base_phrases_are_found_wherever_a_plain_search_finds_them(spark, corpus, tmp_path):
-    awkward = ["cc by", "CC_BY cc-by cc cc by by", "cc", "ccby all rights\n\nRESERVED.", "cc by écc by", "cc by " * 3000]
+    awkward = ["cc by", "CC_BY cc-by cc cc by by", "cc", "ccby all rights\n\nRESERVED.", "cc by écc by"]
+    awkward.append("cc by " * 3000)
     rows = [*corpus["text"].items(), *ODD_ROWS, *enumerate(awkward), (None, f"{LONG_TEXT} General Public License")]
     with_clashing_columns(documents(spark, rows + rows[-4:-1])).write.parquet(f"{tmp_path}/documents.parquet")
     report = queries.license_report(spark, str(tmp_path)).collect()

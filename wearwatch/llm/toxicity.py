@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wearwatch.llm import documents
 from wearwatch.llm.batches import Words, map_texts
 from wearwatch.llm.segments import ExtremeValueLaw, maximal_segments
+from wearwatch.session import run_together
 from wearwatch.sources.storage import materialize, scratch_scope
 
 _SCANNED = "n_words bigint, segments array<struct<start: bigint, end: bigint, log_odds: double>>"
@@ -161,17 +162,13 @@ class ToxicityModel:
             labelled = documents.labelled_texts(docs, labels, params.max_examples)
             examples = materialize(labelled.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(params.folds))))
             counts = materialize(_word_counts(examples, params.folds))
-            unseen = (
-                _lexicon(counts, [other for other in folds if other != fold], params).scan(
-                    examples.where(F.col("fold") == fold), params.echo_words
-                )
-                for fold in folds
-            )
+            subsets = [folds, *([other for other in folds if other != fold] for fold in folds)]
+            lexicon, *blind = run_together(docs.sparkSession, [partial(_lexicon, counts, s, params) for s in subsets])
+            unseen = (blind[fold].scan(examples.where(F.col("fold") == fold), params.echo_words) for fold in folds)
             scanned = materialize(reduce(DataFrame.union, unseen))
             clean = scanned.where("label = 0")
             moments = clean.selectExpr("explode(segments.log_odds) AS s").selectExpr("count(s)", "avg(s)", "var_pop(s)")
             totals = (*clean.agg(F.sum("n_words")).first(), *moments.first())
-            lexicon = _lexicon(counts, folds, params)
             lone_score = float(np.median(lexicon.log_odds)) if len(lexicon.words) else 0.0
             law = ExtremeValueLaw.fit(*(round(total or 0, 9) for total in totals), lone_score)
             return cls(lexicon, law, _calibrate(_weigh(scanned, law, params.significance)), params)
