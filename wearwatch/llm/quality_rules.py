@@ -30,6 +30,8 @@ STATISTICS = {
     "asin(sqrt(n_digits / word_chars))": 0.1,
 }
 _GROUPING = ("lang", "source")
+# A document is judged within the first of these groups that is large enough.
+_LEVELS = {"peers": _GROUPING, "language": ("lang",), "corpus": ()}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class QualityParams:
 
     The estimates rest on the share ``support`` of a group, so up to the rest may be junk. The cut-off is the distance
     that the share ``false_rejections`` of normal data would exceed. A language and source with fewer than
-    ``min_group`` distinct vectors of statistics is judged with its language, and a language that small with the corpus.
+    ``min_group`` distinct vectors of statistics is judged with its language, and so small a language with the corpus.
     """
 
     min_words: int = 20
@@ -48,13 +50,13 @@ class QualityParams:
     min_group: int = 50
 
 
-def _groups() -> Column:
-    """The ids of a document's groups from narrow to wide: its language and source, its language, and everything."""
-    return F.array(*(F.xxhash64(F.to_json(F.struct(F.lit(width), *_GROUPING[:width]))) for width in (2, 1, 0)))
+def _groups() -> list[Column]:
+    """The id of a document's group at each level."""
+    return [F.xxhash64(F.to_json(F.struct(F.lit(level), *by))).alias(level) for level, by in _LEVELS.items()]
 
 
 def _verdicts(docs: DataFrame, params: QualityParams) -> DataFrame:
-    counted = materialize(with_counts(documents.texts(docs, documents.key(*_GROUPING), _groups().alias("groups"))))
+    counted = materialize(with_counts(documents.texts(docs, documents.key(*_GROUPING), *_groups())))
     point = ", ".join(f"{statistic} / {spread}D" for statistic, spread in STATISTICS.items())
     described = counted.selectExpr(
         "*",
@@ -63,14 +65,14 @@ def _verdicts(docs: DataFrame, params: QualityParams) -> DataFrame:
         f"if(base_failed, NULL, array({point})) AS point",
     )
     candidates = described.where("NOT base_failed")
-    points = candidates.select(F.explode("groups").alias("group"), "point")
+    points = candidates.select(F.explode(F.array(*_LEVELS)).alias("group"), "point")
     estimates = robust.fit_mcd(points, len(STATISTICS), params.support, params.min_group)
 
-    judged = described.withColumn("distance", F.lit(None).cast("double"))
-    for level in range(len(_GROUPING) + 1):
-        joined = judged.withColumn("group", F.col("groups")[level]).join(estimates, "group", "left")
-        distance = F.coalesce("distance", F.sqrt(robust.squared_distance(len(STATISTICS))))
-        judged = joined.withColumn("distance", distance).select(judged.columns)
+    judged = described
+    for level in _LEVELS:
+        judged = judged.join(estimates.toDF(level, f"{level}_estimate"), level, "left")
+    narrowest = F.coalesce(*(f"{level}_estimate" for level in _LEVELS))
+    judged = judged.withColumn("distance", F.sqrt(robust.squared_distance(F.col("point"), narrowest)))
     limit = robust.chi_square_quantile(1 - params.false_rejections, len(STATISTICS)) ** 0.5
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
 

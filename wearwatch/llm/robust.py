@@ -1,15 +1,16 @@
 """Minimum-covariance-determinant estimates for any number of groups of any size.
 
-Concentration steps (Rousseeuw and Van Driessen, 1999) run as Spark aggregations over all points: find the
-distance within which a group's nearest points lie, then take their mean and covariance. Both aggregate on
-the map side, so a hot group is no burden on any one task. The identity matrix is added to every covariance,
-as in the regularised estimator of Boudt and others (2020), so scale each coordinate to make 1 a negligible spread.
+A concentration step (Rousseeuw and Van Driessen, 1999) fits a mean and covariance to the points nearest to the
+last fit. Here it is one pass over all points, which lie in blocks of bounded size: each block sums its moments by
+*shell*, a narrow range of distances, Spark adds the blocks up, and a group's inner shells give its next estimate.
+The identity matrix is added to every covariance, as in the regularised estimator of Boudt and others (2020),
+so scale each coordinate to make 1 a negligible spread.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -18,13 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.sources.storage import materialize
+from wearwatch.sources.tables import arrow_schema
 
 # Estimates are broadcast for up to this many groups, and joined by shuffle beyond.
 BROADCAST_GROUPS = 20_000
-# Coordinates and log distances are rounded to this many steps per unit. Exact quantiles then need
-# little memory, and sums do not depend on the order in which they are added.
+BLOCK_POINTS = 4_096
+# Coordinates are rounded to this many steps per unit. Exact quantiles then need little memory,
+# and sums do not depend on the order in which they are added.
 GRID = 64
-_ESTIMATE = "center array<double>, whitening array<double>, log_determinant double"
+# Shells per factor of e in the squared distance.
+SHELLS = 16
+_GUESS = ("group", "start", "log_det", "center", "whitening")
+_SUMS = "group bigint, start int, before double, shell int, moments array<double>"
+_ESTIMATE = "group bigint, start int, before double, center array<double>, whitening array<double>, log_det double"
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -42,36 +49,61 @@ def _consistency(share: float, dimensions: int) -> float:
     return share / _cube_root_law(dimensions + 2).cdf(edge ** (1 / 3))
 
 
-def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of the column ``point`` under the columns ``center`` and ``whitening``."""
-    terms = (
-        " + ".join(f"whitening[{i * dimensions + j}] * (point[{j}] - center[{j}])" for j in range(i + 1))
-        for i in range(dimensions)
-    )
-    return F.expr(" + ".join(f"({term}) * ({term})" for term in terms))
+def squared_distance(point: Column, estimate: Column) -> Column:
+    """The squared Mahalanobis distance of a point, under a struct of a ``center`` and a flat ``whitening`` matrix."""
+
+    def total(last: Column, term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), last), F.lit(0.0), lambda so_far, index: so_far + term(index))
+
+    def whitened(i: Column) -> Column:
+        return total(i, lambda j: estimate.whitening[i * F.size(point) + j] * (point[j] - estimate.center[j]))
 
+    return total(F.array_size(point) - 1, lambda i: whitened(i) ** 2)
 
-def _estimate(points: DataFrame, dimensions: int, inflation: float, *carried: str) -> DataFrame:
-    """The mean, inverse Cholesky factor and log determinant of the points of each ``group`` and ``start``."""
-    rows, columns = np.tril_indices(dimensions)
-    products = [f"point[{i}]" for i in range(dimensions)] + [f"point[{i}] * point[{j}]" for i, j in zip(rows, columns)]
-    moments = F.expr(f"array({', '.join(f'avg({product})' for product in products)})")
-    summed = points.groupBy("group", "start", *carried).agg(moments.alias("moments"))
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_rows(rows: DataFrame, function: Callable[..., list[tuple]], ddl: str) -> DataFrame:
+    """Call ``function`` on the columns of each row, with arrays as numpy arrays. It returns any number of rows."""
+    schema = arrow_schema(ddl)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            means, squares = np.split(batch["moments"].flatten().to_numpy().reshape(len(batch), -1), [dimensions], 1)
-            covariance = np.zeros((len(batch), dimensions, dimensions))
-            covariance[:, rows, columns] = covariance[:, columns, rows] = squares - means[:, rows] * means[:, columns]
-            factor = np.linalg.cholesky(inflation * covariance + np.eye(dimensions))
-            estimate = {
-                "center": list(means),
-                "whitening": list(np.linalg.inv(factor).reshape(len(batch), -1)),
-                "log_determinant": 2 * np.log(np.diagonal(factor, axis1=1, axis2=2)).sum(axis=1),
-            }
-            yield pa.record_batch({name: batch[name] for name in batch.column_names[:-1]} | estimate)
+            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            yield pa.record_batch(list(zip(*(made for row in zip(*columns) for made in function(*row)))), schema=schema)
+
+    return rows.mapInArrow(apply, ddl)
+
+
+def _sum_by_shell(group, start, log_det, center: np.ndarray, whitening: np.ndarray, points: np.ndarray) -> list[tuple]:
+    """For each shell, the lower triangle of the sum of ``outer([1, *point], [1, *point])``."""
+    points = points.reshape(-1, len(center))
+    distances = np.square((points - center) @ whitening.reshape(len(center), -1).T).sum(axis=1)
+    order = np.argsort(distances)
+    shells, firsts = np.unique(np.ceil(SHELLS * np.log(distances[order] + 1e-3)).astype(int), return_index=True)
+    extended, (rows, columns) = np.insert(points[order], 0, 1, axis=1), np.tril_indices(len(center) + 1)
+    sums = np.add.reduceat(extended[:, rows] * extended[:, columns], firsts)
+    return [(group, start, log_det, shell, moments) for shell, moments in zip(shells, sums)]
+
+
+def _refit(blocks: DataFrame, estimates: DataFrame, dimensions: int, share: float, weigh: Callable) -> DataFrame:
+    """Fit each estimate again to about ``share`` of its points. ``weigh(shells, counts)`` says how much each counts."""
+    rows, columns = np.tril_indices(dimensions + 1)
+    inflation = _consistency(share, dimensions)
+
+    def solve(group, start, before, shells: np.ndarray, moments: np.ndarray) -> list[tuple]:
+        moments, means = moments.reshape(len(shells), -1), np.empty((dimensions + 1, dimensions + 1))
+        inner = weigh(shells, moments[:, 0]) @ moments
+        means[rows, columns] = means[columns, rows] = inner / inner[0]
+        center = means[0, 1:]
+        factor = np.linalg.cholesky(inflation * (means[1:, 1:] - np.outer(center, center)) + np.eye(dimensions))
+        return [(group, start, before, center, np.linalg.inv(factor).ravel(), 2 * np.log(factor.diagonal()).sum())]
 
-    return summed.mapInArrow(solve, f"{summed.drop('moments').schema.toDDL()}, {_ESTIMATE}")
+    paired = blocks.join(estimates, "group").selectExpr(*_GUESS, "flatten(points) AS points")
+    added = F.expr(f"array({', '.join(f'sum(moments[{index}])' for index in range(len(rows)))})").alias("moments")
+    shells = _map_rows(paired, _sum_by_shell, _SUMS).groupBy("group", "start", "before", "shell").agg(added)
+    outwards = F.sort_array(F.collect_list(F.struct("shell", "moments"))).alias("shells")
+    gathered = shells.groupBy("group", "start", "before").agg(outwards)
+    flat = gathered.selectExpr("* EXCEPT (shells)", "shells.shell", "flatten(shells.moments) AS moments")
+    return _map_rows(flat, solve, _ESTIMATE)
 
 
 def _starts(points: DataFrame, dimensions: int) -> DataFrame:
@@ -88,7 +120,7 @@ def _starts(points: DataFrame, dimensions: int) -> DataFrame:
             "n_points",
             "transform(quartiles, q -> q[1]) AS center",
             f"flatten(transform(quartiles, (q, i) -> transform(quartiles, (r, j) -> if(i = j, {axis}, 0)))) whitening",
-            "double('infinity') AS log_determinant",
+            "double('infinity') AS log_det",
         )
     )
 
@@ -102,31 +134,32 @@ def fit_mcd(
     tolerance: float = 0.02,
     reweighting: float = 0.975,
 ) -> DataFrame:
-    """The ``center`` and ``whitening`` matrix of each ``group`` with ``min_points`` distinct values of ``point``.
+    """The ``estimate`` of each ``group`` that has ``min_points`` distinct values of ``point``.
 
     The estimate describes the share ``support`` of a group whose covariance has the least determinant. Steps
     from two starts go on until no log determinant falls by more than ``tolerance``. The better result is then
-    fitted again to all points within its ``reweighting`` quantile. Equal points count once, so that
-    a flood of copies cannot pull the estimate onto itself, and points that tie at a cut-off are all inside.
-    The result carries a broadcast hint if it is small.
+    fitted again to all points within its ``reweighting`` quantile. Equal points count once, so that a flood
+    of copies cannot pull the estimate onto itself, and the points of the shell at the cut-off share what is left
+    of the support. The result carries a broadcast hint if it is small.
     """
-    on_grid = F.transform("point", lambda value: F.rint(value * GRID) / GRID)
-    points = materialize(points.select("group", on_grid.alias("point")).distinct())
-    estimates = materialize(_starts(points, dimensions).where(F.col("n_points") >= min_points))
-    small = F.broadcast if estimates.count() <= 2 * BROADCAST_GROUPS else lambda rows: rows
-    distance = squared_distance(dimensions)
+    sizes = materialize(points.groupBy("group").count().where(F.col("count") >= min_points))
+    small = F.broadcast if sizes.count() <= BROADCAST_GROUPS else lambda rows: rows
+    on_grid = points.withColumn("point", F.transform("point", lambda value: F.rint(value * GRID) / GRID))
+    block = F.pmod(F.xxhash64("point"), F.ceil(F.col("count") / BLOCK_POINTS))
+    dealt = on_grid.join(small(sizes), "group").groupBy("group", block)
+    blocks = materialize(dealt.agg(F.collect_set("point").alias("points")).select("group", "points"))
+    guesses = _starts(blocks.selectExpr("group", "explode(points) AS point"), dimensions)
+    estimates = guesses.where(F.col("n_points") >= min_points)
+
+    def nearest(_: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.clip((support * counts.sum() - counts.cumsum()) / counts + 1, 0, 1)
 
     for _ in range(max_steps):
-        previous = estimates.selectExpr("group", "start", "center", "whitening", "log_determinant AS before")
-        ranked = points.join(small(previous), "group").withColumn("shell", F.ceil(GRID * F.log(distance + 1e-6)))
-        cuts = ranked.groupBy("group", "start").agg(F.percentile("shell", support).alias("cut"))
-        nearest = ranked.join(small(cuts), ["group", "start"]).where("shell <= cut")
-        estimates = materialize(_estimate(nearest, dimensions, _consistency(support, dimensions), "before"))
-        if estimates.where(F.col("before") - F.col("log_determinant") > tolerance).isEmpty():
+        estimates = materialize(_refit(blocks, small(estimates), dimensions, support, nearest))
+        if estimates.where(F.col("before") - F.col("log_det") > tolerance).isEmpty():
             break
 
-    best = estimates.groupBy("group").agg(F.min(F.struct("log_determinant", "start", "center", "whitening")).alias("m"))
-    inliers = points.join(small(best.select("group", "m.*")), "group")
-    inliers = inliers.where(distance <= chi_square_quantile(reweighting, dimensions))
-    final = _estimate(inliers, dimensions, _consistency(reweighting, dimensions))
-    return small(materialize(final.select("group", "center", "whitening")))
+    best = estimates.groupBy("group").agg(F.min(F.struct("log_det", "start", "center", "whitening")).alias("best"))
+    edge = SHELLS * math.log(chi_square_quantile(reweighting, dimensions))
+    final = _refit(blocks, small(best.select("group", "best.*")), dimensions, reweighting, lambda at, _: at <= edge)
+    return small(materialize(final.select("group", F.struct("center", "whitening").alias("estimate"))))
