@@ -9,6 +9,7 @@ from tests.made_up import table, telemetry
 from wearwatch.models.autoencoder import Autoencoder
 from wearwatch.models.lstm import initial_weights
 from wearwatch.operators import alarms, evaluation
+from wearwatch.operators.blocks import Blocks
 from wearwatch.operators.features import Scaler
 from wearwatch.operators.series import UnitSeries
 from wearwatch.queries import comparison
@@ -28,7 +29,8 @@ STUMP = {
 
 def silent_network(window):
     """It reconstructs zeros, so its error is the mean square of sensors 1 and 2."""
-    return Autoencoder(Scaler(("sensor_1", "sensor_2"), (0.0, 0.0), (1.0, 1.0)), 3, 0 * initial_weights(2, 3, 0), window)
+    unscaled = Scaler(("sensor_1", "sensor_2"), (0.0, 0.0), (1.0, 1.0))
+    return Autoencoder(unscaled, 3, 0 * initial_weights(2, 3, 0), window)
 
 
 def unit(unit_id, cycles, loud=(), odd=(), level=4.0):
@@ -57,7 +59,16 @@ def test_a_quiet_row_ends_an_episode_but_a_gap_does_not(spark):
     rows = [(1, cycle, 60 - cycle, flag) for cycle, flag in flags] + [(2, 1, 0, False)]
     flagged = table(spark, "unit_id bigint, cycles bigint, rul bigint, anomaly_flag boolean", *rows)
     expected = [(1, 1, 2, 2, 59, False), (1, 4, 50, 2, 56, False), (1, 60, 60, 1, 0, True)]
-    assert tuples(alarms.episodes(flagged, ["unit_id"])) == expected
+    blocks = Blocks.plan(flagged, ["unit_id"])
+    assert tuples(alarms.episodes(blocks.assign(flagged), blocks)) == expected
+
+
+def test_an_episode_runs_on_through_any_number_of_blocks(cutting_spark):
+    flag = "id BETWEEN 5 AND 90 OR id BETWEEN 150 AND 250 AND id % 2 = 0 OR id > 280 AS anomaly_flag"
+    flagged = cutting_spark.range(1, 321).selectExpr("1L AS unit_id", "id AS cycles", "320 - id AS rul", flag)
+    blocks = Blocks.plan(flagged, ["unit_id"])
+    found = tuples(alarms.episodes(blocks.assign(flagged), blocks), "start_cycle", "end_cycle", "n_alarms")
+    assert found == [(5, 90, 86), *((cycle, cycle, 1) for cycle in range(150, 251, 2)), (281, 320, 40)]
 
 
 def test_the_best_cut_flags_equal_values_together_and_prefers_recall(spark):

@@ -85,10 +85,6 @@ class TrainingState:
     def weights(self) -> np.ndarray:
         return self.tensors[0]
 
-    @property
-    def update_size(self) -> int:
-        return self.tensors.size + 4
-
     def is_finished(self, params: AutoencoderParams) -> bool:
         return any(epoch["is_last"] for epoch in loss_history(self.losses, params))
 

@@ -5,17 +5,25 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import alarm_below, is_healthy, zscore
-from wearwatch.functions.values import denoised, named
+from wearwatch.functions.values import denoised, listed, named
 from wearwatch.operators.blocks import Blocks
 from wearwatch.operators.series import UnitSeries
 from wearwatch.operators.windows import rolling_means
 from wearwatch.parameters import ForestParams
-from wearwatch.sources.storage import materialize
 
 ALARM_COLUMNS = ("score_rolling", "score_mean", "score_std", "score_normalized", "anomaly_flag")
+# The columns of an episode, each as the aggregate of a value of its rows.
+_EPISODE = {
+    "start_cycle": ("min", "cycles"),
+    "end_cycle": ("max", "cycles"),
+    "n_alarms": ("sum", "1"),
+    "start_rul": ("max", "rul"),
+    "until_failure": ("max", "rul = 0"),
+}
 
 
 def smooth(series: UnitSeries, score: str, window: int) -> DataFrame:
@@ -76,21 +84,26 @@ def flag_against_own_start(series: UnitSeries, score: str, params: ForestParams
     return _with_flag(normalized, params.z_threshold)
 
 
-def episodes(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Condense flagged rows into unbroken runs. An unflagged row ends a run; a gap between cycles does not."""
-    flags = materialize(flags.select(*keys, "cycles", "rul", "anomaly_flag"))
-    blocks = Blocks.plan(flags, keys)
-    numbered = blocks.with_running_sums(blocks.assign(flags), n_quiet="int(NOT anomaly_flag)")
-    runs = aggregate(
-        numbered.where("anomaly_flag"),
-        [*keys, "n_quiet"],
-        start_cycle="min(cycles)",
-        end_cycle="max(cycles)",
-        n_alarms="count(*)",
-        start_rul="max(rul)",
-        until_failure="min(rul) = 0",
+def episodes(flags: DataFrame, blocks: Blocks) -> DataFrame:
+    """Condense flagged rows into unbroken runs. An unflagged row ends a run; a gap between cycles does not.
+
+    Runs are found within the ``block`` that each row has. Only those at the edge of a block are then joined up.
+    """
+    counted = flags.selectExpr(
+        "*",
+        f"count_if(NOT anomaly_flag) {blocks.over('ROWS UNBOUNDED PRECEDING')} AS n_quiet",
+        f"count_if(NOT anomaly_flag) {blocks.over_all()} AS block_quiet",
     )
-    return runs.drop("n_quiet")
+    # A block's first stretch is kept even without an alarm, so that the quiet rows of every block are counted.
+    stretches = aggregate(
+        counted.where("anomaly_flag OR n_quiet = 1").withColumn("run", F.expr("IF(anomaly_flag, n_quiet, 0)")),
+        [*blocks.keys, "block", "block_quiet", "run"],
+        **{name: f"{merge}({value}) FILTER (WHERE anomaly_flag)" for name, (merge, value) in _EPISODE.items()},
+    ).withColumn("inside", F.expr("IF(run IN (0, block_quiet), NULL, block)"))
+    order = f"OVER (PARTITION BY {listed(blocks.keys)}, inside ORDER BY block RANGE UNBOUNDED PRECEDING)"
+    numbered = stretches.withColumn("run", F.expr(f"run + sum(IF(run = 0, block_quiet, 0)) {order} - block_quiet"))
+    merged = {name: f"{merge}({name})" for name, (merge, _) in _EPISODE.items()}
+    return aggregate(numbered.where("n_alarms > 0"), [*blocks.keys, "inside", "run"], **merged).drop("inside", "run")
 
 
 def _with_flag(normalized: DataFrame, z_threshold: float) -> DataFrame:

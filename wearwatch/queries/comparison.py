@@ -63,7 +63,10 @@ def best_alarm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of alarms, to tell those that pass from those that last until failure."""
-    return alarms.episodes(_training_flags(Dataset(spark, data_dir)), ["detector", "unit_id"])
+    data = Dataset(spark, data_dir)
+    detectors, train = data.with_detectors(data.train)
+    runs = {name: alarms.episodes(flags, train.blocks) for name, flags in detectors.flag(train).items()}
+    return evaluation.by_detector(**runs)
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

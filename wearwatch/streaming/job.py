@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from wearwatch.schema import FEED_SCHEMA
@@ -97,15 +97,14 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only the first row with each key, ever.
 
     Spark shuffles a stream's copies before it drops them, so a flood of one message would land on
-    one task. They are therefore thinned out first where they are read.
+    one task. They are therefore thinned out first where they are read, for which only the keys leave the JVM.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(list(keys))).append_column("place", pa.array(np.arange(batch.num_rows)))
-            yield batch.take(places.group_by(list(keys), False).aggregate([("place", "min")])["place_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        return pa.array(~pa.table(list(columns), list(keys)).to_pandas().duplicated())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+    return stream.where(is_first.asNondeterministic()(*keys)).dropDuplicates(list(keys))
 
 
 def each_batch(
