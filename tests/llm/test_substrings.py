@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.made_up import ODD_ROWS, documents, prose
+from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
 from wearwatch.llm import queries, substrings
 from wearwatch.llm.substrings import ChunkingParams, deduplicate_passages, drop_repeated_passages
 
@@ -89,7 +89,7 @@ def test_odd_rows_stay_as_they_are(odd_docs, no_docs):
 
 
 def test_edited_documents_keep_their_columns_and_emptied_ones_go(spark, odd_docs):
-    more = [(30, prose("no id", 60)), *[(31, f"Über {prose('twice', 80)} ß", "xb", None)] * 2]
+    more = [(30, prose("no id", 60)), (2**62 + 1, LONG_TEXT), *[(31, f"Über {prose('twice', 80)} ß", "xb", None)] * 2]
     docs = odd_docs.unionByName(documents(spark, more), allowMissingColumns=True)
     kept = drop_repeated_passages(docs)
     assert kept.dtypes == docs.dtypes

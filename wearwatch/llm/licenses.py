@@ -72,11 +72,12 @@ class _Catalogue:
         )
 
 
-def _diagonals(docs: DataFrame, catalogue: _Catalogue) -> DataFrame:
-    """The votes for each document ``row``, template and diagonal, with the document's words around the diagonal.
+def _votes(docs: DataFrame, catalogue: _Catalogue) -> DataFrame:
+    """One row per vote, with its document's ``row`` number, the template, the diagonal and the words around that.
 
-    Each document also has one row without a template, made from a position before its first word,
-    so that a single pass over the texts accounts for the documents without votes too.
+    Each document also has one row without a template, made from a position before its first word, so that a
+    single pass over the texts accounts for the documents without votes too. A task that is run again may
+    number its rows differently, so the result must be written down before it is shuffled.
     """
     grams, widths = catalogue.grams, catalogue.widths
     words = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
@@ -88,21 +89,23 @@ def _diagonals(docs: DataFrame, catalogue: _Catalogue) -> DataFrame:
     hashes = " ".join(f"WHEN k = {k} THEN {_hash_gram('words', 'position', k)}" for k in widths)
     hashed = whole.withColumn("hash", F.expr(f"CASE WHEN position < 0 THEN NULL {hashes} END"))
     votes = hashed.join(F.broadcast(grams), ["hash", "k"], "left").where("position < 0 OR template IS NOT NULL")
-    placed = votes.selectExpr(
-        "*",
+    return votes.selectExpr(
+        "row",
+        "doc_id",
+        "n_words",
+        "template",
         "position - at AS diagonal",
         "greatest(0, diagonal - max_edits) AS origin",
         "array_join(slice(words, origin + 1, length + 2 * max_edits), ' ') AS around",
     )
-    tallied = placed.groupBy("row", "doc_id", "n_words", "template", "diagonal", "origin", "around")
-    return tallied.agg(F.count("*").alias("votes"))
 
 
-def _bands(diagonals: DataFrame, catalogue: _Catalogue) -> DataFrame:
-    """Merge each diagonal with the neighbours that its template's allowance of edits can reach.
+def _bands(votes: DataFrame, catalogue: _Catalogue) -> DataFrame:
+    """Count each diagonal's votes, and merge it with the neighbours that its template's allowed edits can reach.
 
     A band forms around each diagonal that has the most votes of its neighbourhood, the first of equals.
     """
+    diagonals = votes.groupBy(votes.drop("doc_id").columns).agg(F.count("*").alias("votes"))
     voted, reach = diagonals.join(F.broadcast(catalogue.templates), "template"), catalogue.most_edits
     neighbours = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-reach, reach)
     near = voted.withColumn("band", F.collect_list(F.struct("diagonal", "votes")).over(neighbours))
@@ -147,10 +150,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
     or repeated ids are scanned on their own. Other columns are ignored, and an empty table gives no rows.
     """
     catalogue = _Catalogue.of(docs.sparkSession, templates, k)
-    diagonals = materialize(_diagonals(docs, catalogue))
-    found = _verified(_bands(diagonals, catalogue)).groupBy("row").agg(F.collect_list("match").alias("found"))
+    votes = materialize(_votes(docs, catalogue))
+    found = _verified(_bands(votes, catalogue)).groupBy("row").agg(F.collect_list("match").alias("found"))
     return (
-        diagonals.where("template IS NULL")
+        votes.where("template IS NULL")
         .join(found, "row", "left")
         .selectExpr(
             "doc_id",

@@ -138,7 +138,8 @@ def links(distinct: DataFrame, params: SimHashParams = SimHashParams()) -> DataF
 
     n_tasks = task_count(distinct.sparkSession, distinct.count() * _BYTES)
     postings = _short_lists(distinct, params).repartition(n_tasks, *_LIST, "tile")
-    lists = postings.groupBy(*_LIST, "tile").agg(F.collect_list("fingerprint").alias("members"))
+    # Sorted, so that a task that is run again picks the same links as the attempt that others may have read.
+    lists = postings.groupBy(*_LIST, "tile").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     return lists.where("size(members) > 1").select("members").mapInArrow(tally, "a bigint, b bigint")
 
 

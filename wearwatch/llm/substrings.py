@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -81,24 +82,24 @@ def _chunk_texts(texts: pa.Array, params: ChunkingParams) -> tuple[np.ndarray, .
     return counts, digests.view(np.int64), starts.astype(np.int32), np.diff(edges).astype(np.int16)
 
 
-def _distinct_in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for each key, in the order in which Spark sorts keys."""
-    doc_id, content = batch["key"].flatten()
-    fields = [doc_id.is_valid().cast(pa.int64()), doc_id.fill_null(0), content]
-    return batch.take(np.unique(np.stack(fields, axis=1), axis=0, return_index=True)[1])
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each key of a sorted batch."""
+    keys = batch["key"].to_pylist()
+    return batch.filter([key != previous for previous, key in pairwise([None, *keys])])
 
 
 def chunks(docs: DataFrame, params: ChunkingParams = ChunkingParams()) -> DataFrame:
     """Every chunk's document ``key``, ``digest``, ``start`` and ``length`` in bytes.
 
     ``seen`` and ``seen_again`` tell that the same batch holds the digest earlier, or later, in document order.
+    Sorting gives that order, and the same batches again if a task is lost.
     """
-    rows = documents.texts(docs, documents.key())
+    rows = documents.texts(docs, documents.key()).sortWithinPartitions("key")
     schema = StructType([rows.schema["key"], *StructType.fromDDL(_CHUNK)])
     names = schema.names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_distinct_in_order, batches):
+        for batch in map(_without_repeated_rows, batches):
             parts = [_chunk_texts(part["text"], params) for part in slices(batch)]
             counts, digest, start, length = map(np.concatenate, zip(*parts))
             seen, seen_again = (pd.Index(digest).duplicated(keep) for keep in ("first", "last"))
