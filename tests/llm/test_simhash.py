@@ -74,9 +74,10 @@ def test_no_link_is_lost_in_long_lists_or_tiles(spark, params):
     assert groups_of(connected_components(edges)) == {group for group in expected if len(group) > 1}
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("last_edges", [0, 20])
+def test_components_of_a_long_chain_and_a_hub(spark, last_edges):
     edges = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1500)] + [(-1, -2), (-2, -1)]
-    found = groups_of(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")))
+    found = groups_of(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), last_edges))
     assert found == {frozenset(range(201)), frozenset(range(1000, 1500)), frozenset([-1, -2])}
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +21,32 @@ def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = 1 << 16) -> DataFrame:
     """For every ``node`` at an end of the edges ``(a, b)``, its ``component``, which is named after one of its nodes.
 
-    Each round merges every node into the first of itself and its neighbours in a new hash order, which
+    Each pass merges every node into the first of itself and its neighbours in a new hash order, which
     shrinks the graph geometrically whatever its shape (Lacki, Mirrokni and Wlodarczyk, 2018). The choice is
-    an aggregate with a map-side part, so a hub's edges never meet in one task. Every round is written down.
+    an aggregate with a map-side part, so a hub's edges never meet in one task. Every pass is written down.
+    Once a pass leaves at most ``last_edges`` edges, a megabyte by default, one task finishes those.
     """
-    merges = []
-    edges = materialize(_undirected(edges))
-    while not edges.isEmpty():
+    merges, edges = [], materialize(_undirected(edges))
+    while not merges or edges.count() > last_edges:
         merges.append(materialize(_first_neighbours(edges, len(merges))))
         edges = materialize(_undirected(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
     for earlier in reversed(merges):
         labels = _renamed(earlier, "component", labels)
     return labels.select("node", "component")
 
 
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack(batch.columns) for batch in batches]:
+        nodes, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        roots = np.arange(len(nodes))
+        join_trees(roots, *numbered.reshape(2, -1))
+        yield pa.record_batch([nodes, nodes[roots]], names=["node", "component"])
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
