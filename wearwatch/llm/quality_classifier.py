@@ -12,12 +12,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm import documents
+from wearwatch.llm.batches import flat_bytes
 from wearwatch.llm.text_statistics import with_counts
 from wearwatch.sources.storage import materialize
 
@@ -35,7 +37,8 @@ STATISTICS = {
     "capital_share": "n_capitals / greatest(1, word_chars)",
     "digit_share": "n_digits / greatest(1, word_chars)",
 }
-_EXAMPLES_PER_TASK = 16_384
+_EXAMPLES_AT_ONCE = 16_384
+_NEWTON_STEPS, _SWEEPS, _TOLERANCE = 25, 100, 1e-3
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -67,9 +70,49 @@ def _with_statistics(texts: DataFrame) -> DataFrame:
     return with_counts(texts).selectExpr(*carried, *(f"{sql} AS {name}" for name, sql in STATISTICS.items()))
 
 
-def _as_features(examples: DataFrame, expressions: list[str]) -> DataFrame:
-    values = F.expr(f"array({', '.join(f'double({expression})' for expression in expressions)})")
-    return examples.select("label", array_to_vector(values).alias("features"))
+def _candidate_rules(examples: DataFrame, n_examples: int, params: RuleParams) -> list[str]:
+    """The rules of a random forest, shortest first."""
+    # The trees draw their samples by partition and position, so both are made a function of the data.
+    dealt = examples.repartition(math.ceil(n_examples / _EXAMPLES_AT_ONCE), *examples.columns)
+    vectors = dealt.sortWithinPartitions(examples.columns).withColumn("features", array_to_vector(F.array(*STATISTICS)))
+    forest = RandomForestClassifier(
+        numTrees=params.n_trees, maxDepth=params.max_depth, maxBins=params.thresholds, seed=params.seed
+    ).fit(vectors)
+    rules = {rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)}
+    return sorted(rules, key=lambda rule: (rule.count(" AND "), rule))
+
+
+def _patterns(examples: DataFrame, rules: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All that a regression needs of the sample: which rules hold together, how often, and how often with label 1."""
+    pattern = F.expr(f"concat({', '.join(f'if({rule}, X"01", X"00")' for rule in rules)})").alias("pattern")
+    counts = examples.groupBy(pattern).agg(F.count("*").alias("n_all"), F.sum("label").alias("n_good"))
+    table = counts.toArrow().sort_by("pattern")
+    holds, _ = flat_bytes(table["pattern"].combine_chunks())
+    return holds.reshape(-1, len(rules)), table["n_all"].to_numpy(), table["n_good"].to_numpy()
+
+
+def lasso_logistic(holds: np.ndarray, n_all: np.ndarray, n_good: np.ndarray, penalty: float) -> np.ndarray:
+    """The intercept and weights that minimise the mean log loss plus ``penalty`` times the weights' absolute sum.
+
+    Coordinate descent on successive quadratic approximations (Friedman, Hastie and Tibshirani, 2010).
+    """
+    design = np.insert(holds, 0, 1, axis=1)
+    weights = np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        gradient, curvature, before = 0, 0, weights.copy()
+        for first in range(0, len(design), _EXAMPLES_AT_ONCE):
+            x, n, good = (part[first : first + _EXAMPLES_AT_ONCE].astype(float) for part in (design, n_all, n_good))
+            probability = 0.5 + 0.5 * np.tanh(x @ weights / 2)
+            gradient += x.T @ (n * probability - good) / n_all.sum()
+            curvature += (x.T * (n * np.maximum(probability * (1 - probability), 1e-5))) @ x / n_all.sum()
+        for j in np.tile(np.arange(len(weights)), _SWEEPS).tolist():
+            pull = weights[j] * curvature[j, j] - gradient[j]
+            if change := math.copysign(max(abs(pull) - penalty * (j > 0), 0), pull) / curvature[j, j] - weights[j]:
+                weights[j] += change
+                gradient += change * curvature[j]
+        if np.abs(weights - before).max() < _TOLERANCE:
+            break
+    return weights
 
 
 @dataclass(frozen=True)
@@ -84,21 +127,14 @@ class RuleEnsemble:
         """Learn from ``labels`` as in ``documents.labelled_texts``. Without both classes, all texts score alike."""
         examples = materialize(_with_statistics(documents.labelled_texts(docs, labels, params.max_examples)))
         n_examples, n_good = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        prior = cls(math.log((n_good + 1) / (n_examples - n_good + 1)), {})
-        if n_good in (0, n_examples):
-            return prior
-        # The trees draw their samples by partition and position, so both are made a function of the data.
-        dealt = examples.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK), *examples.columns)
-        forest = RandomForestClassifier(
-            numTrees=params.n_trees, maxDepth=params.max_depth, maxBins=params.thresholds, seed=params.seed
-        ).fit(_as_features(dealt.sortWithinPartitions(*examples.columns), list(STATISTICS)))
-        rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)})
+        rules = _candidate_rules(examples, n_examples, params) if 0 < n_good < n_examples else []
         if not rules:
-            return prior
-        lasso = LogisticRegression(regParam=params.penalty, elasticNetParam=1.0, standardization=False, tol=1e-4)
-        rules = _distinguishable(examples, rules)
-        model = lasso.fit(_as_features(examples, rules))
-        return cls(model.intercept, {rule: float(w) for rule, w in zip(rules, model.coefficients.toArray()) if w})
+            return cls(math.log((n_good + 1) / (n_examples - n_good + 1)), {})
+        holds, *counts = _patterns(examples, rules)
+        # Of rules that hold for the very same examples only the shortest stays, or they would share one weight.
+        kept = sorted({holds[:, number].tobytes(): number for number in reversed(range(len(rules)))}.values())
+        intercept, *weights = lasso_logistic(holds[:, kept], *counts, params.penalty).tolist()
+        return cls(intercept, {rules[number]: weight for number, weight in zip(kept, weights) if weight})
 
     def column(self) -> Column:
         """The probability of label 1, from the columns named in ``STATISTICS``."""
@@ -113,12 +149,3 @@ class RuleEnsemble:
         """
         described = _with_statistics(documents.texts(docs, documents.doc_id()))
         return described.select("doc_id", self.column().alias("score"))
-
-
-def _distinguishable(examples: DataFrame, rules: list[str]) -> list[str]:
-    """Of rules that hold for the very same examples, keep the shortest; the lasso would spread a weight over all."""
-    marked = examples.withColumn("mark", F.xxhash64(*examples.columns)).distinct()
-    tested = marked.selectExpr("mark", f"posexplode(array({', '.join(rules)})) AS (rule, holds)").where("holds")
-    signatures = dict(tested.groupBy("rule").agg(F.bit_xor("mark")).collect())
-    longest_first = sorted(signatures, key=lambda number: (-rules[number].count(" AND "), number))
-    return sorted({signatures[number]: rules[number] for number in longest_first}.values())
