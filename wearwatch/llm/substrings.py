@@ -40,14 +40,17 @@ class ChunkingParams:
 
     A chunk ends where the top ``mask_bits`` of the hash are clear, unless they also were in the ``min_bytes``
     before; that rule looks at nearby bytes only, so no cut depends on an earlier one. A chunk also ends at
-    ``max_bytes``. The defaults give chunks of about 45 bytes, and so several to each 50 words. A run of
-    repeated chunks grows by up to ``reach_bytes`` at each end.
+    ``max_bytes``. The defaults give chunks of about 45 bytes, and so several to each 50 words.
+
+    Short chunks also repeat by chance. So a run of repeats counts from its first to its last chunk of
+    ``anchor_bytes`` or more, and grows from there by up to ``reach_bytes`` at each end.
     """
 
     min_words: int = 50
     mask_bits: int = 4
     min_bytes: int = 16
     max_bytes: int = 256
+    anchor_bytes: int = 32
     reach_bytes: int = 384
 
 
@@ -122,62 +125,49 @@ def shared_chunks(all_chunks: DataFrame) -> DataFrame:
     return shared.selectExpr("key", "digest", "start", "start + length AS end", "rank = 1 AND NOT seen AS original")
 
 
-def _run_ends(shared: DataFrame) -> DataFrame:
+def _run_ends(shared: DataFrame, anchor_bytes: int) -> DataFrame:
     """Two rows for each run of repeats: where it ``opens`` or closes, ``at`` which byte, with which ``digest``."""
-    repeats = F.array_sort(F.collect_set(F.struct("start", "end", "digest")))
-    opening = "filter(repeats, (chunk, i) -> NOT get(repeats, i - 1).end <=> chunk.start)"
-    closing = "filter(repeats, (chunk, i) -> NOT get(repeats, i + 1).start <=> chunk.end)"
-    return (
-        shared.where("NOT original")
-        .groupBy("key")
-        .agg(repeats.alias("repeats"))
-        .selectExpr(
-            "key",
-            f"""inline(concat(
-                transform({opening}, chunk -> struct(true AS opens, chunk.start AS at, chunk.digest AS digest)),
-                transform({closing}, chunk -> struct(false AS opens, chunk.end AS at, chunk.digest AS digest))))""",
-        )
-    )
+    repeats = shared.where("NOT original").repartition("key").distinct()
+    # The bytes before a chunk that are not repeats are equally many throughout its run.
+    in_runs = repeats.withColumn("run", F.expr("end - sum(end - start) OVER (PARTITION BY key ORDER BY start)"))
+    first, last = "min(struct(true opens, start at, digest))", "max(struct(false opens, end at, digest))"
+    anchors = in_runs.where(f"end - start >= {anchor_bytes}").groupBy("key", "run")
+    return anchors.agg(F.expr(f"array({first}, {last})").alias("ends")).selectExpr("key", "inline(ends)")
 
 
 def _contexts(texts: DataFrame, shared: DataFrame, ends: DataFrame, reach: int) -> DataFrame:
     """The bytes before the original of each chunk that opens a run, and after that of each that closes one."""
     wanted = shared.where("original").join(ends.select("digest", "opens").distinct(), "digest")
-    first = F.expr(f"if(opens, greatest(0, start - {reach}), end)").alias("first")
-    size = F.expr(f"if(opens, least(start, {reach}), {reach})").alias("size")
+    # Positions in the text with a blank added at either end.
+    first = F.expr(f"if(opens, greatest(0, start + 1 - {reach}), end + 1)").alias("first")
+    size = F.expr(f"if(opens, least(start + 1, {reach}), {reach})").alias("size")
     requests = wanted.groupBy("key").agg(F.collect_set(F.struct("digest", "opens", first, size)).alias("requests"))
-    sources = texts.join(requests, "key").select(F.col("text").cast("binary").alias("data"), "requests")
+    sources = texts.join(requests, "key").selectExpr("binary(' ' || text || ' ') AS data", "requests")
     cut = sources.selectExpr("data", "inline(requests)")
     return cut.selectExpr("digest", "opens", "substr(data, first + 1, size) AS context")
 
 
 def repeated_spans(data: bytes, ends: list[dict], min_words: int) -> list[tuple[int, int]]:
-    """Grow the runs while they agree with their originals, and return the long ones as byte spans of whole words."""
-    plain = data.translate(_SAME_BLANKS)
+    """Grow the runs while they agree with their originals, and return the long ones as byte spans of whole words.
+
+    A word is whole if the blanks on both its sides agree too. A span takes the blank after each word with it.
+    """
+    plain = b" " + data.translate(_SAME_BLANKS) + b" "
     grown = []
     for opening, closing in zip(ends[::2], ends[1::2]):
-        start, end = opening["at"], closing["at"]
+        start, end = opening["at"] + 1, closing["at"] + 1
         before, after = (side["context"].translate(_SAME_BLANKS) for side in (opening, closing))
         start -= len(commonprefix([plain[max(0, start - len(before)) : start][::-1], before[::-1]]))
         end += len(commonprefix([plain[end : end + len(after)], after]))
-        if len(plain[start:end].split()) >= min_words:
-            grown.append((start, end))
+        if len(plain[start:end].split()) >= min_words and plain.count(b" ", start, end) > 1:
+            grown.append((plain.find(b" ", start), min(plain.rfind(b" ", 0, end), len(data))))
     merged = []
     for start, end in sorted(grown):
         if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return [(start, end) for start, end in (_whole_words(plain, *span) for span in merged) if start < end]
-
-
-def _whole_words(plain: bytes, start: int, end: int) -> tuple[int, int]:
-    """Shrink a span to the words that lie wholly in it, each with the blank that follows it."""
-    if start > 0:
-        start = plain.find(b" ", start - 1) + 1 or end
-    if end < len(plain):
-        end = plain.rfind(b" ", 0, end + 1) + 1
-    return start, end
+            start, earlier_end = merged.pop()
+            end = max(end, earlier_end)
+        merged.append((start, end))
+    return merged
 
 
 def _edit(data: bytes, ends: list[dict], min_words: int) -> dict | None:
@@ -197,7 +187,7 @@ def _texts_with_runs(docs: DataFrame, params: ChunkingParams) -> DataFrame:
     Both joins with the texts are in one plan, so they read the same shuffle.
     """
     shared = materialize(shared_chunks(chunks(docs, params)))
-    ends = materialize(_run_ends(shared))
+    ends = materialize(_run_ends(shared, params.anchor_bytes))
     texts = docs.select(documents.key(), documents.text()).dropDuplicates(["key"])
     compared = ends.join(_contexts(texts, shared, ends, params.reach_bytes), ["digest", "opens"])
     runs = compared.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("at", "context"))).alias("ends"))
