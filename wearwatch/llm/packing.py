@@ -79,6 +79,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, params: PackingParams = Pac
     """Each document's ``token_ids`` and end id, cut into full sequences and a rest if they exceed one sequence.
 
     ``piece`` counts from 0, ``start`` is the number of the document's ids before the piece, and ``length`` its own.
+    ``ids_crc32`` is the checksum of its ``token_ids``.
     """
     tokenizer, schema = tokenizing.SharedTokenizer(docs.sparkSession, tokenizer_path), arrow_schema(_PIECE)
 
@@ -93,31 +94,40 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, params: PackingParams = Pac
                 token_ids = tokenizing.id_bytes(ids, offsets_of(length))
                 yield pa.record_batch([part["doc_id"].take(row), piece, start, length, token_ids], schema=schema)
 
-    return documents.texts(docs, documents.doc_id()).mapInArrow(cut, _PIECE)
+    pieces = documents.texts(docs, documents.doc_id()).mapInArrow(cut, _PIECE)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def place_pieces(pieces: DataFrame, n_documents: int, params: PackingParams = PackingParams()) -> DataFrame:
     """Add to the pieces of ``n_documents`` documents their ``sequence_id``, and their ``offset`` in that sequence.
 
-    A hash deals the pieces into waves and the waves to packers, one task each, so neither a task's size
-    nor the result depends on how the input is partitioned. A wave arrives longest piece first, which lets
-    short pieces plug the gaps before their bins close: about 0.1% of the room is wasted instead of 1.5%.
+    A hash deals the pieces into waves and the waves to packers, so the result does not depend on how the input
+    is partitioned. A wave arrives longest piece first, which lets short pieces plug the gaps before their bins
+    close: about 0.1% of the room is wasted instead of 1.5%. ``token_ids`` are only carried along, so leave them out
+    if the layout is all that is needed.
     """
     n_waves = max(1, math.ceil(n_documents / params.wave_documents))
     n_packers = math.ceil(n_waves / params.waves_per_packer)
-    identity = ("doc_id", "piece", "token_ids")
-    dealt = pieces.withColumn("wave", F.pmod(F.xxhash64(*identity), F.lit(n_waves)))
-    queues = dealt.repartitionById(n_packers, (F.col("wave") % n_packers).cast("int"))
+    n_tasks = min(n_packers, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    identity = ("doc_id", "piece", "ids_crc32")
+    wave = F.pmod(F.xxhash64(*identity), F.lit(n_waves))
+    dealt = pieces.withColumns({"wave": wave, "packer": (wave % n_packers).cast("int")})
+    arrival = ("packer", "wave", F.desc("length"), *identity)
+    queues = dealt.repartitionById(n_tasks, "packer").sortWithinPartitions(*arrival)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = BestFit(params.capacity, params.open_bins)
+        current, bins = None, None
         for batch in batches:
-            number, offset = np.array([bins.place(length) for length in batch["length"].to_pylist()]).T
-            sequence_id = number * n_packers + batch["wave"].to_numpy() % n_packers
-            yield batch.drop_columns("wave").append_column("sequence_id", sequence_id).append_column("offset", offset)
-
-    schema = StructType(pieces.schema.fields + StructType.fromDDL(_PLACE).fields)
-    return queues.sortWithinPartitions("wave", F.desc("length"), *identity).mapInArrow(place, schema)
+            places = []
+            for packer, length in zip(batch["packer"].to_pylist(), batch["length"].to_pylist()):
+                if packer != current:
+                    current, bins = packer, BestFit(params.capacity, params.open_bins)
+                number, offset = bins.place(length)
+                places.append((number * n_packers + packer, offset))
+            carried = batch.drop_columns(["wave", "packer"])
+            yield pa.record_batch([*carried.columns, *zip(*places)], [*carried.column_names, "sequence_id", "offset"])
+
+    return queues.mapInArrow(place, StructType(pieces.schema.fields + StructType.fromDDL(_PLACE).fields))
 
 
 def pack(docs: DataFrame, tokenizer_path: str, params: PackingParams = PackingParams()) -> DataFrame:
