@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.llm import decontamination, packing, quality_rules, simhash, substrings
-from wearwatch.llm.queries import PACKING_TOKENIZER, ids_checksum, table
+from wearwatch.llm.queries import PACKING_TOKENIZER, table
 from wearwatch.llm.tokenizing import tokenizer_file
 from wearwatch.session import build_session
 from wearwatch.sources.storage import scratch_folder, scratch_scope
@@ -43,9 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its token ids and its place in a sequence. An empty text is just the end id."""
-    return packing.pack(docs, tokenizer_file(PACKING_TOKENIZER)).select(
-        "doc_id", "piece", "start", "length", ids_checksum(), "sequence_id", "offset", "token_ids"
-    )
+    return packing.pack(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
 STAGES = [
