@@ -44,6 +44,11 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory, small_data):
     return made_up.write_odd_dataset(tmp_path_factory.mktemp("odd"), small_data)

@@ -6,7 +6,11 @@ import pytest
 from pytest import approx
 
 from tests.checks import clean_readings, f1_of, reconstruction_errors, run_sql, windows_of
+from wearwatch.models.detectors import AutoencoderDetector, ForestDetector
+from wearwatch.operators.series import UnitSeries
 from wearwatch.queries import ingestion_sql, sensors_sql, training
+from wearwatch.queries.dataset import Dataset
+from wearwatch.sources.tables import read_table
 
 ON_SMALL_DATA = (
     "autoencoder_grid_search",
@@ -157,5 +161,17 @@ def test_a_study_of_files_accounts_for_every_unit(result, medium_data, detector)
 
     fleets = result(f"{detector}_per_fleet").set_index("fleet_id")
     assert fleets["n_rows"].to_dict() == trained.groupby("fleet_id")["n_rows"].sum().to_dict()
-    sizeable = fleets[trained.groupby("fleet_id").size() >= 10]
-    assert len(sizeable) and sizeable["f1"].min() >= LEAST_F1[detector] and pooled_f1(fleets) >= LEAST_F1[detector]
+    assert pooled_f1(fleets) >= LEAST_F1[detector]
+
+
+@pytest.mark.parametrize("kind", [ForestDetector, AutoencoderDetector], ids=LEAST_F1)
+def test_every_sizeable_fleet_gets_a_good_detector_and_the_one_it_would_get_alone(spark, large_data, kind):
+    fleets = getattr(training, f"{kind.NAME}_per_fleet")(spark, large_data).toPandas().set_index("fleet_id")
+    readings = read_table(spark, Dataset(spark, large_data).ingested_training_fleets())
+    n_units = readings.select("fleet_id", "unit_id").distinct().toPandas()["fleet_id"].value_counts()
+    sizeable = fleets.loc[n_units[n_units >= 10].index]
+    assert len(sizeable) > 1 and sizeable["f1"].min() >= LEAST_F1[kind.NAME]
+
+    largest = sizeable["n_rows"].idxmax()
+    _, flags = kind.fit_and_flag(UnitSeries.of(readings.where(f"fleet_id = {largest}"), window=20))
+    assert sizeable.loc[largest, "n_rows":"fn"].tolist() == counts_of(flags.toPandas())
