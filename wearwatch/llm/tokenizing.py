@@ -80,6 +80,8 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and the offsets of the texts in them."""
         encoded = self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+        # The memory of words is copied as it grows, and Arrow would hold on to the space of every old copy.
+        pa.default_memory_pool().release_unused()
         offsets = encoded.offsets.to_numpy()
         return np.insert(encoded.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
