@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.llm.hot_keys import HotKeys
 from wearwatch.sources.storage import materialize
 
 
@@ -26,17 +27,19 @@ def connected_components(edges: DataFrame, last_edges: int = 1 << 16) -> DataFra
 
     Each pass merges every node into the first of itself and its neighbours in a new hash order, which
     shrinks the graph geometrically whatever its shape (Lacki, Mirrokni and Wlodarczyk, 2018). The choice is
-    an aggregate with a map-side part, so a hub's edges never meet in one task. Every pass is written down.
-    Once a pass leaves at most ``last_edges`` edges, a megabyte by default, one task finishes those.
+    an aggregate with a map-side part and the renaming splits hubs, so a hub's edges never meet in one task.
+    Every pass is written down. Once one leaves at most ``last_edges`` edges, a megabyte by default, a task ends it.
     """
-    merges, edges = [], materialize(_undirected(edges))
-    while not merges or edges.count() > last_edges:
-        merges.append(materialize(_first_neighbours(edges, len(merges))))
-        edges = materialize(_undirected(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+    passes, edges = [], materialize(_undirected(edges))
+    while not passes or edges.count() > last_edges:
+        hubs = HotKeys.of(edges.selectExpr("explode(array(a, b)) AS node"), ["node"])
+        merged = materialize(_first_neighbours(edges, len(passes)))
+        edges = materialize(_undirected(_renamed(edges, ["a", "b"], merged, hubs)))
+        passes.append((merged, hubs))
     labels = edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
-    for earlier in reversed(merges):
-        labels = _renamed(earlier, "component", labels)
-    return labels.select("node", "component")
+    for merged, hubs in reversed(passes):
+        labels = _renamed(merged, ["component"], labels, hubs)
+    return labels
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +64,12 @@ def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("first", "rank").alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with what they were merged into, if anything."""
-    joined = rows.join(merged.select(F.col("node").alias(column), F.col("component").alias("merged")), column, "left")
-    return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")
+def _renamed(rows: DataFrame, columns: list[str], merged: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace the nodes in ``columns`` with what they were merged into, if anything.
+
+    The old names stay until the last join, since rows that had become equal could not be dealt apart.
+    """
+    joined = rows
+    for column in columns:
+        joined = hubs.join(joined, merged.toDF(column, f"new_{column}"), [column], "left")
+    return joined.withColumns({column: F.coalesce(f"new_{column}", column) for column in columns}).select(rows.columns)

@@ -64,13 +64,13 @@ def _verdicts(docs: DataFrame, params: QualityParams) -> DataFrame:
         " AS base_failed",
         f"if(base_failed, NULL, array({point})) AS point",
     )
-    candidates = described.where("NOT base_failed")
-    points = candidates.select(F.explode(F.array(*_LEVELS)).alias("group"), "point")
+    members = described.withColumn("group", F.explode(F.array(*_LEVELS)))
+    points = members.where("NOT base_failed").select("group", "point")
     estimates = robust.fit_mcd(points, len(STATISTICS), params.support, params.min_group)
 
-    judged = described
+    judged, join = described, robust.group_join(members, estimates.count())
     for level in _LEVELS:
-        judged = judged.join(estimates.toDF(level, f"{level}_estimate"), level, "left")
+        judged = join(judged, estimates.toDF(level, f"{level}_estimate"), [level], "left")
     narrowest = F.coalesce(*(f"{level}_estimate" for level in _LEVELS))
     judged = judged.withColumn("distance", F.sqrt(robust.squared_distance(F.col("point"), narrowest)))
     limit = robust.chi_square_quantile(1 - params.false_rejections, len(STATISTICS)) ** 0.5

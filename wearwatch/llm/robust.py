@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.llm.hot_keys import HotKeys
 from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import arrow_schema
 
-# Estimates are broadcast for up to this many groups, and joined by shuffle beyond.
+# Estimates are broadcast for up to this many groups, and beyond that joined by a shuffle that splits large groups.
 BROADCAST_GROUPS = 20_000
 BLOCK_POINTS = 4_096
 # Coordinates are rounded to this many steps per unit. Exact quantiles then need little memory,
@@ -61,6 +62,13 @@ def squared_distance(point: Column, estimate: Column) -> Column:
     return total(F.array_size(point) - 1, lambda i: whitened(i) ** 2)
 
 
+def group_join(members: DataFrame, n_groups: int) -> Callable[..., DataFrame]:
+    """A function like ``HotKeys.join``, for giving the ``members`` of each ``group`` its rows of a table."""
+    if n_groups > BROADCAST_GROUPS:
+        return HotKeys.of(members, ["group"]).join
+    return lambda rows, table, on, how="inner": rows.join(F.broadcast(table), on, how)
+
+
 def _map_rows(rows: DataFrame, function: Callable[..., list[tuple]], ddl: str) -> DataFrame:
     """Call ``function`` on the columns of each row, with arrays as numpy arrays. It returns any number of rows."""
     schema = arrow_schema(ddl)
@@ -84,8 +92,11 @@ def _sum_by_shell(group, start, log_det, center: np.ndarray, whitening: np.ndarr
     return [(group, start, log_det, shell, moments) for shell, moments in zip(shells, sums)]
 
 
-def _refit(blocks: DataFrame, estimates: DataFrame, dimensions: int, share: float, weigh: Callable) -> DataFrame:
-    """Fit each estimate again to about ``share`` of its points. ``weigh(shells, counts)`` says how much each counts."""
+def _refit(guessed: DataFrame, dimensions: int, share: float, weigh: Callable) -> DataFrame:
+    """From blocks joined with their group's estimates, fit each estimate again to about ``share`` of its points.
+
+    ``weigh(shells, counts)`` says how much each shell counts.
+    """
     rows, columns = np.tril_indices(dimensions + 1)
     inflation = _consistency(share, dimensions)
 
@@ -97,7 +108,7 @@ def _refit(blocks: DataFrame, estimates: DataFrame, dimensions: int, share: floa
         factor = np.linalg.cholesky(inflation * (means[1:, 1:] - np.outer(center, center)) + np.eye(dimensions))
         return [(group, start, before, center, np.linalg.inv(factor).ravel(), 2 * np.log(factor.diagonal()).sum())]
 
-    paired = blocks.join(estimates, "group").selectExpr(*_GUESS, "flatten(points) AS points")
+    paired = guessed.selectExpr(*_GUESS, "flatten(points) AS points")
     added = F.expr(f"array({', '.join(f'sum(moments[{index}])' for index in range(len(rows)))})").alias("moments")
     shells = _map_rows(paired, _sum_by_shell, _SUMS).groupBy("group", "start", "before", "shell").agg(added)
     outwards = F.sort_array(F.collect_list(F.struct("shell", "moments"))).alias("shells")
@@ -140,13 +151,13 @@ def fit_mcd(
     from two starts go on until no log determinant falls by more than ``tolerance``. The better result is then
     fitted again to all points within its ``reweighting`` quantile. Equal points count once, so that a flood
     of copies cannot pull the estimate onto itself, and the points of the shell at the cut-off share what is left
-    of the support. The result carries a broadcast hint if it is small.
+    of the support.
     """
     sizes = materialize(points.groupBy("group").count().where(F.col("count") >= min_points))
-    small = F.broadcast if sizes.count() <= BROADCAST_GROUPS else lambda rows: rows
+    join = group_join(points, sizes.count())
     on_grid = points.withColumn("point", F.transform("point", lambda value: F.rint(value * GRID) / GRID))
     block = F.pmod(F.xxhash64("point"), F.ceil(F.col("count") / BLOCK_POINTS))
-    dealt = on_grid.join(small(sizes), "group").groupBy("group", block)
+    dealt = join(on_grid, sizes, ["group"]).groupBy("group", block)
     blocks = materialize(dealt.agg(F.collect_set("point").alias("points")).select("group", "points"))
     guesses = _starts(blocks.selectExpr("group", "explode(points) AS point"), dimensions)
     estimates = guesses.where(F.col("n_points") >= min_points)
@@ -155,11 +166,12 @@ def fit_mcd(
         return np.clip((support * counts.sum() - counts.cumsum()) / counts + 1, 0, 1)
 
     for _ in range(max_steps):
-        estimates = materialize(_refit(blocks, small(estimates), dimensions, support, nearest))
+        estimates = materialize(_refit(join(blocks, estimates, ["group"]), dimensions, support, nearest))
         if estimates.where(F.col("before") - F.col("log_det") > tolerance).isEmpty():
             break
 
     best = estimates.groupBy("group").agg(F.min(F.struct("log_det", "start", "center", "whitening")).alias("best"))
     edge = SHELLS * math.log(chi_square_quantile(reweighting, dimensions))
-    final = _refit(blocks, small(best.select("group", "best.*")), dimensions, reweighting, lambda at, _: at <= edge)
-    return small(materialize(final.select("group", F.struct("center", "whitening").alias("estimate"))))
+    guessed = join(blocks, best.select("group", "best.*"), ["group"])
+    final = _refit(guessed, dimensions, reweighting, lambda shells, _: shells <= edge)
+    return materialize(final.select("group", F.struct("center", "whitening").alias("estimate")))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wearwatch.llm import documents
 from wearwatch.llm.batches import map_texts
 from wearwatch.llm.components import connected_components, join_trees
+from wearwatch.llm.hot_keys import HotKeys
 from wearwatch.session import task_count
 from wearwatch.sources.storage import materialize
 
@@ -116,8 +117,9 @@ def _short_lists(distinct: DataFrame, params: SimHashParams) -> DataFrame:
         if long_lists.isEmpty():
             short.append(postings.withColumn("tile", F.lit(0)))
             break
-        short.append(postings.join(long_lists, _LIST, "left_anti").withColumn("tile", F.lit(0)))
-        pending = materialize(postings.join(long_lists, _LIST))
+        sized = HotKeys.of(postings, _LIST).join(postings, long_lists, _LIST, "left")
+        short.append(sized.where("count IS NULL").withColumn("tile", F.lit(0)))
+        pending = materialize(sized.where("count IS NOT NULL"))
     else:
         blocks = pending.withColumn("n_blocks", F.ceil(2 * F.col("count") / params.list_size))
         paired = blocks.selectExpr(
@@ -166,9 +168,10 @@ def near_duplicates(docs: DataFrame, params: SimHashParams = SimHashParams()) ->
     """
     prints, labelled = _classify(docs, params)
     labelled = materialize(labelled)
-    named = labelled.join(materialize(_representatives(labelled)), "component")
+    named = HotKeys.of(labelled, ["component"]).join(labelled, _representatives(labelled), ["component"])
     classes = named.select("fingerprint", F.col("key.doc_id").alias("component_id"))
-    return prints.join(classes, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
+    classified = HotKeys.of(prints, ["fingerprint"]).join(prints, classes, ["fingerprint"])
+    return classified.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, params: SimHashParams = SimHashParams()) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import DataType, StructType
 
 from wearwatch.llm import documents
 from wearwatch.llm.batches import flat_bytes, places_in_runs, slices
+from wearwatch.llm.hot_keys import HotKeys
 from wearwatch.sources.storage import materialize
 
 # All ASCII white space compares equal, so that a passage still repeats when its lines are wrapped elsewhere.
@@ -189,7 +190,8 @@ def _texts_with_runs(docs: DataFrame, params: ChunkingParams) -> DataFrame:
     shared = materialize(shared_chunks(chunks(docs, params)))
     ends = materialize(_run_ends(shared, params.anchor_bytes))
     texts = docs.select(documents.key(), documents.text()).dropDuplicates(["key"])
-    compared = ends.join(_contexts(texts, shared, ends, params.reach_bytes), ["digest", "opens"])
+    side = ["digest", "opens"]
+    compared = HotKeys.of(ends, side).join(ends, _contexts(texts, shared, ends, params.reach_bytes), side)
     runs = compared.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("at", "context"))).alias("ends"))
     return texts.join(runs, "key", "left")
 
