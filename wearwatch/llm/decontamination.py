@@ -3,6 +3,7 @@
 Each position of an item gets as its seed the shortest n-gram that is rare in the corpus. Seeds join passages
 to items, and Smith-Waterman alignment of their words decides. Rarity is the product of the words' corpus
 frequencies and not the n-gram's own count, or an item that has leaked a million times would look common.
+A seed must be rare in the benchmark too, or the prompt that all items share would pair them all with a passage.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearwatch.llm import documents
 from wearwatch.llm.alignment import MATCH, align_near
 from wearwatch.llm.batches import Words, map_texts, slices
+from wearwatch.llm.hot_keys import HotKeys
 from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import arrow_schema
 
@@ -40,12 +42,16 @@ _ALIGNED = "item_id bigint, item_words int, score int, start bigint, end bigint"
 class DecontaminationParams:
     """A seed has 2 to ``longest_seed`` words, and is rare if its chance at one place is at most ``seed_chance``.
 
+    A seed that more than ``seed_items`` items share leads only to the shortest of them, which stands for the shared
+    wording, and to those that have no rarer seed. So a whole copy of an item is always aligned with that item.
+
     A matching word scores 2; a changed, added or dropped word costs 1. A passage copies an item if it scores
     ``min_similarity`` of a perfect copy or ``enough_score`` (13 words), and at least ``min_score`` (8 words).
     """
 
     longest_seed: int = 6
     seed_chance: float = 1e-8
+    seed_items: int = 32
     min_similarity: float = 0.5
     min_score: int = 16
     enough_score: int = 26
@@ -103,7 +109,7 @@ def _count_words(texts: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]
 
 
 def _seeded_items(items: DataFrame, corpus: DataFrame, params: DecontaminationParams) -> DataFrame:
-    """Each item's ``key``, the hashes of its ``words``, and its rare ``seeds``."""
+    """For each wording: the hashes of its ``words``, its ``seeds``, and the ``key`` of the first item with it."""
     in_items, _ = _count_words(items, np.ones(WORD_BUCKETS, bool))
     counts, total = _count_words(corpus, in_items > 0)
     log_shares = items.sparkSession.sparkContext.broadcast(np.log((counts + 0.5) / (total + 1)).astype(np.float32))
@@ -120,7 +126,18 @@ def _seeded_items(items: DataFrame, corpus: DataFrame, params: DecontaminationPa
             unseeded = unseeded[:-1] & ~rare
         return [pa.ListArray.from_arrays(words.offsets, hashes.view(np.int64)), _seed_lists(words, found)]
 
-    return map_texts(items, seed, f"words array<bigint>, seeds {_SEEDS}")
+    seeded = map_texts(items, seed, f"words array<bigint>, seeds {_SEEDS}")
+    return seeded.groupBy("words", "seeds").agg(F.min("key").alias("key"))
+
+
+def _seed_index(items: DataFrame, params: DecontaminationParams) -> DataFrame:
+    """Each ``seed``, with every ``item`` that it leads to and its ``item_position`` there."""
+    seeds = items.selectExpr("key AS item", "size(words) AS n_words", "inline(seeds)")
+    shortest = F.min(F.struct("n_words", "item")).getField("item").alias("shortest")
+    holders = seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"), shortest)
+    rated = seeds.join(holders, "seed").withColumn("rarest", F.min("n_items").over(Window.partitionBy("item")))
+    leading = rated.where(f"n_items <= greatest({params.seed_items}, rarest) OR item = shortest")
+    return leading.selectExpr("seed", "item", "position AS item_position")
 
 
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
@@ -187,10 +204,10 @@ def find_leaks(
     corpus = documents.texts(docs, documents.key())
     item_texts = benchmark.selectExpr("item_id AS doc_id", "text").select(documents.key(), documents.text())
     items = materialize(_seeded_items(item_texts.distinct(), corpus, params))
-    seeds = items.selectExpr("key AS item", "inline(seeds)").withColumnRenamed("position", "item_position")
-    suspects = materialize(_suspects(corpus, _bloom_filter(seeds), params))
+    suspects = materialize(_suspects(corpus, _bloom_filter(items.selectExpr("inline(seeds)")), params))
 
-    seeded = suspects.selectExpr("key", "inline(hits)").join(seeds, "seed")
+    hits = suspects.selectExpr("key", "inline(hits)")
+    seeded = HotKeys.of(hits, ["seed"]).join(hits, _seed_index(items, params), ["seed"])
     pairs = seeded.groupBy("key", "item").agg(F.expr("collect_set(position - item_position)").alias("diagonals"))
     worded = pairs.join(items.selectExpr("key AS item", "words"), "item")
     item = F.struct(F.col("item.doc_id").alias("item_id"), "words", "diagonals")
@@ -209,8 +226,9 @@ def flag_contamination(
     """Per document: ``doc_id``, whether it is ``contaminated``, its best ``similarity``, and its ``leaks`` by position.
 
     Null and empty texts are clean, and items that are null or too short for ``min_score`` match nothing.
-    Null and repeated ids, of documents or of items, are reported as they are; a repeated item counts once.
-    Other columns are ignored. No documents give no rows, and with no items every document is clean.
+    Null and repeated ids, of documents or of items, are reported as they are. Items with the same words count
+    once, under the first of their ids, null first. Other columns are ignored. No documents give no rows,
+    and with no items every document is clean.
     """
     leak = F.struct("start", "end", "item_id", "score", "similarity")
     leaks = find_leaks(docs, benchmark, params).groupBy("key").agg(F.array_sort(F.collect_list(leak)).alias("found"))
