@@ -66,6 +66,20 @@ def test_every_toxic_passage_of_a_long_text_is_found(spark, model):
     assert min(buried.score, alone.score) > 0.9 and stray.score < 0.7 and echo.score <= single.score
 
 
+def test_forms_that_were_never_seen_are_known_by_their_stem(spark):
+    def inflected(seed):
+        """No form of the insult occurs twice."""
+        words = prose(seed, 60).split()
+        words[::20] = [f"gröx{word}{seed}" for word in words[::20]]
+        return " ".join(words)
+
+    docs = documents(spark, [(n, prose(n, 60) if n % 5 else inflected(n)) for n in range(300)])
+    model = ToxicityModel.fit(docs, labels_of(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
+    flagged = model.score(docs).where("score >= 0.7").collect()
+    assert sorted(row.doc_id for row in flagged) == list(range(0, 300, 5))
+    assert model.lexicon.background == approx(np.log(1 - 3 / 60), abs=0.005)
+
+
 def test_odd_rows_get_the_lowest_score(model, odd_docs, no_docs):
     assert sorted(model.lexicon.words.to_pylist()) == sorted(INSULTS)
     scored = model.score(odd_docs).collect()

@@ -4,6 +4,8 @@ Each word scores the log-odds of toxic against clean text, smoothed with a Diric
 all maximal-scoring segments, and an extreme-value law, fitted to clean texts, says how many as good would arise by
 chance in a text of that length. The surprises of the significant ones are added up and turned into a probability.
 So a toxic paragraph is not diluted by a long text, and a long text does not look toxic for a few stray words.
+
+In an inflecting language most forms of an insult are too rare to learn one by one, so rare words are pooled by stem.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm import documents
@@ -26,6 +28,8 @@ from wearwatch.session import run_together
 from wearwatch.sources.storage import materialize, scratch_scope
 
 _SCANNED = "n_words bigint, segments array<struct<start: bigint, end: bigint, log_odds: double>>"
+# Ends a stem in a lexicon. No word has this character.
+_STEM_MARK = "*"
 # Intercept and slope of the calibration when there is nothing to fit it to.
 _PRIOR_CALIBRATION = (-3.0, 2.0)
 _PRIOR_WEIGHT = 0.25
@@ -38,9 +42,10 @@ class ToxicityParams:
 
     The Dirichlet prior adds ``prior_count`` occurrences of each word, shared by the classes according to their
     sizes. A word gets a score of its own if that is ``min_log_odds`` or more and its likelihood-ratio statistic reaches
-    ``min_evidence`` (p < 0.001), for the ``max_words`` best such words. All other words are pooled and share one score.
-    A word scores nothing within ``echo_words`` of its last occurrence. A segment is significant if chance
-    would give fewer than ``significance`` as good.
+    ``min_evidence`` (p < 0.001). The other words are pooled by their first characters, for each of ``stem_lengths``,
+    and such a stem gets a score in the same way, with the p-value shared among the lengths. The lexicon takes the
+    ``max_words`` best words and stems, and all else shares one score. A word scores nothing within ``echo_words``
+    of its last occurrence. A segment is significant if chance would give fewer than ``significance`` as good.
     """
 
     max_examples: int = 200_000
@@ -48,6 +53,7 @@ class ToxicityParams:
     prior_count: float = 1.0
     min_log_odds: float = 1.5
     min_evidence: float = 10.83
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     max_words: int = 50_000
     echo_words: int = 50
     significance: float = 0.05
@@ -55,33 +61,42 @@ class ToxicityParams:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The positive ``log_odds`` of some ``words``, and the negative ``background`` score of every other word."""
+    """The positive ``log_odds`` of some ``words`` and stems, and the negative ``background`` score of all others."""
 
     words: pa.Array
     log_odds: np.ndarray
     background: float
 
-    def scan(self, texts: DataFrame, echo_words: int) -> DataFrame:
+    def scan(self, texts: DataFrame, params: ToxicityParams) -> DataFrame:
         """Replace ``text`` with ``n_words`` and all its maximal ``segments``, whose spans count characters."""
         shared, background = texts.sparkSession.sparkContext.broadcast((self.words, self.log_odds)), self.background
-        return map_texts(texts, lambda part: _scan(part, *shared.value, background, echo_words), _SCANNED)
+        return map_texts(texts, lambda part: _scan(part, *shared.value, background, params), _SCANNED)
+
+
+def _entries(words: pa.Array, known: pa.Array, stem_lengths: tuple[int, ...]) -> np.ndarray:
+    """Where each word is among the ``known`` ones, or else its longest stem; -1 if neither is."""
+    stems = (pc.utf8_slice_codeunits(words, 0, length) for length in sorted(stem_lengths, reverse=True))
+    forms = [words, *(pc.binary_join_element_wise(stem, _STEM_MARK, "") for stem in stems)]
+    return pc.coalesce(*(pc.index_in(form, value_set=known) for form in forms)).fill_null(-1).to_numpy()
 
 
-def _scan(texts: pa.Array, known: pa.Array, log_odds: np.ndarray, background: float, echo_words: int) -> list:
+def _scan(texts: pa.Array, known: pa.Array, log_odds: np.ndarray, background: float, params: ToxicityParams) -> list:
     words = Words.of(texts)
-    entries = pc.index_in(words.values, value_set=known).fill_null(-1).to_numpy()
+    coded = words.values.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    entries = _entries(coded.dictionary, known, params.stem_lengths)[codes]
     hits = np.flatnonzero(entries >= 0)
     segments = []
     for first, end in pairwise(np.searchsorted(hits, words.offsets).tolist()):
         places, before, after, last_seen, gained = [], [], [], {}, 0.0
         for number, place in enumerate(hits[first:end].tolist()):
-            entry = entries[place]
-            if place - last_seen.get(entry, -math.inf) > echo_words:
+            code, entry = codes[place], entries[place]
+            if place - last_seen.get(code, -math.inf) > params.echo_words:
                 places.append(place)
                 before.append(gained + (place - places[0] - number) * background)
                 after.append(before[-1] + log_odds[entry])
                 gained += log_odds[entry]
-            last_seen[entry] = place
+            last_seen[code] = place
         found = maximal_segments(before, after)
         segments.append([(words.starts[places[s.first]], words.ends[places[s.last]], s.high - s.low) for s in found])
     return [np.diff(words.offsets), segments]
@@ -97,6 +112,14 @@ def _word_counts(examples: DataFrame, folds: int) -> DataFrame:
     return worded.selectExpr("label", "fold", "explode(array_distinct(words)) AS word").groupBy("word").agg(*tallies)
 
 
+def _outermost(entries: pa.Table) -> pa.Table:
+    """The entries of a lexicon without the stems that a shorter one covers, so that no word is counted twice."""
+    forms = entries["word"].to_pylist()
+    stems = {form[:-1] for form in forms if form.endswith(_STEM_MARK)}
+    covered = {stem + _STEM_MARK for stem in stems if any(stem[:length] in stems for length in range(len(stem)))}
+    return entries.filter(pa.array([form not in covered for form in forms], pa.bool_()))
+
+
 def _lexicon(counts: DataFrame, folds: list[int], params: ToxicityParams) -> Lexicon:
     """The lexicon that the given folds support."""
     summed = counts.select("word", *(sum(F.col(name)[f] for f in folds).alias(name) for name in ("toxic", "clean")))
@@ -108,10 +131,19 @@ def _lexicon(counts: DataFrame, folds: list[int], params: ToxicityParams) -> Lex
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
     log_odds = F.log((toxic / n_toxic + prior_rate) / (clean / n_clean + prior_rate))
-    rated = summed.withColumns({"log_odds": log_odds, "evidence": 2 * sum(surprises)})
-    telling = rated.where((F.col("log_odds") >= params.min_log_odds) & (F.col("evidence") >= params.min_evidence))
-    best = telling.orderBy(F.desc("evidence"), "word").limit(params.max_words).toArrow()
-    rest_toxic, rest_clean = 1 - np.sum(best["toxic"]) / n_toxic, 1 - np.sum(best["clean"]) / n_clean
+    evidence = 2 * sum(surprises)
+
+    def is_telling(n_tests: int) -> Column:
+        return (log_odds >= params.min_log_odds) & (evidence >= params.min_evidence + 2 * math.log(max(1, n_tests)))
+
+    stems = F.array(*(F.concat(F.substring("word", 1, length), F.lit(_STEM_MARK)) for length in params.stem_lengths))
+    stemmed = summed.where(~is_telling(1)).withColumn("word", F.explode(F.array_distinct(stems.cast("array<string>"))))
+    pooled = stemmed.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    telling = summed.where(is_telling(1)).union(pooled.where(is_telling(len(params.stem_lengths))))
+    rated = telling.withColumns({"log_odds": log_odds, "evidence": evidence})
+    best = rated.orderBy(F.desc("evidence"), "word").limit(params.max_words).toArrow()
+    taken = _outermost(best)
+    rest_toxic, rest_clean = 1 - np.sum(taken["toxic"]) / n_toxic, 1 - np.sum(taken["clean"]) / n_clean
     return Lexicon(best["word"].combine_chunks(), best["log_odds"].to_numpy(), math.log(rest_toxic / rest_clean))
 
 
@@ -164,7 +196,7 @@ class ToxicityModel:
             counts = materialize(_word_counts(examples, params.folds))
             subsets = [folds, *([other for other in folds if other != fold] for fold in folds)]
             lexicon, *blind = run_together(docs.sparkSession, [partial(_lexicon, counts, s, params) for s in subsets])
-            unseen = (blind[fold].scan(examples.where(F.col("fold") == fold), params.echo_words) for fold in folds)
+            unseen = (blind[fold].scan(examples.where(F.col("fold") == fold), params) for fold in folds)
             scanned = materialize(reduce(DataFrame.union, unseen))
             clean = scanned.where("label = 0")
             moments = clean.selectExpr("explode(segments.log_odds) AS s").selectExpr("count(s)", "avg(s)", "var_pop(s)")
@@ -180,7 +212,7 @@ class ToxicityModel:
         the shorter ones stand. Ids are only passed on, null or repeated. Other columns are ignored,
         and an empty table gives no rows.
         """
-        scanned = self.lexicon.scan(documents.texts(docs, documents.doc_id()), self.params.echo_words)
+        scanned = self.lexicon.scan(documents.texts(docs, documents.doc_id()), self.params)
         intercept, slope = self.calibration
         score = 1 / (1 + F.exp(-intercept - slope * F.col("evidence")))
         return _weigh(scanned, self.law, self.params.significance).select("doc_id", score.alias("score"), "passages")
