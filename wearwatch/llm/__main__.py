@@ -1,6 +1,9 @@
 """Run one corpus job on a folder of tables: ``python -m wearwatch.llm JOB DATA OUTPUT``."""
 
 import argparse
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from wearwatch.llm import queries
 from wearwatch.session import build_session
@@ -16,12 +19,24 @@ JOBS = {
     "repeated-passages": queries.deduplicated_texts,
     "benchmark-leaks": queries.benchmark_leaks,
     "packing": queries.packed_pieces,
+    "sequences": queries.training_sequences,
+    "token-files": queries.token_file_index,
 }
 
-if __name__ == "__main__":
-    parser = argparse.ArgumentParser(prog="wearwatch.llm", description="Report on a corpus of documents.")
+
+def main(arguments: Sequence[str] | None = None) -> DataFrame:
+    """Run the job that the command line names, and return its table."""
+    parser = argparse.ArgumentParser(prog="wearwatch.llm", description="Report on a corpus of documents, or tokenize it.")
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("data", help="the folder with documents.parquet, and labels.parquet or benchmark.parquet")
     parser.add_argument("output", help="the folder that gets a table named after the job")
-    options = parser.parse_args()
-    write_table(JOBS[options.job](build_session(), options.data), options.output, options.job).show(10)
+    parser.add_argument("--files", help="the new folder in which token-files puts its files")
+    options = parser.parse_args(arguments)
+    if bool(options.files) != (options.job == "token-files"):
+        parser.error("token-files needs --files, and no other job takes it")
+    folders = [options.data, options.files] if options.files else [options.data]
+    return write_table(JOBS[options.job](build_session(), *folders), options.output, options.job)
+
+
+if __name__ == "__main__":
+    main().show(10)

@@ -48,6 +48,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(pieces.drop("token_ids"), docs.count())
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as rows of up to 2,048 token ids, with the lengths of the pieces in each."""
+    return packing.sequences(packing.pack(table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER)))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and how often and where it has one of the base phrases."""
     base_templates = [TEMPLATES.index(phrase) for phrase in BASE_PHRASES]
@@ -107,9 +112,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(spark, data_dir, RuleEnsemble, "quality", in_fold(0, 5), GOOD_FROM)
 
 
-def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as token files, and read back each document's position, size and checksum."""
-    folder = scratch_folder(spark)
+def token_file_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back each document's position, size and checksum.
+
+    The files go to the new ``folder``, or else to scratch.
+    """
+    folder = folder or scratch_folder(spark)
     token_files.write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_file(TOKEN_FILE_TOKENIZER))
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
