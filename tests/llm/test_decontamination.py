@@ -50,6 +50,13 @@ def test_words_know_their_places_in_the_original_texts(texts):
     assert words.values.to_pylist() == [texts[n][start:end].replace("İ", "i").lower() for n, start, end in expected]
 
 
+@given(st.lists(st.lists(st.sampled_from(["a", "B", "é", " ", "—", "漢", "abcdefgh", "12345678"])).map("".join)))
+def test_words_have_equal_hashes_just_if_they_are_equal(texts):
+    words = Words.of(pa.array(texts, pa.string()))
+    values, hashes = words.values.to_pylist(), words.hashes().tolist()
+    assert len(set(values)) == len(set(hashes)) == len(set(zip(values, hashes, strict=True)))
+
+
 def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, benchmark):
     words = ITEM.split()
     passages = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,8 @@ def _character_kinds() -> np.ndarray:
 
 
 _KINDS = _character_kinds()
+_MAY_JOIN = _KINDS[:0x80].tobytes() + bytes([_JOINS]) * 0x80
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -86,33 +89,82 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.stri
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def _word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets at which words start and end. Only the characters beyond ASCII are decoded."""
+    inside = np.frombuffer(bytearray(data).translate(_MAY_JOIN), bool)
+    beyond_ascii = np.flatnonzero(data >= 0x80)
+    encoded = data[beyond_ascii]
+    leads, points = beyond_ascii[encoded >= 0xC0], np.frombuffer(str(encoded, "utf-8").encode("utf-32-le"), "<u4")
+    kinds, widths = _KINDS.take(points, mode="clip"), 2 + (points >= 0x800) + (points >= 0x10000)
+    gaps, alone = kinds == _GAP, kinds == _STANDS_ALONE
+    gap, place = places_in_runs(widths[gaps])
+    inside[leads[gaps][gap] + place] = False
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[bounds] = joined[leads[alone]] = joined[leads[alone] + widths[alone]] = False
+    return np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64 (Steele, Lea and Flood, 2014), applied in place."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
+
+
 @dataclass(frozen=True)
 class Words:
-    """The lower-cased runs of letters, marks and digits in some texts.
+    """The lower-cased runs of letters, marks and digits in some texts, which lie in ``data`` between ``bounds``.
 
-    Text ``i`` owns ``values[offsets[i]:offsets[i + 1]]``. ``starts`` and ``ends`` count characters of the word's text.
+    Text ``i`` owns the words ``offsets[i]:offsets[i + 1]``. ``starts`` and ``ends`` count characters of that text.
     """
 
-    values: pa.Array
+    data: np.ndarray
+    bounds: np.ndarray
+    byte_starts: np.ndarray
+    byte_ends: np.ndarray
     offsets: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        data, byte_bounds = flat_bytes(pc.utf8_lower(texts))
-        byte_of = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        bounds = np.searchsorted(byte_of, byte_bounds)
-        kinds = _KINDS.take(np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4"), mode="clip")
-        breaks = np.ones(len(kinds) + 1, bool)
-        breaks[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _STANDS_ALONE)
-        breaks[bounds] = True
-        edges = np.flatnonzero(breaks)
-        is_word = np.flatnonzero(kinds[edges[:-1]])
-        starts, ends = edges[is_word], edges[is_word + 1]
-        offsets = np.searchsorted(starts, bounds)
-        origin = np.repeat(bounds[:-1], np.diff(offsets))
-        return cls(cut_bytes(data, byte_of[edges]).take(is_word), offsets, starts - origin, ends - origin)
+        data, bounds = flat_bytes(pc.utf8_lower(texts))
+        starts, ends = _word_spans(data, bounds)
+        return cls(data, bounds, starts, ends, np.searchsorted(starts, bounds))
+
+    @cached_property
+    def values(self) -> pa.Array:
+        edges = np.append(np.stack([self.byte_starts, self.byte_ends], axis=1), len(self.data))
+        return cut_bytes(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return self._in_characters(self.byte_starts)
+
+    @cached_property
+    def ends(self) -> np.ndarray:
+        return self._in_characters(self.byte_ends)
 
     def per_text(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets, self.values)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word, made from eight bytes at a time without building the words."""
+        eights = np.ndarray(len(self.data) + 1, "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=1)
+
+        def of_part(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            return _scrambled(eights[starts] & _LOW_BYTES.take(ends - starts, mode="clip"))
+
+        hashes, lengths = of_part(self.byte_starts, self.byte_ends), self.byte_ends - self.byte_starts
+        long = np.flatnonzero(lengths > 8)
+        run, place = places_in_runs((lengths[long] - 1) // 8)
+        word, skipped = long[run], 8 * (place + 1)
+        later = of_part(self.byte_starts[word] + skipped, self.byte_ends[word])
+        np.add.at(hashes, word, _scrambled(later + skipped.view(np.uint64)))
+        return hashes
+
+    def _in_characters(self, places: np.ndarray) -> np.ndarray:
+        trailing = np.flatnonzero((self.data & 0xC0) == 0x80)
+        origins = self.bounds[:-1] - np.searchsorted(trailing, self.bounds[:-1])
+        return places - np.searchsorted(trailing, places) - np.repeat(origins, np.diff(self.offsets))

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,12 +56,6 @@ class DecontaminationParams:
     enough_score: int = 26
 
 
-def _word_hashes(words: Words) -> np.ndarray:
-    coded = words.values.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
-
-
 def _buckets(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (WORD_BUCKETS - 1)
 
@@ -96,7 +89,7 @@ def _count_words(texts: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]
         counts = np.zeros(WORD_BUCKETS + 1, np.int64)
         for batch in batches:
             for part in slices(batch):
-                buckets = _buckets(_word_hashes(Words.of(part["text"])))
+                buckets = _buckets(Words.of(part["text"]).hashes())
                 np.add.at(counts, np.where(shared.value[buckets], buckets, WORD_BUCKETS), 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch([used, counts[used]], names=["bucket", "n"])
@@ -116,7 +109,7 @@ def _seeded_items(items: DataFrame, corpus: DataFrame, params: DecontaminationPa
 
     def seed(texts: pa.Array) -> list:
         words = Words.of(texts)
-        hashes = _word_hashes(words)
+        hashes = words.hashes()
         log_chance = log_share = log_shares.value[_buckets(hashes)]
         found, unseeded = [], np.ones(len(hashes), bool)
         for n, grams in _ngrams(hashes, params.longest_seed):
@@ -164,7 +157,7 @@ def _suspects(corpus: DataFrame, seed_filter: Broadcast, params: Decontamination
 
     def probe(texts: pa.Array) -> list:
         words = Words.of(texts)
-        ngrams = _ngrams(_word_hashes(words), params.longest_seed)
+        ngrams = _ngrams(words.hashes(), params.longest_seed)
         hits = _seed_lists(words, [(n, grams, _pass_filter(seed_filter.value, grams)) for n, grams in ngrams])
         return [hits, texts.take(pa.array(np.arange(len(texts)), mask=np.diff(hits.offsets) == 0))]
 
@@ -179,7 +172,7 @@ def _align(candidates: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 words = Words.of(part["text"])
-                hashes, rows, found = _word_hashes(words).view(np.int64), [], []
+                hashes, rows, found = words.hashes().view(np.int64), [], []
                 for row, items in enumerate(part["items"]):
                     own = slice(words.offsets[row], words.offsets[row + 1])
                     for item in items.values:
