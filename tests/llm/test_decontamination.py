@@ -14,7 +14,7 @@ from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, edited, prose
 from wearwatch.llm import queries
 from wearwatch.llm.alignment import smith_waterman
 from wearwatch.llm.batches import Words
-from wearwatch.llm.decontamination import DecontaminationParams, drop_contaminated, find_leaks, flag_contamination
+from wearwatch.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 
 ITEM = prose("item", 40)
 # Made of the commonest words of the test corpus only.
@@ -84,20 +84,33 @@ def test_an_item_that_is_all_over_the_corpus_is_still_found(spark, benchmark):
     assert drop_contaminated(documents(spark, rows), benchmark).count() == 0
 
 
-def test_a_prompt_that_all_items_share_is_not_aligned_with_each_of_them(spark):
+def test_a_prompt_that_all_items_share_is_reported_for_each_of_them(spark):
     prompt = prose("prompt", 20)
     items = [(n, f"{prompt} {prose(n, 25 - (n == 70))}") for n in range(300)]
     items += [(1000 + n, items[5][1].upper() + "!" * n) for n in range(100)]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     texts = [f"{prose('a', 30, 'xb')} {prompt}", items[5][1], edited(items[200][1], 5), prose("b", 5000, "xb")]
     found = flag_contamination(documents(spark, list(enumerate(texts))), benchmark).collect()
-    assert [sorted(leak.item_id for leak in row.leaks) for row in sorted(found)] == [[70], [5, 70], [70, 200], []]
+    all_ids = [item_id for item_id, _ in items]
+    assert [sorted(leak.item_id for leak in row.leaks) for row in sorted(found)] == [all_ids, all_ids, all_ids, []]
+    assert sorted(leak.item_id for leak in sorted(found)[1].leaks if leak.similarity == 1) == [5, *range(1000, 1100)]
+
+
+def test_an_edited_copy_that_keeps_only_common_seeds_is_found(spark):
+    phrase = prose("phrase", 7)
+    items = [(0, phrase), *((n, f"{phrase} {prose(n, 20)}") for n in range(1, 50))]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    # A made-up copy in which so many words after the phrase are changed that no seed of its own is left.
+    words = items[9][1].split()
+    words[7:25:2] = ["changed"] * 9
+    (row,) = flag_contamination(documents(spark, [(1, " ".join(words))]), benchmark).collect()
+    assert [(leak.item_id, leak.score) for leak in row.leaks] == [(9, 27)]
 
 
 def test_an_item_made_only_of_shared_parts_is_still_found(spark):
     parts = [(10 * a + b, f"{prose(a, 9)} {prose('link', 9)} {prose(b, 9, 'xb')}") for a, b in np.ndindex(4, 4)]
     benchmark = spark.createDataFrame(parts, "item_id bigint, text string")
-    leaks = find_leaks(documents(spark, parts), benchmark, DecontaminationParams(seed_items=1))
+    leaks = find_leaks(documents(spark, parts), benchmark)
     copies = leaks.where("similarity = 1").select("key.doc_id", "item_id").collect()
     assert sorted(copies) == [(number, number) for number, _ in parts]
 

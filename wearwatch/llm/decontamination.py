@@ -3,7 +3,7 @@
 Each position of an item gets as its seed the shortest n-gram that is rare in the corpus. Seeds join passages
 to items, and Smith-Waterman alignment of their words decides. Rarity is the product of the words' corpus
 frequencies and not the n-gram's own count, or an item that has leaked a million times would look common.
-A seed must be rare in the benchmark too, or the prompt that all items share would pair them all with a passage.
+A seed leads to every item that holds it, however many do. Items with the same words share one alignment.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,23 +34,19 @@ _ITEMS_PER_ROW = 256
 _FILTER_SHIFTS = (0, 19, 38)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = "array<struct<seed: bigint, position: int>>"
-_ALIGNED = "item_id bigint, item_words int, score int, start bigint, end bigint"
+_ALIGNED = "item_id array<bigint>, item_words int, score int, start bigint, end bigint"
 
 
 @dataclass(frozen=True)
 class DecontaminationParams:
     """A seed has 2 to ``longest_seed`` words, and is rare if its chance at one place is at most ``seed_chance``.
 
-    A seed that more than ``seed_items`` items share leads only to the shortest of them, which stands for the shared
-    wording, and to those that have no rarer seed. So a whole copy of an item is always aligned with that item.
-
     A matching word scores 2; a changed, added or dropped word costs 1. A passage copies an item if it scores
     ``min_similarity`` of a perfect copy or ``enough_score`` (13 words), and at least ``min_score`` (8 words).
     """
 
     longest_seed: int = 6
     seed_chance: float = 1e-8
-    seed_items: int = 32
     min_similarity: float = 0.5
     min_score: int = 16
     enough_score: int = 26
@@ -102,7 +98,7 @@ def _count_words(texts: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]
 
 
 def _seeded_items(items: DataFrame, corpus: DataFrame, params: DecontaminationParams) -> DataFrame:
-    """For each wording: the hashes of its ``words``, its ``seeds``, and the ``key`` of the first item with it."""
+    """For each wording: the hashes of its ``words``, its ``seeds``, its items' ``ids``, and the first one's ``key``."""
     in_items, _ = _count_words(items, np.ones(WORD_BUCKETS, bool))
     counts, total = _count_words(corpus, in_items > 0)
     log_shares = items.sparkSession.sparkContext.broadcast(np.log((counts + 0.5) / (total + 1)).astype(np.float32))
@@ -120,17 +116,14 @@ def _seeded_items(items: DataFrame, corpus: DataFrame, params: DecontaminationPa
         return [pa.ListArray.from_arrays(words.offsets, hashes.view(np.int64)), _seed_lists(words, found)]
 
     seeded = map_texts(items, seed, f"words array<bigint>, seeds {_SEEDS}")
-    return seeded.groupBy("words", "seeds").agg(F.min("key").alias("key"))
+    # Whole keys are collected, since null ids would be skipped.
+    ids = F.array_distinct(F.collect_list("key").getField("doc_id"))
+    return seeded.groupBy("words", "seeds").agg(F.min("key").alias("key"), ids.alias("ids"))
 
 
-def _seed_index(items: DataFrame, params: DecontaminationParams) -> DataFrame:
-    """Each ``seed``, with every ``item`` that it leads to and its ``item_position`` there."""
-    seeds = items.selectExpr("key AS item", "size(words) AS n_words", "inline(seeds)")
-    shortest = F.min(F.struct("n_words", "item")).getField("item").alias("shortest")
-    holders = seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"), shortest)
-    rated = seeds.join(holders, "seed").withColumn("rarest", F.min("n_items").over(Window.partitionBy("item")))
-    leading = rated.where(f"n_items <= greatest({params.seed_items}, rarest) OR item = shortest")
-    return leading.selectExpr("seed", "item", "position AS item_position")
+def _seed_index(items: DataFrame) -> DataFrame:
+    """Each ``seed``, with every ``item`` that holds it and its ``item_position`` there."""
+    return items.selectExpr("key AS item", "inline(seeds)").withColumnRenamed("position", "item_position")
 
 
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
@@ -165,7 +158,7 @@ def _suspects(corpus: DataFrame, seed_filter: Broadcast, params: Decontamination
 
 
 def _align(candidates: DataFrame) -> DataFrame:
-    """One alignment for each of the ``items`` of each document, with its span in characters."""
+    """One alignment for each of the ``items`` of each document, with its span in characters and a row per id."""
     schema = arrow_schema(_ALIGNED)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,10 +173,11 @@ def _align(candidates: DataFrame) -> DataFrame:
                         score, first, end = align_near(query, hashes[own], item["diagonals"].values.to_numpy())
                         span = words.starts[own][first], words.ends[own][end - 1]
                         rows.append(row)
-                        found.append((item["item_id"].as_py(), len(query), score, *span))
+                        found.append((item["ids"].as_py(), len(query), score, *span))
                 yield pa.record_batch(list(zip(*found)), schema=schema).add_column(0, "key", part["key"].take(rows))
 
-    return candidates.mapInArrow(align, StructType([candidates.schema["key"], *StructType.fromDDL(_ALIGNED)]))
+    aligned = candidates.mapInArrow(align, StructType([candidates.schema["key"], *StructType.fromDDL(_ALIGNED)]))
+    return aligned.withColumn("item_id", F.explode("item_id"))
 
 
 def find_leaks(
@@ -200,10 +194,10 @@ def find_leaks(
     suspects = materialize(_suspects(corpus, _bloom_filter(items.selectExpr("inline(seeds)")), params))
 
     hits = suspects.selectExpr("key", "inline(hits)")
-    seeded = HotKeys.of(hits, ["seed"]).join(hits, _seed_index(items, params), ["seed"])
+    seeded = HotKeys.of(hits, ["seed"]).join(hits, _seed_index(items), ["seed"])
     pairs = seeded.groupBy("key", "item").agg(F.expr("collect_set(position - item_position)").alias("diagonals"))
-    worded = pairs.join(items.selectExpr("key AS item", "words"), "item")
-    item = F.struct(F.col("item.doc_id").alias("item_id"), "words", "diagonals")
+    worded = pairs.join(items.selectExpr("key AS item", "ids", "words"), "item")
+    item = F.struct("ids", "words", "diagonals")
     lots = worded.withColumn("lot", F.expr(f"row_number() OVER (PARTITION BY key ORDER BY item) DIV {_ITEMS_PER_ROW}"))
     listed = lots.groupBy("key", "lot").agg(F.collect_list(item).alias("items"))
     candidates = suspects.select("key", "text").join(listed, "key")
@@ -219,9 +213,8 @@ def flag_contamination(
     """Per document: ``doc_id``, whether it is ``contaminated``, its best ``similarity``, and its ``leaks`` by position.
 
     Null and empty texts are clean, and items that are null or too short for ``min_score`` match nothing.
-    Null and repeated ids, of documents or of items, are reported as they are. Items with the same words count
-    once, under the first of their ids, null first. Other columns are ignored. No documents give no rows,
-    and with no items every document is clean.
+    Null and repeated ids, of documents or of items, are reported as they are. Items with the same id and words
+    count once. Other columns are ignored. No documents give no rows, and with no items every document is clean.
     """
     leak = F.struct("start", "end", "item_id", "score", "similarity")
     leaks = find_leaks(docs, benchmark, params).groupBy("key").agg(F.array_sort(F.collect_list(leak)).alias("found"))
