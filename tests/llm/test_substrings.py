@@ -1,5 +1,6 @@
 """Passage deduplication, against planted passages and a search through all windows of 50 words."""
 
+import random
 import re
 from collections import Counter
 
@@ -71,6 +72,42 @@ def test_the_corpus_loses_what_a_search_of_all_windows_finds(spark, medium_data,
     assert n_missed < 0.005 * n_copied
 
 
+def assert_cut_like_a_plain_search(spark, texts):
+    known, expected = set(), []
+    for words in map(str.split, texts):
+        gone = set()
+        for at in range(len(words) - 49):
+            if (window := tuple(words[at : at + 50])) in known:
+                gone.update(range(at, at + 50))
+            known.add(window)
+        expected.append([word for at, word in enumerate(words) if at not in gone])
+    found = sorted(deduplicate_passages(documents(spark, list(enumerate(texts)))).collect())
+    assert expected != [text.split() for text in texts]
+    assert sum(row.text.split() != words for row, words in zip(found, expected, strict=True)) == 0
+
+
+def test_a_passage_goes_although_parts_of_it_first_stood_elsewhere(spark):
+    texts = []
+    for number in range(120):
+        words = prose(f"passage {number}", 55).split()
+        texts.append(" ".join([prose(f"before {number}", 9), *(words[8:33] if number % 2 else words[4:51]), "end"]))
+        texts += [" ".join([prose(f"{copy}{number}", 9), *words, prose(f"{number}{copy}", 9)]) for copy in "ab"]
+    assert_cut_like_a_plain_search(spark, texts)
+
+
+def test_a_passage_goes_however_it_is_chunked(spark):
+    passages = [" ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyzé", k=50)) for seed in range(300)]
+    longest_inner = [max(map(len, chunks_of(passage)[1:-1]), default=0) for passage in passages]
+    assert 0 in longest_inner and any(0 < length < 32 for length in longest_inner)
+    passages += [" ".join([word] * 70) for word in prose("stammer", 20, "xb").split()]
+    texts = [
+        f"{prose(f'{copy} {n}', (n + copy) % 9)} {passage} {prose(f'{n}, {copy}', (n + copy) % 4)}".strip()
+        for n, passage in enumerate(passages)
+        for copy in range(2)
+    ]
+    assert_cut_like_a_plain_search(spark, texts)
+
+
 def test_a_text_that_repeats_itself_keeps_the_first_time(spark):
     passage = prose("echo", 70)
     (row,) = deduplicate_passages(documents(spark, [(1, " ".join([passage] * 40))])).collect()

@@ -1,17 +1,18 @@
 """Removing repeated passages by content-defined chunking with a gear rolling hash.
 
 Texts are cut where the hash of the last few bytes has a rare pattern, so a passage is cut alike wherever it
-stands and whatever is inserted before it. Of the chunks with one digest, the first in document order is the
-original and all others are repeats. A run of repeated chunks misses the two ends of its passage, which share
-their chunks with other text; they are recovered by comparing with the text around the originals.
+stands and whatever is inserted before it. So a passage with an inner chunk whose digest occurs only once is not
+repeated, which clears most of a corpus. Chunks cannot tell where a passage ends, nor whether any one text held them
+all before. What they leave in doubt is therefore compared by the digest of each window of the least passage length.
+Of the windows with one digest, the first in document order is the original and all others are repeats.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,14 @@ from pyspark.sql.types import DataType, StructType
 
 from wearwatch.llm import documents
 from wearwatch.llm.batches import flat_bytes, places_in_runs, slices
-from wearwatch.llm.hot_keys import HotKeys
 from wearwatch.sources.storage import materialize
 
 # All ASCII white space compares equal, so that a passage still repeats when its lines are wrapped elsewhere.
 _SAME_BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_BLANKS = re.compile(rb"\s*")
 _GEAR_BITS = 16
 _GEAR = np.array([xxhash.xxh64_intdigest(bytes([byte])) >> (64 - _GEAR_BITS) for byte in range(256)], np.uint16)
-_CHUNK = "digest bigint, start int, length smallint, seen boolean, seen_again boolean"
+_CHUNK = "digest bigint, start int, length int, seen boolean, seen_again boolean"
 _EDITED = "struct<text: string, spans: array<struct<start: bigint, end: bigint>>>"
 
 
@@ -42,17 +43,12 @@ class ChunkingParams:
     A chunk ends where the top ``mask_bits`` of the hash are clear, unless they also were in the ``min_bytes``
     before; that rule looks at nearby bytes only, so no cut depends on an earlier one. A chunk also ends at
     ``max_bytes``. The defaults give chunks of about 45 bytes, and so several to each 50 words.
-
-    Short chunks also repeat by chance. So a run of repeats counts from its first to its last chunk of
-    ``anchor_bytes`` or more, and grows from there by up to ``reach_bytes`` at each end.
     """
 
     min_words: int = 50
     mask_bits: int = 4
     min_bytes: int = 16
     max_bytes: int = 256
-    anchor_bytes: int = 32
-    reach_bytes: int = 384
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -74,16 +70,60 @@ def chunk_edges(data: np.ndarray, bounds: np.ndarray, params: ChunkingParams) ->
     return np.append(natural[stretch] + part * params.max_bytes, len(data))
 
 
+def _digests(plain: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    pieces = map(plain.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
+
+
 def _chunk_texts(texts: pa.Array, params: ChunkingParams) -> tuple[np.ndarray, ...]:
     """The number of chunks in each text; and the digest, start and length of each chunk."""
     data, bounds = flat_bytes(texts)
     plain = data.tobytes().translate(_SAME_BLANKS)
     edges = chunk_edges(np.frombuffer(plain, np.uint8), bounds, params)
-    pieces = map(plain.__getitem__, map(slice, edges[:-1].tolist(), edges[1:].tolist()))
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(edges) - 1)
     counts = np.diff(np.searchsorted(edges, bounds))
     starts = edges[:-1] - np.repeat(bounds[:-1], counts)
-    return counts, digests.view(np.int64), starts.astype(np.int32), np.diff(edges).astype(np.int16)
+    return counts, _digests(plain, edges[:-1], edges[1:]), starts.astype(np.int32), np.diff(edges).astype(np.int32)
+
+
+def _window_texts(texts: pa.Array, shared: pa.ListArray, params: ChunkingParams) -> tuple[np.ndarray, ...]:
+    """As ``_chunk_texts``, for the windows of ``min_words`` words that may occur twice.
+
+    ``shared`` has the starts of each text's shared chunks. Any other chunk rules out the windows whose every copy
+    would have that chunk too: those that hold it, and the bytes before it that decide its first cut.
+    """
+    data, bounds = flat_bytes(texts)
+    plain = data.tobytes().translate(_SAME_BLANKS)
+    data = np.frombuffer(plain, np.uint8)
+    filled = data != ord(" ")
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = filled[:-1] & filled[1:]
+    joined[bounds] = False
+    ends = np.flatnonzero(filled & ~joined[1:])[params.min_words - 1 :] + 1
+    starts = np.flatnonzero(filled & ~joined[:-1])[: len(ends)]
+    owners = np.searchsorted(bounds, starts, side="right") - 1
+
+    edges = chunk_edges(data, bounds, params)
+    shared_starts = shared.flatten().to_numpy() + np.repeat(bounds[:-1], shared.value_lengths().fill_null(0))
+    unique = np.ones(len(edges) - 1, bool)
+    unique[np.searchsorted(edges, shared_starts)] = False
+    # A copy may be cut otherwise where the text ends, or after a cut that only the greatest length forced.
+    unique &= ~np.isin(edges[1:], bounds)
+    unique[1:] &= np.diff(edges[:-1]) < params.max_bytes
+    first_unique = np.searchsorted(edges[:-1][unique], starts + _GEAR_BITS + params.min_bytes)
+    ruled_out = np.append(edges[1:][unique], len(data) + 1)[first_unique] <= ends
+    doubtful = ~ruled_out & (ends <= bounds[owners + 1])
+
+    starts, ends, owners = starts[doubtful], ends[doubtful], owners[doubtful]
+    places = (starts - bounds[owners]).astype(np.int32), (ends - starts).astype(np.int32)
+    return np.bincount(owners, minlength=len(texts)), _digests(plain, starts, ends), *places
+
+
+def _digest_rows(keys: pa.Array, pieces: tuple[np.ndarray, ...], names: list[str]) -> pa.RecordBatch:
+    """A row for each of the chunks or windows of some texts, which are in document order."""
+    counts, digest, start, length = pieces
+    seen, seen_again = (pd.Index(digest).duplicated(keep) for keep in ("first", "last"))
+    key = keys.take(np.repeat(np.arange(len(keys)), counts))
+    return pa.record_batch([key, digest, start, length, seen, seen_again], names=names)
 
 
 def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -105,14 +145,25 @@ def chunks(docs: DataFrame, params: ChunkingParams = ChunkingParams()) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_without_repeated_rows, batches):
             parts = [_chunk_texts(part["text"], params) for part in slices(batch)]
-            counts, digest, start, length = map(np.concatenate, zip(*parts))
-            seen, seen_again = (pd.Index(digest).duplicated(keep) for keep in ("first", "last"))
-            key = batch["key"].take(np.repeat(np.arange(len(batch)), counts))
-            yield pa.record_batch([key, digest, start, length, seen, seen_again], names=names)
+            yield _digest_rows(batch["key"], tuple(map(np.concatenate, zip(*parts))), names)
 
     return rows.mapInArrow(cut, schema)
 
 
+def _windows(texts: DataFrame, shared: DataFrame, params: ChunkingParams) -> DataFrame:
+    """The windows of words that the ``shared`` chunks of each text leave in doubt, with the columns of ``chunks``."""
+    rows = texts.join(shared, "key", "left").sortWithinPartitions("key")
+    schema = StructType([rows.schema["key"], *StructType.fromDDL(_CHUNK)])
+    names = schema.names
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield _digest_rows(part["key"], _window_texts(part["text"], part["starts"], params), names)
+
+    return rows.mapInArrow(slide, schema)
+
+
 def shared_chunks(all_chunks: DataFrame) -> DataFrame:
     """The chunks whose digest occurs more than once, and whether each is the ``original``.
 
@@ -126,74 +177,40 @@ def shared_chunks(all_chunks: DataFrame) -> DataFrame:
     return shared.selectExpr("key", "digest", "start", "start + length AS end", "rank = 1 AND NOT seen AS original")
 
 
-def _run_ends(shared: DataFrame, anchor_bytes: int) -> DataFrame:
-    """Two rows for each run of repeats: where it ``opens`` or closes, ``at`` which byte, with which ``digest``."""
-    repeats = shared.where("NOT original").repartition("key").distinct()
-    # The bytes before a chunk that are not repeats are equally many throughout its run.
-    in_runs = repeats.withColumn("run", F.expr("end - sum(end - start) OVER (PARTITION BY key ORDER BY start)"))
-    first, last = "min(struct(true opens, start at, digest))", "max(struct(false opens, end at, digest))"
-    anchors = in_runs.where(f"end - start >= {anchor_bytes}").groupBy("key", "run")
-    return anchors.agg(F.expr(f"array({first}, {last})").alias("ends")).selectExpr("key", "inline(ends)")
-
-
-def _contexts(texts: DataFrame, shared: DataFrame, ends: DataFrame, reach: int) -> DataFrame:
-    """The bytes before the original of each chunk that opens a run, and after that of each that closes one."""
-    wanted = shared.where("original").join(ends.select("digest", "opens").distinct(), "digest")
-    # Positions in the text with a blank added at either end.
-    first = F.expr(f"if(opens, greatest(0, start + 1 - {reach}), end + 1)").alias("first")
-    size = F.expr(f"if(opens, least(start + 1, {reach}), {reach})").alias("size")
-    requests = wanted.groupBy("key").agg(F.collect_set(F.struct("digest", "opens", first, size)).alias("requests"))
-    sources = texts.join(requests, "key").selectExpr("binary(' ' || text || ' ') AS data", "requests")
-    cut = sources.selectExpr("data", "inline(requests)")
-    return cut.selectExpr("digest", "opens", "substr(data, first + 1, size) AS context")
-
-
-def repeated_spans(data: bytes, ends: list[dict], min_words: int) -> list[tuple[int, int]]:
-    """Grow the runs while they agree with their originals, and return the long ones as byte spans of whole words.
-
-    A word is whole if the blanks on both its sides agree too. A span takes the blank after each word with it.
-    """
-    plain = b" " + data.translate(_SAME_BLANKS) + b" "
-    grown = []
-    for opening, closing in zip(ends[::2], ends[1::2]):
-        start, end = opening["at"] + 1, closing["at"] + 1
-        before, after = (side["context"].translate(_SAME_BLANKS) for side in (opening, closing))
-        start -= len(commonprefix([plain[max(0, start - len(before)) : start][::-1], before[::-1]]))
-        end += len(commonprefix([plain[end : end + len(after)], after]))
-        if len(plain[start:end].split()) >= min_words and plain.count(b" ", start, end) > 1:
-            grown.append((plain.find(b" ", start), min(plain.rfind(b" ", 0, end), len(data))))
+def repeated_spans(data: bytes, repeats: pa.StructArray) -> list[tuple[int, int]]:
+    """Join the sorted byte spans of repeated windows into passages. Each takes the blanks after its last word."""
+    starts, ends = (field.to_numpy() for field in repeats.flatten())
+    gaps = starts[1:] > ends[:-1]
     merged = []
-    for start, end in sorted(grown):
-        if merged and start <= merged[-1][1]:
-            start, earlier_end = merged.pop()
-            end = max(end, earlier_end)
-        merged.append((start, end))
+    for start, end in zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()):
+        if merged and start == merged[-1][1]:
+            start, _ = merged.pop()
+        merged.append((start, _BLANKS.match(data, end).end()))
     return merged
 
 
-def _edit(data: bytes, ends: list[dict], min_words: int) -> dict | None:
-    """What is left of a text, and the spans of characters that went; or nothing if it stays as it is."""
+def _edit(data: bytes, repeats: pa.StructArray) -> dict:
+    """What is left of a text, and the spans of characters that went."""
     kept, spans, done, n_chars = [], [], 0, 0
-    for start, end in repeated_spans(data, ends, min_words):
+    for start, end in repeated_spans(data, repeats):
         kept.append(data[done:start].decode())
         first = n_chars + len(kept[-1])
         done, n_chars = end, first + len(data[start:end].decode())
         spans.append({"start": first, "end": n_chars})
-    return {"text": "".join(kept) + data[done:].decode(), "spans": spans} if spans else None
+    return {"text": "".join(kept) + data[done:].decode(), "spans": spans}
 
 
-def _texts_with_runs(docs: DataFrame, params: ChunkingParams) -> DataFrame:
-    """For each ``key``, the ``text`` and the ``ends`` of its runs of repeats, in order and with their contexts.
+def _texts_with_repeats(docs: DataFrame, params: ChunkingParams) -> DataFrame:
+    """For each ``key``, the ``text`` and, in order, the spans of its windows that are ``repeats``, or null.
 
     Both joins with the texts are in one plan, so they read the same shuffle.
     """
-    shared = materialize(shared_chunks(chunks(docs, params)))
-    ends = materialize(_run_ends(shared, params.anchor_bytes))
+    by_text = shared_chunks(chunks(docs, params)).groupBy("key")
+    shared = materialize(by_text.agg(F.collect_set("start").alias("starts")))
     texts = docs.select(documents.key(), documents.text()).dropDuplicates(["key"])
-    side = ["digest", "opens"]
-    compared = HotKeys.of(ends, side).join(ends, _contexts(texts, shared, ends, params.reach_bytes), side)
-    runs = compared.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("at", "context"))).alias("ends"))
-    return texts.join(runs, "key", "left")
+    repeats = shared_chunks(_windows(texts, shared, params)).where("NOT original")
+    listed = repeats.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
+    return texts.join(listed, "key", "left")
 
 
 def _edited_rows(docs: DataFrame, params: ChunkingParams) -> DataFrame:
@@ -201,16 +218,16 @@ def _edited_rows(docs: DataFrame, params: ChunkingParams) -> DataFrame:
     edited_type = to_arrow_type(DataType.fromDDL(_EDITED))
 
     @F.arrow_udf(_EDITED)
-    def edit(texts: pa.Array, all_ends: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.large_binary()), all_ends)
-        edits = [_edit(text.as_py(), ends.as_py(), params.min_words) if ends.is_valid else None for text, ends in rows]
+    def edit(texts: pa.Array, all_repeats: pa.Array) -> pa.Array:
+        rows = zip(texts.cast(pa.large_binary()), all_repeats)
+        edits = [_edit(text.as_py(), repeats.values) if repeats.is_valid else None for text, repeats in rows]
         return pa.array(edits, edited_type)
 
     # Of a row's text, only whether it is null needs to cross the network again.
     emptied = F.col("row").withField("text", F.when(F.isnotnull("row.text"), ""))
-    joined = documents.keyed_rows(docs).withColumn("row", emptied).join(_texts_with_runs(docs, params), "key")
+    joined = documents.keyed_rows(docs).withColumn("row", emptied).join(_texts_with_repeats(docs, params), "key")
     # Spark would otherwise run the function a second time for a filter on its result.
-    edited = joined.withColumn("edited", edit.asNondeterministic()(F.expr("if(ends IS NULL, '', text)"), "ends"))
+    edited = joined.withColumn("edited", edit.asNondeterministic()(F.expr("if(repeats IS NULL, '', text)"), "repeats"))
     row = F.col("row").withField("text", F.expr("concat(row.text, coalesce(edited.text, text))"))
     return edited.select(row.alias("row"), F.expr("coalesce(edited.spans, array())").alias("spans"))
 
@@ -219,9 +236,8 @@ def deduplicate_passages(docs: DataFrame, params: ChunkingParams = ChunkingParam
     """Per document: ``doc_id``, its ``text`` without repeated passages, their ``removed_spans`` and ``removed_chars``.
 
     A passage stays where it comes first, by id and then by position, and goes everywhere else, also later in the
-    same text. It may be pieced together from several earlier ones. Spans count characters of the old text.
-    Words are split at ASCII white space, and one that is only partly in a passage counts but stays. A single word
-    said over and over may have no cut of its own, and then goes only once its ``max_bytes`` chunks begin to repeat.
+    same text. A word goes just if it lies in a window of ``min_words`` whole words that also starts at an earlier
+    place. Words are split at ASCII white space. Spans count characters of the old text.
 
     Null and empty texts stay as they are. Null ids come before all others, and texts that share an id are ordered
     by a hash. Repeated rows are one document and get equal results. Other columns are ignored, and an
