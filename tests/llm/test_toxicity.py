@@ -63,7 +63,16 @@ def test_every_toxic_passage_of_a_long_text_is_found(spark, model):
     texts = [f"{LONG_TEXT} {rant} {LONG_TEXT} {rant.upper()}", f"{LONG_TEXT} grox", "grox " * 500, "grox", rant]
     buried, stray, echo, single, alone = sorted(model.score(documents(spark, list(enumerate(texts)))).collect())
     assert [texts[0][passage.start : passage.end] for passage in buried.passages] == [rant, rant.upper()]
-    assert min(buried.score, alone.score) > 0.9 and stray.score < 0.7 and echo.score <= single.score
+    assert min(buried.score, alone.score) > 0.9 and stray.score < 0.7 and echo.score > single.score
+
+
+def test_a_passage_that_repeats_one_insult_is_found_whole_in_a_long_text(spark, model):
+    rant = " and ".join(["grox"] * 40)
+    text = f"{LONG_TEXT} {rant} {LONG_TEXT}"
+    (row,) = model.score(documents(spark, [(1, text)])).collect()
+    assert [text[passage.start : passage.end] for passage in row.passages] == [rant] and row.score > 0.9
+    each = model.lexicon.log_odds[model.lexicon.words.to_pylist().index("grox")]
+    assert row.passages[0].log_odds == approx(40 * each + 39 * model.lexicon.background)
 
 
 def test_forms_that_were_never_seen_are_known_by_their_stem(spark):

@@ -4,6 +4,7 @@ Each word scores the log-odds of toxic against clean text, smoothed with a Diric
 all maximal-scoring segments, and an extreme-value law, fitted to clean texts, says how many as good would arise by
 chance in a text of that length. The surprises of the significant ones are added up and turned into a probability.
 So a toxic paragraph is not diluted by a long text, and a long text does not look toxic for a few stray words.
+Every occurrence of a word counts. Clean texts repeat words too, and the law is fitted with their bursts in it.
 
 In an inflecting language most forms of an insult are too rare to learn one by one, so rare words are pooled by stem.
 """
@@ -44,8 +45,8 @@ class ToxicityParams:
     sizes. A word gets a score of its own if that is ``min_log_odds`` or more and its likelihood-ratio statistic reaches
     ``min_evidence`` (p < 0.001). The other words are pooled by their first characters, for each of ``stem_lengths``,
     and such a stem gets a score in the same way, with the p-value shared among the lengths. The lexicon takes the
-    ``max_words`` best words and stems, and all else shares one score. A word scores nothing within ``echo_words``
-    of its last occurrence. A segment is significant if chance would give fewer than ``significance`` as good.
+    ``max_words`` best words and stems, and all else shares one score. A segment is significant if chance would give
+    fewer than ``significance`` as good.
     """
 
     max_examples: int = 200_000
@@ -55,7 +56,6 @@ class ToxicityParams:
     min_evidence: float = 10.83
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     max_words: int = 50_000
-    echo_words: int = 50
     significance: float = 0.05
 
 
@@ -83,20 +83,15 @@ def _entries(words: pa.Array, known: pa.Array, stem_lengths: tuple[int, ...]) ->
 def _scan(texts: pa.Array, known: pa.Array, log_odds: np.ndarray, background: float, params: ToxicityParams) -> list:
     words = Words.of(texts)
     coded = words.values.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    entries = _entries(coded.dictionary, known, params.stem_lengths)[codes]
+    entries = _entries(coded.dictionary, known, params.stem_lengths)[coded.indices.to_numpy()]
     hits = np.flatnonzero(entries >= 0)
     segments = []
     for first, end in pairwise(np.searchsorted(hits, words.offsets).tolist()):
-        places, before, after, last_seen, gained = [], [], [], {}, 0.0
-        for number, place in enumerate(hits[first:end].tolist()):
-            code, entry = codes[place], entries[place]
-            if place - last_seen.get(code, -math.inf) > params.echo_words:
-                places.append(place)
-                before.append(gained + (place - places[0] - number) * background)
-                after.append(before[-1] + log_odds[entry])
-                gained += log_odds[entry]
-            last_seen[code] = place
+        places, before, after, gained = hits[first:end].tolist(), [], [], 0.0
+        for number, place in enumerate(places):
+            before.append(gained + (place - places[0] - number) * background)
+            after.append(before[-1] + log_odds[entries[place]])
+            gained += log_odds[entries[place]]
         found = maximal_segments(before, after)
         segments.append([(words.starts[places[s.first]], words.ends[places[s.last]], s.high - s.low) for s in found])
     return [np.diff(words.offsets), segments]
