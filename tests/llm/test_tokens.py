@@ -103,6 +103,19 @@ def test_the_corpus_is_packed_whole_and_tightly(spark, medium_data, corpus):
     assert assert_gapless(pieces, 2048) <= 1.005 * math.ceil(sum(piece.length for piece in pieces) / 2048)
 
 
+def test_the_layout_is_that_of_pieces_packed_with_their_ids(spark, medium_data, monkeypatch):
+    place_pieces, carried = packing.place_pieces, []
+
+    def noting_columns(pieces, *rest):
+        carried.extend(pieces.columns)
+        return place_pieces(pieces, *rest)
+
+    monkeypatch.setattr(packing, "place_pieces", noting_columns)
+    layout = queries.packed_pieces(spark, medium_data)
+    assert layout.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert "token_ids" in carried
+
+
 def test_odd_rows_are_packed_once_each(odd_docs, no_docs):
     pieces = packing.pack(odd_docs, WORDS).collect()
     all_ids = [(row[0], ids_of(row[1], WORDS)) for row in ODD_ROWS]

@@ -43,9 +43,7 @@ def _classify(spark: SparkSession, data_dir: str, model: type, label: str, held_
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the 2,048-token training sequences, with a checksum of its ids."""
-    docs = table(spark, data_dir, "documents")
-    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    return packing.place_pieces(pieces.drop("token_ids"), docs.count())
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER)).drop("token_ids")
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
