@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pytest import approx
@@ -47,6 +48,38 @@ def test_loss_and_gradient_agree_with_the_textbook_equations():
     assert gradient == approx(differences, abs=1e-8)
 
 
+def test_a_stack_of_networks_gives_each_exactly_its_own_loss_and_gradient_whatever_came_before():
+    weights = np.stack([initial_weights(15, 32, seed) for seed in range(3)])
+    windows = np.random.default_rng(0).normal(size=(3, 20, 15, 32)).astype(np.float32)
+    stack = Network(weights, 15, 32)
+    stack.loss_and_gradient(windows + 1)
+    losses, gradients = stack.loss_and_gradient(windows)
+    alone = [Network(own, 15, 32).loss_and_gradient(batch) for own, batch in zip(weights, windows)]
+    assert losses == [loss for loss, _ in alone]
+    np.testing.assert_array_equal(gradients, [gradient for _, gradient in alone])
+
+
+@pytest.mark.parametrize(("batch_size", "n_passes"), [(32, 6 + 3), (1, 430)])
+def test_shards_share_their_passes_and_get_the_updates_they_would_get_alone(monkeypatch, batch_size, n_passes):
+    def shard_of(n_windows):
+        cells = np.random.default_rng(n_windows).normal(size=(n_windows + 5, 3)).astype(np.float32).tobytes()
+        runs = pa.table({"run_key": [0], "first_end": [0], "n_windows": [n_windows], "cells": [cells]})
+        return Shard(runs, 3, 6, np.float32)
+
+    params, shards = replace(PARAMS, batch_size=batch_size), [shard_of(size) for size in (97, 5, 200, 128)]
+    state = training.TrainingState.initial(3, params)
+    alone = [state.train_crew([number], [shard], params)[0] for number, shard in enumerate(shards)]
+    loss_and_gradient, passes = Network.loss_and_gradient, []
+
+    def counted(network, windows):
+        passes.append(windows.shape)
+        return loss_and_gradient(network, windows)
+
+    monkeypatch.setattr(Network, "loss_and_gradient", counted)
+    np.testing.assert_array_equal(state.train_crew(range(4), shards, params), alone)
+    assert len(passes) == n_passes
+
+
 def test_a_network_of_zeros_reconstructs_zeros(spark):
     model = Autoencoder(Scaler(("sensor_1", "sensor_2"), (0.0, 0.0), (1.0, 1.0)), 3, 0 * initial_weights(2, 3, 0), 2)
     series = UnitSeries.of(telemetry(spark, sensor_1=[1, 3, 1e60, None], sensor_2=[2, 4, 0, 0]), window=2)

@@ -126,7 +126,7 @@ def _train_within_tasks(shards: DataFrame, by: Sequence[str], n_tasks: int, para
         (record,) = runs.slice(0, 1).to_pylist()
         state, shard = _state_of(record, params), Shard(runs, record["n_features"], params.window_size, np.float32)
         while not state.is_finished(params):
-            state = state.advance(state.train_shard(0, shard, params))
+            state = state.advance(*state.train_crew([0], [shard], params))
         return _state_row(record, state, params, schema)
 
     return _dealt(shards, by, n_tasks).groupBy("task", *by).applyInArrow(train, ddl)
@@ -148,7 +148,7 @@ def _train_across_tasks(
             return no_update
         (record,) = states.to_pylist()
         shard = Shard(runs, record["n_features"], params.window_size, np.float32)
-        update = _state_of(record, params).train_shard(record["shard"], shard, params)
+        (update,) = _state_of(record, params).train_crew([record["shard"]], [shard], params)
         return states.select(keys).append_column("vector", pa.array([update.tobytes()]))
 
     def advance(updates: pa.Table, states: pa.Table) -> pa.Table:
