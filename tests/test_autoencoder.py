@@ -116,6 +116,17 @@ def test_the_shards_hold_every_healthy_window_exactly_once(cutting_spark, data):
     assert sorted(found.transpose(2, 0, 1).tolist()) == sorted(expected.tolist())
 
 
+def test_trainings_that_share_the_cores_get_larger_crews_and_the_same_weights(spark, data):
+    series, scaler = data.series(data.train), Autoencoder.read(spark, data.autoencoder).scaler
+    params, n_crews, weights = replace(PARAMS, epochs=1, shard_windows=100), [], []
+    for n_trainings in (1, 4):
+        with healthy_training_set(series, scaler, params, n_trainings=n_trainings) as windows:
+            n_crews.append(windows.runs.select("crew").distinct().count())
+            weights.append(training.train(windows, params).weights)
+    assert n_crews == [2, 1]
+    np.testing.assert_array_equal(*weights)
+
+
 def test_one_rule_gives_the_number_of_shards_at_every_size(spark):
     sizes = [0, 1, 30, 31, 3_000, 3 * 10**10]
     counts = spark.range(1).selectExpr(*(shard_count(str(size), PARAMS) for size in sizes)).first()
