@@ -140,6 +140,26 @@ def test_many_shards_still_learn_to_detect_wear(spark, medium_data):
     assert flags.where("cycles <= 0.3 * max_cycle").selectExpr("avg(reconstruction_error)").first()[0] < 0.3
 
 
+def test_a_task_adds_up_its_shards_in_an_order_that_does_not_depend_on_the_cores(spark, data, monkeypatch):
+    series, scaler = data.series(data.train), Autoencoder.read(spark, data.autoencoder).scaler
+    reduce_vectors, n_sent, totals = training_set.reduce_vectors, [], []
+
+    def counted(parts, n_parts):
+        n_sent.append(parts.count())
+        return reduce_vectors(parts, n_parts)
+
+    def contributions(numbers, shards):
+        return [np.array([len(shard), np.sin(number) * 1.5**number]) for number, shard in zip(numbers, shards)]
+
+    monkeypatch.setattr(training_set, "reduce_vectors", counted)
+    monkeypatch.setattr(training_set, "LOT_STEP", 4)
+    for n_trainings in (1, 2):
+        with healthy_training_set(series, scaler, PARAMS, n_trainings=n_trainings) as windows:
+            totals.append(windows.sum_over_shards(contributions).tolist())
+    assert windows.n_shards > 8 and n_sent == [4, 4]
+    assert totals[0] == totals[1] and totals[0][0] == windows.n_windows
+
+
 def test_many_vectors_are_added_as_a_tree(spark):
     rows = [(number, np.array([number, 1.0]).tobytes()) for number in range(5000)]
     parts = training_set.reduce_vectors(spark.createDataFrame(rows, "shard int, vector binary"), 5000).toArrow()
