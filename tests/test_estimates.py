@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from tests.checks import run_sql, tuples
+from tests.made_up import telemetry
+from wearwatch.operators import distributions, features
 from wearwatch.queries import autoencoder, forest, forest_sql, sensors
 from wearwatch.queries import shared_sql as shared
 
@@ -51,6 +53,31 @@ def test_sensor_quartiles(spark, medium_data):
             assert_near_rank(values, share, estimate, 0.005)
 
 
+def test_sketches_of_bounded_parts_in_several_lots_keep_the_promised_accuracy(spark, monkeypatch):
+    monkeypatch.setattr(distributions, "SKETCH_VALUES", 30_000)
+    monkeypatch.setattr(distributions, "LOT_TASKS", 2)
+    group = "CASE WHEN id % 50000 = 1 THEN 'rare' WHEN id % 77 = 0 THEN 'void' WHEN id % 5 > 0 THEN 'common' END AS g"
+    rows = spark.range(0, 400_000, 1, 3).selectExpr(group, "IF(id % 11 = 0, NULL, exp(id / 5e4) + id % 7) AS x")
+    shares, expected = [0.001, 0.25, 0.5, 0.9], rows.toPandas().fillna({"g": "unnamed"}).dropna().groupby("g")["x"]
+    found = distributions.estimate_quantiles(rows, "x", shares, ["g"]).fillna("unnamed").collect()
+    assert sorted(row.g for row in found) == ["common", "rare", "unnamed"]
+    for row in found:
+        values = expected.get_group(row.g)
+        assert (row.n_values, row.min_value, row.max_value) == (len(values), values.min(), values.max())
+        for share, estimate in zip(shares, row.estimates):
+            assert_near_rank(values, share, estimate, 1 / distributions.SKETCH_ACCURACY)
+
+
+@pytest.mark.parametrize("by", [[], ["unit_id"]])
+def test_packed_sensor_values_take_few_rows_and_give_the_same_estimates(spark, by):
+    readings = telemetry(spark, sensor_1=[3, None, 1, float("inf"), float("nan"), 2, 8]).coalesce(1)
+    single, packed = (features.sensor_values(readings, by, packed) for packed in (False, True))
+    assert packed.count() == 21
+    for values in (single, packed):
+        sketch = distributions.estimate_quantiles(values, "value", [0.1, 0.6], ["sensor_no"]).where("sensor_no = 1")
+        assert tuples(sketch) == [(1, 4, 1.0, 8.0, [1.0, 3.0])]
+
+
 def test_daily_unit_counts(spark, medium_data):
     sql = shared.statement(
         shared.TRAIN_FOREST,

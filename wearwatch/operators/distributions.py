@@ -6,21 +6,27 @@ first and then ranked block by block, so exact quantiles scale like a sort.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.grouping import aggregate
-from wearwatch.functions.values import denoised, literal
+from wearwatch.functions.values import denoised, listed, literal
 from wearwatch.operators.blocks import Blocks
 from wearwatch.sources.storage import materialize
+from wearwatch.sources.tables import columns_ddl
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # An estimated quantile is off by at most one part in this many of the ranks.
 SKETCH_ACCURACY = 5_000
 # The sketches of this many successive tasks go to one lot, and there are at most that many lots.
 LOT_TASKS, MAX_LOTS = 64, 256
+# A task holds and sorts about this many values at a time.
+SKETCH_VALUES = 1 << 22
 # Up to this many distinct values are fetched and ranked locally; more are ranked by Spark.
 MAX_LOCAL_VALUES = 100_000
 
@@ -57,16 +63,14 @@ def estimate_quantiles(rows: DataFrame, value: str, shares: Sequence[float], by:
 
     Every task sketches its own rows. So that no task has to merge them all, the sketches are merged in a fixed
     number of lots, and each lot is summed up by evenly spaced quantiles. Either step takes half of the allowed error.
+    ``value`` may also be an array, whose elements all count as values.
     """
-    spaced = ",".join(str((point + 0.5) / SKETCH_ACCURACY) for point in range(SKETCH_ACCURACY))
-    lots = aggregate(
-        rows.selectExpr(*by, f"{value} AS value", f"spark_partition_id() DIV {LOT_TASKS} % {MAX_LOTS} AS lot"),
-        [*by, "lot"],
-        n="count(value)",
-        low="min(value)",
-        high="max(value)",
-        points=f"percentile_approx(value, CAST(split('{spaced}', ',') AS array<double>), {2 * SKETCH_ACCURACY})",
-    )
+    keys = [*by, "lot"]
+    values = rows.selectExpr(*by, f"int(spark_partition_id() DIV {LOT_TASKS} % {MAX_LOTS}) AS lot", f"{value} AS value")
+    kind = dict(values.dtypes)["value"].removeprefix("array<").removesuffix(">")
+    ddl = listed([*columns_ddl(values, keys), f"n bigint, low {kind}, high {kind}, points array<{kind}>"])
+    sketches = values.mapInArrow(partial(_sketch_batches, keys=keys, most=SKETCH_VALUES), ddl)
+    lots = sketches.groupBy(*keys).applyInArrow(_merge_sketches, ddl)
     return aggregate(
         lots.selectExpr(*by, "n", "low", "high", "explode(points) AS point"),
         by,
@@ -131,6 +135,55 @@ def histogram(rows: DataFrame, value: str, by: Sequence[str], bins: int = 20) ->
     return edges.join(filled, [*by, "bin"], "left").fillna({"n_values": 0})
 
 
+def _spaced_ranks(n_values: int, n_points: int) -> np.ndarray:
+    """The ranks, counted from 1, at the middles of ``n_points`` equal parts of sorted values."""
+    return np.ceil((np.arange(n_points) + 0.5) / n_points * n_values).astype(np.int64)
+
+
+def _elements(cells: pa.Array) -> pa.Array:
+    return pc.list_flatten(cells) if pa.types.is_list(cells.type) else cells
+
+
+def _sketch_batches(batches: Iterator[pa.RecordBatch], keys: list[str], most: int) -> Iterator[pa.RecordBatch]:
+    """Inside a task: sketch each group once per ``most`` values, as sorting beats inserting one by one."""
+    held, n_values = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_values += len(_elements(batch["value"]))
+        if n_values >= most:
+            yield from _sketch_groups(pa.Table.from_batches(held), keys)
+            held, n_values = [], 0
+    if held:
+        yield from _sketch_groups(pa.Table.from_batches(held), keys)
+
+
+def _sketch_groups(rows: pa.Table, keys: list[str]) -> Iterator[pa.RecordBatch]:
+    numbered = rows.select(keys).append_column("row", pa.array(np.arange(rows.num_rows)))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+    cells = rows["value"].combine_chunks()
+    for index, own in enumerate(groups["row_list"]):
+        values = np.sort(_elements(cells.take(own.values)).drop_null().to_numpy(zero_copy_only=False))
+        if n := len(values):
+            points = values[_spaced_ranks(n, min(n, 2 * SKETCH_ACCURACY)) - 1]
+            yield from _sketch_row(groups.select(keys).take([index]), n, values, points).to_batches()
+
+
+def _merge_sketches(sketches: pa.Table) -> pa.Table:
+    """Inside a task: one sketch for several of a group, whose points each stand for an equal share of their values."""
+    parts, counts = [points.values.to_numpy(zero_copy_only=False) for points in sketches["points"]], sketches["n"]
+    points, lengths, n = np.concatenate(parts), list(map(len, parts)), sum(counts.to_pylist())
+    order = np.argsort(points)
+    ranks = np.cumsum(np.repeat(counts.to_numpy() / lengths, lengths)[order])
+    chosen = order[np.searchsorted(ranks[:-1], _spaced_ranks(n, SKETCH_ACCURACY))]
+    extremes = np.sort(np.concatenate([sketches["low"], sketches["high"]]))
+    return _sketch_row(sketches.drop_columns(["n", "low", "high", "points"]).take([0]), n, extremes, points[chosen])
+
+
+def _sketch_row(key: pa.Table, n: int, ordered: np.ndarray, points: np.ndarray) -> pa.Table:
+    sketch = {"n": [n], "low": ordered[:1], "high": ordered[-1:], "points": [points]}
+    return pa.table(dict(zip(key.column_names, key.columns)) | sketch)
+
+
 def _value_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return materialize(aggregate(rows.selectExpr(*by, f"{value} AS value"), [*by, "value"], n_rows="count(*)"))
 

@@ -99,7 +99,7 @@ def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of each sensor in early life, in mid life and near failure."""
     data = Dataset(spark, data_dir)
-    values = features.sensor_values(lifecycle.with_phase(data.series(data.train, window=1)), ["phase"])
+    values = features.sensor_values(lifecycle.with_phase(data.series(data.train, window=1)), ["phase"], packed=True)
     quartiles = distributions.QUARTILES
     sketched = distributions.estimate_quantiles(values, "value", list(quartiles.values()), ["sensor_no", "phase"])
     estimates = [f"estimates[{index}] AS {name}" for index, name in enumerate(quartiles)]
