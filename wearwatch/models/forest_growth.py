@@ -21,7 +21,7 @@ from wearwatch.parameters import ForestParams
 from wearwatch.schema import TREE_SCHEMA, sensor_number
 from wearwatch.session import task_count
 from wearwatch.sources.storage import materialize
-from wearwatch.sources.tables import arrow_schema, columns_ddl
+from wearwatch.sources.tables import arrow_schema
 
 # Besides the columns that score raw values, a grown tree has each node's heap number and standardised threshold.
 GROWN_TREE_SCHEMA = f"{TREE_SCHEMA}, node_id array<bigint>, threshold array<double>"
@@ -68,31 +68,27 @@ def sample_pool(series: UnitSeries, scaler: Scaler, params: ForestParams) -> Dat
 
 def grow_forest(pool: DataFrame, scaler: Scaler, params: ForestParams) -> DataFrame:
     """One row per tree, grown on the standardised readings of ``sample_pool``."""
-    described = pool.selectExpr(
-        "*",
-        f"CAST({literal([sensor_number(name) for name in scaler.sensors])} AS array<int>) AS sensor_nos",
-        f"{double_array(map(literal, scaler.means))} AS means",
-        f"{double_array(map(literal, scaler.scales))} AS scales",
-        "draw >= 0 AS everything",
-    )
-    return grow_forests(described, ["everything"], params, pool_size(params)).drop("everything")
+    samples = deal_samples(pool.selectExpr("draw", "inputs", "draw >= 0 AS everything"), ["everything"], params)
+    schema = arrow_schema(GROWN_TREE_SCHEMA)
 
+    def grow(sample: pa.Table) -> pa.Table:
+        tree = grown_tree(sample["tree_id"][0].as_py(), pool_features(sample, scaler), scaler, params.seed)
+        return pa.Table.from_pylist([tree], schema)
 
-def grow_forests(pools: DataFrame, by: Sequence[str], params: ForestParams, n_rows: int) -> DataFrame:
-    """A forest for each group of about ``n_rows`` rows that carry their ``sensor_nos``, ``means`` and ``scales``."""
-    ddl = listed([*columns_ddl(pools, by), GROWN_TREE_SCHEMA])
-    schema = arrow_schema(ddl)
+    dealt = samples.repartition(task_count(pool.sparkSession, pool_size(params), 1), "tree_id")
+    return dealt.groupBy("tree_id").applyInArrow(grow, GROWN_TREE_SCHEMA)
 
-    def grow(sample: pa.Table) -> pa.Table:
-        (shared,) = sample.slice(0, 1).to_pylist()
-        inputs = sample["inputs"].combine_chunks().flatten().to_numpy()
-        scaler = Scaler.from_record(shared)
-        features = scaler.apply(inputs.reshape(sample.num_rows, len(scaler.sensors)))
-        nodes = _grow_tree(features, scaler, np.random.default_rng([params.seed, shared["tree_id"]]))
-        return pa.Table.from_pylist([shared | {name: [node[name] for node in nodes] for name in nodes[0]}], schema)
-
-    samples = deal_samples(pools, by, params).repartition(task_count(pools.sparkSession, n_rows, 1), *by, "tree_id")
-    return samples.groupBy(*by, "tree_id").applyInArrow(grow, ddl)
+
+def pool_features(pool: pa.Table, scaler: Scaler) -> np.ndarray:
+    """Inside a task: the ``inputs`` of pooled readings as a standardised ``[reading, sensor]`` matrix."""
+    inputs = pool["inputs"].combine_chunks().flatten().to_numpy()
+    return scaler.apply(inputs.reshape(pool.num_rows, len(scaler.sensors)))
+
+
+def grown_tree(tree_id: int, features: np.ndarray, scaler: Scaler, seed: int) -> dict:
+    """Inside a task: the row of ``GROWN_TREE_SCHEMA`` for a tree's sample, whatever the order of its readings."""
+    nodes = _grow_tree(features, scaler, np.random.default_rng([seed, tree_id]))
+    return {"tree_id": tree_id} | {name: [node[name] for node in nodes] for name in nodes[0]}
 
 
 def tree_nodes(trees: DataFrame) -> DataFrame:

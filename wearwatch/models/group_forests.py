@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.values import all_finite, listed
 from wearwatch.models.forest import Forest, Tree
-from wearwatch.models.forest_growth import draw, grow_forests, is_in_pool
+from wearwatch.models.forest_growth import (
+    GROWN_TREE_SCHEMA,
+    deal_samples,
+    draw,
+    grown_tree,
+    is_in_pool,
+    pool_features,
+    pool_size,
+)
+from wearwatch.operators.features import Scaler
 from wearwatch.operators.groups import GroupedReadings
 from wearwatch.parameters import ForestParams
 from wearwatch.schema import READING, SENSORS, UNIT, sensor_name, sensor_number
+from wearwatch.session import FULL_TASK_ROWS, task_count
 from wearwatch.sources.storage import materialize
+from wearwatch.sources.tables import arrow_schema, columns_ddl
 
 
 def fit_group_forests(groups: GroupedReadings, scalers: DataFrame, params: ForestParams) -> DataFrame:
@@ -26,9 +39,37 @@ def fit_group_forests(groups: GroupedReadings, scalers: DataFrame, params: Fores
         return groups.join(per_group).where(is_complete).selectExpr("*", f"{draw(UNIT, params.seed)} AS draw")
 
     counts = aggregate(candidates(scalers), groups.by, n_candidates="count(*)")
-    pools = candidates(materialize(scalers.join(counts, groups.by))).where(is_in_pool("n_candidates", params))
+    counted = materialize(scalers.join(counts, groups.by))
+    pools = candidates(counted).where(is_in_pool("n_candidates", params))
     inputs = f"filter(array({listed(SENSORS)}), (value, place) -> array_contains(sensor_nos, place + 1)) AS inputs"
-    return grow_forests(pools.selectExpr(*scalers.columns, "draw", inputs), groups.by, params, groups.blocks.n_rows)
+    return grow_forests(pools.selectExpr(*groups.by, "draw", inputs), counted, groups.by, params)
+
+
+def grow_forests(pools: DataFrame, scalers: DataFrame, by: Sequence[str], params: ForestParams) -> DataFrame:
+    """A forest for each group, from its bounded pool of ``draw`` and ``inputs`` and its row of ``scalers``.
+
+    A small group's readings go to many trees. So only their draws are dealt, and the number of tasks follows
+    the number of groups rather than of readings, which bounds what a task holds.
+    """
+    ddl = listed([*columns_ddl(pools, by), GROWN_TREE_SCHEMA])
+    schema = arrow_schema(ddl)
+
+    def grow(pool: pa.Table, hands: pa.Table) -> pa.Table:
+        records, pool = hands.to_pylist(), pool.sort_by("draw")
+        scaler = Scaler.from_record(records[0])
+        draws, features = pool["draw"].to_numpy(), pool_features(pool, scaler)
+        trees = [
+            hand | grown_tree(hand["tree_id"], features[np.searchsorted(draws, hand["draws"])], scaler, params.seed)
+            for hand in records
+        ]
+        return pa.Table.from_pylist(trees, schema)
+
+    n_rows, pools = scalers.count() * pool_size(params), materialize(pools)
+    n_tasks = max(task_count(pools.sparkSession, n_rows), math.ceil(n_rows / FULL_TASK_ROWS))
+    samples = deal_samples(pools.select(*by, "draw").repartition(n_tasks, *by), by, params)
+    hands = materialize(aggregate(samples, [*by, "tree_id"], draws="collect_list(draw)")).join(scalers, list(by))
+    pooled, dealt = (side.toDF(*side.columns).repartition(n_tasks, *by).groupBy(*by) for side in (pools, hands))
+    return pooled.cogroup(dealt).applyInArrow(grow, ddl)
 
 
 def score_group_forests(groups: GroupedReadings, scalers: DataFrame, trees: DataFrame) -> DataFrame:
