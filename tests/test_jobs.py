@@ -9,17 +9,22 @@ from pytest import approx
 from tests.checks import assert_same_rows, run_command, run_sql, tuples, written
 from tests.made_up import table
 from wearwatch import cli
+from wearwatch.functions.values import named
 from wearwatch.models import group_autoencoders
 from wearwatch.models.autoencoder import Autoencoder
 from wearwatch.models.detectors import AutoencoderDetector, fit_trees
-from wearwatch.operators.features import Scaler
+from wearwatch.models.training import TrainingState
+from wearwatch.operators.features import Scaler, group_scalers
+from wearwatch.operators.groups import GroupedReadings
 from wearwatch.operators.series import UnitSeries
 from wearwatch.parameters import AutoencoderParams, ForestParams
 from wearwatch.plans import detection, fitting, tuning
 from wearwatch.plans.scoring import forest_flags
 from wearwatch.queries import ingestion_sql
 from wearwatch.queries.dataset import Dataset
+from wearwatch.schema import FLEET, FLEET_UNIT, SENSORS
 from wearwatch.session import run_together
+from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import read_table
 
 FOREST = ForestParams(n_estimators=8, max_samples=32, window=4)
@@ -180,6 +185,31 @@ def test_each_fleet_gets_the_autoencoder_it_would_get_alone(spark, cutting_spark
         assert (result.epochs_run, *(result[name] for name in COUNTS)) == (3, *counts_of(flags))
 
 
+def test_fleets_of_like_shape_and_size_form_crews(spark):
+    fleets = [(g, 14 + g % 2, 10 * g) for g in range(8)]
+    crews, n_crews = group_autoencoders.form_crews(table(spark, "g int, n_features int, n_windows int", *fleets), ["g"])
+    assert n_crews == 4 and tuples(crews, "g", "crew") == list(enumerate([1, 3, 1, 3, 0, 2, 0, 2]))
+
+
+def test_a_fleet_gets_the_same_autoencoder_in_a_crew_as_outside_one(spark, monkeypatch):
+    noise = {name: "0D" for name in SENSORS} | {"sensor_1": "sin(id)", "sensor_2": "IF(id % 9 < 4, 0D, cos(id * id))"}
+    readings = spark.range(2700).where("id < 1100 + id % 9 * 200").selectExpr(
+        "id % 9 AS fleet_id", "1L AS unit_id", "id DIV 9 AS cycles", *named(noise)
+    )
+    lives = UnitSeries.of(readings, FLEET_UNIT, 5, has_copies=False).with_remaining_life().drop("block")
+    groups, scalers = GroupedReadings.of(materialize(lives), FLEET, 5), materialize(group_scalers(readings, FLEET))
+    params = replace(NETWORK, batch_size=8, epochs=12, patience=1, min_delta=0.03)
+
+    def fitted():
+        models = group_autoencoders.fit_group_autoencoders(groups, scalers, params).collect()
+        return {row.fleet_id: (row.epochs_run, TrainingState.from_bytes(row.state).tensors.tolist()) for row in models}
+
+    in_crews = fitted()
+    monkeypatch.setattr(group_autoencoders, "CREW_SHARDS", 1)
+    assert len(in_crews) == 9 and len({epochs for epochs, _ in in_crews.values()}) > 1
+    assert in_crews == fitted()
+
+
 def test_a_state_reaches_each_of_many_shards_once(spark):
     states = table(spark, "g int, n_shards int", (1, 2), (2, 64), (3, 5000))
     copies = group_autoencoders.copy_per_shard(states, ["g"], 5000)

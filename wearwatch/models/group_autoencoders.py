@@ -5,6 +5,7 @@ The training is that of ``training``, but its state is a table with one row per
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,8 +17,9 @@ from wearwatch.functions.grouping import aggregate
 from wearwatch.functions.rules import is_healthy
 from wearwatch.functions.values import listed
 from wearwatch.models.autoencoder import Autoencoder
-from wearwatch.models.training import TrainingState
+from wearwatch.models.training import ShardEpoch, TrainingState, epoch_updates
 from wearwatch.models.training_set import (
+    CREW_SHARDS,
     FAN_IN,
     RUN_SCHEMA,
     Shard,
@@ -36,6 +38,8 @@ from wearwatch.sources.storage import materialize
 from wearwatch.sources.tables import arrow_schema, columns_ddl
 
 STATE_SCHEMA = "n_features int, n_shards int, epochs_run int, is_finished boolean, state binary"
+# About this many groups are sorted by size in one task to form crews.
+ROSTER_GROUPS = 10_000
 
 
 def fit_group_autoencoders(groups: GroupedReadings, scalers: DataFrame, params: AutoencoderParams) -> DataFrame:
@@ -60,7 +64,7 @@ def fit_group_autoencoders(groups: GroupedReadings, scalers: DataFrame, params:
     # Several tasks per core, so that two long trainings seldom share one.
     n_tasks = 4 * task_count(runs.sparkSession, groups.blocks.n_rows)
     finished = [
-        _train_within_tasks(shards.where("n_shards = 1"), by, n_tasks, params),
+        _train_within_tasks(shards.where("n_shards = 1"), by, params),
         *_train_across_tasks(shards.where("n_shards > 1"), layout.where("n_shards > 1"), by, n_tasks, params),
     ]
     states = reduce(DataFrame.unionByName, (part.select(*by, "epochs_run", "state") for part in finished))
@@ -117,19 +121,40 @@ def _dealt(rows: DataFrame, by: Sequence[str], n_tasks: int) -> DataFrame:
     return rows.selectExpr("*", task).repartitionById(n_tasks, "task")
 
 
-def _train_within_tasks(shards: DataFrame, by: Sequence[str], n_tasks: int, params: AutoencoderParams) -> DataFrame:
+def form_crews(sizes: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """Put groups of like ``n_features`` and ``n_windows`` in a ``crew``, largest first. Also gives the crews' number.
+
+    Like groups keep in step to the end of an epoch. Crews grow only while there are two of them for each core.
+    """
+    n_groups, cores = sizes.count(), sizes.sparkSession.sparkContext.defaultParallelism
+    members, n_rosters = min(CREW_SHARDS, max(1, n_groups // (2 * cores))), n_groups // ROSTER_GROUPS + 1
+    roster = f"pmod(hash({listed(by)}), {n_rosters})"
+    place = f"row_number() OVER (PARTITION BY {roster} ORDER BY n_features, n_windows DESC, {listed(by)}) - 1"
+    crews = sizes.selectExpr(*by, f"int(({place}) DIV {members} * {n_rosters} + {roster}) AS crew")
+    return crews, max(1, math.ceil(n_groups / members))
+
+
+def _train_within_tasks(shards: DataFrame, by: Sequence[str], params: AutoencoderParams) -> DataFrame:
     """A group with a single shard has nothing to average, so all its epochs run in one go, to the same result."""
     ddl = _state_ddl(shards, by)
     schema = arrow_schema(ddl)
 
     def train(runs: pa.Table) -> pa.Table:
-        (record,) = runs.slice(0, 1).to_pylist()
-        state, shard = _state_of(record, params), Shard(runs, record["n_features"], params.window_size, np.float32)
-        while not state.is_finished(params):
-            state = state.advance(*state.train_crew([0], [shard], params))
-        return _state_row(record, state, params, schema)
-
-    return _dealt(shards, by, n_tasks).groupBy("task", *by).applyInArrow(train, ddl)
+        numbered = runs.select(list(by)).append_column("run", pa.array(np.arange(runs.num_rows)))
+        groups = numbered.group_by(list(by), use_threads=False).aggregate([("run", "list")])
+        members = [runs.take(own.values) for own in groups["run_list"]]
+        records = [own.slice(0, 1).to_pylist()[0] for own in members]
+        windows = [Shard(own, own["n_features"][0].as_py(), params.window_size, np.float32) for own in members]
+        states = [_state_of(record, params) for record in records]
+        while active := [member for member, state in enumerate(states) if not state.is_finished(params)]:
+            updates = epoch_updates([ShardEpoch(states[member], 0, windows[member]) for member in active], params)
+            for member, update in zip(active, updates):
+                states[member] = states[member].advance(update)
+        return pa.concat_tables(_state_row(record, state, params, schema) for record, state in zip(records, states))
+
+    sizes = materialize(aggregate(shards, [*by, "n_features"], n_windows="sum(n_windows)"))
+    crews, n_crews = form_crews(sizes, by)
+    return shards.join(crews, list(by)).repartitionById(n_crews, "crew").groupBy("crew").applyInArrow(train, ddl)
 
 
 def _train_across_tasks(
