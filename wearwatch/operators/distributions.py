@@ -174,9 +174,11 @@ def _merge_sketches(sketches: pa.Table) -> pa.Table:
     points, lengths, n = np.concatenate(parts), list(map(len, parts)), sum(counts.to_pylist())
     order = np.argsort(points)
     ranks = np.cumsum(np.repeat(counts.to_numpy() / lengths, lengths)[order])
-    chosen = order[np.searchsorted(ranks[:-1], _spaced_ranks(n, SKETCH_ACCURACY))]
+    chosen = points[order[np.searchsorted(ranks[:-1], _spaced_ranks(n, SKETCH_ACCURACY))]]
     extremes = np.sort(np.concatenate([sketches["low"], sketches["high"]]))
-    return _sketch_row(sketches.drop_columns(["n", "low", "high", "points"]).take([0]), n, extremes, points[chosen])
+    # The shares 0 and 1 give the exact extremes, which ``exact_quantiles`` relies on.
+    chosen[[0, -1]] = extremes[[0, -1]]
+    return _sketch_row(sketches.drop_columns(["n", "low", "high", "points"]).take([0]), n, extremes, chosen)
 
 
 def _sketch_row(key: pa.Table, n: int, ordered: np.ndarray, points: np.ndarray) -> pa.Table:
