@@ -117,8 +117,9 @@ def epoch_updates(epochs: Sequence[ShardEpoch], params: AutoencoderParams) -> li
     """
     stacks, updates = defaultdict(list), {}
     for epoch in sorted(epochs, key=lambda epoch: -len(epoch.shard)):
-        # Products with a single window are rounded differently in a stack.
-        stacks[epoch.state.tensors.shape if params.batch_size > 1 else epoch].append(epoch)
+        # Products with a single row or column are rounded differently in a stack.
+        is_thin = min(params.batch_size, params.hidden_size, epoch.shard.values.shape[1]) == 1
+        stacks[epoch if is_thin else epoch.state.tensors.shape].append(epoch)
     for stack in stacks.values():
         updates.update(zip(stack, _train_stack(stack, params)))
     return [updates[epoch] for epoch in epochs]
