@@ -153,8 +153,9 @@ def test_a_task_adds_up_its_shards_in_an_order_that_does_not_depend_on_the_cores
 
     monkeypatch.setattr(training_set, "reduce_vectors", counted)
     monkeypatch.setattr(training_set, "LOT_STEP", 4)
+    params = replace(PARAMS, shard_windows=15)
     for n_trainings in (1, 2):
-        with healthy_training_set(series, scaler, PARAMS, n_trainings=n_trainings) as windows:
+        with healthy_training_set(series, scaler, params, n_trainings=n_trainings) as windows:
             totals.append(windows.sum_over_shards(contributions).tolist())
     assert windows.n_shards > 8 and n_sent == [4, 4]
     assert totals[0] == totals[1] and totals[0][0] == windows.n_windows
