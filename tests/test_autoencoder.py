@@ -127,6 +127,16 @@ def test_trainings_that_share_the_cores_get_larger_crews_and_the_same_weights(sp
     np.testing.assert_array_equal(*weights)
 
 
+def test_crews_that_take_turns_are_not_tied_to_one_executor(spark):
+    series = UnitSeries.of(telemetry(spark, sensor_1=list(range(1000))), window=6)
+    scaler = Scaler(("sensor_1",), (0.0,), (1.0,))
+    for shard_windows, n_copies in ((5, 3), (200, 1)):
+        with healthy_training_set(series, scaler, replace(PARAMS, shard_windows=shard_windows)) as windows:
+            assert windows.runs.storageLevel.replication == n_copies
+            total = windows.sum_over_shards(lambda _, shards: [np.array([len(shard)], float) for shard in shards])
+        assert total.tolist() == [295]
+
+
 def test_one_rule_gives_the_number_of_shards_at_every_size(spark):
     sizes = [0, 1, 30, 31, 3_000, 3 * 10**10]
     counts = spark.range(1).selectExpr(*(shard_count(str(size), PARAMS) for size in sizes)).first()
