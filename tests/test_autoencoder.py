@@ -101,6 +101,25 @@ def test_windows_reach_across_arrow_batches_and_no_error_depends_on_its_batch(sp
     np.testing.assert_array_equal(errors, errors_with(10_000))
 
 
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_scoring_batches_share_their_passes_and_get_the_errors_they_would_get_alone(monkeypatch, precision):
+    scaler = Scaler(("sensor_1", "sensor_2", "sensor_3"), (0.0,) * 3, (1.0,) * 3)
+    model, ends = Autoencoder(scaler, 4, initial_weights(3, 4, 0).astype(precision), 6), np.arange(1000)
+    values = np.random.default_rng(0).normal(size=(3, 1000))
+    values[0, 300], values[1, 600] = np.nan, 1e60
+    rows = pa.table(dict(zip(scaler.sensors, values)) | {"position": ends + 1})
+    alone = np.concatenate([model.sensor_errors(rows, part) for part in np.split(ends, 10)])
+    reconstruct, passes = Network.reconstruct, []
+
+    def counted(network, windows):
+        passes.append(windows.shape)
+        return reconstruct(network, windows)
+
+    monkeypatch.setattr(Network, "reconstruct", counted)
+    np.testing.assert_array_equal(model.sensor_errors(rows, ends), alone)
+    assert len(passes) == 3
+
+
 def test_an_incomplete_tensor_table_is_refused(spark, data):
     with pytest.raises(ValueError, match="needs the tensors"):
         Autoencoder.from_table(spark.read.parquet(data.autoencoder).where("tensor_name != 'out_b'"))
