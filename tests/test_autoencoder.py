@@ -146,6 +146,14 @@ def test_trainings_that_share_the_cores_get_larger_crews_and_the_same_weights(sp
     np.testing.assert_array_equal(*weights)
 
 
+def test_crews_are_as_few_as_their_size_limit_allows():
+    assert [training_set.crew_count(*case) for case in ((81, 8), (147, 3), (810, 12))] == [8, 18, 96]
+    for n_shards in range(1, 1200):
+        lots = np.arange(n_shards) % training_set.lot_count(n_shards)
+        for cores in (1, 3, 8, 12, 100):
+            assert np.bincount(lots % training_set.crew_count(n_shards, cores)).max() <= training_set.CREW_SHARDS
+
+
 def test_crews_that_take_turns_are_not_tied_to_one_executor(spark):
     series = UnitSeries.of(telemetry(spark, sensor_1=list(range(1000))), window=6)
     scaler = Scaler(("sensor_1",), (0.0,), (1.0,))
