@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests.checks import clean_readings, f1_of, reconstruction_errors, tuples, windows_of
 from tests.made_up import read_tensors, telemetry
-from wearwatch.models import training, training_set
+from wearwatch.models import lstm, training, training_set
 from wearwatch.models.autoencoder import Autoencoder
 from wearwatch.models.detectors import AutoencoderDetector
 from wearwatch.models.lstm import Network, initial_weights, tensors_of
@@ -30,6 +30,19 @@ def data(spark, odd_data):
     return Dataset(spark, odd_data)
 
 
+@pytest.fixture
+def factors(monkeypatch):
+    """The right-hand factor of every call of ``np.matmul``."""
+    matmul, seen = np.matmul, []
+
+    def recorded(left, right, *into):
+        seen.append(right.copy())
+        return matmul(left, right, *into)
+
+    monkeypatch.setattr(np, "matmul", recorded)
+    return seen
+
+
 def healthy_inputs(data, size):
     readings = clean_readings(data.rows(data.train).toArrow())
     last_rows, windows = windows_of(readings, read_tensors(data.autoencoder), size)
@@ -59,6 +72,29 @@ def test_a_stack_of_networks_gives_each_exactly_its_own_loss_and_gradient_whatev
     np.testing.assert_array_equal(gradients, [gradient for _, gradient in alone])
 
 
+@pytest.mark.parametrize("steps", [1, 2, 6])
+def test_the_zero_start_state_is_never_multiplied_and_the_gradient_stays_right(factors, steps):
+    weights, windows = initial_weights(3, 4, 1).astype(float), np.random.default_rng(0).normal(size=(6, steps, 3))
+    batch = windows.transpose(1, 2, 0).copy()
+
+    def loss(at):
+        return reconstruction_errors(tensors_of(at, 3, 4), windows).mean()
+
+    _, stacked = Network(np.stack([weights] * 2), 3, 4).loss_and_gradient(np.stack([batch] * 2))
+    assert factors and all(factor.any() for factor in factors)
+    differences = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    for gradient in (*stacked, Network(weights, 3, 4).loss_and_gradient(batch)[1]):
+        assert gradient == approx(differences, abs=1e-8)
+
+
+def test_one_large_product_comes_before_the_small_ones_of_all_networks(factors):
+    lstm._map_product_workspace.cache_clear()
+    for seed in range(2):
+        Network(initial_weights(15, 32, seed)[None], 15, 32).reconstruct(np.ones((1, 20, 15, 128), np.float32))
+    first, *later = (factor.size for factor in factors)
+    assert first > 2 * max(later)
+
+
 @pytest.mark.parametrize(("batch_size", "n_passes"), [(32, 6 + 3), (1, 430)])
 def test_shards_share_their_passes_and_get_the_updates_they_would_get_alone(monkeypatch, batch_size, n_passes):
     def shard_of(n_windows):
