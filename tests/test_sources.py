@@ -119,6 +119,17 @@ def test_a_large_archived_file_is_restored_in_segments(spark, tmp_path, monkeypa
     assert tuples(labels, "fleet_id", "unit_id", "rul") == [(-4, n, n) for n in range(1, 121)]
 
 
+def test_many_small_archived_files_are_restored_on_all_cores_and_each_stays_whole(spark, tmp_path):
+    archive = spark.range(60).selectExpr("id % 20 AS fleet_id", "60 - id AS line_no", "string(id) AS line_text")
+    text_files.restore_files(archive, str(tmp_path))
+    files = list(tmp_path.glob("*/segment=*/*.txt"))
+    assert sorted((file.parts[-3], file.read_text()) for file in files) == sorted(
+        (f"file=RUL_{fleet}.txt", f"{fleet + 40}\n{fleet + 20}\n{fleet}\n") for fleet in range(20)
+    )
+    tasks = {file.name.split("-")[1] for file in files}
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_a_wrong_schema_is_named_precisely(spark, tmp_path):
     rows = telemetry(spark, sensor_1=[1]).selectExpr("* EXCEPT (sensor_2, cycles)", "'1' AS cycles", "0 AS extra")
     rows.write.parquet(str(tmp_path / "t"))
